@@ -1,0 +1,29 @@
+"""Assembling reports from labelled parts."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def labelled(frame: DataFrame, **labels: str) -> DataFrame:
+    """Put constant text columns in front of a frame's own."""
+    return frame.select(*(F.lit(text).alias(name) for name, text in labels.items()), "*")
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames that have the same columns."""
+    return reduce(DataFrame.unionByName, frames)
+
+
+def summary_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A few Python rows as a frame. Passing them as Arrow spares starting Python workers."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
