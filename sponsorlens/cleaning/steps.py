@@ -31,12 +31,14 @@ def zero_fill(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.fillna(0, subset=list(columns))
 
 
-def normalize_label(
-    frame: DataFrame, column: str, casing: Callable[[str], Column], if_missing: str
-) -> DataFrame:
-    """Give a label one spelling, so that it groups well. ``nan`` in any case is missing too."""
-    cased = frame.withColumn(column, casing(column))
-    return cased.replace("Nan", if_missing, column).fillna(if_missing, column)
+def normalize_labels(frame: DataFrame, if_missing: str, **casings: Callable[[str], Column]) -> DataFrame:
+    """Give each named column one casing, so that it groups well. Any ``nan`` is missing too."""
+    return frame.withColumns(
+        {
+            column: F.coalesce(F.nullif(casing(column), F.lit("Nan")), F.lit(if_missing))
+            for column, casing in casings.items()
+        }
+    )
 
 
 def impute_engagement_rate(influencers: DataFrame) -> DataFrame:
@@ -46,47 +48,41 @@ def impute_engagement_rate(influencers: DataFrame) -> DataFrame:
     taken over hundredths, where the midpoint of two values is exact.
     """
     median = influencers.selectExpr("CAST(median(int(engagement_rate * 100)) AS decimal(6,1)) / 100")
-    return (
-        influencers.withColumn("median_rate", median.scalar())
-        .withColumn("engagement_rate", F.coalesce("engagement_rate", "median_rate"))
-        .selectExpr(
-            "* EXCEPT (engagement_rate, median_rate)",
-            f"CAST(engagement_rate AS {RATE.simpleString()}) AS engagement_rate",
-            "IF(engagement_rate >= median_rate, 'High', 'Low') AS high_engagement_flag",
-        )
-    )
+    filled = "coalesce(engagement_rate, median_rate)"
+    rated = {
+        "engagement_rate": F.expr(filled).cast(RATE),
+        "high_engagement_flag": F.expr(f"IF({filled} >= median_rate, 'High', 'Low')"),
+    }
+    return influencers.withColumn("median_rate", median.scalar()).withColumns(rated).drop("median_rate")
 
 
-def default_campaign_end(campaigns: DataFrame, days: int = DEFAULT_CAMPAIGN_DAYS) -> DataFrame:
-    """Let a campaign without an end date run for ``days`` after its start."""
-    end = F.expr(f"coalesce(campaign_end_date, date_add(campaign_start_date, {days}))")
-    return campaigns.withColumn("campaign_end_date", end)
+def complete_schedule(campaigns: DataFrame, default_days: int = DEFAULT_CAMPAIGN_DAYS) -> DataFrame:
+    """Let a campaign without an end run for ``default_days``, and add its duration.
 
-
-def add_campaign_duration(campaigns: DataFrame) -> DataFrame:
-    """Add the days from start to end: at least 1, so it can divide, and null without dates."""
-    days = "datediff(campaign_end_date, campaign_start_date)"
-    return campaigns.selectExpr("*", f"IF({days} < 1, 1, {days}) AS campaign_duration_days")
+    The duration is at least 1, so that it can divide, and null without a start.
+    """
+    end = f"coalesce(campaign_end_date, date_add(campaign_start_date, {default_days}))"
+    days = f"datediff({end}, campaign_start_date)"
+    duration = f"IF({days} < 1, 1, {days})"
+    return campaigns.withColumns(
+        {"campaign_end_date": F.expr(end), "campaign_duration_days": F.expr(duration)}
+    )
 
 
 def flag_repeat_brands(campaigns: DataFrame, bookings: DataFrame) -> DataFrame:
     """Add whether the campaign's brand stands on more than one row of ``bookings``.
 
-    The few brands booked just once are matched together with their one campaign. The join then
-    spreads by campaign, however many campaigns the largest brand has.
+    The brands booked just once are matched together with their one campaign. The join then spreads
+    by campaign, however many campaigns the largest brand has.
     """
     sole_bookings = (
-        bookings.groupBy("brand_id")
-        .agg(F.expr("max(xxhash64(campaign_id)) AS campaign_hash"), F.expr("count(*) AS bookings"))
+        bookings.groupBy(F.expr("brand_id AS sole_brand"))
+        .agg(F.expr("max(xxhash64(campaign_id)) AS sole_campaign"), F.expr("count(*) AS bookings"))
         .where("bookings = 1")
     )
-    return (
-        campaigns.selectExpr("*", "xxhash64(campaign_id) AS campaign_hash")
-        .join(sole_bookings, ["brand_id", "campaign_hash"], "left")
-        .selectExpr(
-            *campaigns.columns,
-            "IF(brand_id IS NULL OR bookings = 1, 'No', 'Yes') AS is_repeat_brand",
-        )
+    is_sole = F.expr("brand_id = sole_brand AND xxhash64(campaign_id) = sole_campaign")
+    return campaigns.join(sole_bookings, is_sole, "left").selectExpr(
+        *campaigns.columns, "IF(brand_id IS NULL OR bookings = 1, 'No', 'Yes') AS is_repeat_brand"
     )
 
 
@@ -110,4 +106,6 @@ def drop_copies(frame: DataFrame, table: str, trust_ids: bool) -> DataFrame:
         return frame.dropDuplicates()
     # Text carried beside the key would force a sort; as part of the key it is merely hashed.
     keys = [name for name in frame.columns if name in (id_column(table), "campaign_id")]
-    return frame.dropDuplicates(keys)
+    # Among equal values ``max`` is as good as ``first``, and shuffles half as many fields.
+    values = [F.expr(f"max({name}) AS {name}") for name in frame.columns if name not in keys]
+    return frame.groupBy(keys).agg(*values)

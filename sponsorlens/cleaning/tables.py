@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from sponsorlens.cleaning import steps
 from sponsorlens.functions.casing import capitalize, title_case
-from sponsorlens.sources.schemas import METRICS, conform
+from sponsorlens.sources.schemas import METRICS
 
 # The labels that stand in for missing values.
 MISSING_BRAND_DETAIL = "Nan"
@@ -23,10 +23,8 @@ def clean_brands(raw: DataFrame, trust_ids: bool = False) -> DataFrame:
     """Parse onboarding dates and unify the casing of cities and industries."""
     return (
         steps.coerce_columns(raw, "brands")
-        .transform(steps.normalize_label, "city", title_case, MISSING_BRAND_DETAIL)
-        .transform(steps.normalize_label, "industry", capitalize, MISSING_BRAND_DETAIL)
+        .transform(steps.normalize_labels, MISSING_BRAND_DETAIL, city=title_case, industry=capitalize)
         .transform(steps.drop_copies, "brands", trust_ids)
-        .transform(conform, "brands")
     )
 
 
@@ -35,9 +33,8 @@ def clean_influencers(raw: DataFrame, trust_ids: bool = False) -> DataFrame:
     return (
         steps.coerce_columns(raw, "influencers")
         .transform(steps.impute_engagement_rate)
-        .transform(steps.normalize_label, "city", title_case, MISSING_INFLUENCER_CITY)
+        .transform(steps.normalize_labels, MISSING_INFLUENCER_CITY, city=title_case)
         .transform(steps.drop_copies, "influencers", trust_ids)
-        .transform(conform, "influencers")
     )
 
 
@@ -45,11 +42,9 @@ def clean_campaigns(raw: DataFrame, trust_ids: bool = False) -> DataFrame:
     """Parse dates, default missing ends, and add the duration and the repeat-brand flag."""
     bookings = steps.coerce_columns(raw, "campaigns")
     return (
-        steps.default_campaign_end(bookings)
+        steps.complete_schedule(bookings)
         .transform(steps.drop_copies, "campaigns", trust_ids)
-        .transform(steps.add_campaign_duration)
         .transform(steps.flag_repeat_brands, bookings)
-        .transform(conform, "campaigns")
     )
 
 
@@ -67,8 +62,7 @@ def clean_payments(raw: DataFrame, trust_ids: bool = False) -> DataFrame:
     """Parse dates and amounts, unify the status and treat a missing one as pending."""
     return (
         steps.coerce_columns(raw, "payments")
-        .transform(steps.normalize_label, "payment_status", capitalize, MISSING_PAYMENT_STATUS)
+        .transform(steps.normalize_labels, MISSING_PAYMENT_STATUS, payment_status=capitalize)
         .transform(steps.zero_fill, ["amount_paid"])
         .transform(steps.drop_copies, "payments", trust_ids)
-        .transform(conform, "payments")
     )

@@ -12,7 +12,7 @@ DEFAULT_ROWS_PER_SLICE = 20_000
 # under 0.01% of the rows, and is joined just as completely without a salt.
 MAX_HOT_KEYS = 10_000
 
-# How many times larger rows are in a shuffle than in the compressed files they were read from.
+# How many times larger rows are in memory than in the compressed files they were read from.
 _FILE_EXPANSION = 4
 
 
@@ -22,20 +22,23 @@ def lookup_join(
     key: str,
     how: str = "inner",
     *,
-    row_id: str,
+    row_id: str | None,
     sources: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, key, how)``, for inner, left, semi and anti joins.
 
-    A small lookup is left for Spark to broadcast. Otherwise the rows of each hot key are dealt
-    into slices by ``row_id``, and only that key's lookup row is repeated for every slice.
+    A small lookup is broadcast. Otherwise the rows of each hot key are dealt into slices by
+    ``row_id``, and only that key's lookup row is repeated for every slice. Pass no ``row_id`` if
+    ``rows`` is already summed to a few rows per key. The strategy is always stated, because Spark
+    underestimates narrow projections and would sometimes broadcast ``rows`` instead.
 
     Sizes and key frequencies are measured on ``sources``, the stored tables that the two sides
     derive from, so that measuring never repeats their cleaning. They affect speed only.
     """
     row_source, lookup_source = sources or (rows, lookup)
-    if fits_broadcast(lookup_source):
-        return rows.join(lookup, key, how)
+    strategy = join_strategy(lookup_source)
+    if strategy == "broadcast" or row_id is None:
+        return rows.join(lookup.hint(strategy), key, how)
 
     hot = F.broadcast(hot_keys(row_source, key))
     # Null keys match nothing but survive left and anti joins, so they are scattered freely.
@@ -44,7 +47,7 @@ def lookup_join(
     repeated = lookup.join(hot, key, "left").selectExpr(
         "* EXCEPT (_slices)", "explode(sequence(0L, coalesce(_slices, 1) - 1)) AS _slice"
     )
-    return salted.join(repeated, [key, "_slice"], how).drop("_slice")
+    return salted.join(repeated.hint(strategy), [key, "_slice"], how).drop("_slice")
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -72,8 +75,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether a stored table is well below the size up to which Spark broadcasts by itself."""
-    settings = stored.sparkSession._jsparkSession.sessionState().conf()
-    file_bytes = int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return file_bytes * _FILE_EXPANSION <= settings.autoBroadcastJoinThreshold()
+def join_strategy(stored_lookup: DataFrame) -> str:
+    """The join hint for a lookup of this table's size.
+
+    It is held in memory whole, or else per shuffle partition, only if that stays within
+    ``spark.sql.autoBroadcastJoinThreshold``. Beyond that both sides are sorted, which can spill.
+    """
+    spark = stored_lookup.sparkSession
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    statistics = stored_lookup._jdf.queryExecution().optimizedPlan().stats()
+    size = int(str(statistics.sizeInBytes())) * _FILE_EXPANSION
+    if size <= limit:
+        return "broadcast"
+    return "shuffle_hash" if size <= limit * shuffle_partitions(spark) else "merge"

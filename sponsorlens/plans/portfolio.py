@@ -11,6 +11,7 @@ from sponsorlens.cleaning import steps, tables
 from sponsorlens.operators.concurrency import run_concurrently
 from sponsorlens.operators.joins import lookup_join
 from sponsorlens.sources import parquet, schemas
+from sponsorlens.sources.jdbc import Database
 from sponsorlens.sources.schemas import ForeignKey
 from sponsorlens.sources.scratch import Store
 
@@ -150,3 +151,8 @@ def open_raw(spark: SparkSession, data_dir: str, trust_ids: bool = True) -> RawP
 def open_clean(spark: SparkSession, warehouse_dir: str) -> Portfolio:
     """The portfolio in a folder of cleaned tables, as the loading jobs write them."""
     return Portfolio(spark, partial(parquet.read_clean, spark, warehouse_dir))
+
+
+def open_database(spark: SparkSession, database: Database) -> Portfolio:
+    """The portfolio whose cleaned tables lie in a SQL database, under their usual names."""
+    return Portfolio(spark, partial(database.read_table, spark))

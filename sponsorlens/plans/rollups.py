@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sponsorlens.operators.concurrency import run_concurrently
+from sponsorlens.operators.joins import lookup_join
 from sponsorlens.plans import views
 from sponsorlens.plans.portfolio import Portfolio, open_raw
 from sponsorlens.plans.views import ENGAGEMENT
@@ -128,6 +129,11 @@ class Rollups:
         """One row per date of the other four views. Undated rows form a null date."""
         return self._per_day(self.portfolio.partnered_campaigns)
 
+    def campaign_days_of(self, campaigns: DataFrame) -> DataFrame:
+        """``campaign_days`` joined to a frame with at most one row per campaign."""
+        sources = (self.campaign_days, self.portfolio.source("campaigns"))
+        return lookup_join(self.campaign_days, campaigns, "campaign_id", row_id=None, sources=sources)
+
     def _with_totals(self, campaigns: DataFrame) -> DataFrame:
         joined = campaigns.join(self.campaign_totals, "campaign_id")
         return self._keep(joined.selectExpr("*", "campaign_budget * measurements AS spend"))

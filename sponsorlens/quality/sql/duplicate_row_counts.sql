@@ -9,6 +9,8 @@ per_id AS (
     SELECT table_name, count(*) AS delivered, count(DISTINCT content) AS variants
     FROM whole_rows
     GROUP BY table_name, row_id
+    UNION ALL
+    SELECT unnest(['brands', 'influencers', 'campaigns', 'performance', 'payments']), 0, 0
 )
 SELECT
     table_name,

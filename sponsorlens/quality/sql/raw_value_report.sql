@@ -1,4 +1,13 @@
-WITH cells (table_name, column_name, text) AS (
+WITH coerced (table_name, column_name) AS (
+    SELECT 'brands', 'onboard_date'
+    UNION ALL SELECT 'influencers', 'engagement_rate'
+    UNION ALL SELECT 'campaigns', unnest(['campaign_start_date', 'campaign_end_date'])
+    UNION ALL SELECT 'payments', unnest(['payment_date', 'amount_paid'])
+    UNION ALL SELECT 'performance', unnest([
+        'date', 'impressions', 'clicks', 'likes', 'comments', 'shares', 'conversions',
+        'revenue_generated'])
+),
+cells (table_name, column_name, text) AS (
     SELECT 'brands', 'onboard_date', onboard_date FROM brands
     UNION ALL SELECT 'influencers', 'engagement_rate', engagement_rate FROM influencers
     UNION ALL SELECT 'campaigns', name, text FROM campaigns
@@ -29,5 +38,6 @@ SELECT
     count(*) FILTER (is_missing) AS missing_values,
     count(*) FILTER (is_valid) AS valid_values,
     count(*) FILTER (NOT is_missing AND NOT is_valid) AS invalid_values
-FROM judged
+FROM coerced
+LEFT JOIN judged USING (table_name, column_name)
 GROUP BY ALL
