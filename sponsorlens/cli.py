@@ -22,6 +22,7 @@ from sponsorlens.jobs.segmentation import export_segments
 from sponsorlens.jobs.validation import report_data_quality
 from sponsorlens.jobs.warehouse import DEFAULT_NAMESPACE, load_warehouse
 from sponsorlens.plans.portfolio import Portfolio, open_clean, open_database, open_raw
+from sponsorlens.plans.views import REVENUE_PER_CONVERSION
 from sponsorlens.rfm.metrics import ENTITIES
 from sponsorlens.session import build_session
 from sponsorlens.sources import parquet
@@ -58,6 +59,11 @@ _ARGUMENTS = {
         "choices": TABLES,
         "help": "tables whose values hold no line breaks, so that large files can be split",
     },
+    "--revenue-per-conversion": {
+        "type": int,
+        "default": REVENUE_PER_CONVERSION,
+        "help": "what the growth page takes a conversion to be worth",
+    },
     "--entity": {"default": ENTITIES[0], "choices": ENTITIES},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "--output-dir": {"help": "also write the result as Parquet, under its name"},
@@ -105,7 +111,9 @@ def _source(spark: SparkSession, args: Namespace) -> Portfolio:
     if args.source.startswith("jdbc:"):
         login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
         return open_database(spark, Database(args.source, login))
-    return open_raw(spark, args.source) if args.raw else open_clean(spark, args.source)
+    if args.raw:
+        return open_raw(spark, args.source, trust_ids=False)
+    return open_clean(spark, args.source)
 
 
 @_command("refresh", "csv_dir", "output_dir", "--namespace", "--splittable")
@@ -139,10 +147,10 @@ def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     return report_data_quality(_source(spark, args), args.output_dir)
 
 
-@_command("dashboards", "source", "output_dir", "--raw")
+@_command("dashboards", "source", "output_dir", "--raw", "--revenue-per-conversion")
 def _dashboards(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the datasets of the five dashboard pages."""
-    return refresh_dashboards(_source(spark, args), args.output_dir)
+    return refresh_dashboards(_source(spark, args), args.output_dir, args.revenue_per_conversion)
 
 
 @_command("rfm", "source", "output_dir", "--raw", "--entity")

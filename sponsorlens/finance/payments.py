@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sponsorlens.finance.roi import campaigns_with_revenue
 from sponsorlens.functions.arithmetic import money, ratio
-from sponsorlens.plans.rollups import Rollups, summarize
+from sponsorlens.operators.tables import summarize
+from sponsorlens.plans.rollups import Rollups
 
 _PAYMENT_TOTALS = {
     "payment_count": "count(*)",

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from sponsorlens.functions.arithmetic import money, percent, percent_change, ratio
 from sponsorlens.operators.joins import lookup_join
 from sponsorlens.operators.ordering import running_totals
-from sponsorlens.plans.rollups import Rollups, summarize
+from sponsorlens.operators.tables import summarize
+from sponsorlens.plans.rollups import Rollups
 from sponsorlens.sources.scratch import materialize
 
 DIMENSIONS = ("industry", "platform", "campaign_type", "high_engagement_flag")

@@ -7,9 +7,9 @@ import posixpath
 from pyspark.sql import DataFrame
 
 from sponsorlens.jobs.restatements import PerformanceTable
-from sponsorlens.operators.stacking import union_all
+from sponsorlens.operators.tables import summarize, union_all
 from sponsorlens.plans.portfolio import Portfolio
-from sponsorlens.plans.rollups import TOTALS, summarize
+from sponsorlens.plans.rollups import TOTALS
 from sponsorlens.sources.versions import VersionedTable
 
 _SCHEMA = """date date, measurements bigint, conversions bigint, revenue decimal(22,2),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from sponsorlens.operators.concurrency import run_concurrently
 from sponsorlens.operators.joins import lookup_join
-from sponsorlens.operators.stacking import union_all
+from sponsorlens.operators.tables import union_all
 from sponsorlens.plans.portfolio import Portfolio
 from sponsorlens.quality.checks import IntegrityError, orphans
 from sponsorlens.sources import schemas

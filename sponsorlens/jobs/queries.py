@@ -22,12 +22,13 @@ from sponsorlens.sources.scratch import scratch_folder
 
 def load_with_key_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned tables under their foreign keys, and list the rows that were refused."""
-    return key_enforcement.load_with_key_enforcement(open_raw(spark, data_dir), scratch_folder(spark))
+    portfolio = open_raw(spark, data_dir, trust_ids=False)
+    return key_enforcement.load_with_key_enforcement(portfolio, scratch_folder(spark))
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ten integrity checks and count the violations of each."""
-    return report_data_quality(open_raw(spark, data_dir), scratch_folder(spark))
+    return report_data_quality(open_raw(spark, data_dir, trust_ids=False), scratch_folder(spark))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

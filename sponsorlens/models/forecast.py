@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sponsorlens.operators.tables import summarize
 from sponsorlens.plans import views
 from sponsorlens.plans.portfolio import Portfolio
-from sponsorlens.plans.rollups import summarize
 from sponsorlens.sources.scratch import materialize
 
 # Two of each weekday are needed to tell a trend from the weekly pattern.

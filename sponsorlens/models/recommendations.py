@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from sponsorlens.operators.joins import lookup_join
 from sponsorlens.operators.ordering import RankedLists
+from sponsorlens.operators.tables import summarize
 from sponsorlens.plans.portfolio import Portfolio
-from sponsorlens.plans.rollups import Rollups, summarize
+from sponsorlens.plans.rollups import Rollups
 from sponsorlens.sources.scratch import materialize
 
 # How many observations the industry's habits and the platform's return are each worth.

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from sponsorlens.operators.components import connected_components
 from sponsorlens.operators.joins import lookup_join
 from sponsorlens.operators.pagerank import bipartite_pagerank
+from sponsorlens.operators.tables import summarize
 from sponsorlens.plans.portfolio import Portfolio
-from sponsorlens.plans.rollups import summarize
 from sponsorlens.sources.scratch import materialize
 
 _COMPONENT_SUMMARY = {

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from sponsorlens.operators.tables import summarize
 from sponsorlens.plans import views
 from sponsorlens.plans.portfolio import Portfolio
-from sponsorlens.plans.rollups import summarize
 
 _COUNTED = {"campaigns": "campaign_id", "brands": "brand_id", "influencers": "influencer_id"}
 

@@ -22,22 +22,21 @@ def lookup_join(
     key: str,
     how: str = "inner",
     *,
-    row_id: str | None,
+    row_id: str,
     sources: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, key, how)``, for inner, left, semi and anti joins.
 
     A small lookup is broadcast. Otherwise the rows of each hot key are dealt into slices by
-    ``row_id``, and only that key's lookup row is repeated for every slice. Pass no ``row_id`` if
-    ``rows`` is already summed to a few rows per key. The strategy is always stated, because Spark
-    underestimates narrow projections and would sometimes broadcast ``rows`` instead.
+    ``row_id``, and only that key's lookup row is repeated for every slice. The strategy is always
+    stated, because Spark underestimates narrow projections and might broadcast ``rows`` instead.
 
     Sizes and key frequencies are measured on ``sources``, the stored tables that the two sides
     derive from, so that measuring never repeats their cleaning. They affect speed only.
     """
     row_source, lookup_source = sources or (rows, lookup)
     strategy = join_strategy(lookup_source)
-    if strategy == "broadcast" or row_id is None:
+    if strategy == "broadcast":
         return rows.join(lookup.hint(strategy), key, how)
 
     hot = F.broadcast(hot_keys(row_source, key))

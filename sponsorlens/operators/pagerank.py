@@ -15,7 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sponsorlens.operators.joins import lookup_join
+from sponsorlens.operators.joins import join_strategy, lookup_join
+from sponsorlens.operators.tables import summarize
 from sponsorlens.sources.scratch import materialize
 
 _STEPS_PER_CHECKPOINT = 7
@@ -29,15 +30,24 @@ def bipartite_pagerank(
     ``stored_edges`` has one row per linked pair, with a positive ``weight``. Scores average 1.
     """
     coefficients = series_coefficients(damping, tolerance)
+    degree = len(coefficients) - 1
+    # Rows carry the power they have reached and look its coefficient up. Every step then compiles
+    # to the same code, which the JVM has to warm up only once.
+    table = "array(" + ", ".join(f"{coefficient!r}D" for coefficient in coefficients) + ")"
+    next_term = f"{table}[max(power) - 1] + sum(share * weight)"
+
     # Horner's rule hops from side to side. It starts wherever makes it end on the left.
-    sender, receiver = (left, right) if len(coefficients) % 2 else (right, left)
-    values = stored_edges.groupBy(sender).agg(*_node_columns(repr(coefficients[-1])))
-    for step, coefficient in enumerate(reversed(coefficients[:-1]), start=1):
-        values = _pass_on(stored_edges, values, sender, receiver, base=coefficient, factor=1.0)
+    sender, receiver = (right, left) if degree % 2 else (left, right)
+    values = _per_node(stored_edges, sender, score=f"{table}[{degree}]", power=str(degree))
+    for step in range(1, degree + 1):
+        values = _per_node(_sent(stored_edges, values, sender, receiver), receiver, next_term)
         sender, receiver = receiver, sender
-        if step % _STEPS_PER_CHECKPOINT == 0 or step == len(coefficients) - 1:
+        if step % _STEPS_PER_CHECKPOINT == 0 or step == degree:
             values = materialize(values)
-    return values, _pass_on(stored_edges, values, left, right, base=1 - damping, factor=damping)
+
+    defining_equation = f"1 - {damping!r}D + {damping!r}D * sum(share * weight)"
+    opposite = _per_node(_sent(stored_edges, values, left, right), right, defining_equation)
+    return values.drop("power"), opposite.drop("power")
 
 
 def series_coefficients(damping: float, tolerance: float) -> list[float]:
@@ -57,15 +67,15 @@ def series_coefficients(damping: float, tolerance: float) -> list[float]:
     return np.polynomial.chebyshev.cheb2poly(chebyshev).tolist()
 
 
-def _pass_on(
-    edges: DataFrame, values: DataFrame, sender: str, receiver: str, base: float, factor: float
-) -> DataFrame:
-    shares = values.selectExpr(sender, "score / weight AS share")
-    received = lookup_join(edges, shares, sender, row_id=receiver, sources=(edges, edges))
-    score = f"{base!r}D + {factor!r}D * sum(share * weight)"
-    return received.groupBy(receiver).agg(*_node_columns(score))
+def _sent(edges: DataFrame, values: DataFrame, sender: str, receiver: str) -> DataFrame:
+    """Each edge with the ``share`` of its sender's value that one unit of weight carries."""
+    shares = values.selectExpr(sender, "score / weight AS share", "power")
+    if join_strategy(edges) == "broadcast":
+        # The edges never change, so one broadcast of them serves all steps up to a checkpoint.
+        return shares.join(F.broadcast(edges), sender)
+    return lookup_join(edges, shares, sender, row_id=receiver, sources=(edges, edges))
 
 
-def _node_columns(score: str) -> list:
-    columns = ("count(*) AS partners", "sum(weight) AS weight", f"double({score}) AS score")
-    return [F.expr(column) for column in columns]
+def _per_node(edges: DataFrame, node: str, score: str, power: str = "max(power) - 1") -> DataFrame:
+    columns = {"partners": "count(*)", "weight": "sum(weight)", "score": score, "power": power}
+    return summarize(edges, [node], columns)

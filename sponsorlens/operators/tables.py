@@ -1,8 +1,8 @@
-"""Assembling reports from labelled parts."""
+"""Small helpers for building report tables: grouping, labelling and stacking."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -12,6 +12,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def summarize(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+    """One row per value of ``keys``, with each named SQL aggregate as a column."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+
+
 def labelled(frame: DataFrame, **labels: str) -> DataFrame:
     """Put constant text columns in front of a frame's own."""
     return frame.select(*(F.lit(text).alias(name) for name, text in labels.items()), "*")

@@ -121,9 +121,12 @@ class RawPortfolio(Portfolio):
     ):
         super().__init__(spark, source)
         self._trust_ids = trust_ids
+        self._stored: dict[str, DataFrame] = {}
 
     @cached_property
     def performance(self) -> DataFrame:
+        if "performance" in self._stored:
+            return self._stored["performance"]
         budgets = self.campaigns.select("campaign_id", "campaign_budget")
         flagged = steps.flag_measurements(self.measurements_of(budgets, "left"))
         return schemas.conform(flagged, "performance")
@@ -137,9 +140,13 @@ class RawPortfolio(Portfolio):
     def stored(self, store: Store, names: Sequence[str] = schemas.TABLES) -> Portfolio:
         """Clean these tables once, now, and keep them with ``store``."""
         frames = run_concurrently(self.spark, store, [self.table(name) for name in names])
-        return Portfolio(self.spark, dict(zip(names, frames, strict=True)).__getitem__)
+        kept = RawPortfolio(self.spark, self.source, self._trust_ids)
+        kept._stored = dict(zip(names, frames, strict=True))
+        return kept
 
     def _cleaned(self, table: str) -> DataFrame:
+        if table in self._stored:
+            return self._stored[table]
         return self._CLEANERS[table](self.source(table), self._trust_ids)
 
 
@@ -154,5 +161,8 @@ def open_clean(spark: SparkSession, warehouse_dir: str) -> Portfolio:
 
 
 def open_database(spark: SparkSession, database: Database) -> Portfolio:
-    """The portfolio whose cleaned tables lie in a SQL database, under their usual names."""
-    return Portfolio(spark, partial(database.read_table, spark))
+    """The portfolio whose cleaned tables lie in a SQL database, under their usual names.
+
+    Copies are dropped once more: a writing task that is lost right after its commit runs twice.
+    """
+    return Portfolio(spark, lambda table: database.read_table(spark, table).dropDuplicates())

@@ -8,17 +8,14 @@ A rollup lists every measure that any report needs; Spark computes only those a
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sponsorlens.operators.concurrency import run_concurrently
-from sponsorlens.operators.joins import lookup_join
-from sponsorlens.plans import views
+from sponsorlens.operators.tables import summarize
 from sponsorlens.plans.portfolio import Portfolio, open_raw
-from sponsorlens.plans.views import ENGAGEMENT
+from sponsorlens.plans.views import ENGAGEMENT, REVENUE_PER_CONVERSION, with_rates
 from sponsorlens.sources.scratch import Store
 
 TOTALS = {
@@ -30,6 +27,17 @@ TOTALS = {
     "engagement": f"sum({ENGAGEMENT})",
 }
 
+# Whether a measurement falls on its campaign's days. An end before the start leaves the start day.
+ON_BOOKED_DAY = "date BETWEEN campaign_start_date AND greatest(campaign_start_date, campaign_end_date)"
+
+_BOOKING = [
+    "campaign_id",
+    "influencer_id",
+    "campaign_budget",
+    "campaign_start_date",
+    "campaign_end_date",
+]
+
 _CONVERTING = f"FILTER (WHERE conversions > 0 AND {ENGAGEMENT} > 0)"
 
 # Extremes answer "has any row that ...", and sums of squares give the spread across rows.
@@ -63,36 +71,37 @@ _RATE_TOTALS = {
 }
 
 
-def summarize(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
-    """One row per value of ``keys``, with each named SQL aggregate as a column."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-
-
 class Rollups:
-    """The shared summaries of one portfolio.
+    """The shared summaries of one portfolio, as lazy plans.
 
     ``spend`` is a campaign's budget added once per measurement, as summing a view's budget column
     gives it. It overstates what was booked; ``sponsorlens.finance`` counts each budget once.
+    ``proxy_revenue`` values every conversion at ``revenue_per_conversion``.
     """
 
-    def __init__(self, portfolio: Portfolio, keep: Store = lambda rollup: rollup):
+    def __init__(self, portfolio: Portfolio, revenue_per_conversion: int = REVENUE_PER_CONVERSION):
         self.portfolio = portfolio
-        self._keep = keep
+        self.revenue_per_conversion = revenue_per_conversion
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Measurements by themselves. Those of unknown campaigns may or may not be among them."""
+        return self.portfolio.measurements
+
+    @cached_property
+    def campaign_rows(self) -> DataFrame:
+        """The effectiveness view's measurements, with their campaign's budget, dates and influencer."""
+        return self.portfolio.measurements_of(self.portfolio.campaigns.select(_BOOKING))
 
-    @classmethod
-    def stored(cls, portfolio: Portfolio, store: Store) -> Rollups:
-        """Compute every rollup once, now, for a job that goes on to run many reports."""
-        rollups = cls(portfolio, store)
-        from_facts = ("campaign_totals", "campaign_rates", "campaign_days", "days", "partnered_days")
-        for names in (from_facts, ("campaigns", "partnered_campaigns")):
-            run_concurrently(portfolio.spark, lambda name: getattr(rollups, name), names)
-        return rollups
+    @cached_property
+    def partnered_rows(self) -> DataFrame:
+        """The ``campaign_rows`` whose brand and influencer exist, as in the other four views."""
+        return self.portfolio.measurements_of(self.portfolio.partnered_campaigns.select(_BOOKING))
 
     @cached_property
     def campaign_totals(self) -> DataFrame:
-        """One row per campaign id among the measurements, whether or not the campaign exists."""
-        measures = TOTALS | _CAMPAIGN_DETAILS
-        return self._keep(summarize(self.portfolio.measurements, ["campaign_id"], measures))
+        """The totals of each campaign id among ``rows``."""
+        return summarize(self.rows, ["campaign_id"], self._totals() | _CAMPAIGN_DETAILS)
 
     @cached_property
     def campaigns(self) -> DataFrame:
@@ -110,37 +119,55 @@ class Rollups:
 
         Each row's rate is rounded before it is averaged, so here the budget must be joined first.
         """
-        rated = views.campaign_effectiveness(self.portfolio)
-        return self._keep(summarize(rated, ["campaign_id"], _RATE_TOTALS))
-
-    @cached_property
-    def campaign_days(self) -> DataFrame:
-        """Revenue and engagement per campaign id and date. The calendar bounds each campaign."""
-        measures = {name: TOTALS[name] for name in ("revenue", "engagement")}
-        return self._keep(summarize(self.portfolio.measurements, ["campaign_id", "date"], measures))
+        return summarize(with_rates(self.campaign_rows), ["campaign_id"], _RATE_TOTALS)
 
     @cached_property
     def days(self) -> DataFrame:
         """One row per date of the effectiveness view. Undated rows form a null date."""
-        return self._per_day(self.portfolio.campaigns)
+        return self._per_day(self.campaign_rows)
 
     @cached_property
     def partnered_days(self) -> DataFrame:
         """One row per date of the other four views. Undated rows form a null date."""
-        return self._per_day(self.portfolio.partnered_campaigns)
+        return self._per_day(self.partnered_rows)
 
-    def campaign_days_of(self, campaigns: DataFrame) -> DataFrame:
-        """``campaign_days`` joined to a frame with at most one row per campaign."""
-        sources = (self.campaign_days, self.portfolio.source("campaigns"))
-        return lookup_join(self.campaign_days, campaigns, "campaign_id", row_id=None, sources=sources)
+    def _totals(self) -> dict[str, str]:
+        return TOTALS | {"proxy_revenue": f"{self.revenue_per_conversion} * sum(conversions)"}
 
     def _with_totals(self, campaigns: DataFrame) -> DataFrame:
         joined = campaigns.join(self.campaign_totals, "campaign_id")
-        return self._keep(joined.selectExpr("*", "campaign_budget * measurements AS spend"))
+        return joined.selectExpr("*", "campaign_budget * measurements AS spend")
+
+    def _per_day(self, rows: DataFrame) -> DataFrame:
+        return summarize(rows, ["date"], self._totals() | {"spend": "sum(campaign_budget)"})
+
+
+class StoredRollups(Rollups):
+    """Rollups that are computed at once and kept with ``store``, for a job that runs many reports.
+
+    The measurements are joined a single time. That also brings each campaign's rows together, so
+    the summaries shrink inside the tasks that read them and shuffle next to nothing.
+    """
 
-    def _per_day(self, campaigns: DataFrame) -> DataFrame:
-        rows = self.portfolio.measurements_of(campaigns)
-        return self._keep(summarize(rows, ["date"], TOTALS | {"spend": "sum(campaign_budget)"}))
+    def __init__(
+        self, portfolio: Portfolio, store: Store, revenue_per_conversion: int = REVENUE_PER_CONVERSION
+    ):
+        portfolio = portfolio.stored(store, ("campaigns", "brands", "influencers"))
+        super().__init__(portfolio, revenue_per_conversion)
+
+        partnered = portfolio.partnered_campaigns.selectExpr("campaign_id", "true AS is_partnered")
+        bookings = portfolio.campaigns.select(_BOOKING).join(partnered, "campaign_id", "left")
+        self.rows = self.campaign_rows = store(portfolio.measurements_of(bookings))
+        self.partnered_rows = self.rows.where("is_partnered")
+
+        self.campaign_totals, self.campaign_rates, self.days, self.partnered_days = run_concurrently(
+            portfolio.spark,
+            store,
+            [self.campaign_totals, self.campaign_rates, self.days, self.partnered_days],
+        )
+        self.campaigns, self.partnered_campaigns = run_concurrently(
+            portfolio.spark, store, [self.campaigns, self.partnered_campaigns]
+        )
 
 
 def open_rollups(spark: SparkSession, data_dir: str) -> Rollups:

@@ -52,20 +52,19 @@ def executive_analytics(portfolio: Portfolio) -> DataFrame:
 
 def campaign_effectiveness(portfolio: Portfolio) -> DataFrame:
     """Every measurement with its click-through rate, conversion rate and return on budget."""
-    return rate_effectiveness(portfolio.measurements_of(portfolio.campaigns))
-
-
-def rate_effectiveness(with_campaign: DataFrame) -> DataFrame:
-    """The effectiveness columns of measurements that are already joined to their campaign.
-
-    ``roi_ratio`` sets one row's revenue against the campaign's whole budget.
-    """
-    rates = {
-        "ctr_pct": row_ratio("100L * clicks", "impressions"),
-        "conversion_rate_pct": row_ratio("100L * conversions", "clicks"),
-        "roi_ratio": row_ratio("revenue_generated * 100", "campaign_budget * 100"),
-    }
-    return with_campaign.withColumns(rates).select(VIEW_COLUMNS["vw_campaign_effectiveness"])
+    rated = with_rates(portfolio.measurements_of(portfolio.campaigns))
+    return rated.select(VIEW_COLUMNS["vw_campaign_effectiveness"])
+
+
+def with_rates(with_budget: DataFrame) -> DataFrame:
+    """Add the three rounded rates. ``roi_ratio`` sets one row's revenue against the whole budget."""
+    return with_budget.withColumns(
+        {
+            "ctr_pct": row_ratio("100L * clicks", "impressions"),
+            "conversion_rate_pct": row_ratio("100L * conversions", "clicks"),
+            "roi_ratio": row_ratio("revenue_generated * 100", "campaign_budget * 100"),
+        }
+    )
 
 
 def brand_influencer_value(portfolio: Portfolio) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sponsorlens.cleaning.steps import coerce_columns
 from sponsorlens.functions.parsing import is_missing, parse
-from sponsorlens.operators.stacking import labelled, union_all
+from sponsorlens.operators.tables import labelled, union_all
 from sponsorlens.plans.portfolio import RawPortfolio
 from sponsorlens.quality.checks import unmatched_values
 from sponsorlens.sources.schemas import (

@@ -8,9 +8,10 @@ from sponsorlens.cleaning.tables import parse_measurements
 from sponsorlens.functions.arithmetic import percent
 from sponsorlens.functions.dates import month_number
 from sponsorlens.operators.joins import lookup_join
+from sponsorlens.operators.tables import summarize
 from sponsorlens.plans.portfolio import Portfolio
-from sponsorlens.plans.rollups import TOTALS, summarize
-from sponsorlens.plans.views import rate_effectiveness
+from sponsorlens.plans.rollups import TOTALS
+from sponsorlens.plans.views import VIEW_COLUMNS, with_rates
 from sponsorlens.sources.parquet import publish
 from sponsorlens.sources.schemas import MEASUREMENT_SCHEMA
 from sponsorlens.sources.scratch import materialize
@@ -49,7 +50,7 @@ class EffectivenessFeed(StreamingJob):
 
         reason = "IF(campaign_id IS NULL, 'missing_campaign', 'unknown_campaign') AS reason"
         return {
-            "effectiveness": rate_effectiveness(join("inner")),
+            "effectiveness": with_rates(join("inner")).select(VIEW_COLUMNS["vw_campaign_effectiveness"]),
             "quarantine": join("left_anti").selectExpr(*batch.columns, reason),
         }
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from sponsorlens.cleaning.tables import parse_measurements
 from sponsorlens.functions.dates import utc_date
 from sponsorlens.jobs.restatements import PerformanceTable
+from sponsorlens.operators.tables import summarize
 from sponsorlens.plans.portfolio import Portfolio
-from sponsorlens.plans.rollups import summarize
 from sponsorlens.quality.checks import NEGATIVE_REVENUE, REVENUE_WITHOUT_IMPRESSIONS
 from sponsorlens.rfm.metrics import ACTIVITY, with_recency
 from sponsorlens.sources.versions import VersionedTable

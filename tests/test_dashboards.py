@@ -10,14 +10,14 @@ import pytest
 from sponsorlens.dashboards import audience, effectiveness, executive, growth, partnerships
 from sponsorlens.plans import views
 from sponsorlens.plans.portfolio import open_raw
-from sponsorlens.plans.rollups import Rollups
+from sponsorlens.plans.rollups import Rollups, StoredRollups
 from sponsorlens.sources.scratch import materialize
 from tests.builders import column, tuples
 
 
 @pytest.fixture(scope="module")
 def odd_rollups(spark_at_scale, odd_dir) -> Rollups:
-    return Rollups.stored(open_raw(spark_at_scale, odd_dir).stored(materialize), materialize)
+    return StoredRollups(open_raw(spark_at_scale, odd_dir), materialize)
 
 
 def one_row_per_campaign(*rows: dict) -> dict[str, list[dict]]:

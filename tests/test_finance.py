@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from sponsorlens.finance import allocation, benchmarks, payments, roi, trends
-from sponsorlens.operators.stacking import summary_table
+from sponsorlens.operators.tables import summary_table
 from sponsorlens.plans import views
 from sponsorlens.plans.portfolio import open_raw
 from tests.builders import column, tuples

@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from sponsorlens.functions import arithmetic, casing, csv_records
 from sponsorlens.functions.dates import utc_date
 from sponsorlens.functions.parsing import MISSING_MARKERS, parse
-from sponsorlens.operators.stacking import summary_table
+from sponsorlens.operators.tables import summary_table
 from sponsorlens.sources.schemas import COUNT, DATE, MONEY, RATE, TEXT
 
 

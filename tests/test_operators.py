@@ -15,9 +15,14 @@ from sponsorlens.operators.components import connected_components
 from sponsorlens.operators.concurrency import run_concurrently
 from sponsorlens.operators.curves import cumulative_first_to_last, cumulative_over_spans
 from sponsorlens.operators.joins import join_strategy, lookup_join
-from sponsorlens.operators.ordering import RankedLists, repeat_in_order, rows_at_ranks, running_totals
+from sponsorlens.operators.ordering import (
+    RankedLists,
+    repeat_in_order,
+    rows_at_ranks,
+    running_totals,
+)
 from sponsorlens.operators.pagerank import bipartite_pagerank, series_coefficients
-from sponsorlens.operators.stacking import summary_table
+from sponsorlens.operators.tables import summary_table
 from sponsorlens.sources.scratch import materialize
 from tests.brute_force import components_of, pagerank_of
 from tests.builders import tuples

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from sponsorlens.operators.stacking import summary_table
+from sponsorlens.operators.tables import summary_table
 from sponsorlens.rfm import queries
 from sponsorlens.rfm.clusters import cluster_entities
 from sponsorlens.rfm.metrics import rfm_metrics

@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from sponsorlens.operators.stacking import summary_table
+from sponsorlens.operators.tables import summary_table
 from sponsorlens.sources import csv, versions
 from sponsorlens.sources.jdbc import Database
 from sponsorlens.sources.scratch import materialize, scratch_folder, temporary_tables
