@@ -27,11 +27,12 @@ AREAS = (
 def queries_of(area: str) -> dict[str, Query]:
     """The functions of one package's ``queries`` module. Each takes a session and a data folder."""
     module = import_module(f"sponsorlens.{area}.queries")
-    return {
-        name: member
-        for name, member in vars(module).items()
+    defined_there = (
+        member
+        for member in vars(module).values()
         if inspect.isfunction(member) and member.__module__ == module.__name__
-    }
+    )
+    return {query.__name__: query for query in defined_there if not query.__name__.startswith("_")}
 
 
 def all_queries() -> dict[str, Query]:

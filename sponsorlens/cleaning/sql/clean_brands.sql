@@ -9,6 +9,7 @@ SELECT DISTINCT
              FOR run IN regexp_extract_all(city, '(?s)[\p{Lu}\p{Ll}\p{Lt}]+|.')], '')
          ELSE 'Nan' END AS city,
     CASE WHEN contact_email NOT IN (FROM missing_markers) THEN contact_email END AS contact_email,
-    CASE WHEN onboard_date ~ '^\d{4}-\d\d-\d\d$' AND onboard_date BETWEEN '1677-09-22' AND '2262-04-11'
+    CASE WHEN onboard_date ~ '^\d{4}-\d\d-\d\d$'
+          AND onboard_date BETWEEN '1677-09-22' AND '2262-04-11'
          THEN try_cast(onboard_date AS DATE) END AS onboard_date
 FROM brands

@@ -31,7 +31,9 @@ def zero_fill(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.fillna(0, subset=list(columns))
 
 
-def normalize_labels(frame: DataFrame, if_missing: str, **casings: Callable[[str], Column]) -> DataFrame:
+def normalize_labels(
+    frame: DataFrame, if_missing: str, **casings: Callable[[str], Column]
+) -> DataFrame:
     """Give each named column one casing, so that it groups well. Any ``nan`` is missing too."""
     return frame.withColumns(
         {
@@ -47,13 +49,14 @@ def impute_engagement_rate(influencers: DataFrame) -> DataFrame:
     The median's working set is one count per distinct rate, which the column's type bounds. It is
     taken over hundredths, where the midpoint of two values is exact.
     """
-    median = influencers.selectExpr("CAST(median(int(engagement_rate * 100)) AS decimal(6,1)) / 100")
+    median = "CAST(median(int(engagement_rate * 100)) AS decimal(6,1)) / 100"
     filled = "coalesce(engagement_rate, median_rate)"
     rated = {
         "engagement_rate": F.expr(filled).cast(RATE),
         "high_engagement_flag": F.expr(f"IF({filled} >= median_rate, 'High', 'Low')"),
     }
-    return influencers.withColumn("median_rate", median.scalar()).withColumns(rated).drop("median_rate")
+    with_median = influencers.withColumn("median_rate", influencers.selectExpr(median).scalar())
+    return with_median.withColumns(rated).drop("median_rate")
 
 
 def complete_schedule(campaigns: DataFrame, default_days: int = DEFAULT_CAMPAIGN_DAYS) -> DataFrame:

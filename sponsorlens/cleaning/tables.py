@@ -23,7 +23,9 @@ def clean_brands(raw: DataFrame, trust_ids: bool = False) -> DataFrame:
     """Parse onboarding dates and unify the casing of cities and industries."""
     return (
         steps.coerce_columns(raw, "brands")
-        .transform(steps.normalize_labels, MISSING_BRAND_DETAIL, city=title_case, industry=capitalize)
+        .transform(
+            steps.normalize_labels, MISSING_BRAND_DETAIL, city=title_case, industry=capitalize
+        )
         .transform(steps.drop_copies, "brands", trust_ids)
     )
 
@@ -49,7 +51,7 @@ def clean_campaigns(raw: DataFrame, trust_ids: bool = False) -> DataFrame:
 
 
 def parse_measurements(raw: DataFrame) -> DataFrame:
-    """Parse the date and metrics of each row, in a batch or a stream. Other columns pass through."""
+    """Parse each row's date and metrics, in a batch or a stream. Other columns pass through."""
     return steps.zero_fill(steps.coerce_columns(raw, "performance"), METRICS)
 
 

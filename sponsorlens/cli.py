@@ -27,20 +27,18 @@ from sponsorlens.rfm.metrics import ENTITIES
 from sponsorlens.session import build_session
 from sponsorlens.sources import parquet
 from sponsorlens.sources.jdbc import Database
-from sponsorlens.sources.schemas import TABLES
 from sponsorlens.streaming.measurements import CampaignPayback, DailyPlatformKpis, EffectivenessFeed
 from sponsorlens.streaming.updates import RestatedRfmMetrics, UpdateQuality
 
 # A database login comes from the environment, so that it shows in no command line or log.
 LOGIN_VARIABLES = {"user": "SPONSORLENS_DB_USER", "password": "SPONSORLENS_DB_PASSWORD"}
 
-# Each streaming job, as a function of a portfolio and an output folder, and the table it follows.
 _STREAMS = {
-    "effectiveness": (EffectivenessFeed, "performance"),
-    "platform-kpis": (DailyPlatformKpis, "performance"),
-    "payback": (CampaignPayback, "performance"),
-    "rfm-metrics": (RestatedRfmMetrics, "performance_updates"),
-    "update-quality": (lambda source, out: UpdateQuality(source.spark, out), "performance_updates"),
+    "effectiveness": EffectivenessFeed,
+    "platform-kpis": DailyPlatformKpis,
+    "payback": CampaignPayback,
+    "rfm-metrics": RestatedRfmMetrics,
+    "update-quality": UpdateQuality,
 }
 
 _ARGUMENTS = {
@@ -53,12 +51,6 @@ _ARGUMENTS = {
     "name": {"help": "one of the reports that the list command shows"},
     "--raw": {"action": "store_true", "help": "the source is a folder of raw Parquet tables"},
     "--namespace": {"default": DEFAULT_NAMESPACE, "help": "where tables and views are named"},
-    "--splittable": {
-        "nargs": "+",
-        "default": (),
-        "choices": TABLES,
-        "help": "tables whose values hold no line breaks, so that large files can be split",
-    },
     "--revenue-per-conversion": {
         "type": int,
         "default": REVENUE_PER_CONVERSION,
@@ -66,6 +58,7 @@ _ARGUMENTS = {
     },
     "--entity": {"default": ENTITIES[0], "choices": ENTITIES},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
+    "--redelivery-window": {"help": "forget ids after this long, such as '14 days'"},
     "--output-dir": {"help": "also write the result as Parquet, under its name"},
 }
 
@@ -109,23 +102,25 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
 
 def _source(spark: SparkSession, args: Namespace) -> Portfolio:
     if args.source.startswith("jdbc:"):
-        login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
+        login = {
+            key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ
+        }
         return open_database(spark, Database(args.source, login))
     if args.raw:
         return open_raw(spark, args.source, trust_ids=False)
     return open_clean(spark, args.source)
 
 
-@_command("refresh", "csv_dir", "output_dir", "--namespace", "--splittable")
+@_command("refresh", "csv_dir", "output_dir", "--namespace")
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run clean, load, validate, dashboards and rfm in order, resuming a stopped run."""
-    return refresh_everything(spark, args.csv_dir, args.output_dir, args.namespace, args.splittable)
+    return refresh_everything(spark, args.csv_dir, args.output_dir, args.namespace)
 
 
-@_command("clean", "csv_dir", "output_dir", "--splittable")
+@_command("clean", "csv_dir", "output_dir")
 def _clean(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean the raw CSV tables and export them as CSV."""
-    return clean_and_export(spark, args.csv_dir, args.output_dir, args.splittable)
+    return clean_and_export(spark, args.csv_dir, args.output_dir)
 
 
 @_command("load", "export_dir", "output_dir", "--namespace")
@@ -184,12 +179,12 @@ def _daily_summary(spark: SparkSession, args: Namespace) -> DataFrame:
     return summary.orderBy("date", ascending=False)
 
 
-@_command("stream", "job", "raw_dir", "output_dir", "--interval")
+@_command("stream", "job", "raw_dir", "output_dir", "--interval", "--redelivery-window")
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Process the rows that arrived since the job last ran."""
-    create, table = _STREAMS[args.job]
-    job = create(open_raw(spark, args.raw_dir), args.output_dir)
-    job.start(parquet.stream_raw(spark, args.raw_dir, table), args.interval).awaitTermination()
+    job = _STREAMS[args.job](open_raw(spark, args.raw_dir), args.output_dir, args.redelivery_window)
+    arrivals = parquet.stream_raw(spark, args.raw_dir, job.source_table)
+    job.start(arrivals, args.interval).awaitTermination()
     return job.result()
 
 

@@ -1,5 +1,7 @@
 WITH years AS (
-    SELECT year(date) AS year, sum(proxy_revenue) AS revenue FROM partnered_measurements GROUP BY ALL
+    SELECT year(date) AS year, sum(proxy_revenue) AS revenue
+    FROM partnered_measurements
+    GROUP BY ALL
 )
 SELECT
     (SELECT round(1e4 * (max(revenue) - min(revenue)) / nullif(min(revenue), 0)) / 100 FROM years)

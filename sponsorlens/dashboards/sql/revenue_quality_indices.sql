@@ -8,13 +8,17 @@ WITH per_campaign AS (
     GROUP BY campaign_id
 ),
 means AS (
-    SELECT avg(COLUMNS(['conversion_rate_pct', 'roi_ratio', 'revenue_generated', 'campaign_budget']))
+    SELECT
+        avg(conversion_rate_pct) AS rate,
+        avg(roi_ratio) AS roi,
+        avg(revenue_generated) AS earned,
+        avg(campaign_budget) AS budget
     FROM vw_campaign_effectiveness
 )
 SELECT
     round(1000000 * sum(if(above_mean, revenue, 0)) / nullif(100 * sum(revenue), 0)) / 100
         AS revenue_dependence_index,
-    (SELECT round(conversion_rate_pct * roi_ratio * revenue_generated / nullif(campaign_budget, 0), 2)
+    (SELECT round(rate * roi * earned / nullif(budget, 0), 2)
      FROM means) AS campaign_efficiency_frontier_score,
     round(avg(mean_roi) / nullif(avg(variation), 0), 2) AS profit_reliability_index
 FROM per_campaign

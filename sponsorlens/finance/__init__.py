@@ -1 +1 @@
-"""Return, spend and growth by the books: each budget counts once, and months follow the calendar."""
+"""Return, spend and growth by the books: each budget counts once, and no month is skipped."""

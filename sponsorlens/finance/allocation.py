@@ -35,7 +35,9 @@ def reallocate(influencers: DataFrame, max_growth: float) -> DataFrame:
     maximum. If even all ceilings fall short of the total, that rate lifts every earner to theirs.
     """
     earners = influencers.where("revenue > 0").selectExpr(
-        "*", f"{max_growth} * current_budget AS ceiling", "double(revenue) / current_budget AS yield"
+        "*",
+        f"{max_growth} * current_budget AS ceiling",
+        "double(revenue) / current_budget AS yield",
     )
     totals = influencers.selectExpr(
         "struct(sum(current_budget) AS budget, sum(greatest(revenue, 0)) AS revenue)"

@@ -17,7 +17,9 @@ def revenue_percentiles(portfolio: Portfolio, rank_error: float = 0.0005) -> Dat
     Each task keeps a small sketch per platform, so a dominant platform costs no more than any
     other. An estimate is a value that occurs, within ``rank_error`` of the rows from the true one.
     """
-    sketch = F.percentile_approx("revenue_generated", list(PERCENTILES.values()), round(1 / rank_error))
+    sketch = F.percentile_approx(
+        "revenue_generated", list(PERCENTILES.values()), round(1 / rank_error)
+    )
     return (
         views.executive_analytics(portfolio)
         .groupBy("platform")

@@ -42,9 +42,7 @@ def campaign_roi_scorecard(rollups: Rollups) -> DataFrame:
     standings = running_totals(
         levels, [F.desc("revenue")], {"campaigns_so_far": "tied", "earned_so_far": "earned"}
     )
-    ranked = lookup_join(
-        campaigns, standings, "revenue", row_id="campaign_id", sources=(campaigns, campaigns)
-    )
+    ranked = lookup_join(campaigns, standings, "revenue", row_id="campaign_id", size_like=campaigns)
     return ranked.withColumn("all_revenue", campaigns.agg(F.sum("revenue")).scalar()).select(
         "campaign_id",
         "campaign_budget",

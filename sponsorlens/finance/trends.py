@@ -51,7 +51,9 @@ def brand_retention_cohorts(portfolio: Portfolio) -> DataFrame:
     return (
         active_quarters.join(cohorts, "brand_id")
         .where("quarter >= cohort")
-        .groupBy("cohort", F.expr("int(months_between(quarter, cohort) / 3)").alias("quarters_since"))
+        .groupBy(
+            "cohort", F.expr("int(months_between(quarter, cohort) / 3)").alias("quarters_since")
+        )
         .agg(F.count("*").alias("active_brands"), F.sum("count").alias("campaigns"))
         .join(sizes, "cohort")
         .select(

@@ -28,10 +28,12 @@ class DailySummary:
         self._table = VersionedTable(source.spark, location, _SCHEMA)
 
     def catch_up(self) -> None:
-        """Build the summary if it is new. Otherwise adjust only the dates that rows left or entered."""
+        """Build the summary if it is new, or else adjust the dates that rows left or entered."""
         summarized, current = self._table.version, self._source.version
         if summarized is None:
-            days = summarize(self._source.read(), ["date"], {name: TOTALS[name] for name in _FIGURES})
+            days = summarize(
+                self._source.read(), ["date"], {name: TOTALS[name] for name in _FIGURES}
+            )
             self._table.commit(current, days.selectExpr("*", "revenue AS first_revenue"))
         elif summarized < current:
             self._table.commit(current, self._adjusted(self._source.changes_after(summarized)))
@@ -49,8 +51,10 @@ class DailySummary:
         return adjusted.where("measurements > 0")
 
 
-def refresh_daily_summary(portfolio: Portfolio, raw_updates: DataFrame, output_dir: str) -> DataFrame:
-    """Merge updates into ``performance`` under ``output_dir`` and bring ``daily_summary`` up to date.
+def refresh_daily_summary(
+    portfolio: Portfolio, raw_updates: DataFrame, output_dir: str
+) -> DataFrame:
+    """Merge updates into ``performance`` under ``output_dir``, and refresh ``daily_summary``.
 
     The first run creates both from the portfolio's measurements.
     """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,11 +11,13 @@ from sponsorlens.operators.concurrency import run_concurrently
 from sponsorlens.operators.joins import lookup_join
 from sponsorlens.operators.tables import union_all
 from sponsorlens.plans.portfolio import Portfolio
-from sponsorlens.quality.checks import IntegrityError, orphans
-from sponsorlens.sources import schemas
-from sponsorlens.sources.parquet import publish
-from sponsorlens.sources.schemas import ForeignKey, id_column
-from sponsorlens.sources.scratch import temporary_tables
+from sponsorlens.quality.checks import IntegrityError, unmatched_values
+from sponsorlens.sources.parquet import publish, read_clean
+from sponsorlens.sources.schemas import FOREIGN_KEYS, TABLES, ForeignKey, id_column
+from sponsorlens.sources.scratch import Store, temporary_tables
+
+# Parents come first, so that each table can be checked against the rows that were accepted.
+_LOAD_ORDER = (("brands", "influencers"), ("campaigns",), ("performance", "payments"))
 
 
 def load_with_key_enforcement(portfolio: Portfolio, output_dir: str) -> DataFrame:
@@ -24,65 +27,56 @@ def load_with_key_enforcement(portfolio: Portfolio, output_dir: str) -> DataFram
     itself. A missing value points nowhere and is accepted. Returns one row per rejection. Nothing
     is written if a primary key is null or repeats, as no rule could say which row is right.
     """
-    spark = portfolio.spark
-    accepted_dir = posixpath.join(output_dir, "tables")
+    spark, rejections = portfolio.spark, []
     with temporary_tables(spark) as store:
-        tables = portfolio.stored(store)
-        run_concurrently(spark, lambda table: _require_primary_key(tables, table), schemas.TABLES)
-
-        unknown_ids = run_concurrently(spark, lambda key: store(_unknown(tables, key)), schemas.FOREIGN_KEYS)
-        refused = dict(zip(schemas.FOREIGN_KEYS, unknown_ids, strict=True))
-        quarantined = {"campaigns": _split(tables, "campaigns", refused, output_dir)}
-
-        rejected = quarantined["campaigns"].selectExpr("campaign_id", "'rejected_campaign' AS reason")
-        for key in (schemas.MEASURED_CAMPAIGN, schemas.PAID_CAMPAIGN):
-            refused[key] = refused[key].unionByName(rejected)
-
-        def load(table: str) -> None:
-            if table in ("performance", "payments"):
-                quarantined[table] = _split(tables, table, refused, output_dir)
-            else:
-                publish(tables.table(table), accepted_dir, table)
-
-        run_concurrently(spark, load, ["performance", "payments", "brands", "influencers"])
-
-    return union_all(
-        rows.selectExpr(
-            f"'{table}' AS table_name", f"{id_column(table)} AS row_id", "reason", "referenced_id"
-        )
-        for table, rows in sorted(quarantined.items())
-    )
+        cleaned = portfolio.stored(store)
+        run_concurrently(spark, partial(_require_primary_key, cleaned), TABLES)
+        for tables in _LOAD_ORDER:
+            rejections += run_concurrently(
+                spark, partial(_load, cleaned, store, output_dir), tables
+            )
+    return union_all(rows for rows in rejections if rows is not None)
 
 
-def _require_primary_key(portfolio: Portfolio, table: str) -> None:
+def _require_primary_key(cleaned: Portfolio, table: str) -> None:
     key = id_column(table)
-    surplus = portfolio.table(table).selectExpr(f"count(*) - count(DISTINCT {key})").first()[0]
+    surplus = cleaned.table(table).selectExpr(f"count(*) - count(DISTINCT {key})").first()[0]
     if surplus:
         raise IntegrityError(f"{surplus} rows of {table} have a null or repeated {key}")
 
 
-def _unknown(portfolio: Portfolio, key: ForeignKey) -> DataFrame:
-    reason = f"unknown_{key.column.removesuffix('_id')}"
-    return orphans(portfolio, key).selectExpr(key.column, f"'{reason}' AS reason")
-
-
-def _split(
-    portfolio: Portfolio, table: str, refused: dict[ForeignKey, DataFrame], output_dir: str
-) -> DataFrame:
-    """Write both parts of a table and return the quarantined one. The first failing key decides.
+def _load(cleaned: Portfolio, store: Store, output_dir: str, table: str) -> DataFrame | None:
+    """Write one table and list its rejections, if it has foreign keys. The first to fail decides.
 
     Rows are matched against the refused ids, which are far fewer than the valid ones.
     """
-    stored = accepted = portfolio.table(table)
-    rejections = []
-    for key, ids in refused.items():
+    accepted_dir = posixpath.join(output_dir, "tables")
+    whole = accepted = cleaned.table(table)
+    rejected = []
+    for key in FOREIGN_KEYS:
         if key.table == table:
-            options = {"row_id": id_column(table), "sources": (stored, ids)}
-            failing = lookup_join(accepted, ids, key.column, **options)
-            rejections.append(
-                failing.selectExpr(*stored.columns, "reason", f"{key.column} AS referenced_id")
-            )
-            accepted = lookup_join(accepted, ids, key.column, "left_anti", **options)
+            refused = store(_refused_ids(cleaned, accepted_dir, key))
+            failing, accepted = [
+                lookup_join(accepted, refused, key.column, how, row_id=id_column(table))
+                for how in ("inner", "left_anti")
+            ]
+            culprit = f"{key.column} AS referenced_id"
+            rejected.append(failing.selectExpr(*whole.columns, "reason", culprit))
+
+    publish(accepted.select(whole.columns), accepted_dir, table)
+    if not rejected:
+        return None
+    quarantine = publish(union_all(rejected), posixpath.join(output_dir, "quarantine"), table)
+    return quarantine.selectExpr(
+        f"'{table}' AS table_name", f"{id_column(table)} AS row_id", "reason", "referenced_id"
+    )
+
 
-    publish(accepted.select(stored.columns), posixpath.join(output_dir, "tables"), table)
-    return publish(union_all(rejections), posixpath.join(output_dir, "quarantine"), table)
+def _refused_ids(cleaned: Portfolio, accepted_dir: str, key: ForeignKey) -> DataFrame:
+    """The values of a foreign key that name no accepted row, each with the ``reason``."""
+    accepted = read_clean(cleaned.spark, accepted_dir, key.parent)
+    delivered = cleaned.table(key.parent).selectExpr(key.column, "true AS was_delivered")
+    kind = key.column.removesuffix("_id")
+    reason = f"IF(was_delivered, 'rejected_{kind}', 'unknown_{kind}') AS reason"
+    unmatched = unmatched_values(cleaned.table(key.table), accepted, key.column)
+    return unmatched.join(delivered, key.column, "left").selectExpr(key.column, reason)

@@ -72,8 +72,8 @@ class PerformanceTable:
             latest = store(_latest_reports(parse_measurements(raw_updates)))
             changes = publish(self._effective(latest), self._changes_dir, str(version))
 
-        dates = changes.selectExpr("explode(array(date, nvl2(replaced, replaced.date, date))) AS date")
-        months = self._table.partitions_of(dates)
+        left_dates = changes.where("replaced IS NOT NULL").select("replaced.date")
+        months = self._table.partitions_of(changes.select("date").union(left_dates))
         if months:
             unchanged = self._table.read(months).join(changes, "performance_id", "left_anti")
             self._table.commit(version, unchanged.unionByName(changes.drop("replaced")), months)
@@ -112,14 +112,15 @@ class PerformanceTable:
         if self._budgets_from is None:
             return reports
         budgets = self._budgets_from.campaigns.select("campaign_id", "campaign_budget")
-        sources = (reports, self._budgets_from.source("campaigns"))
-        return flag_measurements(
-            lookup_join(reports, budgets, "campaign_id", "left", row_id="performance_id", sources=sources)
+        campaigns = self._budgets_from.source("campaigns")
+        with_budget = lookup_join(
+            reports, budgets, "campaign_id", "left", row_id="performance_id", size_like=campaigns
         )
+        return flag_measurements(with_budget)
 
 
 def upsert_performance(portfolio: Portfolio, raw_updates: DataFrame, table_dir: str) -> DataFrame:
-    """Merge updates into the table at ``table_dir``, which starts as the portfolio's, and read it."""
+    """Merge updates into the table at ``table_dir`` and read it. It starts as the portfolio's."""
     table = PerformanceTable(portfolio.spark, table_dir, budgets_from=portfolio)
     table.create_if_absent(portfolio.performance)
     table.merge(raw_updates)

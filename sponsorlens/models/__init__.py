@@ -1 +1,6 @@
 """Models learned from the portfolio: what earns revenue, what will, and whom to hire."""
+
+from datetime import date
+
+# Models learn from campaigns that start before this day and are judged on the later ones.
+DEFAULT_CUTOFF = date(2025, 1, 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sponsorlens.operators.tables import summarize
+from sponsorlens.operators.tables import summarize, union_all
 from sponsorlens.plans import views
 from sponsorlens.plans.portfolio import Portfolio
 from sponsorlens.sources.scratch import materialize
@@ -14,6 +14,7 @@ from sponsorlens.sources.scratch import materialize
 MIN_HISTORY_DAYS = 14
 
 _WEEKDAY_MOMENTS = {
+    "days": "count(*)",
     "latest_day": "max(day)",
     "mean_day": "avg(day)",
     "mean_revenue": "avg(revenue)",
@@ -33,6 +34,29 @@ def daily_revenue_forecast(portfolio: Portfolio, weeks: int = 4) -> DataFrame:
     return project(materialize(platform_days(portfolio)), weeks)
 
 
+def forecast_backtest(portfolio: Portfolio, weeks: int = 4) -> DataFrame:
+    """Hold the latest weeks back, forecast them, and report each platform's mean daily error.
+
+    ``naive_error`` is that of simply repeating the weeks before; a forecast should stay below it.
+    """
+    history = materialize(platform_days(portfolio))
+    cutoff = history.agg(F.date_sub(F.max("date"), 7 * weeks)).scalar()
+    figures = [
+        project(history.where(F.col("date") <= cutoff), weeks).toDF("platform", "date", "forecast"),
+        history.selectExpr("platform", f"date_add(date, {7 * weeks}) AS date", "revenue AS naive"),
+        history,
+    ]
+    sums = {name: f"sum({name})" for name in ("forecast", "naive", "revenue")}
+    days = summarize(union_all(figures), ["platform", "date"], sums)
+    errors = {
+        "days": "count(*)",
+        "mean_revenue": "avg(revenue)",
+        "forecast_error": "avg(abs(forecast - revenue))",
+        "naive_error": "avg(abs(naive - revenue))",
+    }
+    return summarize(days.where("forecast IS NOT NULL").fillna(0), ["platform"], errors)
+
+
 def project(history: DataFrame, weeks: int) -> DataFrame:
     """Fit one slope and seven weekday levels per platform by least squares, and extend them.
 
@@ -47,7 +71,12 @@ def project(history: DataFrame, weeks: int) -> DataFrame:
     )
     pooled = "OVER (PARTITION BY platform)"
     return (
-        weekdays.selectExpr("*", f"sum(joint_spread) {pooled} / sum(day_spread) {pooled} AS slope")
+        weekdays.selectExpr(
+            "*",
+            f"sum(days) {pooled} AS history_days",
+            f"try_divide(sum(joint_spread) {pooled}, sum(day_spread) {pooled}) AS slope",
+        )
+        .where(F.col("history_days") >= MIN_HISTORY_DAYS)
         .selectExpr("*", f"explode(sequence(latest_day + 7, latest_day + {7 * weeks}, 7)) AS day")
         .selectExpr(
             "platform",
@@ -58,20 +87,14 @@ def project(history: DataFrame, weeks: int) -> DataFrame:
 
 
 def _on_calendar(history: DataFrame) -> DataFrame:
-    """``revenue`` per ``platform`` and numbered ``day``, without gaps; empty if too short."""
+    """``revenue`` per ``platform`` and numbered ``day``, from the first day of all to the last."""
     measured = history.selectExpr("platform", "unix_date(date) AS day", "revenue")
     span = measured.agg(F.struct(F.min("day").alias("first"), F.max("day").alias("last")))
-    calendar = (
+    zeros = (
         measured.select("platform")
         .distinct()
         .withColumn("span", span.scalar())
-        .where(f"span.last - span.first + 1 >= {MIN_HISTORY_DAYS}")
         .selectExpr("platform", "explode(sequence(span.first, span.last)) AS day", "0D AS revenue")
     )
     # Summing with the zeros, rather than joining, also matches the null platform.
-    marked = calendar.withColumn("in_calendar", F.lit(True))
-    return summarize(
-        marked.unionByName(measured, allowMissingColumns=True),
-        ["platform", "day"],
-        {"revenue": "sum(revenue)", "in_calendar": "bool_or(in_calendar)"},
-    ).where("in_calendar")
+    return summarize(zeros.unionByName(measured), ["platform", "day"], {"revenue": "sum(revenue)"})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sponsorlens.models import forecast, recommendations, success, unit_values
 from sponsorlens.plans.portfolio import open_raw
 from sponsorlens.plans.rollups import open_rollups
+from sponsorlens.sources.scratch import materialize
 
 
 def revenue_driver_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,13 +20,28 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.daily_revenue_forecast(open_raw(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast's error on the latest four weeks, against repeating the four before."""
+    return forecast.forecast_backtest(open_raw(spark, data_dir))
+
+
 def campaign_success_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted chance of profit for each recent campaign, beside its true outcome."""
     return success.predict_success(open_rollups(spark, data_dir)).scores
 
 
+def campaign_success_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against true shares of profitable campaigns, with the area under the ROC curve."""
+    return success.predict_success(open_rollups(spark, data_dir)).calibration()
+
+
 def influencer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten influencers for each brand to work with next, best first."""
     rollups = open_rollups(spark, data_dir)
-    history = recommendations.partnership_history(rollups)
+    history = materialize(recommendations.partnership_history(rollups))
     return recommendations.recommend_influencers(rollups.portfolio, history)
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later partnerships that the recommendations foresaw, against a popularity list."""
+    return recommendations.recommendation_backtest(open_rollups(spark, data_dir))

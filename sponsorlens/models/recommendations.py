@@ -15,9 +15,12 @@ of its industry's list. That gives the exact top without ever scoring all pairs.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sponsorlens.models import DEFAULT_CUTOFF
 from sponsorlens.operators.joins import lookup_join
 from sponsorlens.operators.ordering import RankedLists
 from sponsorlens.operators.tables import summarize
@@ -34,7 +37,7 @@ _UNNAMED = "''"
 
 
 def partnership_history(rollups: Rollups, condition: str = "true") -> DataFrame:
-    """One row per pair that worked together on campaigns meeting ``condition``, with its returns."""
+    """One row per pair that shared campaigns meeting ``condition``, with their returns."""
     revenue = rollups.campaign_totals.select("campaign_id", "revenue")
     campaigns = rollups.portfolio.partnered_campaigns.where(condition).join(
         revenue, "campaign_id", "left"
@@ -55,8 +58,10 @@ def partnership_history(rollups: Rollups, condition: str = "true") -> DataFrame:
 
 
 def recommend_influencers(portfolio: Portfolio, history: DataFrame, top: int = 10) -> DataFrame:
-    """For each brand, its ``top`` influencers among those it has not worked with in ``history``."""
-    history = materialize(history)
+    """For each brand, its ``top`` influencers among those it has not worked with.
+
+    ``history`` is a stored ``partnership_history``; it is read several times.
+    """
     by_topic = RankedLists(_merits(portfolio, history), "topic", [F.desc("merit"), "influencer_id"])
     brands = materialize(_brand_profiles(portfolio, history))
     habits = materialize(_industry_habits(history))
@@ -75,6 +80,39 @@ def recommend_influencers(portfolio: Portfolio, history: DataFrame, top: int = 1
     )
 
 
+def recommendation_backtest(
+    rollups: Rollups, cutoff: date = DEFAULT_CUTOFF, top: int = 10
+) -> DataFrame:
+    """How many of the partnerships first formed from ``cutoff`` on were recommended before it.
+
+    One row is for the model, and one for offering every brand the most hired influencers.
+    ``typical_return`` is the revenue per unit of budget that the foreseen partnerships brought.
+    """
+    started_before = f"campaign_start_date < DATE'{cutoff.isoformat()}'"
+    earlier = materialize(partnership_history(rollups, started_before))
+    pair = ["brand_id", "influencer_id"]
+    new_pairs = partnership_history(rollups, f"NOT {started_before}").join(
+        earlier, pair, "left_anti"
+    )
+
+    recommended = recommend_influencers(rollups.portfolio, earlier, top)
+    most_hired = earlier.groupBy("influencer_id").count().orderBy(F.desc("count"), "influencer_id")
+    judged = (
+        new_pairs.join(recommended, pair, "left")
+        .join(F.broadcast(most_hired.limit(top)), "influencer_id", "left")
+        .selectExpr(
+            "*",
+            "stack(2, 'model', rank IS NOT NULL, 'most_hired', count IS NOT NULL) AS (method, hit)",
+        )
+    )
+    outcomes = {
+        "new_partnerships": "count(*)",
+        "foreseen": "count_if(hit)",
+        "typical_return": "expm1(avg(IF(hit, try_divide(double(log_returns), measured), NULL)))",
+    }
+    return summarize(judged, ["method"], outcomes)
+
+
 def _merits(portfolio: Portfolio, history: DataFrame) -> DataFrame:
     """Every influencer's ``expected_return``, and its product with their standing as ``merit``."""
     records = summarize(
@@ -97,8 +135,7 @@ def _merits(portfolio: Portfolio, history: DataFrame) -> DataFrame:
 
     joined = influencers
     for lookup, key in ((platforms, "platform"), (topics, "topic")):
-        sources = (influencers, influencers)
-        joined = lookup_join(joined, lookup, key, row_id="influencer_id", sources=sources)
+        joined = lookup_join(joined, lookup, key, row_id="influencer_id", size_like=influencers)
     expected_return = f"""expm1((log_returns + {PLATFORM_PRIOR_WEIGHT} * typical)
                                 / (measured + {PLATFORM_PRIOR_WEIGHT}))"""
     return joined.selectExpr(
@@ -115,7 +152,7 @@ def _brand_profiles(portfolio: Portfolio, history: DataFrame) -> DataFrame:
     tried = history.select("industry").distinct().selectExpr("*", "true AS is_tried")
     partners = summarize(history, ["brand_id"], {"partners": "count(*)"})
     return (
-        lookup_join(brands, tried, "industry", "left", row_id="brand_id", sources=(brands, history))
+        lookup_join(brands, tried, "industry", "left", row_id="brand_id", size_like=history)
         .join(partners, "brand_id", "left")
         .selectExpr(
             "brand_id",
@@ -130,7 +167,9 @@ def _industry_habits(history: DataFrame) -> DataFrame:
     counted = history.selectExpr(f"explode(array(industry, {_UNNAMED})) AS industry", "topic")
     topics = summarize(counted, ["industry", "topic"], {"hires": "count(*)"})
     totals = summarize(topics, ["industry"], {"all_hires": "sum(hires)"})
-    return topics.join(totals, "industry").selectExpr("industry", "topic", "hires / all_hires AS share")
+    return topics.join(totals, "industry").selectExpr(
+        "industry", "topic", "hires / all_hires AS share"
+    )
 
 
 def _from_own_topics(
@@ -149,7 +188,7 @@ def _from_own_topics(
 def _from_industry(
     brands: DataFrame, habits: DataFrame, by_topic: RankedLists, top: int
 ) -> DataFrame:
-    """Candidates by the industry's habits alone, which decide all topics that are new to a brand."""
+    """Candidates by the industry's habits alone, which decide the topics new to a brand."""
     deepest = summarize(brands, ["industry"], {"depth": f"max(partners) + {top}"})
     liked = by_topic.heads(habits.join(deepest, "industry"), reader="industry")
     by_industry = RankedLists(liked, "industry", [F.expr("share * merit").desc(), "influencer_id"])

@@ -14,13 +14,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sponsorlens.models import DEFAULT_CUTOFF
 from sponsorlens.plans.rollups import Rollups
 from sponsorlens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-DEFAULT_CUTOFF = date(2025, 1, 1)
-
 # Neither the status nor any measurement may appear here: they are not known at booking.
 FEATURES = {
     "log_budget": "ln(campaign_budget)",
@@ -48,6 +47,16 @@ class SuccessPrediction:
     model: PipelineModel | None
     auc: float | None
 
+    def calibration(self) -> DataFrame:
+        """Per tenth of the probability scale, the predicted and the true share of profit."""
+        bands = self.scores.groupBy(F.expr("int(least(probability * 10, 9)) + 1").alias("band"))
+        return bands.agg(
+            F.count("*").alias("campaigns"),
+            F.avg("probability").alias("predicted_share"),
+            F.expr("avg(int(profitable))").alias("profitable_share"),
+            F.lit(self.auc).cast("double").alias("overall_auc"),
+        ).orderBy("band")
+
 
 def predict_success(rollups: Rollups, cutoff: date = DEFAULT_CUTOFF) -> SuccessPrediction:
     """Learn from campaigns that start before ``cutoff``, and score those that start from then on.
@@ -73,7 +82,9 @@ def predict_success(rollups: Rollups, cutoff: date = DEFAULT_CUTOFF) -> SuccessP
     upcoming = examples.where("NOT for_training")
     if tally.wins and tally.losses:
         model = _pipeline().fit(examples.where("for_training"))
-        scored = model.transform(upcoming).withColumn("probability", vector_to_array("probability")[1])
+        scored = model.transform(upcoming).withColumn(
+            "probability", vector_to_array("probability")[1]
+        )
     else:
         model = None
         base_rate = (tally.wins + 1) / (tally.wins + tally.losses + 2)

@@ -31,14 +31,14 @@ def partnership_components(portfolio: Portfolio) -> DataFrame:
     # Each influencer stands in for one of their brands. That leaves a graph of brands alone with
     # the same components, and never more edges than there were links.
     anchors = links.groupBy("influencer_id").agg(F.min("brand_id").alias("node"))
-    anchored = lookup_join(links, anchors, "influencer_id", row_id="brand_id", sources=(links, links))
+    anchored = lookup_join(links, anchors, "influencer_id", row_id="brand_id", size_like=links)
     labels = connected_components(anchored.selectExpr("node", "brand_id AS neighbour"))
 
     brands = links.select("brand_id").distinct().selectExpr("*", "brand_id AS node")
     nodes = _as_members(brands, anchors)
+    labelled = lookup_join(nodes, labels, "node", "left", row_id="member_id", size_like=links)
     members = materialize(
-        lookup_join(nodes, labels, "node", "left", row_id="member_id", sources=(nodes, links))
-        .selectExpr("member_type", "member_id", "coalesce(component, node) AS component")
+        labelled.selectExpr("member_type", "member_id", "coalesce(component, node) AS component")
     )
     components = summarize(members, ["component"], _COMPONENT_SUMMARY)
     return lookup_join(members, components, "component", row_id="member_id").drop("component")

@@ -7,6 +7,8 @@ The method follows Bögeholz, Brand and Todor, "In-database connected component
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
-    proper = edges.where("node != neighbour")
-    return proper.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)").distinct()
+    both = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+    return both.where("node != neighbour").distinct()
 
 
 def _merge_targets(graph: DataFrame, order: int) -> DataFrame:
@@ -51,15 +53,16 @@ def _merge_targets(graph: DataFrame, order: int) -> DataFrame:
 
 def _contract(graph: DataFrame, merged: DataFrame) -> DataFrame:
     """Replace one end of each edge by its target and turn the edge around; then the other end."""
-    edges = graph
-    for _ in range(2):
-        joined = lookup_join(edges, merged, "node", row_id="neighbour", sources=(graph, graph))
-        edges = joined.selectExpr("neighbour AS node", "target AS neighbour")
-    return edges.where("node != neighbour").distinct()
+    join = partial(lookup_join, key="node", row_id="neighbour", keys_like=graph, size_like=graph)
+    turned = join(graph, merged).selectExpr(
+        "neighbour AS node", "node AS neighbour", "target AS other_target"
+    )
+    moved = join(turned, merged).selectExpr("target AS node", "other_target AS neighbour")
+    return moved.where("node != neighbour").distinct()
 
 
 def _follow(merged: DataFrame, later_labels: DataFrame, graph: DataFrame) -> DataFrame:
-    """Hand each node its target's label. A target without one had no edges left: it is the label."""
+    """Hand each node its target's label. A target that had no edges left is its own label."""
     by_target = later_labels.withColumnRenamed("node", "target")
-    joined = lookup_join(merged, by_target, "target", "left", row_id="node", sources=(merged, graph))
+    joined = lookup_join(merged, by_target, "target", "left", row_id="node", size_like=graph)
     return joined.selectExpr("node", "coalesce(component, target) AS component")

@@ -23,7 +23,8 @@ def lookup_join(
     how: str = "inner",
     *,
     row_id: str,
-    sources: tuple[DataFrame, DataFrame] | None = None,
+    keys_like: DataFrame | None = None,
+    size_like: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, key, how)``, for inner, left, semi and anti joins.
 
@@ -31,15 +32,15 @@ def lookup_join(
     ``row_id``, and only that key's lookup row is repeated for every slice. The strategy is always
     stated, because Spark underestimates narrow projections and might broadcast ``rows`` instead.
 
-    Sizes and key frequencies are measured on ``sources``, the stored tables that the two sides
-    derive from, so that measuring never repeats their cleaning. They affect speed only.
+    Key frequencies are counted in ``keys_like`` and the lookup's size is taken from ``size_like``.
+    Pass the stored tables that the two sides derive from, so that measuring is cheap. Neither can
+    change the result.
     """
-    row_source, lookup_source = sources or (rows, lookup)
-    strategy = join_strategy(lookup_source)
+    strategy = join_strategy(lookup if size_like is None else size_like)
     if strategy == "broadcast":
         return rows.join(lookup.hint(strategy), key, how)
 
-    hot = F.broadcast(hot_keys(row_source, key))
+    hot = F.broadcast(hot_keys(rows if keys_like is None else keys_like, key))
     # Null keys match nothing but survive left and anti joins, so they are scattered freely.
     salt = f"IF({key} IS NULL, xxhash64({row_id}), pmod(xxhash64({row_id}), coalesce(_slices, 1)))"
     salted = rows.join(hot, key, "left").selectExpr("* EXCEPT (_slices)", f"{salt} AS _slice")

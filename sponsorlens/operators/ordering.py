@@ -28,10 +28,9 @@ def running_totals(
         .withColumns({name: F.zeroifnull(F.sum(name).over(earlier_ranges)) for name in totals})
     )
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.join(F.broadcast(carried), "_range").select(
-        *rows.columns,
-        *((F.col(name) + F.sum(column).over(so_far)).alias(name) for name, column in totals.items()),
-    )
+    running = {name: F.col(name) + F.sum(column).over(so_far) for name, column in totals.items()}
+    # ``carried`` has one row per shuffle partition, whatever the size of the table.
+    return ranged.join(F.broadcast(carried), "_range").withColumns(running).drop("_range")
 
 
 def rows_at_ranks(
@@ -69,12 +68,13 @@ def repeat_in_order(rows: DataFrame, times: str, order: str) -> DataFrame:
     tasks produce them.
     """
     chunk = rows_per_slice(rows.sparkSession)
+    copy_numbers = f"sequence(_from, least({times}, _from + {chunk}) - 1)"
     # An explicit number of partitions stops Spark from merging ones that are small only for now.
     return (
         rows.selectExpr("*", f"explode(sequence(0, {times} - 1, {chunk})) AS _from")
         .repartitionByRange(shuffle_partitions(rows.sparkSession), order, "_from")
         .sortWithinPartitions(order, "_from")
-        .selectExpr("*", f"explode(sequence(_from, least({times}, _from + {chunk}) - 1)) AS copy_no")
+        .selectExpr("*", f"explode({copy_numbers}) AS copy_no")
         .drop(times, "_from")
     )
 
@@ -98,11 +98,13 @@ class RankedLists:
         extents = self._items.groupBy(self._list_key).agg(
             F.min("_slot").alias("_first"), F.count("*").alias("_length")
         )
-        sources = (requests, self._items)
-        placed = lookup_join(requests, extents, self._list_key, row_id=reader, sources=sources)
-        slots = repeat_in_order(
-            placed.withColumn("depth", F.least("depth", "_length")), times="depth", order=reader
-        ).selectExpr("* EXCEPT (_first, _length, copy_no)", "_first + copy_no AS _slot")
+        placed = lookup_join(
+            requests, extents, self._list_key, row_id=reader, size_like=self._items
+        )
+        available = placed.withColumn("depth", F.least("depth", "_length"))
+        slots = repeat_in_order(available, times="depth", order=reader).selectExpr(
+            "* EXCEPT (_first, _length, copy_no)", "_first + copy_no AS _slot"
+        )
         items = self._items.drop(self._list_key)
         return lookup_join(slots, items, "_slot", row_id=reader).drop("_slot")
 

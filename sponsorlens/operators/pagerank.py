@@ -73,7 +73,7 @@ def _sent(edges: DataFrame, values: DataFrame, sender: str, receiver: str) -> Da
     if join_strategy(edges) == "broadcast":
         # The edges never change, so one broadcast of them serves all steps up to a checkpoint.
         return shares.join(F.broadcast(edges), sender)
-    return lookup_join(edges, shares, sender, row_id=receiver, sources=(edges, edges))
+    return lookup_join(edges, shares, sender, row_id=receiver, size_like=edges)
 
 
 def _per_node(edges: DataFrame, node: str, score: str, power: str = "max(power) - 1") -> DataFrame:

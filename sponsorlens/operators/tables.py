@@ -23,8 +23,8 @@ def labelled(frame: DataFrame, **labels: str) -> DataFrame:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of one or more frames. A column that a frame lacks is null in its rows."""
+    return reduce(lambda both, frame: both.unionByName(frame, allowMissingColumns=True), frames)
 
 
 def summary_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

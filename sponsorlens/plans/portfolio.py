@@ -90,7 +90,8 @@ class Portfolio:
             key.column,
             how,
             row_id=schemas.id_column(key.table),
-            sources=(self.source(key.table), self.source(key.parent)),
+            keys_like=self.source(key.table),
+            size_like=self.source(key.parent),
         )
 
     def stored(self, store: Store, names: Sequence[str] = schemas.TABLES) -> Portfolio:

@@ -27,8 +27,9 @@ TOTALS = {
     "engagement": f"sum({ENGAGEMENT})",
 }
 
-# Whether a measurement falls on its campaign's days. An end before the start leaves the start day.
-ON_BOOKED_DAY = "date BETWEEN campaign_start_date AND greatest(campaign_start_date, campaign_end_date)"
+# A campaign that ends before it starts is booked for its start day alone.
+LAST_BOOKED_DAY = "greatest(campaign_start_date, campaign_end_date)"
+ON_BOOKED_DAY = f"date BETWEEN campaign_start_date AND {LAST_BOOKED_DAY}"
 
 _BOOKING = [
     "campaign_id",
@@ -90,7 +91,7 @@ class Rollups:
 
     @cached_property
     def campaign_rows(self) -> DataFrame:
-        """The effectiveness view's measurements, with their campaign's budget, dates and influencer."""
+        """The measurements of existing campaigns, with their budget, dates and influencer."""
         return self.portfolio.measurements_of(self.portfolio.campaigns.select(_BOOKING))
 
     @cached_property
@@ -150,7 +151,10 @@ class StoredRollups(Rollups):
     """
 
     def __init__(
-        self, portfolio: Portfolio, store: Store, revenue_per_conversion: int = REVENUE_PER_CONVERSION
+        self,
+        portfolio: Portfolio,
+        store: Store,
+        revenue_per_conversion: int = REVENUE_PER_CONVERSION,
     ):
         portfolio = portfolio.stored(store, ("campaigns", "brands", "influencers"))
         super().__init__(portfolio, revenue_per_conversion)
@@ -160,14 +164,13 @@ class StoredRollups(Rollups):
         self.rows = self.campaign_rows = store(portfolio.measurements_of(bookings))
         self.partnered_rows = self.rows.where("is_partnered")
 
-        self.campaign_totals, self.campaign_rates, self.days, self.partnered_days = run_concurrently(
-            portfolio.spark,
-            store,
-            [self.campaign_totals, self.campaign_rates, self.days, self.partnered_days],
-        )
-        self.campaigns, self.partnered_campaigns = run_concurrently(
-            portfolio.spark, store, [self.campaigns, self.partnered_campaigns]
-        )
+        self._keep(store, "campaign_totals", "campaign_rates", "days", "partnered_days")
+        self._keep(store, "campaigns", "partnered_campaigns")
+
+    def _keep(self, store: Store, *names: str) -> None:
+        plans = [getattr(self, name) for name in names]
+        for name, stored in zip(names, run_concurrently(self.portfolio.spark, store, plans)):
+            setattr(self, name, stored)
 
 
 def open_rollups(spark: SparkSession, data_dir: str) -> Rollups:

@@ -57,7 +57,7 @@ def campaign_effectiveness(portfolio: Portfolio) -> DataFrame:
 
 
 def with_rates(with_budget: DataFrame) -> DataFrame:
-    """Add the three rounded rates. ``roi_ratio`` sets one row's revenue against the whole budget."""
+    """Add the three rounded rates. ``roi_ratio`` is one row's revenue over the whole budget."""
     return with_budget.withColumns(
         {
             "ctr_pct": row_ratio("100L * clicks", "impressions"),

@@ -62,3 +62,8 @@ def critical_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the cleaned tables beside those of the two main views."""
     return profiles.row_count_reconciliation(open_raw(spark, data_dir))
+
+
+def measurement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each campaign's days that were measured, and its revenue outside them."""
+    return profiles.measurement_coverage(open_raw(spark, data_dir))

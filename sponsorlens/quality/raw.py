@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sponsorlens.cleaning.steps import coerce_columns
 from sponsorlens.functions.parsing import is_missing, parse
-from sponsorlens.operators.tables import labelled, union_all
+from sponsorlens.operators.tables import labelled, summarize, union_all
 from sponsorlens.plans.portfolio import RawPortfolio
 from sponsorlens.quality.checks import unmatched_values
 from sponsorlens.sources.schemas import (
@@ -22,16 +24,12 @@ from sponsorlens.sources.schemas import (
 
 def raw_value_report(portfolio: RawPortfolio) -> DataFrame:
     """Per text column that is meant as a date or number: its missing, valid and invalid values."""
-    return union_all(
-        labelled(_value_counts(portfolio.source(table), table), table_name=table) for table in TABLES
-    )
+    return _for_each_table(portfolio, _value_counts)
 
 
 def duplicate_ids(portfolio: RawPortfolio) -> DataFrame:
     """Every id that stands on several rows of its table, with their number."""
-    return union_all(
-        labelled(_rows_per_id(portfolio.source(table), table), table_name=table) for table in TABLES
-    ).where("occurrences > 1")
+    return _for_each_table(portfolio, _rows_per_id).where("occurrences > 1")
 
 
 def duplicate_row_counts(portfolio: RawPortfolio) -> DataFrame:
@@ -39,22 +37,7 @@ def duplicate_row_counts(portfolio: RawPortfolio) -> DataFrame:
 
     Cleaning drops copies. It cannot resolve conflicting ids, so those must be fixed at the source.
     """
-
-    def audit(table: str) -> DataFrame:
-        raw = portfolio.source(table)
-        per_id = (
-            raw.groupBy(*raw.columns)
-            .count()
-            .groupBy(id_column(table))
-            .agg(F.sum("count").alias("occurrences"), F.count("*").alias("variants"))
-        )
-        return per_id.selectExpr(
-            "coalesce(sum(occurrences), 0) AS raw_rows",
-            "coalesce(sum(occurrences - variants), 0) AS copies",
-            "count_if(variants > 1) AS conflicting_ids",
-        )
-
-    return union_all(labelled(audit(table), table_name=table) for table in TABLES)
+    return _for_each_table(portfolio, _copies_and_conflicts)
 
 
 def key_constraint_audit(portfolio: RawPortfolio) -> DataFrame:
@@ -64,13 +47,23 @@ def key_constraint_audit(portfolio: RawPortfolio) -> DataFrame:
     return union_all(primary + foreign)
 
 
+def _for_each_table(
+    portfolio: RawPortfolio, audit: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
+    return union_all(
+        labelled(audit(portfolio.source(table), table), table_name=table) for table in TABLES
+    )
+
+
 def _value_counts(raw: DataFrame, table: str) -> DataFrame:
     tallies = []
     for field in input_fields(table):
         if field.dataType != TEXT and raw.schema[field.name].dataType == TEXT:
             missing = F.count_if(is_missing(field.name))
             valid = F.count(parse(field.name, field.dataType))
-            tallies.append(F.struct(F.lit(field.name), missing, valid, F.count("*") - missing - valid))
+            tallies.append(
+                F.struct(F.lit(field.name), missing, valid, F.count("*") - missing - valid)
+            )
     return (
         raw.agg(F.array(*tallies).alias("tallies"))
         .select(F.inline("tallies"))
@@ -82,6 +75,16 @@ def _rows_per_id(raw: DataFrame, table: str) -> DataFrame:
     return raw.groupBy(id_column(table)).count().toDF("row_id", "occurrences")
 
 
+def _copies_and_conflicts(raw: DataFrame, table: str) -> DataFrame:
+    variants = raw.groupBy(*raw.columns).count()
+    per_id = summarize(variants, [id_column(table)], {"seen": "sum(count)", "variants": "count(*)"})
+    return per_id.selectExpr(
+        "coalesce(sum(seen), 0) AS raw_rows",
+        "coalesce(sum(seen - variants), 0) AS copies",
+        "count_if(variants > 1) AS conflicting_ids",
+    )
+
+
 def _audit_primary_key(portfolio: RawPortfolio, table: str) -> DataFrame:
     column = id_column(table)
     counts = portfolio.source(table).selectExpr(

@@ -10,9 +10,11 @@ SELECT 'campaigns', unnest(['campaign_id', 'brand_id', 'influencer_id']),
        unnest(['primary_key', 'foreign_key', 'foreign_key']), count(*),
        unnest([
            count(*) - count(DISTINCT campaign_id),
-           count(*) FILTER (brand_id NOT IN (SELECT brand_id FROM brands UNION FROM missing_markers)),
            count(*) FILTER (
-               influencer_id NOT IN (SELECT influencer_id FROM influencers UNION FROM missing_markers))
+               brand_id NOT IN (SELECT brand_id FROM brands UNION FROM missing_markers)),
+           count(*) FILTER (
+               influencer_id
+               NOT IN (SELECT influencer_id FROM influencers UNION FROM missing_markers))
        ])
 FROM campaigns
 UNION ALL

@@ -20,7 +20,7 @@ def cluster_entities(metrics: DataFrame, clusters: int = 5, seed: int = 7) -> Da
         return metrics.withColumn("cluster", F.lit(1))
 
     points = metrics.withColumn("features", _standardized(metrics))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(points.select("features"))
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01).fit(points.select("features"))
     assigned = model.transform(points)
     by_value = Window.orderBy("mean_monetary", "prediction")
     numbering = (

@@ -16,6 +16,11 @@ def rfm_brand_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.rfm_segments(open_raw(spark, data_dir), "brand_id")
 
 
+def rfm_influencer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM scores and segments of the influencers, to show whom to keep and whom to win back."""
+    return segments.rfm_segments(open_raw(spark, data_dir), "influencer_id")
+
+
 def rfm_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, revenue share and budget of each campaign segment."""
     return segments.segment_profile(open_raw(spark, data_dir))
@@ -34,4 +39,6 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's learned cluster next to its rule-based segment."""
     ruled = segments.rfm_segments(open_raw(spark, data_dir))
-    return cluster_entities(ruled.select("campaign_id", "recency", "frequency", "monetary", "segment"))
+    return cluster_entities(
+        ruled.select("campaign_id", "recency", "frequency", "monetary", "segment")
+    )

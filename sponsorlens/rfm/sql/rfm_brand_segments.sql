@@ -1,31 +1,3 @@
-WITH metrics AS (
-    SELECT
-        brand_id,
-        (max(max(date)) OVER () + 1 - max(date))::INTEGER AS recency,
-        count(*) AS frequency,
-        sum(revenue_generated)::DECIMAL(22, 2) AS monetary
-    FROM vw_campaign_effectiveness
-    GROUP BY brand_id
-),
-ranked AS (
-    SELECT
-        *,
-        greatest(count(*) OVER () - 1, 1) AS span,
-        row_number() OVER (ORDER BY recency DESC, brand_id) - 1 AS r,
-        row_number() OVER (ORDER BY frequency, brand_id) - 1 AS f,
-        row_number() OVER (ORDER BY monetary, brand_id) - 1 AS m
-    FROM metrics
-    WHERE brand_id IS NOT NULL AND recency IS NOT NULL
-)
-SELECT
-    brand_id, recency, frequency, monetary,
-    greatest(ceil(5 * r / span), 1)::INTEGER AS r_score,
-    greatest(ceil(5 * f / span), 1)::INTEGER AS f_score,
-    greatest(ceil(5 * m / span), 1)::INTEGER AS m_score,
-    concat(r_score, f_score, m_score) AS rfm_score,
-    CASE WHEN rfm_score GLOB '[45][45][45]' THEN 'Champions'
-         WHEN rfm_score GLOB '?[45][45]' THEN 'Loyal Customers'
-         WHEN rfm_score GLOB '[45]??' THEN 'Recent Customers'
-         WHEN rfm_score GLOB '[12][345]?' THEN 'At Risk'
-         ELSE 'Others' END AS segment
-FROM ranked
+SELECT partner_id AS brand_id, * EXCLUDE (kind, partner_id)
+FROM partner_segmentations
+WHERE kind = 'brand_id'

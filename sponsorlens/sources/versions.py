@@ -62,6 +62,7 @@ class VersionedTable:
     ):
         self._spark = spark
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._is_partitioned = partition_by is not None
         self._partition = (F.lit(0) if partition_by is None else partition_by).alias(_PART)
         self._folder = Folder(spark, location)
         self._journal = Journal(spark, self._folder.path("_versions"))
@@ -90,7 +91,9 @@ class VersionedTable:
         """The partitions that some rows belong to."""
         return {row[_PART] for row in rows.select(self._partition).distinct().collect()}
 
-    def commit(self, version: int, rows: DataFrame, replacing: Collection[int] | None = None) -> None:
+    def commit(
+        self, version: int, rows: DataFrame, replacing: Collection[int] | None = None
+    ) -> None:
         """Let ``rows`` take the place of some partitions, or by default of the whole table."""
         kept = {}
         if replacing is not None:
@@ -101,9 +104,11 @@ class VersionedTable:
         files = posixpath.basename(target.location)
         self._written[files] = target
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        # Rebalancing gives a small partition one file and splits a large one among many tasks.
-        balanced = typed.select("*", self._partition).hint("rebalance", _PART)
-        balanced.write.mode("append").partitionBy(_PART).parquet(target.location)
+        placed = typed.select("*", self._partition)
+        if self._is_partitioned:
+            # Rebalancing gives a small partition one file and splits a large one among many tasks.
+            placed = placed.hint("rebalance", _PART)
+        placed.write.mode("append").partitionBy(_PART).parquet(target.location)
 
         names = (name for name in self._folder.list(files) if name.startswith(f"{_PART}="))
         added = {int(name.removeprefix(f"{_PART}=")): files for name in names}

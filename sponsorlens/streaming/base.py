@@ -11,29 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sponsorlens.plans.portfolio import Portfolio
 from sponsorlens.sources.scratch import temporary_tables
 
 # The ids seen so far outgrow any heap. RocksDB keeps them on disk and uploads only the changes.
+# Counting its rows for the progress report would cost one more lookup per id.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 class StreamingJob(ABC):
-    """A stream of raw rows that keeps tables under ``output_dir`` current.
+    """Follows the raw rows of ``source_table`` and keeps tables under ``output_dir`` current.
 
     Started again on the same folder, a job resumes where it stopped. It remembers every id it has
     seen, as a copy may come at any time. If the source redelivers only within a known time, pass
     it as ``redelivery_window``, such as ``"14 days"``, and older ids are forgotten.
     """
 
+    source_table: str
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, output_dir: str, redelivery_window: str | None = None):
-        self.spark = spark
+    def __init__(self, portfolio: Portfolio, output_dir: str, redelivery_window: str | None = None):
+        self.portfolio = portfolio
+        self.spark = portfolio.spark
         self._output_dir = output_dir
         self._redelivery_window = redelivery_window
 

@@ -1,38 +1,42 @@
-"""Jobs over the stream of arriving measurements. Campaigns and partners are read once, at start."""
+"""Jobs over the stream of arriving measurements. Each run reads the other tables once."""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sponsorlens.cleaning.tables import parse_measurements
 from sponsorlens.functions.arithmetic import percent
 from sponsorlens.functions.dates import month_number
 from sponsorlens.operators.joins import lookup_join
 from sponsorlens.operators.tables import summarize
-from sponsorlens.plans.portfolio import Portfolio
 from sponsorlens.plans.rollups import TOTALS
 from sponsorlens.plans.views import VIEW_COLUMNS, with_rates
 from sponsorlens.sources.parquet import publish
-from sponsorlens.sources.schemas import MEASUREMENT_SCHEMA
+from sponsorlens.sources.schemas import DERIVED_COLUMNS, MEASUREMENT_SCHEMA
 from sponsorlens.sources.scratch import materialize
 from sponsorlens.sources.storage import Folder
 from sponsorlens.sources.versions import VersionedTable
 from sponsorlens.streaming.base import StreamingJob
 
 
-class EffectivenessFeed(StreamingJob):
+class _MeasurementJob(StreamingJob):
+    source_table = "performance"
+    needed_columns = tuple(MEASUREMENT_SCHEMA.names)
+
+    def transform(self, raw: DataFrame) -> DataFrame:
+        parsed = parse_measurements(raw).select(*self.needed_columns)
+        return self.first_deliveries(parsed, "performance_id")
+
+
+class EffectivenessFeed(_MeasurementJob):
     """Appends each measurement once to ``effectiveness``, with its campaign and its three rates.
 
     Measurements of a missing or unknown campaign are appended to ``quarantine``.
     """
 
-    def __init__(self, portfolio: Portfolio, output_dir: str, redelivery_window: str | None = None):
-        super().__init__(portfolio.spark, output_dir, redelivery_window)
-        self._campaigns = materialize(portfolio.campaigns.drop("is_repeat_brand"))
-
-    def transform(self, raw: DataFrame) -> DataFrame:
-        return parse_measurements(self.first_deliveries(raw, "performance_id"))
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         for table, rows in self._route(batch).items():
             publish(rows, self.path(table), f"batch={batch_id}")
@@ -44,24 +48,28 @@ class EffectivenessFeed(StreamingJob):
         """The measurements that could not be rated, with the ``reason``."""
         return self._read("quarantine")
 
-    def _route(self, batch: DataFrame) -> dict[str, DataFrame]:
-        def join(how: str) -> DataFrame:
-            return lookup_join(batch, self._campaigns, "campaign_id", how, row_id="performance_id")
+    @cached_property
+    def _campaigns(self) -> DataFrame:
+        return materialize(self.portfolio.campaigns.drop(*DERIVED_COLUMNS))
 
+    def _route(self, batch: DataFrame) -> dict[str, DataFrame]:
+        known, unknown = (
+            lookup_join(batch, self._campaigns, "campaign_id", how, row_id="performance_id")
+            for how in ("inner", "left_anti")
+        )
         reason = "IF(campaign_id IS NULL, 'missing_campaign', 'unknown_campaign') AS reason"
         return {
-            "effectiveness": with_rates(join("inner")).select(VIEW_COLUMNS["vw_campaign_effectiveness"]),
-            "quarantine": join("left_anti").selectExpr(*batch.columns, reason),
+            "effectiveness": with_rates(known).select(VIEW_COLUMNS["vw_campaign_effectiveness"]),
+            "quarantine": unknown.selectExpr(*batch.columns, reason),
         }
 
     def _read(self, table: str) -> DataFrame:
-        no_rows = self.spark.read.schema(MEASUREMENT_SCHEMA).parquet()
-        schema = self._route(no_rows)[table].schema
-        written = [self.path(table)] if Folder(self.spark, self.path(table)).list() else []
-        return self.spark.read.schema(schema).parquet(*written).select(schema.names)
+        if Folder(self.spark, self.path(table)).list():
+            return self.spark.read.parquet(self.path(table)).drop("batch")
+        return self._route(self.spark.createDataFrame([], MEASUREMENT_SCHEMA))[table]
 
 
-class DailyPlatformKpis(StreamingJob):
+class DailyPlatformKpis(_MeasurementJob):
     """Keeps revenue, reach, engagement and conversion rate per date and platform current.
 
     The stored figures are plain sums, so a late row simply adds to a day already published.
@@ -70,29 +78,35 @@ class DailyPlatformKpis(StreamingJob):
     _SCHEMA = """date date, platform string, measurements bigint, revenue decimal(22,2),
                  impressions bigint, clicks bigint, conversions bigint, engagement bigint"""
 
-    def __init__(self, portfolio: Portfolio, output_dir: str, redelivery_window: str | None = None):
-        super().__init__(portfolio.spark, output_dir, redelivery_window)
-        self._platforms = materialize(portfolio.partnered_campaigns.select("campaign_id", "platform"))
-        self._days = VersionedTable(self.spark, self.path("daily_platform_kpis"), self._SCHEMA)
-
-    def transform(self, raw: DataFrame) -> DataFrame:
-        return parse_measurements(self.first_deliveries(raw, "performance_id"))
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._days.has_reached(batch_id):
             return
-        keys = ["date", "platform"]
+        keys, sums = ["date", "platform"], {name: f"sum({name})" for name in TOTALS}
         placed = lookup_join(batch, self._platforms, "campaign_id", row_id="performance_id")
         both = self._days.read().unionByName(summarize(placed, keys, TOTALS))
-        self._days.commit(batch_id, summarize(both, keys, {name: f"sum({name})" for name in TOTALS}))
+        self._days.commit(batch_id, summarize(both, keys, sums))
 
     def result(self) -> DataFrame:
-        days = self._days.read().withColumnRenamed("impressions", "reach")
-        rate = percent("conversions", "clicks").alias("conversion_rate_pct")
-        return days.select("date", "platform", "measurements", "revenue", "reach", "engagement", rate)
+        return self._days.read().select(
+            "date",
+            "platform",
+            "measurements",
+            "revenue",
+            F.col("impressions").alias("reach"),
+            "engagement",
+            percent("conversions", "clicks").alias("conversion_rate_pct"),
+        )
+
+    @cached_property
+    def _platforms(self) -> DataFrame:
+        return materialize(self.portfolio.partnered_campaigns.select("campaign_id", "platform"))
+
+    @cached_property
+    def _days(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.path("daily_platform_kpis"), self._SCHEMA)
 
 
-class CampaignPayback(StreamingJob):
+class CampaignPayback(_MeasurementJob):
     """Tracks the first date by whose end a campaign had earned more than its positive budget.
 
     A late row can move that date, so each campaign's daily revenue is kept in a ``ledger``. Both it
@@ -100,7 +114,9 @@ class CampaignPayback(StreamingJob):
     only the months whose campaigns it mentions.
     """
 
-    _CAMPAIGN = ["campaign_id", "campaign_budget", "campaign_start_date"]
+    needed_columns = ("performance_id", "campaign_id", "date", "revenue_generated")
+
+    _CAMPAIGN = ("campaign_id", "campaign_budget", "campaign_start_date")
     _CAMPAIGN_SCHEMA = "campaign_id string, campaign_budget decimal(12,2), campaign_start_date date"
     _STATE = {
         "revenue": "sum(revenue)",
@@ -108,27 +124,12 @@ class CampaignPayback(StreamingJob):
         "payback_date": "min(date) FILTER (WHERE earned > campaign_budget)",
     }
 
-    def __init__(self, portfolio: Portfolio, output_dir: str, redelivery_window: str | None = None):
-        super().__init__(portfolio.spark, output_dir, redelivery_window)
-        funded = portfolio.campaigns.where("campaign_budget > 0")
-        self._campaigns = materialize(funded.select(self._CAMPAIGN))
-        self._ledger = self._table("ledger", "date date, revenue decimal(22,2)")
-        self._states = self._table(
-            "campaign_states", "revenue decimal(22,2), last_date date, payback_date date"
-        )
-
-    def transform(self, raw: DataFrame) -> DataFrame:
-        needed = ["performance_id", "campaign_id", "date", "revenue_generated"]
-        return self.first_deliveries(parse_measurements(raw).select(needed), "performance_id")
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.where("date IS NOT NULL")
-        days = summarize(dated, ["campaign_id", "date"], {"revenue": TOTALS["revenue"]})
-        months = self._ledger.partitions_of(
-            self._campaigns.join(dated.select("campaign_id").distinct(), "campaign_id")
-        )
+        dated = batch.where("date IS NOT NULL").withColumnRenamed("revenue_generated", "revenue")
+        counted = lookup_join(dated, self._campaigns, "campaign_id", row_id="performance_id")
+        months = self._ledger.partitions_of(counted)
         if not self._ledger.has_reached(batch_id):
-            entries = self._ledger.read(months).unionByName(days.join(self._campaigns, "campaign_id"))
+            entries = self._ledger.read(months).unionByName(counted.drop("performance_id"))
             merged = summarize(entries, [*self._CAMPAIGN, "date"], {"revenue": "sum(revenue)"})
             self._ledger.commit(batch_id, merged, months)
         if not self._states.has_reached(batch_id):
@@ -139,6 +140,20 @@ class CampaignPayback(StreamingJob):
     def result(self) -> DataFrame:
         return self._states.read().drop("campaign_start_date")
 
+    @cached_property
+    def _campaigns(self) -> DataFrame:
+        funded = self.portfolio.campaigns.where("campaign_budget > 0")
+        return materialize(funded.select(*self._CAMPAIGN))
+
+    @cached_property
+    def _ledger(self) -> VersionedTable:
+        return self._table("ledger", "date date, revenue decimal(22,2)")
+
+    @cached_property
+    def _states(self) -> VersionedTable:
+        columns = "revenue decimal(22,2), last_date date, payback_date date"
+        return self._table("campaign_states", columns)
+
     def _table(self, name: str, columns: str) -> VersionedTable:
-        schema = f"{self._CAMPAIGN_SCHEMA}, {columns}"
-        return VersionedTable(self.spark, self.path(name), schema, month_number("campaign_start_date"))
+        schema, month = f"{self._CAMPAIGN_SCHEMA}, {columns}", month_number("campaign_start_date")
+        return VersionedTable(self.spark, self.path(name), schema, month)

@@ -11,35 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 from sponsorlens.plans.portfolio import open_raw
 from sponsorlens.sources.parquet import stream_raw
 from sponsorlens.sources.scratch import scratch_folder
+from sponsorlens.streaming.base import StreamingJob
 from sponsorlens.streaming.measurements import CampaignPayback, DailyPlatformKpis, EffectivenessFeed
 from sponsorlens.streaming.updates import RestatedRfmMetrics, UpdateQuality
 
 
 def stream_effectiveness_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effectiveness table, appended to as measurements arrive."""
-    job = EffectivenessFeed(open_raw(spark, data_dir), scratch_folder(spark))
-    return job.drain(stream_raw(spark, data_dir, "performance"))
+    return _run_once(EffectivenessFeed, spark, data_dir)
 
 
 def stream_daily_platform_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures per platform, corrected as late measurements arrive."""
-    job = DailyPlatformKpis(open_raw(spark, data_dir), scratch_folder(spark))
-    return job.drain(stream_raw(spark, data_dir, "performance"))
+    return _run_once(DailyPlatformKpis, spark, data_dir)
 
 
 def stream_campaign_payback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's revenue and the day it earned back its budget."""
-    job = CampaignPayback(open_raw(spark, data_dir), scratch_folder(spark))
-    return job.drain(stream_raw(spark, data_dir, "performance"))
+    return _run_once(CampaignPayback, spark, data_dir)
 
 
 def stream_restated_rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's RFM metrics after the stream of restatements."""
-    job = RestatedRfmMetrics(open_raw(spark, data_dir), scratch_folder(spark))
-    return job.drain(stream_raw(spark, data_dir, "performance_updates"))
+    return _run_once(RestatedRfmMetrics, spark, data_dir)
 
 
 def stream_update_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of the update feed per reporting day."""
-    job = UpdateQuality(spark, scratch_folder(spark))
-    return job.drain(stream_raw(spark, data_dir, "performance_updates"))
+    return _run_once(UpdateQuality, spark, data_dir)
+
+
+def _run_once(kind: type[StreamingJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    job = kind(open_raw(spark, data_dir), scratch_folder(spark))
+    return job.drain(stream_raw(spark, data_dir, job.source_table))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from sponsorlens.cleaning.tables import parse_measurements
 from sponsorlens.functions.dates import utc_date
 from sponsorlens.jobs.restatements import PerformanceTable
+from sponsorlens.operators.joins import lookup_join
 from sponsorlens.operators.tables import summarize
-from sponsorlens.plans.portfolio import Portfolio
 from sponsorlens.quality.checks import NEGATIVE_REVENUE, REVENUE_WITHOUT_IMPRESSIONS
 from sponsorlens.rfm.metrics import ACTIVITY, with_recency
 from sponsorlens.sources.versions import VersionedTable
@@ -26,16 +28,16 @@ class RestatedRfmMetrics(StreamingJob):
     updates, so this stream holds no state.
     """
 
+    source_table = "performance_updates"
+
     _MEASURES = ACTIVITY | {"restated": "count(update_id)"}
     _SCHEMA = """campaign_id string, last_date date, frequency bigint, monetary decimal(22,2),
                  restated bigint"""
 
-    def __init__(self, portfolio: Portfolio, output_dir: str):
-        super().__init__(portfolio.spark, output_dir)
-        self._performance = PerformanceTable(self.spark, self.path("performance"))
-        self._metrics = VersionedTable(self.spark, self.path("campaign_metrics"), self._SCHEMA)
-        self._performance.create_if_absent(portfolio.measurements)
+    def start(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
+        self._performance.create_if_absent(self.portfolio.measurements)
         self._catch_up()
+        return super().start(raw, interval)
 
     def transform(self, raw: DataFrame) -> DataFrame:
         return raw
@@ -49,27 +51,47 @@ class RestatedRfmMetrics(StreamingJob):
         metrics = with_recency(self._metrics.read(), "campaign_id")
         return metrics.select("campaign_id", "recency", "frequency", "monetary", "restated")
 
+    @cached_property
+    def _performance(self) -> PerformanceTable:
+        return PerformanceTable(self.spark, self.path("performance"))
+
+    @cached_property
+    def _metrics(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.path("campaign_metrics"), self._SCHEMA)
+
     def _catch_up(self) -> None:
-        """Recompute the campaigns that gained or lost a row. A last date cannot be subtracted."""
+        """The metrics carry the version of the table that they reflect."""
         summarized, current = self._metrics.version, self._performance.version
-        if summarized == current:
-            return
-        metrics = summarize(self._performance.read(), ["campaign_id"], self._MEASURES)
-        if summarized is not None:
-            touched = (
-                self._performance.changes_after(summarized)
-                .selectExpr("explode(array(campaign_id, replaced.campaign_id)) AS touched_id")
-                .distinct()
-            )
-            is_touched = F.expr("campaign_id <=> touched_id")
-            untouched = self._metrics.read().join(touched, is_touched, "left_anti")
-            metrics = metrics.join(touched, is_touched, "left_semi").unionByName(untouched)
-        self._metrics.commit(current, metrics)
+        if summarized is None:
+            self._metrics.commit(current, self._measure(self._performance.read()))
+        elif summarized < current:
+            changes = self._performance.changes_after(summarized)
+            self._metrics.commit(current, self._remeasured(changes))
+
+    def _remeasured(self, changes: DataFrame) -> DataFrame:
+        """Recompute the campaigns that gained or lost a row; a last date cannot be subtracted."""
+        # Rows without a campaign set the snapshot day too. They join as '', which no id can be.
+        keyed = ("*", "coalesce(campaign_id, '') AS campaign_key")
+        ids = changes.selectExpr("explode(array(campaign_id, replaced.campaign_id)) AS campaign_id")
+        touched = ids.selectExpr(*keyed).select("campaign_key").distinct()
+
+        stored = self._performance.read().selectExpr(*keyed)
+        rows = lookup_join(
+            stored, touched, "campaign_key", row_id="performance_id", size_like=changes
+        )
+        untouched = self._metrics.read().selectExpr(*keyed).join(
+            touched, "campaign_key", "left_anti"
+        )
+        return self._measure(rows).unionByName(untouched.drop("campaign_key"))
+
+    def _measure(self, rows: DataFrame) -> DataFrame:
+        return summarize(rows, ["campaign_id"], self._MEASURES)
 
 
 class UpdateQuality(StreamingJob):
     """Counts updates, redeliveries, late reports and impossible values per UTC reporting day."""
 
+    source_table = "performance_updates"
     output_mode = "complete"
 
     _DEFECTS = {
@@ -84,11 +106,6 @@ class UpdateQuality(StreamingJob):
         **{name: f"count_if(is_first AND {rule})" for name, rule in _DEFECTS.items()},
     }
 
-    def __init__(self, spark: SparkSession, output_dir: str, redelivery_window: str | None = None):
-        super().__init__(spark, output_dir, redelivery_window)
-        schema = ", ".join(["report_date date", *(f"{name} bigint" for name in self._COUNTS)])
-        self._days = VersionedTable(spark, self.path("daily_counts"), schema)
-
     def transform(self, raw: DataFrame) -> DataFrame:
         """Count every delivery and, beside it, every first one. The surplus was redelivered."""
         deliveries = parse_measurements(raw).select(
@@ -108,3 +125,8 @@ class UpdateQuality(StreamingJob):
 
     def result(self) -> DataFrame:
         return self._days.read()
+
+    @cached_property
+    def _days(self) -> VersionedTable:
+        schema = ", ".join(["report_date date", *(f"{name} bigint" for name in self._COUNTS)])
+        return VersionedTable(self.spark, self.path("daily_counts"), schema)

@@ -22,4 +22,6 @@ def pagerank_of(links: list[tuple], damping: float) -> dict:
     for one, other, weight in links:
         weights[index[one], index[other]] = weights[index[other], index[one]] = weight
     equations = np.eye(len(nodes)) - damping * weights / weights.sum(axis=0)
-    return dict(zip(nodes, np.linalg.solve(equations, np.full(len(nodes), 1 - damping)), strict=True))
+    return dict(
+        zip(nodes, np.linalg.solve(equations, np.full(len(nodes), 1 - damping)), strict=True)
+    )

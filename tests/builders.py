@@ -47,7 +47,7 @@ def raw_table(table: str, rows: list[dict]) -> pa.Table:
 
 
 def write_raw(folder: Path, **tables: list[dict]) -> str:
-    """Write all raw tables as Parquet. Unless stated, there is one brand, influencer and campaign."""
+    """Write all raw tables as Parquet. By default there is one brand, influencer and campaign."""
     folder.mkdir(exist_ok=True)
     tables = _ONE_ROW_BY_DEFAULT | tables
     for table in RAW_SCHEMAS:

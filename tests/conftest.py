@@ -39,7 +39,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def spark_at_scale(spark: SparkSession) -> SparkSession:
-    """A session that treats small tables as large: nothing is broadcast and busy keys are salted."""
+    """A session that treats small tables as large: lookups are shuffled and busy keys salted."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -66,7 +66,9 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return builders.write_raw(tmp_path_factory.mktemp("empty"), brands=[], influencers=[], campaigns=[])
+    return builders.write_raw(
+        tmp_path_factory.mktemp("empty"), brands=[], influencers=[], campaigns=[]
+    )
 
 
 @pytest.fixture

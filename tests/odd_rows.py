@@ -15,7 +15,9 @@ _MISSING = [None, "", "NA", "#N/A N/A", "null"]
 _NAMES = ["Acme", "acme", "Acme ", 'The "Best", Ltd.', "Two\nLines", "back\\slash\\", "星雲 🎉", "#1"]
 _CITIES = ["new town", "NEW TOWN", " l'été-sur-mer ", "sector 9b", "ТАРВЕЛЬСК", "NAN", " "]
 _BAD_DATES = ["2023-02-30", "9999-12-31", "1677-09-21", "2024-03", "2024-3-5", " 2024-03-05", "tbd"]
-_ODD_NUMBERS = ["12.5", "-2.5", " 7 ", "1.20E+03", "+3", ".5", "5.", "1,200", "inf", " ", "7\t", "1e30"]
+_ODD_NUMBERS = [
+    "12.5", "-2.5", " 7 ", "1.20E+03", "+3", ".5", "5.", "1,200", "inf", " ", "7\t", "1e30"
+]
 _BUDGETS = [None, 0, -40, 0.01, 100, 100, 100, 250.5, 1000, 5000]
 
 
@@ -115,7 +117,9 @@ class _Draw(random.Random):
         }
 
     def update(self, number: int) -> dict:
-        issued = datetime(2024, 1, 5, 23, 30, tzinfo=timezone.utc) + timedelta(self.randrange(6) / 2)
+        issued = datetime(2024, 1, 5, 23, 30, tzinfo=timezone.utc) + timedelta(
+            self.randrange(6) / 2
+        )
         report = {"update_id": number, "reported_at": None if self.random() < 0.15 else issued}
         return report | self.measurement(f"P{self.randrange(460, 520)}")
 
@@ -123,6 +127,8 @@ class _Draw(random.Random):
         values = self.measurement(self.text([f"L{self.randrange(70)}"])).values()
         fields = [f'"{value or ""}"' if self.random() < 0.3 else value or "" for value in values]
         whole = ",".join(fields)
-        damaged = ["", whole[: self.randrange(len(whole))], whole + ",", whole.replace(",", ',"', 1)]
+        damaged = [
+            "", whole[: self.randrange(len(whole))], whole + ",", whole.replace(",", ',"', 1)
+        ]
         text = self.choice(damaged) if self.random() < 0.3 else whole
         return {"file_name": f"{number // 40}.csv", "line_no": number % 40 + 1, "line_text": text}

@@ -28,14 +28,18 @@ def test_rows_that_only_share_an_id_are_not_copies(portfolio_of):
 
 def test_labels_get_one_casing_and_a_stand_in_when_missing(portfolio_of):
     portfolio = portfolio_of(
-        brands=[{"city": "osk-on-TARROW 9b", "industry": "SaaS"}, {"city": "N/A", "industry": " Toys"}],
+        brands=[
+            {"city": "osk-on-TARROW 9b", "industry": "SaaS"}, {"city": "N/A", "industry": " Toys"}
+        ],
         influencers=[{"city": "l'ambrevé"}, {"city": "NAN"}, {"city": None}],
         payments=[{"payment_status": status} for status in ("ON HOLD", "paid ", "nAn", "")],
     )
     assert column(portfolio.brands, "city") == ["Osk-On-Tarrow 9B", "Nan"]
     assert column(portfolio.brands, "industry") == ["Saas", " toys"]
     assert column(portfolio.influencers, "city") == ["L'Ambrevé", "Unknown", "Unknown"]
-    assert column(portfolio.payments, "payment_status") == ["On hold", "Paid ", "Pending", "Pending"]
+    assert column(portfolio.payments, "payment_status") == [
+        "On hold", "Paid ", "Pending", "Pending"
+    ]
 
 
 def test_median_rate_counts_copies(portfolio_of):
@@ -57,14 +61,21 @@ def test_median_rate_counts_copies(portfolio_of):
     ],
 )
 def test_filled_rate_is_rounded_but_flagged_by_the_exact_median(portfolio_of, rates, filled, flags):
-    cleaned = portfolio_of(influencers=[{"engagement_rate": rate} for rate in [*rates, None]]).influencers
+    rows = [{"engagement_rate": rate} for rate in [*rates, None]]
+
+    cleaned = portfolio_of(influencers=rows).influencers
 
     assert column(cleaned, "engagement_rate")[-1] == filled
     assert column(cleaned, "high_engagement_flag") == flags
 
 
 def test_schedule_is_completed(portfolio_of):
-    dates = [("2024-01-10", "soon"), ("2024-01-10",) * 2, ("2024-01-10", "2024-01-05"), (None, "2024-01-05")]
+    dates = [
+        ("2024-01-10", "soon"),
+        ("2024-01-10",) * 2,
+        ("2024-01-10", "2024-01-05"),
+        (None, "2024-01-05"),
+    ]
     rows = [{"campaign_start_date": start, "campaign_end_date": end} for start, end in dates]
 
     cleaned = portfolio_of(campaigns=rows).campaigns
@@ -74,7 +85,9 @@ def test_schedule_is_completed(portfolio_of):
 
 
 def test_repeat_brands_count_copies_but_never_missing_ids(portfolio_of):
-    bookings = [("A", "copied"), ("A", "copied"), ("B", "once"), ("C", None), ("D", "NA"), ("E", "NA")]
+    bookings = [
+        ("A", "copied"), ("A", "copied"), ("B", "once"), ("C", None), ("D", "NA"), ("E", "NA")
+    ]
     rows = [{"campaign_id": campaign, "brand_id": brand} for campaign, brand in bookings]
     assert column(portfolio_of(campaigns=rows).campaigns, "is_repeat_brand") == ["Yes"] + ["No"] * 4
 

@@ -29,9 +29,13 @@ def one_row_per_campaign(*rows: dict) -> dict[str, list[dict]]:
 def test_row_rates_round_half_up_and_survive_zero_divisors(portfolio_of):
     portfolio = portfolio_of(
         campaigns=[{"campaign_budget": 200}, {"campaign_budget": 0}],
-        performance=[{"clicks": 23, "impressions": 160, "revenue_generated": -1}, {"campaign_id": "C2"}],
+        performance=[
+            {"clicks": 23, "impressions": 160, "revenue_generated": -1}, {"campaign_id": "C2"}
+        ],
+    )
+    rates = views.campaign_effectiveness(portfolio).select(
+        "ctr_pct", "conversion_rate_pct", "roi_ratio"
     )
-    rates = views.campaign_effectiveness(portfolio).select("ctr_pct", "conversion_rate_pct", "roi_ratio")
     assert tuples(rates) == [(None, None, None), (Decimal("14.38"), 0, Decimal("-0.01"))]
 
 
@@ -74,7 +78,8 @@ def test_revenue_curve_spans_the_longest_possible_booking(rollups_of):
 def test_all_rows_of_a_date_share_its_year_to_date_revenue(rollups_of):
     rows = [("2023-12-31", 9), ("2024-01-01", 1), ("2024-01-01", 2), ("2024-01-02", 4), (None, 9)]
     rollups = rollups_of(performance=[{"date": day, "conversions": count} for day, count in rows])
-    assert column(growth.cumulative_ytd_revenue(rollups), "cumulative_ytd_revenue") == [150, 150, 350]
+    running = growth.cumulative_ytd_revenue(rollups)
+    assert column(running, "cumulative_ytd_revenue") == [150, 150, 350]
 
 
 def test_engagement_per_budget_is_judged_after_rounding(rollups_of):
@@ -95,7 +100,9 @@ def test_a_blank_format_is_dropped_by_one_page_and_kept_by_another(rollups_of):
 @pytest.mark.parametrize(("budgets", "score"), [([1, 3], 25), (["0.10", "0.10"], None)])
 def test_cost_resilience_needs_budgets_that_differ(rollups_of, budgets, score):
     tables = one_row_per_campaign({"conversions": 1}, {"conversions": 1})
-    rollups = rollups_of(**tables | {"campaigns": [{"campaign_budget": amount} for amount in budgets]})
+    rollups = rollups_of(
+        **tables | {"campaigns": [{"campaign_budget": amount} for amount in budgets]}
+    )
     assert growth.growth_readiness_kpis(rollups).first().cost_resilience_score == score
 
 
@@ -199,7 +206,10 @@ DESCENDING = {
 @pytest.mark.parametrize("dataset", [*ASCENDING, *DESCENDING])
 def test_sort_order_with_null_as_the_smallest_value(odd_rollups, dataset):
     names = (ASCENDING | DESCENDING)[dataset]
-    keys = [[(row[name] is not None, row[name]) for name in names] for row in dataset(odd_rollups).collect()]
+    keys = [
+        [(row[name] is not None, row[name]) for name in names]
+        for row in dataset(odd_rollups).collect()
+    ]
 
     assert len(keys) > 1
     assert keys == sorted(keys, reverse=dataset in DESCENDING)
@@ -209,10 +219,17 @@ def test_pages_agree_with_each_other(odd_rollups):
     def total(dataset, name):
         return sum(column(dataset(odd_rollups), name))
 
-    headline = executive.executive_core_kpis(odd_rollups).first()
-    assert total(executive.daily_revenue_trend, "daily_revenue") == headline.total_revenue
-    assert total(executive.campaign_status_distribution, "campaign_count") == headline.total_campaigns
-    assert total(audience.influencer_impact_segments, "influencer_count") == headline.influencer_network
-    assert growth.cumulative_ytd_revenue(odd_rollups).collect()[-1][1] == total(
-        growth.growth_core_kpis, "ytd_revenue"
-    )
+    revenue, campaigns, _, _, influencers, _ = executive.executive_core_kpis(odd_rollups).first()
+    _, year_to_date = growth.cumulative_ytd_revenue(odd_rollups).collect()[-1]
+
+    assert total(executive.daily_revenue_trend, "daily_revenue") == revenue
+    assert total(executive.campaign_status_distribution, "campaign_count") == campaigns
+    assert total(audience.influencer_impact_segments, "influencer_count") == influencers
+    assert total(growth.growth_core_kpis, "ytd_revenue") == year_to_date
+
+
+def test_proxy_revenue_follows_the_chosen_value_of_a_conversion(portfolio_of):
+    rollups = Rollups(portfolio_of(performance=[{"conversions": 3}]), revenue_per_conversion=20)
+
+    assert growth.growth_core_kpis(rollups).first().ytd_revenue == 60
+    assert growth.growth_readiness_kpis(rollups).first().sustainable_campaign_pct == 0

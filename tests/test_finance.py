@@ -28,7 +28,9 @@ def test_tied_campaigns_share_their_rank_and_cumulative_share(rollups_of):
 def test_subtotals_count_an_influencer_and_a_budget_once(rollups_of):
     rollups = rollups_of(
         campaigns=[{"campaign_type": "Reel"}, {"campaign_type": None}],
-        performance=[{"campaign_id": name, "revenue_generated": 100} for name in ("C1", "C1", "C2")],
+        performance=[
+            {"campaign_id": name, "revenue_generated": 100} for name in ("C1", "C1", "C2")
+        ],
     )
 
     cube = roi.roi_by_dimensions(rollups).where("slice IN ('0000', '0010')")

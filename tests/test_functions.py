@@ -37,7 +37,9 @@ def round_half_away(value: Fraction, places: int) -> Fraction:
 PARSED = {
     "text": (
         TEXT,
-        {" ": " ", "NAN": "NAN", " NA": " NA", "na": "na"} | dict.fromkeys(["", None, *MISSING_MARKERS]),
+        {" ": " ", "NAN": "NAN", " NA": " NA", "na": "na"} | dict.fromkeys(
+            ["", None, *MISSING_MARKERS]
+        ),
     ),
     "date": (
         DATE,
@@ -75,7 +77,9 @@ def test_parse(spark, kind):
 def test_casing_agrees_with_python(spark, function, python):
     draw = random.Random(1)
     texts = ["osk-on-tarrow", "sector 9b", "L'AMBREVÉ", " SaaS", "ΟΔΟΣ", "ΑΣ", "a\nb"]
-    texts += ["".join(draw.choices("aBéÉжЖßǆİﬁ星🎉𐐀 -'.9", k=draw.randint(1, 8))) for _ in range(2000)]
+    texts += [
+        "".join(draw.choices("aBéÉжЖßǆİﬁ星🎉𐐀 -'.9", k=draw.randint(1, 8))) for _ in range(2000)
+    ]
     assert on_texts(spark, function("text"), texts) == {text: python(text) for text in texts}
 
 
@@ -87,7 +91,9 @@ def test_ratio_rounds_exactly(spark, places):
     pairs += [(10**19 + cent, 2 * 10 ** (19 + places)) for cent in (-1, 0, 1)]
     rows = [(Decimal(top).scaleb(-2), Decimal(bottom).scaleb(-2)) for top, bottom in pairs]
 
-    found = evaluate(spark, arithmetic.ratio("a", "b", places), rows, "a decimal(32,2), b decimal(38,2)")
+    found = evaluate(
+        spark, arithmetic.ratio("a", "b", places), rows, "a decimal(32,2), b decimal(38,2)"
+    )
 
     assert found == [float(round_half_away(Fraction(*pair), places)) for pair in pairs]
 

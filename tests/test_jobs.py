@@ -89,8 +89,12 @@ def test_validation_keeps_its_evidence(spark, output_dir, odd_dir):
 
 
 def test_segment_export_has_the_spreadsheet_header(output_dir):
-    headers = {file.read_text().splitlines()[0] for file in output_dir.glob("rfm/rfm_campaigns/*.csv")}
-    assert headers == {"campaign_id,Recency,Frequency,Monetary,R_Score,F_Score,M_Score,RFM_Score,Segment"}
+    headers = {
+        file.read_text().splitlines()[0] for file in output_dir.glob("rfm/rfm_campaigns/*.csv")
+    }
+    assert headers == {
+        "campaign_id,Recency,Frequency,Monetary,R_Score,F_Score,M_Score,RFM_Score,Segment"
+    }
 
 
 def test_finished_run_is_not_repeated(spark, csv_dir, output_dir, monkeypatch):
@@ -112,10 +116,14 @@ def test_changed_input_starts_the_run_afresh_and_replaces_its_output(spark, tmp_
 
 
 def test_export_counts_invalid_rows_and_keeps_conflicting_ones(spark, tmp_path, caplog):
-    backwards = {"campaign_id": "C1", "campaign_start_date": "2024-02-01", "campaign_end_date": "2024-01-01"}
-    inputs = builders.write_raw_csv(tmp_path / "in", campaigns=[backwards, backwards, {"campaign_id": "C1"}])
+    backwards = {
+        "campaign_id": "C1", "campaign_start_date": "2024-02-01", "campaign_end_date": "2024-01-01"
+    }
+    inputs = builders.write_raw_csv(
+        tmp_path / "in", campaigns=[backwards, backwards, {"campaign_id": "C1"}]
+    )
 
-    summary = clean_and_export(spark, inputs, str(tmp_path / "out"), splittable=TABLES)
+    summary = clean_and_export(spark, inputs, str(tmp_path / "out"))
 
     assert ("campaigns", 3, 1, 2, 1) in tuples(summary)
     assert "reuse an id" in caplog.text
@@ -147,7 +155,9 @@ def test_enforced_load_publishes_nothing_if_an_id_is_ambiguous(portfolio_of, tmp
     assert not list(tmp_path.iterdir())
 
 
-def test_each_damaged_line_is_quarantined_without_touching_its_neighbours(spark, portfolio_of, tmp_path):
+def test_each_damaged_line_is_quarantined_without_touching_its_neighbours(
+    spark, portfolio_of, tmp_path
+):
     # The damaged lines are made up for the test.
     statuses = {
         'A,"C1,2024-01-01': "bad_quotes",
@@ -175,7 +185,9 @@ def test_segments_from_a_database_equal_those_from_files(spark, odd_dir, tmp_pat
     database = Database("jdbc:derby:memory:segments;create=true")
     segmentation.store_measurements(open_raw(spark, odd_dir), database)
 
-    result = segmentation.export_segments(open_database(spark, database), "campaign_id", str(tmp_path))
+    result = segmentation.export_segments(
+        open_database(spark, database), "campaign_id", str(tmp_path)
+    )
 
     assert_matches_sql(result.segments, duckdb_sql("rfm_campaign_segments"), odd_dir)
     assert_same_rows(result.read_export().toDF(*result.segments.columns), result.segments)

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sponsorlens.models import forecast, recommendations, success, unit_values
+from sponsorlens.models import DEFAULT_CUTOFF, forecast, recommendations, success, unit_values
 from sponsorlens.plans import views
 from sponsorlens.plans.portfolio import RawPortfolio, open_raw
 from sponsorlens.plans.rollups import Rollups, open_rollups
+from sponsorlens.sources.scratch import materialize
 from tests.builders import column
 
 
@@ -29,11 +30,15 @@ def test_unit_values_agree_with_numpy(spark, request, folder):
     observed = defaultdict(list)
     for row in views.executive_analytics(portfolio).collect():
         engagement = row.likes + row.comments + row.shares
-        observed[row.platform].append([1, row.conversions, row.clicks, engagement, row.revenue_generated])
+        observed[row.platform].append(
+            [1, row.conversions, row.clicks, engagement, row.revenue_generated]
+        )
 
     fits = unit_values.fit_unit_values(portfolio, min_measurements=20).collect()
 
-    assert {fit.platform for fit in fits} == {name for name, rows in observed.items() if len(rows) >= 20}
+    assert {fit.platform for fit in fits} == {
+        name for name, rows in observed.items() if len(rows) >= 20
+    }
     for platform, measurements, *figures in fits:
         table = np.array(observed[platform], dtype=float)
         design, revenue = table[:, :-1], table[:, -1]
@@ -41,7 +46,9 @@ def test_unit_values_agree_with_numpy(spark, request, folder):
         coefficients = np.linalg.lstsq(design / scales, revenue)[0] / scales
         errors = [revenue - design @ coefficients, revenue - 50 * design[:, 1]]
         assert measurements == len(table)
-        assert figures == pytest.approx([*coefficients, *np.sqrt(np.mean(np.square(errors), axis=1))])
+        assert figures == pytest.approx(
+            [*coefficients, *np.sqrt(np.mean(np.square(errors), axis=1))]
+        )
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -70,6 +77,18 @@ def test_forecast_needs_two_weeks_of_history(portfolio_of, last_day, rows):
     assert forecast.daily_revenue_forecast(portfolio).count() == rows
 
 
+def test_backtest_finds_no_error_on_a_pure_trend_with_a_weekly_pattern(portfolio_of):
+    rows = [
+        {"date": date(2024, 1, 1) + timedelta(day), "revenue_generated": 2 * day + 10 * (day % 7)}
+        for day in range(35)
+    ]
+
+    [errors] = forecast.forecast_backtest(portfolio_of(performance=rows), weeks=2).collect()
+
+    assert (errors.days, errors.naive_error) == (14, 28)
+    assert errors.forecast_error == pytest.approx(0, abs=1e-9)
+
+
 @pytest.fixture(scope="module")
 def prediction(spark, medium_dir) -> success.SuccessPrediction:
     return success.predict_success(open_rollups(spark, medium_dir))
@@ -80,17 +99,31 @@ def test_success_model_beats_followers_per_budget_on_later_campaigns(spark, medi
     scored = prediction.scores.join(campaigns, "campaign_id").toPandas()
     rule_of_thumb = scored.followers_count.fillna(0) / scored.campaign_budget.astype(float)
 
-    assert (scored.campaign_start_date >= success.DEFAULT_CUTOFF).all()
+    assert (scored.campaign_start_date >= DEFAULT_CUTOFF).all()
     assert scored.probability.between(0, 1).all()
-    assert prediction.auc == pytest.approx(area_under_curve(scored.probability, scored.profitable), abs=1e-3)
+    assert prediction.auc == pytest.approx(
+        area_under_curve(scored.probability, scored.profitable), abs=1e-3
+    )
     assert prediction.auc > area_under_curve(rule_of_thumb, scored.profitable) + 0.1
 
 
+def test_predicted_chances_are_calibrated_on_later_campaigns(prediction):
+    bands = prediction.calibration().toPandas()
+    gaps = (bands.predicted_share - bands.profitable_share).abs()
+
+    assert bands.campaigns.sum() == prediction.scores.count()
+    assert np.average(gaps, weights=bands.campaigns) < 0.1
+
+
 def test_outcomes_of_scored_campaigns_do_not_leak_into_the_model(spark, medium_dir, prediction):
     original = open_raw(spark, medium_dir)
     scored_ids = column(prediction.scores, "campaign_id")
-    revenue = F.when(F.col("campaign_id").isin(scored_ids), "0").otherwise(F.col("revenue_generated"))
-    altered = {"performance": original.source("performance").withColumn("revenue_generated", revenue)}
+    revenue = F.when(F.col("campaign_id").isin(scored_ids), "0").otherwise(
+        F.col("revenue_generated")
+    )
+    altered = {
+        "performance": original.source("performance").withColumn("revenue_generated", revenue)
+    }
     portfolio = RawPortfolio(spark, lambda table: altered.get(table, original.source(table)))
 
     rescored = success.predict_success(Rollups(portfolio))
@@ -135,25 +168,42 @@ def score_every_pair(brands, influencers, history) -> dict[str, dict[str, float]
         hired = {pair.influencer_id for pair in history if pair.brand_id == brand.brand_id}
         habits, own = Counter(pair.topic for pair in peers), Counter(topics[name] for name in hired)
         scores[brand.brand_id] = {
-            name: merits[name] * (own[topic] + weight * habits[topic] / len(peers)) / (len(hired) + weight)
+            name: merits[name] * (own[topic] + weight * habits[topic] / len(peers)) / (
+                len(hired) + weight
+            )
             for name, topic in topics.items()
             if name not in hired and habits[topic]
         }
     return scores
 
 
-@pytest.mark.parametrize(("session", "folder"), [("spark", "small_dir"), ("spark_at_scale", "odd_dir")])
+@pytest.mark.parametrize(
+    ("session", "folder"), [("spark", "small_dir"), ("spark_at_scale", "odd_dir")]
+)
 def test_recommendations_are_the_exact_top_of_all_pairs(request, session, folder):
     rollups = open_rollups(request.getfixturevalue(session), request.getfixturevalue(folder))
-    portfolio, history = rollups.portfolio, recommendations.partnership_history(rollups)
+    portfolio = rollups.portfolio
+    history = materialize(recommendations.partnership_history(rollups))
     expected = score_every_pair(
         portfolio.brands.collect(), portfolio.influencers.collect(), history.collect()
     )
 
-    rows = recommendations.recommend_influencers(portfolio, history, top=3).orderBy("rank").collect()
+    rows = sorted(recommendations.recommend_influencers(portfolio, history, top=3).collect())
 
     for brand, scores in expected.items():
         found = [row for row in rows if row.brand_id == brand]
         best = sorted(scores.values(), reverse=True)[:3]
         assert [row.score for row in found] == pytest.approx(best)
         assert [scores[row.influencer_id] for row in found] == pytest.approx(best)
+
+
+def test_recommendations_foresee_later_partnerships_far_better_than_chance(spark, medium_dir):
+    rollups = open_rollups(spark, medium_dir)
+    chance = 10 / rollups.portfolio.influencers.count()
+
+    outcomes = {
+        row.method: row for row in recommendations.recommendation_backtest(rollups).collect()
+    }
+
+    assert outcomes["model"].foreseen > 4 * chance * outcomes["model"].new_partnerships
+    assert outcomes["model"].typical_return > outcomes["most_hired"].typical_return

@@ -17,7 +17,9 @@ def test_a_brand_and_an_influencer_with_one_id_stay_apart(portfolio_of):
     portfolio = portfolio_of(
         brands=[{"brand_id": "X"}, {"brand_id": "Y"}],
         influencers=[{"influencer_id": "X"}, {"influencer_id": "Y"}],
-        campaigns=[{"brand_id": "X", "influencer_id": "Y"}, {"brand_id": "Y", "influencer_id": "X"}],
+        campaigns=[
+            {"brand_id": "X", "influencer_id": "Y"}, {"brand_id": "Y", "influencer_id": "X"}
+        ],
     )
     assert tuples(graph.partnership_components(portfolio)) == [
         ("brand", "X", "X", 1, 1),

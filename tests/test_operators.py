@@ -43,7 +43,9 @@ def skewed_rows(spark):
 def test_salted_join_equals_a_plain_join(spark_at_scale, how):
     rows = skewed_rows(spark_at_scale)
     lookup = spark_at_scale.range(150).selectExpr("id AS key", "id * 2 AS value")
-    assert_same_rows(lookup_join(rows, lookup, "key", how, row_id="id"), rows.join(lookup, "key", how))
+    assert_same_rows(
+        lookup_join(rows, lookup, "key", how, row_id="id"), rows.join(lookup, "key", how)
+    )
 
 
 def test_salted_join_spreads_hot_and_null_keys(spark_at_scale):
@@ -108,7 +110,9 @@ def test_curve_merges_overlapping_spans_and_skips_gaps(spark):
     curve = cumulative_over_spans(
         summary_table(
             spark,
-            [(None, january(first), january(last)) for first, last in spans] + [(None, None, january(9))],
+            [(None, january(first), january(last)) for first, last in spans] + [
+                (None, None, january(9))
+            ],
             "key string, first_day date, last_day date",
         ),
         summary_table(
@@ -118,7 +122,9 @@ def test_curve_merges_overlapping_spans_and_skips_gaps(spark):
         ),
         "key",
     )
-    expected = [(january(day), total) for day, total in [(1, 0), (2, 15), (3, 15), (4, 15), (8, 14)]]
+    expected = [
+        (january(day), total) for day, total in [(1, 0), (2, 15), (3, 15), (4, 15), (8, 14)]
+    ]
     assert curve.drop("key").collect() == [(None, 0), *expected]
 
 
@@ -153,7 +159,9 @@ def test_pagerank_polynomial_meets_its_tolerance(damping):
 
 
 def test_pagerank_with_a_salted_hub(spark_at_scale):
-    links = [("hub", f"r{leaf}", 1 + leaf % 3) for leaf in range(30)] + [("l1", "r1", 4), ("l2", "x", 1)]
+    links = [("hub", f"r{leaf}", 1 + leaf % 3) for leaf in range(30)] + [
+        ("l1", "r1", 4), ("l2", "x", 1)
+    ]
     edges = materialize(summary_table(spark_at_scale, links, "l string, r string, weight bigint"))
 
     left, right = bipartite_pagerank(edges, "l", "r", damping=0.3, tolerance=1e-7)

@@ -30,7 +30,9 @@ def plan_of(frame: DataFrame, capsys) -> str:
 
 
 @pytest.mark.parametrize("name", LAZY_QUERIES)
-def test_no_cross_join_no_python_and_no_window_over_everything(spark_at_scale, small_dir, capsys, name):
+def test_no_cross_join_no_python_and_no_window_over_everything(
+    spark_at_scale, small_dir, capsys, name
+):
     plan = plan_of(LAZY_QUERIES[name](spark_at_scale, small_dir), capsys)
 
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)

@@ -17,9 +17,14 @@ from tests.comparison import assert_matches_sql
 
 @pytest.mark.parametrize(
     ("job", "statement"),
-    [(upsert_performance, "performance_upsert"), (refresh_daily_summary, "incremental_daily_refresh")],
+    [
+        (upsert_performance, "performance_upsert"),
+        (refresh_daily_summary, "incremental_daily_refresh"),
+    ],
 )
-def test_batches_out_of_order_and_a_replay_give_the_same_result(spark, odd_dir, tmp_path, job, statement):
+def test_batches_out_of_order_and_a_replay_give_the_same_result(
+    spark, odd_dir, tmp_path, job, statement
+):
     portfolio = open_raw(spark, odd_dir)
     updates = portfolio.source("performance_updates")
 
@@ -33,7 +38,9 @@ def moved_row(portfolio_of):
     """One measurement in each of three months, of which an update moves January's to March."""
     return portfolio_of(
         performance=[{"date": f"2024-0{month}-01", "revenue_generated": 10} for month in (1, 2, 3)],
-        performance_updates=[{"performance_id": "P1", "date": "2024-03-01", "revenue_generated": 4}],
+        performance_updates=[
+            {"performance_id": "P1", "date": "2024-03-01", "revenue_generated": 4}
+        ],
     )
 
 
@@ -66,5 +73,7 @@ def test_merge_that_stops_midway_changes_nothing_and_can_be_repeated(spark, move
 
 
 def test_a_date_left_without_measurements_disappears(moved_row, tmp_path):
-    summary = refresh_daily_summary(moved_row, moved_row.source("performance_updates"), str(tmp_path))
+    summary = refresh_daily_summary(
+        moved_row, moved_row.source("performance_updates"), str(tmp_path)
+    )
     assert tuples(summary) == [(date(2024, 2, 1), 1, 0, 10, 0), (date(2024, 3, 1), 2, 0, 14, 4)]

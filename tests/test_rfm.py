@@ -27,8 +27,9 @@ def test_scores_are_quantile_bins_of_the_ranks(spark_at_scale, entities):
         (f"E{number:03}", draw.randint(1, 9), draw.randint(1, 3), Decimal(draw.randint(-5, 40)))
         for number in range(entities)
     ]
+    metrics = summary_table(spark_at_scale, rows, METRICS)
 
-    scored = score_exactly(summary_table(spark_at_scale, rows, METRICS), "id").orderBy("id").toPandas()
+    scored = score_exactly(metrics, "id").orderBy("id").toPandas()
 
     for score, (metric, direction) in DIRECTIONS.items():
         positions = np.argsort(np.argsort(direction * scored[metric].astype(float), kind="stable"))
@@ -94,7 +95,8 @@ def test_clusters_are_converged_ordered_and_tighter_than_the_rules(spark, medium
         return ((points - points.groupby(groups).transform("mean")) ** 2).to_numpy().sum()
 
     means = points.groupby(result.cluster).mean()
-    nearest = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2).argmin(axis=1) + 1
+    distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
+    nearest = distances.argmin(axis=1) + 1
     assert list(means.index) == [1, 2, 3, 4, 5]
     assert result.groupby("cluster").monetary.mean().is_monotonic_increasing
     assert (nearest == result.cluster).mean() >= 0.98
@@ -102,5 +104,7 @@ def test_clusters_are_converged_ordered_and_tighter_than_the_rules(spark, medium
 
 
 def test_equal_points_share_a_cluster(spark):
-    rows = [(f"E{number}", 3, 1, Decimal(amount)) for number, amount in enumerate([900, -5, 900, 0])]
+    rows = [
+        (f"E{number}", 3, 1, Decimal(amount)) for number, amount in enumerate([900, -5, 900, 0])
+    ]
     assert column(cluster_entities(summary_table(spark, rows, METRICS)), "cluster") == [2, 1, 2, 1]

@@ -21,9 +21,10 @@ from tests.builders import tuples
 from tests.comparison import assert_same_rows
 
 
-def test_csv_round_trip_keeps_every_character(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", [[], ["\r"], ["\n", "\r", "\r\n"]])
+def test_csv_round_trip_keeps_every_character(spark, tmp_path, line_breaks):
     draw = random.Random(5)
-    pieces = ["a", ",", '"', '""', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "🎉", "\0", "﻿"]
+    pieces = ["a", ",", '"', '""', "\\", " ", "\t", "#", "é", "🎉", "\0", "\N{BOM}", *line_breaks]
 
     def text() -> str:
         return "".join(draw.choices(pieces, k=draw.randint(1, 5)))
@@ -32,13 +33,28 @@ def test_csv_round_trip_keeps_every_character(spark, tmp_path):
     rows += [("", None, None), ("long", "x" * 100_000, "NA")]
     frame = summary_table(spark, rows, "id string, first string, second string")
 
-    csv.write_csv(frame, str(tmp_path / "out"))
+    path = csv.write_csv(frame, str(tmp_path), "out")
 
-    assert_same_rows(csv.read_csv(spark, str(tmp_path / "out"), frame.schema), frame)
+    assert_same_rows(csv.read_csv(spark, path, frame.schema), frame)
+
+
+@pytest.mark.parametrize(("name", "is_split"), [('"Plain, Ltd."', True), ('"Two\nlines"', False)])
+def test_one_large_csv_file_is_split_when_that_is_safe(spark, tmp_path, name, is_split):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    header = "brand_id,brand_name,industry,city,contact_email,onboard_date\n"
+    (tmp_path / "brands.csv").write_text(header + f"B,{name},,,,\n" * 500)
+
+    brands = csv.read_raw(session, str(tmp_path), "brands")
+
+    assert (brands.rdd.getNumPartitions() > 1) == is_split
+    assert tuples(brands.groupBy("brand_name").count()) == [(name.strip('"'), 500)]
 
 
 def test_csv_with_other_columns_is_refused(spark, tmp_path):
-    (tmp_path / "brands.csv").write_text("brand_id,industry,brand_name,city,contact_email,onboard_date\n")
+    (tmp_path / "brands.csv").write_text(
+        "brand_id,industry,brand_name,city,contact_email,onboard_date\n"
+    )
     with pytest.raises(Exception, match="CSV header does not conform"):
         csv.read_raw(spark, str(tmp_path), "brands").collect()
 
@@ -52,7 +68,9 @@ def database() -> Database:
 def typed_rows(spark):
     rows = [(f"P{day}", "星雲 ' ", date(2024, 1, day), day, Decimal("-0.07")) for day in range(1, 29)]
     rows += [("undated", None, None, None, None), ("old", "", date(1677, 9, 22), 0, Decimal(0))]
-    return summary_table(spark, rows, "id string, label string, date date, n int, cents decimal(12,2)")
+    return summary_table(
+        spark, rows, "id string, label string, date date, n int, cents decimal(12,2)"
+    )
 
 
 def test_database_round_trip_reads_each_row_once(spark, database, typed_rows):
@@ -126,7 +144,9 @@ def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
 
 
 def test_materialized_rows_do_not_change_between_reads(spark):
-    stored = materialize(spark.range(20).selectExpr("java_method('java.util.UUID', 'randomUUID') AS id"))
+    stored = materialize(
+        spark.range(20).selectExpr("java_method('java.util.UUID', 'randomUUID') AS id")
+    )
     assert tuples(stored) == tuples(stored)
 
 

@@ -19,11 +19,11 @@ from tests.builders import column, tuples
 from tests.comparison import assert_matches_sql
 
 JOBS = {
-    "stream_effectiveness_feed": (EffectivenessFeed, "performance"),
-    "stream_daily_platform_kpis": (DailyPlatformKpis, "performance"),
-    "stream_campaign_payback": (CampaignPayback, "performance"),
-    "stream_restated_rfm_metrics": (RestatedRfmMetrics, "performance_updates"),
-    "stream_update_quality": (lambda source, out: UpdateQuality(source.spark, out), "performance_updates"),
+    "stream_effectiveness_feed": EffectivenessFeed,
+    "stream_daily_platform_kpis": DailyPlatformKpis,
+    "stream_campaign_payback": CampaignPayback,
+    "stream_restated_rfm_metrics": RestatedRfmMetrics,
+    "stream_update_quality": UpdateQuality,
 }
 
 
@@ -42,7 +42,7 @@ class Inbox:
 
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_batches_and_a_crash_do_not_change_the_result(spark, odd_dir, tmp_path, name):
-    create, table = JOBS[name]
+    create, table = JOBS[name], JOBS[name].source_table
     rows = odd_rows.tables()[table]
     random.Random(2).shuffle(rows)
     inbox, portfolio = Inbox(spark, tmp_path / "in", table), open_raw(spark, odd_dir)
@@ -94,5 +94,6 @@ def test_a_late_refund_moves_the_payback_date(spark, portfolio_of, tmp_path):
 
 def test_starting_a_job_leaves_the_session_settings_alone(spark, odd_dir, tmp_path):
     before = spark.conf.getAll
-    UpdateQuality(spark, str(tmp_path)).drain(stream_raw(spark, odd_dir, "performance_updates"))
+    job = UpdateQuality(open_raw(spark, odd_dir), str(tmp_path))
+    job.drain(stream_raw(spark, odd_dir, "performance_updates"))
     assert spark.conf.getAll == before
