@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -24,6 +25,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Starting a job changes session settings for a moment, so jobs start one at a time.
+_STARTING = threading.Lock()
+
 
 class StreamingJob(ABC):
     """Follows the raw rows of ``source_table`` and keeps tables under ``output_dir`` current.
@@ -64,7 +68,7 @@ class StreamingJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._land_and_apply)
         )
-        with _unless_set(self.spark, _STATE_SETTINGS):
+        with _STARTING, _unless_set(self.spark, _STATE_SETTINGS):
             return writer.start()
 
     def drain(self, raw: DataFrame) -> DataFrame:
