@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sponsorlens.models import forecast, recommendations, success, unit_values
+from sponsorlens.models.recommendations import partnership_history
 from sponsorlens.plans.portfolio import open_raw
 from sponsorlens.plans.rollups import open_rollups
 from sponsorlens.sources.scratch import materialize
@@ -37,11 +38,11 @@ def campaign_success_calibration(spark: SparkSession, data_dir: str) -> DataFram
 
 def influencer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten influencers for each brand to work with next, best first."""
-    rollups = open_rollups(spark, data_dir)
-    history = materialize(recommendations.partnership_history(rollups))
-    return recommendations.recommend_influencers(rollups.portfolio, history)
+    portfolio = open_raw(spark, data_dir)
+    history = partnership_history(portfolio.partnered_campaigns, portfolio.measurements)
+    return recommendations.recommend_influencers(portfolio, materialize(history))
 
 
 def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later partnerships that the recommendations foresaw, against a popularity list."""
-    return recommendations.recommendation_backtest(open_rollups(spark, data_dir))
+    return recommendations.recommendation_backtest(open_raw(spark, data_dir))

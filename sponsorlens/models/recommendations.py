@@ -25,7 +25,6 @@ from sponsorlens.operators.joins import lookup_join
 from sponsorlens.operators.ordering import RankedLists
 from sponsorlens.operators.tables import summarize
 from sponsorlens.plans.portfolio import Portfolio
-from sponsorlens.plans.rollups import Rollups
 from sponsorlens.sources.scratch import materialize
 
 # How many observations the industry's habits and the platform's return are each worth.
@@ -36,12 +35,10 @@ PLATFORM_PRIOR_WEIGHT = 10
 _UNNAMED = "''"
 
 
-def partnership_history(rollups: Rollups, condition: str = "true") -> DataFrame:
-    """One row per pair that shared campaigns meeting ``condition``, with their returns."""
-    revenue = rollups.campaign_totals.select("campaign_id", "revenue")
-    campaigns = rollups.portfolio.partnered_campaigns.where(condition).join(
-        revenue, "campaign_id", "left"
-    )
+def partnership_history(partnered_campaigns: DataFrame, measurements: DataFrame) -> DataFrame:
+    """One row per brand and influencer that shared campaigns, with the returns those measured."""
+    revenue = summarize(measurements, ["campaign_id"], {"revenue": "sum(revenue_generated)"})
+    campaigns = partnered_campaigns.join(revenue, "campaign_id", "left")
     log_return = """CASE WHEN campaign_budget > 0 AND revenue IS NOT NULL
                          THEN log1p(double(greatest(revenue, 0)) / campaign_budget) END"""
     return summarize(
@@ -81,24 +78,26 @@ def recommend_influencers(portfolio: Portfolio, history: DataFrame, top: int = 1
 
 
 def recommendation_backtest(
-    rollups: Rollups, cutoff: date = DEFAULT_CUTOFF, top: int = 10
+    portfolio: Portfolio, cutoff: date = DEFAULT_CUTOFF, top: int = 10
 ) -> DataFrame:
     """How many of the partnerships first formed from ``cutoff`` on were recommended before it.
 
     One row is for the model, and one for offering every brand the most hired influencers.
-    ``typical_return`` is the revenue per unit of budget that the foreseen partnerships brought.
+    ``typical_return`` is the revenue per unit of budget that the foreseen partnerships brought. The
+    model gives up some likely pairings for more profitable ones, so read the two figures together.
     """
-    started_before = f"campaign_start_date < DATE'{cutoff.isoformat()}'"
-    earlier = materialize(partnership_history(rollups, started_before))
-    pair = ["brand_id", "influencer_id"]
-    new_pairs = partnership_history(rollups, f"NOT {started_before}").join(
-        earlier, pair, "left_anti"
-    )
+    campaigns, measurements = portfolio.partnered_campaigns, portfolio.measurements
+    has_started = F.col("campaign_start_date") < cutoff
+    known_then = measurements.where(F.col("date") < cutoff)
+    earlier = materialize(partnership_history(campaigns.where(has_started), known_then))
+    later = partnership_history(campaigns.where(~has_started), measurements)
 
-    recommended = recommend_influencers(rollups.portfolio, earlier, top)
+    pair = ["brand_id", "influencer_id"]
+    recommended = recommend_influencers(portfolio, earlier, top)
     most_hired = earlier.groupBy("influencer_id").count().orderBy(F.desc("count"), "influencer_id")
     judged = (
-        new_pairs.join(recommended, pair, "left")
+        later.join(earlier, pair, "left_anti")
+        .join(recommended, pair, "left")
         .join(F.broadcast(most_hired.limit(top)), "influencer_id", "left")
         .selectExpr(
             "*",
@@ -129,7 +128,8 @@ def _merits(portfolio: Portfolio, history: DataFrame) -> DataFrame:
         .join(records, "influencer_id", "left")
         .fillna(0)
     )
-    typical = "coalesce(try_divide(double(sum(log_returns)), sum(measured)), ln(2))"
+    # A platform without any measured campaign is taken to break even, a return of 1.
+    typical = "coalesce(try_divide(double(sum(log_returns)), sum(measured)), log1p(1))"
     platforms = summarize(influencers, ["platform"], {"typical": typical})
     topics = summarize(influencers, ["topic"], {"topic_partners": "sum(partners + 1)"})
 

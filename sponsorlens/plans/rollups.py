@@ -86,7 +86,7 @@ class Rollups:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """Measurements by themselves. Those of unknown campaigns may or may not be among them."""
+        """The measurements, for reports that match them to their campaigns only after summing."""
         return self.portfolio.measurements
 
     @cached_property
@@ -146,8 +146,8 @@ class Rollups:
 class StoredRollups(Rollups):
     """Rollups that are computed at once and kept with ``store``, for a job that runs many reports.
 
-    The measurements are joined a single time. That also brings each campaign's rows together, so
-    the summaries shrink inside the tasks that read them and shuffle next to nothing.
+    The measurements are joined a single time. On large tables that also brings each campaign's
+    rows together, so the summaries shrink inside the tasks that read them and shuffle little.
     """
 
     def __init__(

@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 # Frequency and monetary value are heavy-tailed, so they are compared on a logarithmic scale.
 FEATURES = ("double(recency)", "ln(frequency)", "log1p(double(greatest(monetary, 0)))")
 
+_ROUNDING_NOISE = 1e-12
+
 
 def cluster_entities(metrics: DataFrame, clusters: int = 5, seed: int = 7) -> DataFrame:
     """Add ``cluster``, numbered from 1 by ascending mean monetary value.
 
     There are fewer clusters than asked for only if there are fewer distinct points.
     """
-    if metrics.isEmpty():
+    features = _standardized(metrics)
+    if not features:
         return metrics.withColumn("cluster", F.lit(1))
 
-    points = metrics.withColumn("features", _standardized(metrics))
+    points = metrics.withColumn("features", array_to_vector(F.array(*features)))
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01).fit(points.select("features"))
     assigned = model.transform(points)
     by_value = Window.orderBy("mean_monetary", "prediction")
@@ -31,13 +34,13 @@ def cluster_entities(metrics: DataFrame, clusters: int = 5, seed: int = 7) -> Da
     return assigned.join(F.broadcast(numbering), "prediction").select(*metrics.columns, "cluster")
 
 
-def _standardized(metrics: DataFrame) -> Column:
-    """The features with mean 0 and standard deviation 1. A constant feature is 0."""
+def _standardized(metrics: DataFrame) -> list[Column]:
+    """The features that vary, scaled to mean 0 and standard deviation 1."""
     moments = metrics.selectExpr(
         *(f"struct(avg({feature}), stddev_pop({feature}))" for feature in FEATURES)
     ).first()
-    scaled = [
-        (F.expr(feature) - mean) / spread if spread > 1e-12 else F.lit(0.0)
+    return [
+        (F.expr(feature) - mean) / spread
         for feature, (mean, spread) in zip(FEATURES, moments, strict=True)
+        if spread is not None and spread > _ROUNDING_NOISE
     ]
-    return array_to_vector(F.array(*scaled))

@@ -35,15 +35,22 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Store]:
-    """Yield a ``materialize`` whose tables are removed when the block ends."""
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Yield a new, empty folder on shared storage that is removed when the block ends."""
     folder = _new_folder(spark)
     try:
-        yield lambda frame: _store(spark, frame, posixpath.join(folder.location, uuid.uuid4().hex))
+        yield folder.location
     finally:
         folder.remove()
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """Yield a ``materialize`` whose tables are removed when the block ends."""
+    with temporary_folder(spark) as folder:
+        yield lambda frame: _store(spark, frame, posixpath.join(folder, uuid.uuid4().hex))
+
+
 def _store(spark: SparkSession, frame: DataFrame, empty_folder: str) -> DataFrame:
     frame.write.mode("append").parquet(empty_folder)
     return spark.read.schema(frame.schema).parquet(empty_folder)

@@ -181,9 +181,10 @@ def score_every_pair(brands, influencers, history) -> dict[str, dict[str, float]
     ("session", "folder"), [("spark", "small_dir"), ("spark_at_scale", "odd_dir")]
 )
 def test_recommendations_are_the_exact_top_of_all_pairs(request, session, folder):
-    rollups = open_rollups(request.getfixturevalue(session), request.getfixturevalue(folder))
-    portfolio = rollups.portfolio
-    history = materialize(recommendations.partnership_history(rollups))
+    portfolio = open_raw(request.getfixturevalue(session), request.getfixturevalue(folder))
+    history = materialize(
+        recommendations.partnership_history(portfolio.partnered_campaigns, portfolio.measurements)
+    )
     expected = score_every_pair(
         portfolio.brands.collect(), portfolio.influencers.collect(), history.collect()
     )
@@ -198,11 +199,11 @@ def test_recommendations_are_the_exact_top_of_all_pairs(request, session, folder
 
 
 def test_recommendations_foresee_later_partnerships_far_better_than_chance(spark, medium_dir):
-    rollups = open_rollups(spark, medium_dir)
-    chance = 10 / rollups.portfolio.influencers.count()
+    portfolio = open_raw(spark, medium_dir)
+    chance = 10 / portfolio.influencers.count()
 
     outcomes = {
-        row.method: row for row in recommendations.recommendation_backtest(rollups).collect()
+        row.method: row for row in recommendations.recommendation_backtest(portfolio).collect()
     }
 
     assert outcomes["model"].foreseen > 4 * chance * outcomes["model"].new_partnerships

@@ -6,8 +6,14 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sponsorlens.catalog import queries_of
+from sponsorlens.jobs.warehouse import register_catalog
+from sponsorlens.plans.portfolio import open_clean, open_raw
+from sponsorlens.quality.checks import orphans
+from sponsorlens.sources.parquet import publish
+from sponsorlens.sources.schemas import MEASURED_CAMPAIGN, TABLES
 
 LAZY_QUERIES = {
     name: query
@@ -57,3 +63,34 @@ def test_a_report_reads_only_the_columns_it_needs(spark, small_dir, capsys):
         "influencer_id",
         "performance_id,campaign_id,revenue_generated",
     ]
+
+
+@pytest.fixture(scope="module")
+def skewed_warehouse(spark, small_dir, tmp_path_factory) -> str:
+    """Cleaned tables in which one campaign has half of the measurements."""
+    folder, portfolio = str(tmp_path_factory.mktemp("warehouse")), open_raw(spark, small_dir)
+    hot = portfolio.partnered_campaigns.first().campaign_id
+    tables = {name: portfolio.table(name) for name in TABLES}
+    moved = portfolio.performance.withColumn("campaign_id", F.lit(hot))
+    tables["performance"] = portfolio.performance.union(moved).repartition(8)
+    for name, rows in tables.items():
+        publish(rows, folder, name)
+    return folder
+
+
+def test_named_views_let_spark_split_a_dominant_campaign(spark, skewed_warehouse, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    register_catalog(session, skewed_warehouse, "skewed")
+
+    view = session.table("skewed.vw_executive_analytics")
+    view.collect()
+
+    assert re.search(r"skew=true\) \[campaign_id", plan_of(view, capsys))
+
+
+def test_orphans_are_counted_before_they_are_joined(spark, skewed_warehouse, capsys):
+    plan = plan_of(orphans(open_clean(spark, skewed_warehouse), MEASURED_CAMPAIGN), capsys)
+    assert plan.index("Join") < plan.index("partial_count")

@@ -103,8 +103,9 @@ def test_clusters_are_converged_ordered_and_tighter_than_the_rules(spark, medium
     assert scatter(result.cluster) <= scatter(result.segment)
 
 
-def test_equal_points_share_a_cluster(spark):
-    rows = [
-        (f"E{number}", 3, 1, Decimal(amount)) for number, amount in enumerate([900, -5, 900, 0])
-    ]
-    assert column(cluster_entities(summary_table(spark, rows, METRICS)), "cluster") == [2, 1, 2, 1]
+@pytest.mark.parametrize(
+    ("amounts", "clusters"), [([900, -5, 900, 0], [2, 1, 2, 1]), ([7, 7, 7], [1, 1, 1])]
+)
+def test_equal_points_share_a_cluster(spark, amounts, clusters):
+    rows = [(f"E{number}", 3, 1, Decimal(amount)) for number, amount in enumerate(amounts)]
+    assert column(cluster_entities(summary_table(spark, rows, METRICS)), "cluster") == clusters
