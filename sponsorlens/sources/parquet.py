@@ -20,7 +20,10 @@ def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def stream_raw(
     spark: SparkSession, folder: str, table: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
-    """Follow the files of a raw table as they arrive, about ``batch_bytes`` at a time."""
+    """Follow the files of a raw table as they arrive, about ``batch_bytes`` at a time.
+
+    A table that does not exist yet is a stream without rows.
+    """
     # The file source refuses a path that names a single file, but accepts a pattern matching one.
     escaped_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     pattern = posixpath.join(escaped_folder, f"{{{table}.parquet}}")

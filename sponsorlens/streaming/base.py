@@ -8,6 +8,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -82,6 +84,7 @@ class StreamingJob(ABC):
 
     def first_deliveries(self, rows: DataFrame, id_column: str) -> DataFrame:
         """The stream without rows whose id has come before."""
+        rows = collapse_nearby_copies(rows, id_column)
         if self._redelivery_window is None:
             return rows.dropDuplicates([id_column])
         # The clock is the time of arrival, so a row is never behind the watermark.
@@ -101,6 +104,22 @@ class StreamingJob(ABC):
             self.apply_batch(store(batch), batch_id)
 
 
+def collapse_nearby_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """Keep one row per id in each Arrow batch, without a shuffle.
+
+    Unlike a batch query, a stream does not combine copies before it shuffles them to their state.
+    A row that is redelivered en masse would otherwise all land on one task.
+    """
+
+    # A nested function travels with the task, so executors do not need this package installed.
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(id_column)
+            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
+
+    return rows.mapInArrow(collapse, rows.schema)
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are needed only that long."""

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from sponsorlens.crosscheck import duckdb_sql
 from sponsorlens.plans.portfolio import open_raw
 from sponsorlens.sources.parquet import stream_raw
+from sponsorlens.streaming.base import collapse_nearby_copies
 from sponsorlens.streaming.measurements import CampaignPayback, DailyPlatformKpis, EffectivenessFeed
 from sponsorlens.streaming.updates import RestatedRfmMetrics, UpdateQuality
 from tests import builders, odd_rows
@@ -92,6 +93,16 @@ def test_a_late_refund_moves_the_payback_date(spark, portfolio_of, tmp_path):
     assert payback.drain(inbox.stream).first().payback_date.day == 4
 
 
+def test_mass_redeliveries_collapse_before_the_shuffle(spark):
+    rows = spark.range(0, 3000, numPartitions=3).selectExpr(
+        "IF(id % 3 = 0, 'hot', string(id)) AS id"
+    )
+
+    collapsed = column(collapse_nearby_copies(rows, "id"), "id")
+
+    assert (collapsed.count("hot"), len(set(collapsed))) == (3, 2001)
+
+
 def test_starting_a_job_leaves_the_session_settings_alone(spark, odd_dir, tmp_path):
     before = spark.conf.getAll
     job = UpdateQuality(open_raw(spark, odd_dir), str(tmp_path))
