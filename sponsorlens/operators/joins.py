@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 ROWS_PER_SLICE_SETTING = "spark.sponsorlens.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 20_000
 
-# Bounds the one table that is broadcast explicitly. A key beyond the largest this many holds
-# under 0.01% of the rows, and is joined just as completely without a salt.
+# Bounds the list of hot keys, which is broadcast. Any further key holds under 0.01% of the rows,
+# and is joined just as completely without a salt.
 MAX_HOT_KEYS = 10_000
 
-# How many times larger rows are in memory than in the compressed files they were read from.
+# Roughly how many times larger rows are in memory than in the compressed files they were read from.
 _FILE_EXPANSION = 4
 
 

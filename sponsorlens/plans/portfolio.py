@@ -13,7 +13,7 @@ from sponsorlens.operators.joins import lookup_join
 from sponsorlens.sources import parquet, schemas
 from sponsorlens.sources.jdbc import Database
 from sponsorlens.sources.schemas import ForeignKey
-from sponsorlens.sources.scratch import Store
+from sponsorlens.sources.scratch import Store, materialize
 
 
 class Portfolio:
@@ -83,7 +83,7 @@ class Portfolio:
     def follow(
         self, key: ForeignKey, children: DataFrame, parents: DataFrame, how: str = "inner"
     ) -> DataFrame:
-        """Join rows of ``key.table`` to rows of ``key.parent``, splitting oversized parents."""
+        """Join rows of ``key.table`` to rows of ``key.parent``, however many one parent has."""
         return lookup_join(
             children,
             parents,
@@ -164,6 +164,11 @@ def open_clean(spark: SparkSession, warehouse_dir: str) -> Portfolio:
 def open_database(spark: SparkSession, database: Database) -> Portfolio:
     """The portfolio whose cleaned tables lie in a SQL database, under their usual names.
 
-    Copies are dropped once more: a writing task that is lost right after its commit runs twice.
+    Each table is extracted once, when it is first used, so all reports see one state of it. Copies
+    are dropped on the way: a writing task that is lost right after its commit runs twice.
     """
-    return Portfolio(spark, lambda table: database.read_table(spark, table).dropDuplicates())
+
+    def extract(table: str) -> DataFrame:
+        return materialize(database.read_table(spark, table).dropDuplicates())
+
+    return Portfolio(spark, extract)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -26,11 +27,13 @@ class Folder:
         """The absolute address of the folder, for catalogs that outlive the working directory."""
         return self._file_system.makeQualified(self._resolve("")).toString()
 
-    def list(self, name: str = "") -> list[str]:
-        """The names inside a subfolder; none if it does not exist."""
-        if not self._file_system.exists(self._resolve(name)):
-            return []
-        entries = self._file_system.listStatus(self._resolve(name))
+    def exists(self, name: str = "") -> bool:
+        """Whether an entry, or by default the folder itself, exists."""
+        return self._file_system.exists(self._resolve(name))
+
+    def names_in(self, subfolder: str) -> list[str]:
+        """The names of a subfolder's entries."""
+        entries = self._file_system.listStatus(self._resolve(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
@@ -59,14 +62,14 @@ class Folder:
         self._file_system.mkdirs(self._resolve(name))
         return OwnFolder(self.path(name), self._file_system, self._resolve(name))
 
-    def _resolve(self, name: str):
+    def _resolve(self, name: str) -> JavaObject:
         return self._hadoop_path(self.path(name))
 
 
 class OwnFolder:
     """A folder that this run created. It is the only kind the library ever removes."""
 
-    def __init__(self, location: str, file_system, hadoop_path):
+    def __init__(self, location: str, file_system: JavaObject, hadoop_path: JavaObject):
         self.location = location
         self._file_system = file_system
         self._hadoop_path = hadoop_path

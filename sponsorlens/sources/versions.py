@@ -7,6 +7,7 @@ table has one writer at a time.
 
 from __future__ import annotations
 
+import bisect
 import json
 import posixpath
 from collections.abc import Collection
@@ -24,27 +25,38 @@ _PART = "part"
 
 
 class Journal:
-    """Numbered JSON records, each written once and atomically."""
+    """JSON records numbered from 0 without gaps, each written once and atomically."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._folder = Folder(spark, location)
 
-    def numbers(self) -> list[int]:
-        """The numbers of all records, ascending."""
-        names = (name.removesuffix(".json") for name in self._folder.list())
-        return sorted(int(name) for name in names if name.isdigit())
+    def next_number(self) -> int:
+        """The first free number. It is found by bisection, so a long history is never listed."""
 
-    def latest(self) -> int | None:
-        """The highest number, or None before the first record."""
-        return max(self.numbers(), default=None)
+        def is_free(number: int) -> bool:
+            return not self._folder.exists(self._name(number))
 
-    def read(self, number: int) -> dict:
-        """One record."""
-        return json.loads(self._folder.read_text(f"{number:012d}.json"))
+        bound = 0
+        while not is_free(bound):
+            bound = 2 * bound + 1
+        return bisect.bisect_left(range(bound), True, key=is_free)
+
+    def recent(self, count: int) -> list[dict]:
+        """Up to ``count`` of the latest records, oldest first."""
+        numbers = range(self.next_number())[-count:]
+        return [json.loads(self._folder.read_text(self._name(number))) for number in numbers]
+
+    def latest(self) -> dict:
+        """The latest record, or an empty one before the first."""
+        return next(iter(self.recent(1)), {})
 
     def write(self, number: int, record: dict) -> None:
         """Add a record. Raises ``FileExistsError`` if another writer took the number first."""
-        self._folder.create_text(f"{number:012d}.json", json.dumps(record, indent=1))
+        self._folder.create_text(self._name(number), json.dumps(record, indent=1))
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:012d}.json"
 
 
 class VersionedTable:
@@ -71,7 +83,7 @@ class VersionedTable:
     @property
     def version(self) -> int | None:
         """The latest committed version, or None while the table does not exist."""
-        return self._journal.latest()
+        return self._journal.latest().get("version")
 
     def has_reached(self, version: int) -> bool:
         """Whether ``version`` or a later one is committed, so that its work can be skipped."""
@@ -82,7 +94,7 @@ class VersionedTable:
         """The current rows, of the whole table or of some partitions."""
         paths = [
             self._folder.path(f"{files}/{_PART}={partition}")
-            for partition, files in self._layout(self.version).items()
+            for partition, files in self._layout().items()
             if partitions is None or partition in partitions
         ]
         return self._spark.read.schema(self._schema).parquet(*paths)
@@ -95,10 +107,9 @@ class VersionedTable:
         self, version: int, rows: DataFrame, replacing: Collection[int] | None = None
     ) -> None:
         """Let ``rows`` take the place of some partitions, or by default of the whole table."""
-        kept = {}
+        record_number, kept = self._journal.next_number(), {}
         if replacing is not None:
-            layout = self._layout(self.version)
-            kept = {part: files for part, files in layout.items() if part not in replacing}
+            kept = {part: files for part, files in self._layout().items() if part not in replacing}
 
         target = self._folder.new_subfolder(f"v{version}")
         files = posixpath.basename(target.location)
@@ -110,20 +121,21 @@ class VersionedTable:
             placed = placed.hint("rebalance", _PART)
         placed.write.mode("append").partitionBy(_PART).parquet(target.location)
 
-        names = (name for name in self._folder.list(files) if name.startswith(f"{_PART}="))
+        names = (name for name in self._folder.names_in(files) if name.startswith(f"{_PART}="))
         added = {int(name.removeprefix(f"{_PART}=")): files for name in names}
-        self._journal.write(version, kept | added)
+        self._journal.write(record_number, {"version": version, "partitions": kept | added})
         self._remove_superseded()
 
-    def _layout(self, version: int | None) -> dict[int, str]:
-        record = {} if version is None else self._journal.read(version)
-        return {int(partition): files for partition, files in record.items()}
+    def _layout(self) -> dict[int, str]:
+        """For each partition, the folder that holds its current files."""
+        partitions = self._journal.latest().get("partitions", {})
+        return {int(partition): files for partition, files in partitions.items()}
 
     def _remove_superseded(self) -> None:
         """Drop what this writer wrote itself and no recent version names any more."""
         if len(self._written) <= RETAINED_VERSIONS:
             return
-        recent = self._journal.numbers()[-RETAINED_VERSIONS:]
-        in_use = {files for version in recent for files in self._layout(version).values()}
+        recent = self._journal.recent(RETAINED_VERSIONS)
+        in_use = {files for record in recent for files in record["partitions"].values()}
         for files in set(self._written) - in_use:
             self._written.pop(files).remove()

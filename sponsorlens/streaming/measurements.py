@@ -64,7 +64,7 @@ class EffectivenessFeed(_MeasurementJob):
         }
 
     def _read(self, table: str) -> DataFrame:
-        if Folder(self.spark, self.path(table)).list():
+        if Folder(self.spark, self.path(table)).exists():
             return self.spark.read.parquet(self.path(table)).drop("batch")
         return self._route(self.spark.createDataFrame([], MEASUREMENT_SCHEMA))[table]
 
@@ -111,7 +111,7 @@ class CampaignPayback(_MeasurementJob):
 
     A late row can move that date, so each campaign's daily revenue is kept in a ``ledger``. Both it
     and ``campaign_states`` are partitioned by the campaign's starting month, and a batch recomputes
-    only the months whose campaigns it mentions.
+    only the months whose campaigns it mentions. Budgets and start dates are taken to stay fixed.
     """
 
     needed_columns = ("performance_id", "campaign_id", "date", "revenue_generated")

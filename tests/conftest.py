@@ -20,11 +20,12 @@ from tests import builders, odd_rows
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
+    java_options = f"-XX:+UseParallelGC -Dderby.stream.error.file={folder / 'derby.log'}"
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
+            "spark.driver.extraJavaOptions": java_options,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

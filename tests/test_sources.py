@@ -131,11 +131,19 @@ def test_writer_removes_only_its_own_superseded_files(spark, table, tmp_path, mo
     assert sorted(path.name.split("-")[0] for path in tmp_path.glob("v*")) == ["v0", "v2", "v3"]
 
 
+def test_journal_finds_its_end_at_every_length(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    for length in range(10):
+        assert journal.next_number() == length
+        journal.write(length, {"entry": length})
+    assert journal.recent(2) == [{"entry": 8}, {"entry": 9}]
+
+
 def test_journal_refuses_a_second_record_with_one_number(spark, tmp_path):
-    Journal(spark, str(tmp_path)).write(1, {"writer": "first"})
+    Journal(spark, str(tmp_path)).write(0, {"writer": "first"})
     with pytest.raises(FileExistsError):
-        Journal(spark, str(tmp_path)).write(1, {"writer": "second"})
-    assert Journal(spark, str(tmp_path)).read(1) == {"writer": "first"}
+        Journal(spark, str(tmp_path)).write(0, {"writer": "second"})
+    assert Journal(spark, str(tmp_path)).latest() == {"writer": "first"}
 
 
 def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
