@@ -13,10 +13,6 @@ from sponsorlens.llm.arrays import offsets_of, run_bounds, spans, split_words
 # The beginnings of a word count as terms too, so that what is learned carries over to its forms.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
-# Counts are divided by this power of the number of words. At 1 a single word could decide a short
-# text; at 0 long texts would gather stray hits.
-LENGTH_DAMPING = 0.75
-
 
 class SparseRows(NamedTuple):
     """The non-zero entries of a matrix."""
@@ -71,7 +67,8 @@ def term_frequencies(
     cells.sort()
     bounds = run_bounds(cells)
     rows, found = np.divmod(cells[bounds[:-1]], width)
-    values = np.diff(bounds) / word_counts[rows] ** LENGTH_DAMPING
+    # Plain counts would let long texts gather stray hits, and shares let one word decide short ones.
+    values = np.diff(bounds) / np.sqrt(word_counts[rows])
     return SparseRows(rows, found, values, (len(texts), len(vocabulary))), vocabulary
 
 
