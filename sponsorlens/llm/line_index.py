@@ -11,12 +11,13 @@ import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sponsorlens.operators.joins import shuffle_partitions
-from sponsorlens.operators.tables import summary_table, union_all
+from sponsorlens.operators.tables import summary_table
 from sponsorlens.sources.storage import Folder, OwnFolder
 from sponsorlens.sources.versions import Journal
 
@@ -90,8 +91,7 @@ class LineIndex:
     def _merge(self, runs: Sequence[str]) -> DataFrame:
         if not runs:
             return summary_table(self._spark, [], _RUN_COLUMNS)
-        totals = F.sum("n_documents").alias("n_documents"), F.max("keeper").alias("keeper")
-        return union_all(map(self._read, runs)).groupBy("line_hash").agg(*totals)
+        return reduce(_merge_two, map(self._read, runs))
 
     def _write(self, entries: DataFrame) -> str:
         folder = self._folder.new_subfolder("run")
@@ -124,3 +124,13 @@ class LineIndex:
             yield table
         finally:
             self._spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def _merge_two(one: DataFrame, other: DataFrame) -> DataFrame:
+    """A merge join. Grouping a union of bucketed tables gives split groups in Spark 4.1."""
+    renamed = other.toDF("line_hash", "other_documents", "other_keeper")
+    return one.join(renamed.hint("merge"), "line_hash", "full").selectExpr(
+        "line_hash",
+        "zeroifnull(n_documents) + zeroifnull(other_documents) AS n_documents",
+        "coalesce(keeper, other_keeper) AS keeper",
+    )
