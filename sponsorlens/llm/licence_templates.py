@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sponsorlens.operators.tables import summary_table
 
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 # The names that each licence goes by.
 _NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License version 3", "AGPLv3"],
@@ -90,8 +92,8 @@ _UNLICENSE_GRANT = "This is free and unencumbered software released into the pub
 def standard_templates(spark: SparkSession) -> DataFrame:
     """``licence`` and ``text``, with several wordings per licence."""
     rows = [
-        ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
-        ("LicenseRef-All-Rights-Reserved", "Copyright (c) All rights reserved"),
+        (RIGHTS_RESERVED, "All rights reserved"),
+        (RIGHTS_RESERVED, "Copyright (c) All rights reserved"),
         ("Apache-2.0", _APACHE_HEADER),
         ("Apache-2.0", f"{_APACHE_HEADER} {_APACHE_WARRANTY}"),
         ("BSD-2-Clause", f"{_BSD_TERMS} {_BSD_WARRANTY}"),

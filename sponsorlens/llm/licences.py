@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sponsorlens.llm.frames import let, unwrap, workspace, wrap
-from sponsorlens.llm.licence_templates import standard_templates
+from sponsorlens.llm.licence_templates import RIGHTS_RESERVED, standard_templates
 from sponsorlens.operators.joins import lookup_join
 from sponsorlens.sources.scratch import Store, materialize
 
@@ -34,9 +34,11 @@ def scan_licences(
     ``licence`` and ``text``, and defaults to ``standard_templates``.
 
     Every line and paragraph of a text can be a notice, and so can a licence file as a whole. Of
-    those that reach ``min_cosine``, the one with the most matching weight decides; ties go to the
-    licence, then the path, that sorts last. A null or empty text has no notice, and a null path
-    neither inherits nor passes on. Each row gets a result, also if its path repeats.
+    those that reach ``min_cosine``, the one with the most matching weight decides, though any grant
+    overrides "all rights reserved". Ties go to the licence, then the path, that sorts last.
+
+    A null or empty text has no notice, and a null path neither inherits nor passes on. Each row
+    gets a result, also if its path repeats.
     """
     spark = files.sparkSession
     templates = standard_templates(spark) if templates is None else templates
@@ -100,17 +102,18 @@ def _own_licences(
     ).withColumn("notice", F.unhex(F.md5("text")))
     distinct = mentions.select("notice", "text").distinct()
     matches = store(_best_templates(distinct, templates).where(F.col("cosine") >= min_cosine))
+    is_grant = (F.col("licence") != RIGHTS_RESERVED).alias("is_grant")
     return (
         lookup_join(mentions.drop("text"), matches, "notice", row_id="file")
         .groupBy("file", "directory", "is_licence_file")
-        .agg(F.max(F.struct("evidence", "licence", "path", "cosine")).alias("own"))
+        .agg(F.max(F.struct(is_grant, "evidence", "licence", "path", "cosine")).alias("own"))
     )
 
 
 def _best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
     """The ``licence``, ``cosine`` and matching weight (``evidence``) of each notice's best template.
 
-    Inverse document frequencies count the licences whose templates use a term.
+    Inverse document frequencies count the licences whose templates use a term, and at least one.
     """
     usable = templates.select("licence", "text").dropna().distinct()
     licences, chars = usable.agg(F.count_distinct("licence"), F.sum(F.length("text"))).first()
@@ -123,7 +126,7 @@ def _best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
     norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
     index = (
         _term_frequencies(numbered, "licence", "template")
-        .withColumn("rarity", F.ln((1 + licences) / (1 + users)) + 1)
+        .withColumn("rarity", F.ln((1 + licences) / users))
         .withColumn("share", weight / norm)
         .groupBy("term", "rarity")
         .agg(F.collect_list(F.struct("licence", "template", "share")).alias("uses"))
@@ -132,7 +135,7 @@ def _best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
     weighted = (
         _term_frequencies(notices, "notice")
         .join(F.broadcast(index), "term", "left")
-        .fillna({"rarity": math.log((1 + licences) / 2) + 1})
+        .fillna({"rarity": math.log(1 + licences)})
     )
     norms = weighted.groupBy("notice").agg(F.sqrt(F.sum(weight * weight)).alias("norm"))
     best = (
