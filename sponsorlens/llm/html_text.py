@@ -8,16 +8,16 @@ See Wu, Li, Hu and Wu, "Web news extraction via path ratios" (2013).
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sponsorlens.llm.html_blocks import HEADINGS, Element, Page, is_hidden
+from sponsorlens.llm.html_blocks import HEADINGS, Block, Element, Page, is_hidden
 
 _PUNCTUATION = ".,;:!?。，、；！？"
 
@@ -34,15 +34,17 @@ _FURNITURE_WORDS = frozenset(
 _HEADER_WORDS = frozenset("banner head header masthead topbar".split())
 # Classes such as "has-sidebar" or "tag-cookies" describe the page, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S+")
+_SERIAL_NUMBER = re.compile(r"[-_]\d+\b")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Elements that only arrange the page. Unlike prose elements, they part their content from the rest.
-_LAYOUT_TAGS = frozenset("article body center div form main".split())
+_LAYOUT_TAGS = frozenset("article body center div form main section".split())
+_WHOLE_PAGE = ("html", "body")
 
 # The share of a score that survives a step out of a layout element, and a step into one.
 _LEAVING, _ENTERING = 0.3, 0.7
-# How many times more a path counts inside an article element, and again near the page's title.
-_LANDMARK_WEIGHT = 4
+# How many times more a path counts for each landmark: inside an article, near the title, beside it.
+_LANDMARK_WEIGHT = 3
 
 
 @dataclass(eq=False)
@@ -55,13 +57,14 @@ class TagPath:
     in_article: bool = False
     in_header: bool = False
     holds_title: bool = False
+    is_titled: bool = False
     elements: int = 0
     chars: int = 0
     link_chars: int = 0
     marks: int = 0
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.45) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Replace ``html`` by the ``text`` of its article and that text's ``n_chars``.
 
     Each row is handled by itself, whole and without a shuffle, so repeated rows stay and other
@@ -76,8 +79,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.45) -> DataFrame:
     return with_text.withColumn("n_chars", F.length("text").cast("bigint")).drop("html")
 
 
-def main_text(html: str, threshold: float = 0.45) -> str:
-    """The blocks whose paths score ``threshold`` times the best or more, with empty lines between."""
+def main_text(html: str, threshold: float = 0.5) -> str:
+    """The blocks whose paths reach ``threshold`` times the best score, parted by empty lines."""
     page = Page(html.removeprefix("\ufeff"))
     path_of = _tag_paths(page.elements)
     for block in page.blocks:
@@ -92,6 +95,7 @@ def main_text(html: str, threshold: float = 0.45) -> str:
     fused = {path: text_ratios[path] ** 0.75 * punctuation_ratios[path] ** 0.25 for path in paths}
     bar = threshold * max(fused.values())
     selected = {path for path in paths if _may_be_content(path) and fused[path] >= bar > 0}
+    selected |= _detached_title(page.blocks, path_of, selected)
     return "\n\n".join(block.text for block in page.blocks if path_of[block.element] in selected)
 
 
@@ -104,8 +108,10 @@ def _tag_paths(elements: Sequence[Element]) -> dict[Element, TagPath]:
     path_of, known = {root: TagPath(root.tag, None, elements=1)}, {}
     for element in elements[1:]:
         parent, classes = path_of[element.parent], element.attributes.get("class", "")
-        step = re.sub(r"\d+", "", classes) if classes else ""
-        if not step and element in parents and element.tag in ("article", "div", "section", "td"):
+        step = _SERIAL_NUMBER.sub("", classes)
+        is_page_section = element.tag == "section" and parent.tag in _WHOLE_PAGE
+        is_container = element.tag in ("article", "div", "td") or is_page_section
+        if not step and is_container and element in parents:
             step = element
         roles = _roles(element, parent)
         key = parent, element.tag, step, roles
@@ -114,6 +120,9 @@ def _tag_paths(elements: Sequence[Element]) -> dict[Element, TagPath]:
         path_of[element] = path = known[key]
         path.elements += 1
         path.holds_title |= element.holds_title
+        if element.tag == "h1" and not path.is_furniture:
+            owner = parent.parent if parent.in_header and parent.in_article else parent
+            owner.is_titled = owner.tag not in _WHOLE_PAGE
     return path_of
 
 
@@ -133,7 +142,7 @@ def _roles(element: Element, parent: TagPath) -> tuple[bool, bool, bool]:
     is_header = tag == "header" or bool(words & _HEADER_WORDS)
     in_article = parent.in_article or is_article or attributes.get("role") == "main"
     return (
-        parent.is_furniture or is_furniture or (is_header and not in_article),
+        parent.is_furniture or is_furniture or (is_header and parent.tag in _WHOLE_PAGE),
         in_article,
         parent.in_header or is_header,
     )
@@ -151,32 +160,45 @@ def _smoothed(paths: Sequence[TagPath], amount: Callable[[TagPath], int]) -> dic
 
     ``paths`` has parents before their children.
     """
-    own = {path: _ratio(path, amount(path)) if _may_be_content(path) else 0.0 for path in paths}
-    scores = dict(own)
+    scores = {path: _ratio(path, amount(path)) if _may_be_content(path) else 0.0 for path in paths}
     for path in reversed(paths[1:]):
-        is_boundary = path.tag in _LAYOUT_TAGS or path.tag == "td" or path.holds_title
-        if path.tag == "td" and path.parent.in_article:
-            is_boundary = False
-        passed_up = scores[path] * (_LEAVING if is_boundary and path.tag != "h1" else 1)
-        scores[path.parent] = max(scores[path.parent], passed_up)
-
-    best = max(own.values())
+        scores[path.parent] = max(scores[path.parent], scores[path] * _share_going_up(path))
     for path in paths[1:]:
-        fading = 1.0
-        if path.tag in _LAYOUT_TAGS:
-            fading = _LEAVING if path.chars else _ENTERING
-        scores[path] = max(scores[path], scores[path.parent] * fading)
-        # The title and the standfirst often stand beside the element that holds the paragraphs.
-        frames_article = path.tag == "article" and path.elements == 1
-        if (frames_article or path.tag == "h1") and scores[path] >= best * _LEAVING**2:
-            scores[path] = best
+        scores[path] = max(scores[path], scores[path.parent] * _share_going_down(path))
     return scores
 
 
+def _share_going_up(path: TagPath) -> float:
+    """A container keeps its score to itself, unless it is just one part of a larger article."""
+    if path.tag not in _LAYOUT_TAGS and path.tag != "td":
+        return 1.0
+    is_part = path.parent.is_titled or path.parent.tag == "article" or path.elements > 2
+    return 1.0 if is_part and not path.holds_title else _LEAVING
+
+
+def _share_going_down(path: TagPath) -> float:
+    """A container with prose elements probably belongs to the article; one with bare text not."""
+    if path.tag not in _LAYOUT_TAGS or path.tag == "section":
+        return 1.0
+    is_record = path.elements > 1 and not (path.parent.is_titled or path.parent.tag == "article")
+    return _LEAVING if path.chars or is_record else _ENTERING
+
+
 def _ratio(path: TagPath, amount: int) -> float:
     """The amount per container. Comments and teasers spread theirs over one container each."""
     container = path.parent or path
-    near = (path, container, container.parent or container)
-    is_near_title = any(step.holds_title and step.tag not in ("html", "body") for step in near)
-    landmarks = path.in_article + (is_near_title and path.tag != "h1")
-    return amount * _LANDMARK_WEIGHT**landmarks / math.sqrt(container.elements)
+    is_beside_title = path.is_titled or (container.is_titled and path.tag != "h1")
+    is_near_title = is_beside_title or (container.parent or container).is_titled
+    landmarks = path.in_article + is_near_title + is_beside_title
+    return amount * _LANDMARK_WEIGHT**landmarks / container.elements
+
+
+def _detached_title(
+    blocks: Sequence[Block], path_of: dict[Element, TagPath], selected: set[TagPath]
+) -> set[TagPath]:
+    """The path of an ``h1`` that comes right before an article which opens without a heading."""
+    shown = (path_of[block.element] for block in blocks if not path_of[block.element].is_furniture)
+    for before, path in pairwise(shown):
+        if before in selected or path in selected:
+            return {before} if before.tag == "h1" and path.tag not in HEADINGS else set()
+    return set()
