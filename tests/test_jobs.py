@@ -129,6 +129,28 @@ def test_export_counts_invalid_rows_and_keeps_conflicting_ones(spark, tmp_path,
     assert "reuse an id" in caplog.text
 
 
+# The damaged lines are made up for the test.
+@pytest.mark.parametrize(
+    ("damaged_lines", "reason"),
+    [
+        ({10: 'P10,"C1,2024-01-01'}, "a quote is never closed"),
+        ({500: "P500,C1,2024-01-01,1,1,1,1,1,1,1,200.00"}, "too many fields in P500"),
+        ({10: 'P10,"C1', 900: 'P900,"C1'}, "a misplaced quote in P10"),
+        ({700: 'P700,C"1"'}, "a misplaced quote in P700"),
+    ],
+)
+def test_a_damaged_delivery_stops_the_job_before_it_exports(spark, tmp_path, damaged_lines, reason):
+    inputs = builders.write_raw_csv(tmp_path / "in", performance=[{}] * 1000)
+    file = Path(csv.raw_path(inputs, "performance"))
+    lines = dict(enumerate(file.read_text().splitlines())) | damaged_lines
+    file.write_text("\n".join(lines.values()))
+
+    with pytest.raises(Exception, match=f"{file.name}: {reason}"):
+        clean_and_export(spark, inputs, str(tmp_path / "out"))
+
+    assert not (tmp_path / "out").exists()
+
+
 def test_namespace_must_be_a_plain_name(spark, tmp_path):
     with pytest.raises(ValueError, match="plain SQL name"):
         load_warehouse(spark, str(tmp_path), str(tmp_path), "two words")
