@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def month_number(date: str) -> Column:
-    """A date's month as ``yyyyMM``, and 0 for null. Stored tables are partitioned by it."""
-    return F.expr(f"coalesce(year({date}) * 100 + month({date}), 0)")
-
-
 def utc_date(timestamp: str) -> Column:
     """The UTC day of an instant."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))")

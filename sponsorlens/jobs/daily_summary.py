@@ -36,18 +36,23 @@ class DailySummary:
             )
             self._table.commit(current, days.selectExpr("*", "revenue AS first_revenue"))
         elif summarized < current:
-            self._table.commit(current, self._adjusted(self._source.changes_after(summarized)))
+            self._table.commit(current, self._adjusted(self._source.movements_after(summarized)))
 
     def read(self) -> DataFrame:
         """The totals, with ``revenue_change`` since the summary was first built."""
         change = "CAST(revenue - first_revenue AS decimal(22,2)) AS revenue_change"
         return self._table.read().selectExpr("date", *_FIGURES, change)
 
-    def _adjusted(self, changes: DataFrame) -> DataFrame:
-        entering = _signed(changes, 1)
-        leaving = _signed(changes.where("replaced IS NOT NULL").select("replaced.*"), -1)
+    def _adjusted(self, movements: DataFrame) -> DataFrame:
+        signed = movements.selectExpr(
+            "date",
+            "sign AS measurements",
+            "sign * bigint(conversions) AS conversions",
+            "sign * revenue_generated AS revenue",
+            "0 AS first_revenue",
+        )
         sums = {name: f"sum({name})" for name in (*_FIGURES, "first_revenue")}
-        adjusted = summarize(union_all([self._table.read(), entering, leaving]), ["date"], sums)
+        adjusted = summarize(union_all([self._table.read(), signed]), ["date"], sums)
         return adjusted.where("measurements > 0")
 
 
@@ -65,13 +70,3 @@ def refresh_daily_summary(
     table.merge(raw_updates)
     summary.catch_up()
     return summary.read()
-
-
-def _signed(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.selectExpr(
-        "date",
-        f"{sign} AS measurements",
-        f"{sign} * bigint(conversions) AS conversions",
-        f"{sign} * revenue_generated AS revenue",
-        "0 AS first_revenue",
-    )

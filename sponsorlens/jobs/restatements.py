@@ -10,13 +10,12 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from sponsorlens.cleaning.steps import flag_measurements
 from sponsorlens.cleaning.tables import parse_measurements
-from sponsorlens.functions.dates import month_number
 from sponsorlens.operators.joins import lookup_join
 from sponsorlens.plans.portfolio import Portfolio
 from sponsorlens.sources.parquet import publish
 from sponsorlens.sources.schemas import CLEAN_SCHEMAS, MEASUREMENT_SCHEMA, TEXT
 from sponsorlens.sources.scratch import temporary_tables
-from sponsorlens.sources.versions import VersionedTable
+from sponsorlens.sources.versions import KeyedTable
 
 # Which report a row comes from, and what the reports did to the table it started as.
 _PROVENANCE = [
@@ -25,14 +24,14 @@ _PROVENANCE = [
     StructField("outcome", TEXT),
 ]
 _REPORT_ORDER = "struct(reported_at, update_id)"
-_REPLACED_COLUMNS = "campaign_id, date, conversions, revenue_generated, outcome"
+_MOVED_COLUMNS = ("campaign_id", "date", "conversions", "revenue_generated", "outcome")
 
 
 class PerformanceTable:
     """Measurements by id, of which the latest report wins.
 
-    Each row remembers the report it came from, so updates may arrive twice or in any order. The
-    table is partitioned by month, and a merge rewrites only the months that rows leave or enter.
+    Each row remembers the report it came from, so updates may arrive twice or in any order. A
+    merge writes only the rows that it changes, and leaves the stored files as they are.
     With ``budgets_from``, rows also carry the three flags of a cleaned performance table.
     """
 
@@ -42,7 +41,7 @@ class PerformanceTable:
         self._changes_dir = posixpath.join(location, "changes")
         fields = CLEAN_SCHEMAS["performance"] if budgets_from else MEASUREMENT_SCHEMA
         self._schema = StructType([*fields, *_PROVENANCE])
-        self._table = VersionedTable(spark, location, self._schema, month_number("date"))
+        self._table = KeyedTable(spark, location, self._schema, ["performance_id"])
 
     @property
     def version(self) -> int:
@@ -72,32 +71,26 @@ class PerformanceTable:
             latest = store(_latest_reports(parse_measurements(raw_updates)))
             changes = publish(self._effective(latest), self._changes_dir, str(version))
 
-        left_dates = changes.where("replaced IS NOT NULL").select("replaced.date")
-        months = self._table.partitions_of(changes.select("date").union(left_dates))
-        if months:
-            unchanged = self._table.read(months).join(changes, "performance_id", "left_anti")
-            self._table.commit(version, unchanged.unionByName(changes.drop("replaced")), months)
+        if not changes.isEmpty():
+            self._table.upsert(version, changes)
 
-    def changes_after(self, version: int) -> DataFrame:
-        """The rows written by merges since ``version``, of which there must be at least one.
+    def movements_after(self, version: int) -> DataFrame:
+        """What entered (``sign`` 1) and left (-1) by the merges since ``version``, one at least.
 
-        The struct ``replaced`` holds the campaign, date, conversions and revenue that a row
-        displaced, and is null for a new id.
+        Each row has the campaign, date, conversions, revenue and outcome of a measurement.
         """
         merges = range(version + 1, self.version + 1)
-        return self.spark.read.parquet(*(posixpath.join(self._changes_dir, str(n)) for n in merges))
+        changes = self.spark.read.parquet(*(f"{self._changes_dir}/{merge}" for merge in merges))
+        entering = changes.selectExpr(*_MOVED_COLUMNS, "1 AS sign")
+        leaving = changes.where("replaced IS NOT NULL").selectExpr("replaced.*", "-1 AS sign")
+        return entering.unionByName(leaving)
 
     def _effective(self, latest: DataFrame) -> DataFrame:
         """The reports that are newer than the stored row, as the rows that will replace it."""
-        # The semi join lets a small batch pick its rows from the table without shuffling the table.
-        stored = (
-            self.read()
-            .join(latest, "performance_id", "left_semi")
-            .selectExpr(
-                "performance_id",
-                f"{_REPORT_ORDER} AS stored_report",
-                f"struct({_REPLACED_COLUMNS}) AS replaced",
-            )
+        stored = self._table.rows_of(latest).selectExpr(
+            "performance_id",
+            f"{_REPORT_ORDER} AS stored_report",
+            f"struct({', '.join(_MOVED_COLUMNS)}) AS replaced",
         )
         outcome = "IF(replaced.outcome IN ('untouched', 'updated'), 'updated', 'inserted')"
         return (

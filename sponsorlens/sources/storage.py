@@ -36,6 +36,10 @@ class Folder:
         entries = self._file_system.listStatus(self._resolve(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._file_system.getContentSummary(self._resolve(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._resolve(name))

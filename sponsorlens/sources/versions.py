@@ -10,18 +10,24 @@ from __future__ import annotations
 import bisect
 import json
 import posixpath
-from collections.abc import Collection
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sponsorlens.operators.tables import summarize, union_all
 from sponsorlens.sources.storage import Folder, OwnFolder
 
 # How many of the latest versions stay readable while a long-running writer tidies up after itself.
 RETAINED_VERSIONS = 10
 
-_PART = "part"
+# How many layers a keyed table may have before some are merged.
+MAX_LAYERS = 8
+_GROWTH_PER_LAYER = 2
+
+# Up to this many keys are handed to the scan as a filter. More are looked up by a join.
+MAX_LISTED_KEYS = 200
 
 
 class Journal:
@@ -60,22 +66,11 @@ class Journal:
 
 
 class VersionedTable:
-    """A table of which each commit replaces whole partitions and leaves the others untouched.
-
-    ``partition_by`` is a non-null integer expression with few values, such as a month.
-    """
+    """A table of which each commit replaces all rows."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: StructType | str,
-        partition_by: Column | None = None,
-    ):
+    def __init__(self, spark: SparkSession, location: str, schema: StructType | str):
         self._spark = spark
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._is_partitioned = partition_by is not None
-        self._partition = (F.lit(0) if partition_by is None else partition_by).alias(_PART)
         self._folder = Folder(spark, location)
         self._journal = Journal(spark, self._folder.path("_versions"))
         self._written: dict[str, OwnFolder] = {}
@@ -90,52 +85,109 @@ class VersionedTable:
         latest = self.version
         return latest is not None and latest >= version
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of the whole table or of some partitions."""
-        paths = [
-            self._folder.path(f"{files}/{_PART}={partition}")
-            for partition, files in self._layout().items()
-            if partitions is None or partition in partitions
-        ]
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that some rows belong to."""
-        return {row[_PART] for row in rows.select(self._partition).distinct().collect()}
-
-    def commit(
-        self, version: int, rows: DataFrame, replacing: Collection[int] | None = None
-    ) -> None:
-        """Let ``rows`` take the place of some partitions, or by default of the whole table."""
-        record_number, kept = self._journal.next_number(), {}
-        if replacing is not None:
-            kept = {part: files for part, files in self._layout().items() if part not in replacing}
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._read(*self._layers())
 
+    def commit(self, version: int, rows: DataFrame) -> None:
+        """Let ``rows`` take the place of the whole table."""
+        self._record(version, [self._write(version, rows)])
+
+    def _layers(self) -> list[str]:
+        """The folders that hold the current files, oldest first."""
+        record = self._journal.latest()
+        return record["layers"] if record else []
+
+    def _read(self, *layers: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*map(self._folder.path, layers))
+
+    def _write(self, version: int, rows: DataFrame) -> str:
         target = self._folder.new_subfolder(f"v{version}")
-        files = posixpath.basename(target.location)
-        self._written[files] = target
+        layer = posixpath.basename(target.location)
+        self._written[layer] = target
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        placed = typed.select("*", self._partition)
-        if self._is_partitioned:
-            # Rebalancing gives a small partition one file and splits a large one among many tasks.
-            placed = placed.hint("rebalance", _PART)
-        placed.write.mode("append").partitionBy(_PART).parquet(target.location)
-
-        names = (name for name in self._folder.names_in(files) if name.startswith(f"{_PART}="))
-        added = {int(name.removeprefix(f"{_PART}=")): files for name in names}
-        self._journal.write(record_number, {"version": version, "partitions": kept | added})
-        self._remove_superseded()
+        typed.write.mode("append").parquet(target.location)
+        return layer
 
-    def _layout(self) -> dict[int, str]:
-        """For each partition, the folder that holds its current files."""
-        partitions = self._journal.latest().get("partitions", {})
-        return {int(partition): files for partition, files in partitions.items()}
+    def _record(self, version: int, layers: list[str]) -> None:
+        self._journal.write(self._journal.next_number(), {"version": version, "layers": layers})
+        self._remove_superseded()
 
     def _remove_superseded(self) -> None:
         """Drop what this writer wrote itself and no recent version names any more."""
         if len(self._written) <= RETAINED_VERSIONS:
             return
         recent = self._journal.recent(RETAINED_VERSIONS)
-        in_use = {files for record in recent for files in record["partitions"].values()}
-        for files in set(self._written) - in_use:
-            self._written.pop(files).remove()
+        in_use = {layer for record in recent for layer in record["layers"]}
+        for layer in set(self._written) - in_use:
+            self._written.pop(layer).remove()
+
+
+class KeyedTable(VersionedTable):
+    """A table with one row per value of ``keys``, null included, that changes a few rows at a time.
+
+    A change is written as a layer of its own, whose rows hide those below when the table is read.
+    Layers are merged only when there are many, and an old one only once the newer ones have grown
+    to a good part of its size. Files are sorted by the keys, so that a lookup can skip most pages.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, schema: StructType | str, keys: Sequence[str]
+    ):
+        super().__init__(spark, location, schema)
+        self._keys = list(keys)
+
+    def read(self) -> DataFrame:
+        return self._resolved(self._layers())
+
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose first key occurs in ``wanted``, which should be a stored table."""
+        key = self._keys[0]
+        rows, values = self._stacked(self._layers()), wanted.select(key).distinct()
+        listed = [row[key] for row in values.take(MAX_LISTED_KEYS + 1)]
+        if len(listed) > MAX_LISTED_KEYS:
+            return self._newest(_matching(rows, values, [key], "semi"))
+        is_listed = F.col(key).isin([value for value in listed if value is not None])
+        return self._newest(rows.where(is_listed | (F.col(key).isNull() & F.lit(None in listed))))
+
+    def upsert(self, version: int, rows: DataFrame) -> None:
+        """Add rows, at most one per key, in the place of the stored ones with their keys."""
+        layers = [*self._layers(), self._write(version, rows)]
+        if len(layers) > MAX_LAYERS:
+            sizes, kept = [self._folder.size_of(layer) for layer in layers], len(layers) - 2
+            while kept and sizes[kept - 1] <= _GROWTH_PER_LAYER * sum(sizes[kept:]):
+                kept -= 1
+            merged = self._resolved(layers[kept:]).repartitionByRange(*self._keys)
+            layers[kept:] = [self._write(version, merged)]
+        self._record(version, layers)
+
+    def add(self, version: int, amounts: DataFrame) -> None:
+        """Add signed amounts to the stored figures of their keys. Every other column is a figure."""
+        figures = [name for name in self._schema.names if name not in self._keys]
+        both = union_all([self.rows_of(amounts), amounts.withColumn("is_new", F.lit(True))])
+        sums = {name: f"sum({name})" for name in figures} | {"has_changed": "bool_or(is_new)"}
+        self.upsert(version, summarize(both, self._keys, sums).where("has_changed"))
+
+    def _write(self, version: int, rows: DataFrame) -> str:
+        return super()._write(version, rows.sortWithinPartitions(*self._keys))
+
+    def _resolved(self, layers: list[str]) -> DataFrame:
+        """The oldest layer is usually by far the largest, so it is filtered and not grouped."""
+        if len(layers) <= 1:
+            return self._read(*layers)
+        newer = self._newest(self._stacked(layers[1:])) if layers[2:] else self._read(layers[1])
+        hidden = self._read(*layers[1:])
+        return _matching(self._read(layers[0]), hidden, self._keys, "anti").unionByName(newer)
+
+    def _stacked(self, layers: list[str]) -> DataFrame:
+        frames = [self._read(layer) for layer in layers] or [self._read()]
+        return union_all(frame.withColumn("layer", F.lit(n)) for n, frame in enumerate(frames))
+
+    def _newest(self, stacked: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*self._schema.names), "layer").alias("newest")
+        return stacked.groupBy(self._keys).agg(newest).select("newest.*")
+
+
+def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = others.select(*(F.col(key).alias(f"other_{key}") for key in keys))
+    return rows.join(renamed, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys], how)

@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from sponsorlens.cleaning.tables import parse_measurements
 from sponsorlens.functions.arithmetic import percent
-from sponsorlens.functions.dates import month_number
 from sponsorlens.operators.joins import lookup_join
 from sponsorlens.operators.tables import summarize
 from sponsorlens.plans.rollups import TOTALS
 from sponsorlens.plans.views import VIEW_COLUMNS, with_rates
 from sponsorlens.sources.parquet import publish
 from sponsorlens.sources.schemas import DERIVED_COLUMNS, MEASUREMENT_SCHEMA
-from sponsorlens.sources.scratch import materialize
+from sponsorlens.sources.scratch import materialize, temporary_tables
 from sponsorlens.sources.storage import Folder
-from sponsorlens.sources.versions import VersionedTable
+from sponsorlens.sources.versions import KeyedTable, VersionedTable
 from sponsorlens.streaming.base import StreamingJob
 
 
@@ -109,15 +108,13 @@ class DailyPlatformKpis(_MeasurementJob):
 class CampaignPayback(_MeasurementJob):
     """Tracks the first date by whose end a campaign had earned more than its positive budget.
 
-    A late row can move that date, so each campaign's daily revenue is kept in a ``ledger``. Both it
-    and ``campaign_states`` are partitioned by the campaign's starting month, and a batch recomputes
-    only the months whose campaigns it mentions. Budgets and start dates are taken to stay fixed.
+    A late row can move that date, so each campaign's daily revenue is kept in a ``ledger``. A batch
+    writes the days that it adds to, and the ``campaign_states`` of the campaigns that it mentions.
+    Budgets are taken to stay fixed.
     """
 
     needed_columns = ("performance_id", "campaign_id", "date", "revenue_generated")
 
-    _CAMPAIGN = ("campaign_id", "campaign_budget", "campaign_start_date")
-    _CAMPAIGN_SCHEMA = "campaign_id string, campaign_budget decimal(12,2), campaign_start_date date"
     _STATE = {
         "revenue": "sum(revenue)",
         "last_date": "max(date)",
@@ -125,35 +122,36 @@ class CampaignPayback(_MeasurementJob):
     }
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.where("date IS NOT NULL").withColumnRenamed("revenue_generated", "revenue")
-        counted = lookup_join(dated, self._campaigns, "campaign_id", row_id="performance_id")
-        months = self._ledger.partitions_of(counted)
-        if not self._ledger.has_reached(batch_id):
-            entries = self._ledger.read(months).unionByName(counted.drop("performance_id"))
-            merged = summarize(entries, [*self._CAMPAIGN, "date"], {"revenue": "sum(revenue)"})
-            self._ledger.commit(batch_id, merged, months)
-        if not self._states.has_reached(batch_id):
-            earned = "sum(revenue) OVER (PARTITION BY campaign_id ORDER BY date) AS earned"
-            running = self._ledger.read(months).selectExpr("*", earned)
-            self._states.commit(batch_id, summarize(running, self._CAMPAIGN, self._STATE), months)
+        dated = batch.where("date IS NOT NULL")
+        days = summarize(dated, ["campaign_id", "date"], {"revenue": TOTALS["revenue"]})
+        with temporary_tables(self.spark) as store:
+            counted = store(days.join(self._budgets, "campaign_id").drop("campaign_budget"))
+            if not self._ledger.has_reached(batch_id):
+                self._ledger.add(batch_id, counted)
+            if not self._states.has_reached(batch_id):
+                self._states.upsert(batch_id, self._states_from(self._ledger.rows_of(counted)))
 
     def result(self) -> DataFrame:
-        return self._states.read().drop("campaign_start_date")
+        return self._states.read()
+
+    def _states_from(self, ledger: DataFrame) -> DataFrame:
+        earned = "sum(revenue) OVER (PARTITION BY campaign_id ORDER BY date) AS earned"
+        running = ledger.selectExpr("*", earned).join(self._budgets, "campaign_id")
+        return summarize(running, ["campaign_id", "campaign_budget"], self._STATE)
 
     @cached_property
-    def _campaigns(self) -> DataFrame:
+    def _budgets(self) -> DataFrame:
         funded = self.portfolio.campaigns.where("campaign_budget > 0")
-        return materialize(funded.select(*self._CAMPAIGN))
+        budget = {"campaign_budget": "max(campaign_budget)"}
+        return materialize(summarize(funded, ["campaign_id"], budget))
 
     @cached_property
-    def _ledger(self) -> VersionedTable:
-        return self._table("ledger", "date date, revenue decimal(22,2)")
+    def _ledger(self) -> KeyedTable:
+        schema = "campaign_id string, date date, revenue decimal(22,2)"
+        return KeyedTable(self.spark, self.path("ledger"), schema, ["campaign_id", "date"])
 
     @cached_property
-    def _states(self) -> VersionedTable:
-        columns = "revenue decimal(22,2), last_date date, payback_date date"
-        return self._table("campaign_states", columns)
-
-    def _table(self, name: str, columns: str) -> VersionedTable:
-        schema, month = f"{self._CAMPAIGN_SCHEMA}, {columns}", month_number("campaign_start_date")
-        return VersionedTable(self.spark, self.path(name), schema, month)
+    def _states(self) -> KeyedTable:
+        schema = """campaign_id string, campaign_budget decimal(12,2), revenue decimal(22,2),
+                    last_date date, payback_date date"""
+        return KeyedTable(self.spark, self.path("campaign_states"), schema, ["campaign_id"])

@@ -10,11 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from sponsorlens.cleaning.tables import parse_measurements
 from sponsorlens.functions.dates import utc_date
 from sponsorlens.jobs.restatements import PerformanceTable
-from sponsorlens.operators.joins import lookup_join
 from sponsorlens.operators.tables import summarize
 from sponsorlens.quality.checks import NEGATIVE_REVENUE, REVENUE_WITHOUT_IMPRESSIONS
-from sponsorlens.rfm.metrics import ACTIVITY, with_recency
-from sponsorlens.sources.versions import VersionedTable
+from sponsorlens.rfm.metrics import with_recency
+from sponsorlens.sources.versions import KeyedTable, VersionedTable
 from sponsorlens.streaming.base import StreamingJob
 
 # A report issued more than this many days after the day it measures is late.
@@ -25,14 +24,14 @@ class RestatedRfmMetrics(StreamingJob):
     """Merges updates into a stored ``performance`` table and keeps ``campaign_metrics`` current.
 
     The table starts as the portfolio's measurements. The merge itself ignores stale and repeated
-    updates, so this stream holds no state.
+    updates, so this stream holds no state. A last date cannot be subtracted, so the rows that enter
+    and leave are added up in ``campaign_days``, and the metrics of their campaigns follow from it.
     """
 
     source_table = "performance_updates"
 
-    _MEASURES = ACTIVITY | {"restated": "count(update_id)"}
-    _SCHEMA = """campaign_id string, last_date date, frequency bigint, monetary decimal(22,2),
-                 restated bigint"""
+    _FIGURES = "frequency bigint, monetary decimal(22,2), restated bigint"
+    _SUMS = {name: f"sum({name})" for name in ("frequency", "monetary", "restated")}
 
     def start(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
         self._performance.create_if_absent(self.portfolio.measurements)
@@ -48,7 +47,7 @@ class RestatedRfmMetrics(StreamingJob):
 
     def result(self) -> DataFrame:
         """Recency is derived on reading, as one new date would otherwise change every row."""
-        metrics = with_recency(self._metrics.read(), "campaign_id")
+        metrics = with_recency(self._metrics.read().where("frequency > 0"), "campaign_id")
         return metrics.select("campaign_id", "recency", "frequency", "monetary", "restated")
 
     @cached_property
@@ -56,36 +55,43 @@ class RestatedRfmMetrics(StreamingJob):
         return PerformanceTable(self.spark, self.path("performance"))
 
     @cached_property
-    def _metrics(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.path("campaign_metrics"), self._SCHEMA)
+    def _days(self) -> KeyedTable:
+        schema = f"campaign_id string, date date, {self._FIGURES}"
+        return KeyedTable(self.spark, self.path("campaign_days"), schema, ["campaign_id", "date"])
+
+    @cached_property
+    def _metrics(self) -> KeyedTable:
+        schema = f"campaign_id string, last_date date, {self._FIGURES}"
+        return KeyedTable(self.spark, self.path("campaign_metrics"), schema, ["campaign_id"])
 
     def _catch_up(self) -> None:
-        """The metrics carry the version of the table that they reflect."""
-        summarized, current = self._metrics.version, self._performance.version
-        if summarized is None:
-            self._metrics.commit(current, self._measure(self._performance.read()))
-        elif summarized < current:
-            changes = self._performance.changes_after(summarized)
-            self._metrics.commit(current, self._remeasured(changes))
-
-    def _remeasured(self, changes: DataFrame) -> DataFrame:
-        """Recompute the campaigns that gained or lost a row; a last date cannot be subtracted."""
-        # Rows without a campaign set the snapshot day too. They join as '', which no id can be.
-        keyed = ("*", "coalesce(campaign_id, '') AS campaign_key")
-        ids = changes.selectExpr("explode(array(campaign_id, replaced.campaign_id)) AS campaign_id")
-        touched = ids.selectExpr(*keyed).select("campaign_key").distinct()
-
-        stored = self._performance.read().selectExpr(*keyed)
-        rows = lookup_join(
-            stored, touched, "campaign_key", row_id="performance_id", size_like=changes
-        )
-        untouched = self._metrics.read().selectExpr(*keyed).join(
-            touched, "campaign_key", "left_anti"
+        """Both tables carry the version of the performance table that they reflect."""
+        current, movements_after = self._performance.version, self._performance.movements_after
+        if self._days.version is None:
+            amounts = self._amounts(self._performance.read().selectExpr("*", "1 AS sign"))
+            self._days.commit(current, summarize(amounts, ["campaign_id", "date"], self._SUMS))
+        elif self._days.version < current:
+            self._days.add(current, self._amounts(movements_after(self._days.version)))
+
+        if self._metrics.version is None:
+            self._metrics.commit(current, self._measure(self._days.read()))
+        elif self._metrics.version < current:
+            touched = self._days.rows_of(movements_after(self._metrics.version))
+            self._metrics.upsert(current, self._measure(touched))
+
+    @staticmethod
+    def _amounts(movements: DataFrame) -> DataFrame:
+        return movements.selectExpr(
+            "campaign_id",
+            "date",
+            "sign AS frequency",
+            "sign * revenue_generated AS monetary",
+            "IF(outcome = 'untouched', 0, sign) AS restated",
         )
-        return self._measure(rows).unionByName(untouched.drop("campaign_key"))
 
-    def _measure(self, rows: DataFrame) -> DataFrame:
-        return summarize(rows, ["campaign_id"], self._MEASURES)
+    def _measure(self, days: DataFrame) -> DataFrame:
+        last_date = {"last_date": "max(date) FILTER (WHERE frequency > 0)"}
+        return summarize(days, ["campaign_id"], last_date | self._SUMS)
 
 
 class UpdateQuality(StreamingJob):

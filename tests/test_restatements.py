@@ -44,16 +44,19 @@ def moved_row(portfolio_of):
     )
 
 
-def test_merge_leaves_other_months_files_alone(spark, moved_row, tmp_path):
+def test_an_update_in_every_month_rewrites_no_stored_file(spark, portfolio_of, tmp_path):
+    rows = [{"date": f"2024-{number % 12 + 1:02}-01"} for number in range(120)]
+    updates = [rows[number] | {"performance_id": f"P{number + 1}"} for number in range(12)]
+    portfolio = portfolio_of(performance=rows, performance_updates=updates)
     table = PerformanceTable(spark, str(tmp_path))
-    table.create_if_absent(moved_row.measurements)
+    table.create_if_absent(portfolio.measurements)
     before = set(table.read().inputFiles())
 
-    table.merge(moved_row.source("performance_updates"))
+    table.merge(portfolio.source("performance_updates"))
 
-    [kept] = before & set(table.read().inputFiles())
-    assert "202402" in kept
-    assert column(table.read(), "outcome") == ["updated", "untouched", "untouched"]
+    after = set(table.read().inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == 12
+    assert tuples(table.read().groupBy("outcome").count()) == [("untouched", 108), ("updated", 12)]
 
 
 def test_merge_that_stops_midway_changes_nothing_and_can_be_repeated(spark, moved_row, tmp_path):

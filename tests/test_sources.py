@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import uuid
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -11,15 +12,18 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sponsorlens.operators.tables import summary_table
 from sponsorlens.sources import csv, versions
 from sponsorlens.sources.jdbc import Database
 from sponsorlens.sources.scratch import materialize, scratch_folder, temporary_tables
-from sponsorlens.sources.versions import Journal, VersionedTable
+from sponsorlens.sources.versions import Journal, KeyedTable, VersionedTable
 from tests.builders import tuples
 from tests.comparison import assert_same_rows
 
+BRANDS_HEADER = "brand_id,brand_name,industry,city,contact_email,onboard_date"
+
 
 @pytest.mark.parametrize("line_breaks", [[], ["\r"], ["\n", "\r", "\r\n"]])
 def test_csv_round_trip_keeps_every_character(spark, tmp_path, line_breaks):
@@ -38,17 +42,46 @@ def test_csv_round_trip_keeps_every_character(spark, tmp_path, line_breaks):
     assert_same_rows(csv.read_csv(spark, path, frame.schema), frame)
 
 
-@pytest.mark.parametrize(("name", "is_split"), [('"Plain, Ltd."', True), ('"Two\nlines"', False)])
-def test_one_large_csv_file_is_split_when_that_is_safe(spark, tmp_path, name, is_split):
+@pytest.fixture(scope="module")
+def splitting(spark):
+    """A session that cuts even small files into many splits."""
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    header = "brand_id,brand_name,industry,city,contact_email,onboard_date\n"
-    (tmp_path / "brands.csv").write_text(header + f"B,{name},,,,\n" * 500)
+    return session
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("name", ["Plain, Ltd.", "Two\nlines", "a\r\nb\n\n\r\n,c\r"])
+def test_one_large_csv_file_is_split_and_keeps_its_values(splitting, tmp_path, name, line_end):
+    lines = [BRANDS_HEADER, *(f'B{n},"{n}{name}"' + "," * (n % 5) for n in range(500)), "", ""]
+    (tmp_path / "brands.csv").write_bytes(line_end.join(lines).encode("utf-8-sig"))
+
+    brands = csv.read_raw(splitting, str(tmp_path), "brands")
 
-    brands = csv.read_raw(session, str(tmp_path), "brands")
+    assert brands.rdd.getNumPartitions() > 1
+    assert tuples(brands) == sorted((f"B{n}", f"{n}{name}", *[None] * 4) for n in range(500))
 
-    assert (brands.rdd.getNumPartitions() > 1) == is_split
-    assert tuples(brands.groupBy("brand_name").count()) == [(name.strip('"'), 500)]
+
+def test_a_quote_that_stays_open_too_long_is_damage(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "MAX_RECORD_BYTES", 100)
+    lines = [BRANDS_HEADER, 'B0,"open', *["B1,name"] * 50, 'B2,closed"']
+    (tmp_path / "brands.csv").write_text("\n".join(lines))
+    with pytest.raises(csv.DamagedCsv, match="brands.csv: a quote stays open"):
+        csv.read_raw(spark, str(tmp_path), "brands")
+
+
+def test_an_own_export_is_read_without_inspecting_it(spark, tmp_path, monkeypatch):
+    frame = summary_table(spark, [("a,b", 1), ('"', None)], "id string, n int")
+    path = csv.write_csv(frame, str(tmp_path), "out")
+    monkeypatch.delattr(csv, "_inspect_files")
+    assert_same_rows(csv.read_csv(spark, path, frame.schema), frame)
+
+
+def test_a_value_of_the_wrong_type_is_damage(spark, tmp_path):
+    (tmp_path / "typed.csv").write_text("id,n\na,many\n")
+    with pytest.raises(PySparkException, match="typed.csv: a malformed n in a,many"):
+        schema = StructType.fromDDL("id string, n int")
+        csv.read_csv(spark, str(tmp_path / "typed.csv"), schema).collect()
 
 
 def test_csv_with_other_columns_is_refused(spark, tmp_path):
@@ -81,12 +114,15 @@ def test_database_round_trip_reads_each_row_once(spark, database, typed_rows):
     assert_same_rows(read, typed_rows)
 
 
-def test_foreign_database_table_is_split_by_its_date(spark, database, typed_rows):
-    typed_rows.write.jdbc(database.url, "sample")
+@pytest.mark.parametrize("split_by", ["date", "CAST(n AS decimal(5,2)) AS rate"])
+def test_foreign_table_is_split_evenly_despite_an_outlier(spark, database, typed_rows, split_by):
+    rows = typed_rows.selectExpr("* EXCEPT (date)", split_by)
+    rows.write.jdbc(database.url, "sample")
     read = database.read_table(spark, "sample")
 
-    assert read.rdd.getNumPartitions() == 3
-    assert_same_rows(read, typed_rows)
+    sizes = [row["count"] for row in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert sizes == pytest.approx([10, 10, 10], abs=1)
+    assert_same_rows(read, rows)
 
 
 def test_database_does_not_print_its_login():
@@ -97,18 +133,28 @@ def test_database_does_not_print_its_login():
 
 @pytest.fixture
 def table(spark, tmp_path) -> VersionedTable:
-    table = VersionedTable(spark, str(tmp_path), "id bigint", F.expr("id div 10"))
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
     table.commit(0, spark.range(30))
     return table
 
 
-def test_commit_rewrites_only_the_named_partitions(spark, table):
-    untouched = table.read([0]).inputFiles()
+@pytest.mark.parametrize("listed_keys", [versions.MAX_LISTED_KEYS, 1])
+def test_keyed_table_follows_a_dictionary_through_merges(spark, tmp_path, monkeypatch, listed_keys):
+    monkeypatch.setattr(versions, "MAX_LAYERS", 3)
+    monkeypatch.setattr(versions, "MAX_LISTED_KEYS", listed_keys)
+    keyed = KeyedTable(spark, str(tmp_path), "id bigint, amount bigint", ["id"])
+    keyed.commit(0, spark.range(20_000).selectExpr("id", "id AS amount"))
+    expected, base_files = Counter({n: n for n in range(20_000)}), set(keyed.read().inputFiles())
 
-    table.commit(1, spark.range(15, 17), replacing=[1, 2])
+    for version in range(1, 6):
+        amounts = [(None, 1), (7, 5), (7, -2), (version, 10), (-version, 1)]
+        keyed.add(version, summary_table(spark, amounts, "id bigint, amount bigint"))
+        for key, amount in amounts:
+            expected[key] += amount
 
-    assert tuples(table.read()) == [(number,) for number in [*range(10), 15, 16]]
-    assert table.read([0]).inputFiles() == untouched
+    rows, files = keyed.read().collect(), set(keyed.read().inputFiles())
+    assert (dict(rows), len(rows)) == (expected, len(expected))
+    assert base_files <= files and len({Path(file).parent for file in files}) <= 3
 
 
 def test_failed_commit_leaves_the_table_as_it_was(spark, table):
@@ -123,7 +169,7 @@ def test_failed_commit_leaves_the_table_as_it_was(spark, table):
 
 def test_writer_removes_only_its_own_superseded_files(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "RETAINED_VERSIONS", 2)
-    later_writer = VersionedTable(spark, str(tmp_path), "id bigint", F.expr("id div 10"))
+    later_writer = VersionedTable(spark, str(tmp_path), "id bigint")
 
     for version in (1, 2, 3):
         later_writer.commit(version, spark.range(version))

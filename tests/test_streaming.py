@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sponsorlens.crosscheck import duckdb_sql
+from sponsorlens.jobs.restatements import PerformanceTable
 from sponsorlens.plans.portfolio import open_raw
 from sponsorlens.sources.parquet import stream_raw
 from sponsorlens.streaming.base import collapse_nearby_copies
@@ -93,6 +94,35 @@ def test_a_late_refund_moves_the_payback_date(spark, portfolio_of, tmp_path):
     assert payback.drain(inbox.stream).first().payback_date.day == 4
 
 
+def test_a_batch_writes_only_the_ledger_of_its_own_campaign(spark, portfolio_of, tmp_path):
+    inbox, output = Inbox(spark, tmp_path / "in", "performance"), tmp_path / "out"
+    payback = CampaignPayback(portfolio_of(campaigns=[{}] * 3), str(output))
+    inbox.deliver([{"campaign_id": f"C{number}"} for number in (1, 2, 3)])
+    payback.drain(inbox.stream)
+    before = set(output.rglob("*.parquet"))
+
+    inbox.deliver([{"performance_id": "later", "campaign_id": "C2", "revenue_generated": 500}])
+
+    assert column(payback.drain(inbox.stream), "revenue") == [0, 500, 0]
+    written = spark.read.parquet(*map(str, set(output.rglob("*.parquet")) - before))
+    assert column(written.select("campaign_id"), "campaign_id") == ["C2", "C2"]
+
+
+def test_metrics_follow_a_moved_latest_row_without_a_rescan(
+    spark, portfolio_of, tmp_path, monkeypatch
+):
+    rows = [{"date": "2024-01-01"}, {"date": "2024-01-09"}, {"campaign_id": "C3"}]
+    inbox = Inbox(spark, tmp_path / "in", "performance_updates")
+    metrics = RestatedRfmMetrics(portfolio_of(performance=rows), str(tmp_path / "out"))
+    assert column(metrics.drain(inbox.stream), "recency") == [1, 9]
+    monkeypatch.delattr(PerformanceTable, "read")
+
+    moved = {"campaign_id": "C2", "date": "2024-01-05", "revenue_generated": 3}
+    inbox.deliver([moved | {"performance_id": "P2"}, moved | {"performance_id": "P3"}])
+
+    assert tuples(metrics.drain(inbox.stream)) == [("C1", 5, 1, 0, 0), ("C2", 1, 2, 6, 2)]
+
+
 def test_mass_redeliveries_collapse_before_the_shuffle(spark):
     rows = spark.range(0, 3000, numPartitions=3).selectExpr(
         "IF(id % 3 = 0, 'hot', string(id)) AS id"
