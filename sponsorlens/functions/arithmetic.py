@@ -47,14 +47,14 @@ def mean_of_ratios(numerator: str, denominator: str) -> Column:
     return F.expr(f"double(try_divide(sum({quotient}), count({quotient})))")
 
 
-def row_ratio(numerator: str, denominator: str) -> Column:
-    """The quotient of two whole numbers to two places, cheap enough for every fact row.
+def row_ratio(numerator: str, denominator: str) -> str:
+    """SQL for the quotient of two whole numbers to two places, cheap enough for every fact row.
 
     It stays in 64-bit integers: ``x`` rounded half away from zero is ``trunc(2x) - trunc(x)``.
     """
     top, bottom = f"bigint({numerator})", f"nullif(bigint({denominator}), 0)"
     hundredths = f"200 * {top} div {bottom} - 100 * {top} div {bottom}"
-    return F.expr(f"CAST(CAST({hundredths} AS decimal(15,0)) * 0.01 AS decimal(18,2))")
+    return f"CAST(CAST({hundredths} AS decimal(15,0)) * 0.01 AS decimal(18,2))"
 
 
 def compare_ratio(numerator: str, denominator: str, threshold: float) -> Column:

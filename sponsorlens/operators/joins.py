@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 ROWS_PER_SLICE_SETTING = "spark.sponsorlens.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 20_000
@@ -12,8 +15,10 @@ DEFAULT_ROWS_PER_SLICE = 20_000
 # and is joined just as completely without a salt.
 MAX_HOT_KEYS = 10_000
 
-# Roughly how many times larger rows are in memory than in the compressed files they were read from.
-_FILE_EXPANSION = 4
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
+
+# A frame is measured once, however many joins it sizes.
+_MEASURED_BYTES: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def lookup_join(
@@ -25,6 +30,7 @@ def lookup_join(
     row_id: str,
     keys_like: DataFrame | None = None,
     size_like: DataFrame | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, key, how)``, for inner, left, semi and anti joins.
 
@@ -33,10 +39,11 @@ def lookup_join(
     stated, because Spark underestimates narrow projections and might broadcast ``rows`` instead.
 
     Key frequencies are counted in ``keys_like`` and the lookup's size is taken from ``size_like``.
-    Pass the stored tables that the two sides derive from, so that measuring is cheap. Neither can
-    change the result.
+    Pass the stored tables that the two sides derive from, so that measuring is cheap; the lookup
+    must be no larger than ``size_like``. If no such table exists, pass the ``strategy`` "merge".
+    None of the three can change the result.
     """
-    strategy = join_strategy(lookup if size_like is None else size_like)
+    strategy = strategy or join_strategy(lookup if size_like is None else size_like)
     if strategy == "broadcast":
         return rows.join(lookup.hint(strategy), key, how)
 
@@ -78,13 +85,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def join_strategy(stored_lookup: DataFrame) -> str:
     """The join hint for a lookup of this table's size.
 
-    It is held in memory whole, or else per shuffle partition, only if that stays within
-    ``spark.sql.autoBroadcastJoinThreshold``. Beyond that both sides are sorted, which can spill.
+    It is held in memory whole, or else per shuffle partition, only if its rows are measured to stay
+    within ``spark.sql.autoBroadcastJoinThreshold``. Beyond that both sides are sorted, which can
+    spill. The size of the files only rules tables out: repeated text compresses without limit.
     """
     spark = stored_lookup.sparkSession
     limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    hashed_limit = limit * shuffle_partitions(spark)
     statistics = stored_lookup._jdf.queryExecution().optimizedPlan().stats()
-    size = int(str(statistics.sizeInBytes())) * _FILE_EXPANSION
-    if size <= limit:
+    if int(str(statistics.sizeInBytes())) > hashed_limit:
+        return "merge"
+    if stored_lookup not in _MEASURED_BYTES:
+        total = F.zeroifnull(F.sum(_bytes_per_row(stored_lookup)))
+        _MEASURED_BYTES[stored_lookup] = stored_lookup.agg(total).collect()[0][0]
+    if _MEASURED_BYTES[stored_lookup] <= limit:
         return "broadcast"
-    return "shuffle_hash" if size <= limit * shuffle_partitions(spark) else "merge"
+    return "shuffle_hash" if _MEASURED_BYTES[stored_lookup] <= hashed_limit else "merge"
+
+
+def _bytes_per_row(frame: DataFrame) -> Column:
+    """A word for the row and for each field, and the content of the fields that vary in size."""
+    size = F.lit(8 * (1 + len(frame.columns))).cast("bigint")
+    for position, field in enumerate(frame.schema):
+        if not isinstance(field.dataType, _FIXED_WIDTH):
+            size += F.zeroifnull(F.octet_length(frame[position].cast("string")))
+    return size

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sponsorlens.cleaning import steps, tables
 from sponsorlens.operators.concurrency import run_concurrently
-from sponsorlens.operators.joins import lookup_join
+from sponsorlens.operators.joins import join_strategy, lookup_join
 from sponsorlens.sources import parquet, schemas
 from sponsorlens.sources.jdbc import Database
 from sponsorlens.sources.schemas import ForeignKey
 from sponsorlens.sources.scratch import Store, materialize
 
+TRUST_IDS_SETTING = "spark.sponsorlens.trustIds"
+
 
 class Portfolio:
     """Cleaned tables as lazy DataFrames.
@@ -59,12 +61,21 @@ class Portfolio:
     @cached_property
     def partnered_campaigns(self) -> DataFrame:
         """The campaigns whose brand and influencer both exist, with the attributes of both."""
-        brands = self.brands.withColumnRenamed("city", "brand_city")
-        influencers = self.influencers.withColumnsRenamed(
-            {"city": "influencer_city", "category": "influencer_category"}
-        )
-        branded = self.follow(schemas.CAMPAIGN_BRAND, self.campaigns, brands)
-        return self.follow(schemas.CAMPAIGN_INFLUENCER, branded, influencers)
+        return self._with_partners(self.campaigns)
+
+    @cached_property
+    def partnered_measurements(self) -> DataFrame:
+        """The measurements of ``partnered_campaigns``, with all their attributes.
+
+        Those campaigns repeat their partners' names, so no table tells their size and they are never
+        held in memory. Three small tables are broadcast one by one instead.
+        """
+        parents = ("campaigns", "brands", "influencers")
+        strategies = run_concurrently(self.spark, join_strategy, map(self.source, parents))
+        if set(strategies) == {"broadcast"}:
+            return self._with_partners(self.measurements_of(self.campaigns))
+        campaigns = self.partnered_campaigns
+        return self.follow(schemas.MEASURED_CAMPAIGN, self.measurements, campaigns, strategy="merge")
 
     def table(self, name: str) -> DataFrame:
         """One of the five tables by name."""
@@ -77,11 +88,16 @@ class Portfolio:
         return self.measurements if name == "performance" else self.table(name)
 
     def measurements_of(self, campaigns: DataFrame, how: str = "inner") -> DataFrame:
-        """The measurements joined to a frame with at most one row per campaign."""
+        """The measurements joined to some rows and columns of ``campaigns``."""
         return self.follow(schemas.MEASURED_CAMPAIGN, self.measurements, campaigns, how)
 
     def follow(
-        self, key: ForeignKey, children: DataFrame, parents: DataFrame, how: str = "inner"
+        self,
+        key: ForeignKey,
+        children: DataFrame,
+        parents: DataFrame,
+        how: str = "inner",
+        strategy: str | None = None,
     ) -> DataFrame:
         """Join rows of ``key.table`` to rows of ``key.parent``, however many one parent has."""
         return lookup_join(
@@ -92,6 +108,7 @@ class Portfolio:
             row_id=schemas.id_column(key.table),
             keys_like=self.source(key.table),
             size_like=self.source(key.parent),
+            strategy=strategy,
         )
 
     def stored(self, store: Store, names: Sequence[str] = schemas.TABLES) -> Portfolio:
@@ -101,6 +118,14 @@ class Portfolio:
     def _cleaned(self, table: str) -> DataFrame:
         return self.source(table)
 
+    def _with_partners(self, bookings: DataFrame) -> DataFrame:
+        brands = self.brands.withColumnRenamed("city", "brand_city")
+        influencers = self.influencers.withColumnsRenamed(
+            {"city": "influencer_city", "category": "influencer_category"}
+        )
+        branded = self.follow(schemas.CAMPAIGN_BRAND, bookings, brands)
+        return self.follow(schemas.CAMPAIGN_INFLUENCER, branded, influencers)
+
 
 class RawPortfolio(Portfolio):
     """A portfolio over raw tables, which are cleaned as part of each query.
@@ -151,11 +176,19 @@ class RawPortfolio(Portfolio):
         return self._CLEANERS[table](self.source(table), self._trust_ids)
 
 
-def open_raw(spark: SparkSession, data_dir: str, trust_ids: bool = True) -> RawPortfolio:
+def open_raw(spark: SparkSession, data_dir: str, trust_ids: bool = False) -> RawPortfolio:
     """The portfolio in a folder of raw tables, each stored as ``<table>.parquet``."""
     return RawPortfolio(spark, partial(parquet.read_raw, spark, data_dir), trust_ids)
 
 
+def open_trusted(spark: SparkSession, data_dir: str) -> RawPortfolio:
+    """Like ``open_raw``, for a source that promises that rows with one id are copies.
+
+    A session that sets ``spark.sponsorlens.trustIds`` to false compares whole rows all the same.
+    """
+    return open_raw(spark, data_dir, spark.conf.get(TRUST_IDS_SETTING, "true").lower() == "true")
+
+
 def open_clean(spark: SparkSession, warehouse_dir: str) -> Portfolio:
     """The portfolio in a folder of cleaned tables, as the loading jobs write them."""
     return Portfolio(spark, partial(parquet.read_clean, spark, warehouse_dir))

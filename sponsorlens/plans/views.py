@@ -43,50 +43,53 @@ VIEW_COLUMNS = {
         comments shares total_engagement revenue""".split(),
 }
 
+RATES = {
+    "ctr_pct": row_ratio("100L * clicks", "impressions"),
+    "conversion_rate_pct": row_ratio("100L * conversions", "clicks"),
+    "roi_ratio": row_ratio("revenue_generated * 100", "campaign_budget * 100"),
+}
+
+
+def select_list(view: str, revenue_per_conversion: int = REVENUE_PER_CONVERSION) -> list[str]:
+    """A view's columns as SQL over the joined tables, for DataFrames and named views alike."""
+    computed = RATES | {
+        "total_engagement": ENGAGEMENT,
+        "revenue": f"bigint(conversions) * {revenue_per_conversion}",
+    }
+    return [f"{computed.get(name, name)} AS {name}" for name in VIEW_COLUMNS[view]]
+
 
 def executive_analytics(portfolio: Portfolio) -> DataFrame:
     """Every measurement with its flags, its campaign, its brand and its influencer."""
     # Flagging after the join spares a raw portfolio a second join just for the budget.
-    return flag_measurements(_partnered(portfolio)).select(VIEW_COLUMNS["vw_executive_analytics"])
+    flagged = flag_measurements(portfolio.partnered_measurements)
+    return flagged.selectExpr(select_list("vw_executive_analytics"))
 
 
 def campaign_effectiveness(portfolio: Portfolio) -> DataFrame:
     """Every measurement with its click-through rate, conversion rate and return on budget."""
-    rated = with_rates(portfolio.measurements_of(portfolio.campaigns))
-    return rated.select(VIEW_COLUMNS["vw_campaign_effectiveness"])
+    joined = portfolio.measurements_of(portfolio.campaigns)
+    return joined.selectExpr(select_list("vw_campaign_effectiveness"))
 
 
 def with_rates(with_budget: DataFrame) -> DataFrame:
     """Add the three rounded rates. ``roi_ratio`` is one row's revenue over the whole budget."""
-    return with_budget.withColumns(
-        {
-            "ctr_pct": row_ratio("100L * clicks", "impressions"),
-            "conversion_rate_pct": row_ratio("100L * conversions", "clicks"),
-            "roi_ratio": row_ratio("revenue_generated * 100", "campaign_budget * 100"),
-        }
-    )
+    return with_budget.withColumns({name: F.expr(sql) for name, sql in RATES.items()})
 
 
 def brand_influencer_value(portfolio: Portfolio) -> DataFrame:
     """Results next to the partnership that produced them. It has no id, so rows can be equal."""
-    return _partnered(portfolio).select(VIEW_COLUMNS["vw_brand_influencer_value"])
+    return portfolio.partnered_measurements.selectExpr(select_list("vw_brand_influencer_value"))
 
 
 def audience_traffic_quality(portfolio: Portfolio) -> DataFrame:
     """Dated reach and interaction counters with their campaign and partners."""
-    return _partnered(portfolio).select(VIEW_COLUMNS["vw_audience_traffic_quality"])
+    return portfolio.partnered_measurements.selectExpr(select_list("vw_audience_traffic_quality"))
 
 
 def growth_strategy(
     portfolio: Portfolio, revenue_per_conversion: int = REVENUE_PER_CONVERSION
 ) -> DataFrame:
     """Measurements with their total engagement and a flat proxy revenue per conversion."""
-    derived = {
-        "total_engagement": F.expr(ENGAGEMENT),
-        "revenue": F.expr(f"bigint(conversions) * {revenue_per_conversion}"),
-    }
-    return _partnered(portfolio).withColumns(derived).select(VIEW_COLUMNS["vw_growth_strategy"])
-
-
-def _partnered(portfolio: Portfolio) -> DataFrame:
-    return portfolio.measurements_of(portfolio.partnered_campaigns)
+    columns = select_list("vw_growth_strategy", revenue_per_conversion)
+    return portfolio.partnered_measurements.selectExpr(columns)

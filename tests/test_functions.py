@@ -11,6 +11,7 @@ from fractions import Fraction
 
 import pytest
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from sponsorlens.functions import arithmetic, casing, csv_records
 from sponsorlens.functions.dates import utc_date
@@ -108,7 +109,8 @@ def test_row_ratio_rounds_exactly(spark):
     pairs = [(top, bottom) for top in range(-60, 60) for bottom in (-200, -8, 3, 40, 200)]
     pairs.append((999_999_999_999, 1))
 
-    found = evaluate(spark, arithmetic.row_ratio("a", "b"), [*pairs, (1, 0)], "a bigint, b bigint")
+    quotient = F.expr(arithmetic.row_ratio("a", "b"))
+    found = evaluate(spark, quotient, [*pairs, (1, 0)], "a bigint, b bigint")
 
     assert found == [round_half_away(Fraction(*pair), 2) for pair in pairs] + [None]
 

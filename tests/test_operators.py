@@ -62,6 +62,10 @@ def test_join_strategy_follows_the_size_of_the_lookup(spark):
     assert strategies == ["broadcast", "shuffle_hash", "merge"]
 
 
+def test_a_small_file_of_much_repeated_text_is_not_held_in_memory(spark):
+    assert join_strategy(materialize(spark.range(20_000).selectExpr("space(5000) AS text"))) == "merge"
+
+
 def test_running_totals_carry_across_ranges(spark_at_scale):
     rows = spark_at_scale.range(500).selectExpr("id", "id % 7 - 3 AS amount")
 
