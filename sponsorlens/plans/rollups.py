@@ -8,15 +8,17 @@ A rollup lists every measure that any report needs; Spark computes only those a
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sponsorlens.functions.arithmetic import MONEY_TOTAL
 from sponsorlens.operators.concurrency import run_concurrently
 from sponsorlens.operators.tables import summarize
-from sponsorlens.plans.portfolio import Portfolio, open_raw
+from sponsorlens.plans.portfolio import Portfolio, open_trusted
 from sponsorlens.plans.views import ENGAGEMENT, REVENUE_PER_CONVERSION, with_rates
-from sponsorlens.sources.scratch import Store
+from sponsorlens.sources.scratch import Store, materialize
 
 TOTALS = {
     "measurements": "count(*)",
@@ -122,15 +124,26 @@ class Rollups:
         """
         return summarize(with_rates(self.campaign_rows), ["campaign_id"], _RATE_TOTALS)
 
+    @cached_property
+    def stored_campaign_rates(self) -> DataFrame:
+        """``campaign_rates``, for a report that reads them more than once."""
+        return materialize(self.campaign_rates)
+
     @cached_property
     def days(self) -> DataFrame:
         """One row per date of the effectiveness view. Undated rows form a null date."""
-        return self._per_day(self.campaign_rows)
+        return self._per_day(self._campaign_days(self.portfolio.campaigns))
 
     @cached_property
     def partnered_days(self) -> DataFrame:
         """One row per date of the other four views. Undated rows form a null date."""
-        return self._per_day(self.partnered_rows)
+        return self._per_day(self._campaign_days(self.portfolio.partnered_campaigns))
+
+    def with_stored_campaigns(self) -> Rollups:
+        """The same rollups with ``partnered_campaigns`` computed now, for several reports to share."""
+        stored = copy(self)
+        stored.partnered_campaigns = materialize(self.partnered_campaigns)
+        return stored
 
     def _totals(self) -> dict[str, str]:
         return TOTALS | {"proxy_revenue": f"{self.revenue_per_conversion} * sum(conversions)"}
@@ -139,8 +152,16 @@ class Rollups:
         joined = campaigns.join(self.campaign_totals, "campaign_id")
         return joined.selectExpr("*", "campaign_budget * measurements AS spend")
 
-    def _per_day(self, rows: DataFrame) -> DataFrame:
-        return summarize(rows, ["date"], self._totals() | {"spend": "sum(campaign_budget)"})
+    def _campaign_days(self, campaigns: DataFrame) -> DataFrame:
+        """Summing before the join leaves even a dominant campaign only one row per day."""
+        days = summarize(self.rows, ["campaign_id", "date"], self._totals())
+        joined = days.join(campaigns.select("campaign_id", "campaign_budget"), "campaign_id")
+        return joined.selectExpr("*", "campaign_budget * measurements AS spend")
+
+    def _per_day(self, parts: DataFrame) -> DataFrame:
+        sums = {name: f"sum({name})" for name in self._totals()}
+        amounts = {name: f"CAST(sum({name}) AS {MONEY_TOTAL})" for name in ("revenue", "spend")}
+        return summarize(parts, ["date"], sums | amounts)
 
 
 class StoredRollups(Rollups):
@@ -164,15 +185,23 @@ class StoredRollups(Rollups):
         self.rows = self.campaign_rows = store(portfolio.measurements_of(bookings))
         self.partnered_rows = self.rows.where("is_partnered")
 
-        self._keep(store, "campaign_totals", "campaign_rates", "days", "partnered_days")
-        self._keep(store, "campaigns", "partnered_campaigns")
-
-    def _keep(self, store: Store, *names: str) -> None:
-        plans = [getattr(self, name) for name in names]
-        for name, stored in zip(names, run_concurrently(self.portfolio.spark, store, plans)):
-            setattr(self, name, stored)
+        campaign_measures = self._totals() | _CAMPAIGN_DETAILS
+        day_measures = self._totals() | {"spend": _RATE_TOTALS["spend"]}
+        summaries = [
+            summarize(with_rates(self.rows), ["campaign_id"], campaign_measures | _RATE_TOTALS),
+            summarize(self.rows, ["date", "is_partnered"], day_measures),
+        ]
+        per_campaign, per_day = run_concurrently(portfolio.spark, store, summaries)
+        self.campaign_totals = per_campaign.select("campaign_id", *campaign_measures)
+        self.campaign_rates = per_campaign.select("campaign_id", *_RATE_TOTALS)
+        self.stored_campaign_rates = self.campaign_rates
+        self.days = self._per_day(per_day)
+        self.partnered_days = self._per_day(per_day.where("is_partnered"))
+        self.campaigns, self.partnered_campaigns = run_concurrently(
+            portfolio.spark, store, [self.campaigns, self.partnered_campaigns]
+        )
 
 
 def open_rollups(spark: SparkSession, data_dir: str) -> Rollups:
-    """The rollups of the portfolio in a folder of raw Parquet tables."""
-    return Rollups(open_raw(spark, data_dir))
+    """The rollups of a folder of raw Parquet tables, opened with ``open_trusted``."""
+    return Rollups(open_trusted(spark, data_dir))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import posixpath
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from sponsorlens.sources.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
 
@@ -41,3 +42,11 @@ def publish(frame: DataFrame, folder: str, name: str) -> DataFrame:
     path = posixpath.join(folder, name)
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def publish_and_count(frame: DataFrame, folder: str, name: str) -> int:
+    """Like ``publish``, but return the number of rows, which are counted as they are written."""
+    observed = Observation()
+    counted = frame.observe(observed, F.count("*").alias("rows"))
+    counted.write.mode("overwrite").parquet(posixpath.join(folder, name))
+    return observed.get["rows"]

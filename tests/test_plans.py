@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sponsorlens.catalog import queries_of
 from sponsorlens.jobs.warehouse import register_catalog
+from sponsorlens.plans import views
 from sponsorlens.plans.portfolio import open_clean, open_raw
 from sponsorlens.quality.checks import orphans
 from sponsorlens.sources.parquet import publish
@@ -52,6 +54,35 @@ def test_measurements_are_cleaned_at_most_once(spark, small_dir, capsys, name):
     assert plan.count("FileScan parquet [performance_id") <= 1
 
 
+@pytest.mark.parametrize("name", ["monthly_revenue_vs_spend", "daily_effectiveness_trend"])
+def test_daily_figures_scan_large_measurements_once(spark_at_scale, small_dir, capsys, name):
+    plan = plan_of(LAZY_QUERIES[name](spark_at_scale, small_dir), capsys)
+    assert plan.count("performance.parquet") == 1
+
+
+def test_no_broadcast_repeats_a_long_name_per_campaign(portfolio_of):
+    portfolio = portfolio_of(
+        brands=[{"brand_name": "x" * 5000}], campaigns=[{}] * 5000, performance=[{}] * 20_000
+    )
+    view = views.executive_analytics(portfolio).selectExpr("max(length(brand_name))")
+
+    assert view.collect()[0][0] == 5000
+    assert 0 < max(broadcast_sizes(view._jdf.queryExecution().executedPlan())) < 10 * 2**20
+
+
+def broadcast_sizes(node) -> Iterator[int]:
+    """The bytes of each broadcast in a plan that has run."""
+    if node.nodeName() == "BroadcastExchange":
+        yield node.metrics().apply("dataSize").value()
+    children = [node.children().apply(number) for number in range(node.children().size())]
+    if node.nodeName() == "AdaptiveSparkPlan":
+        children = [node.executedPlan()]
+    elif node.nodeName().endswith("QueryStage"):
+        children = [node.plan()]
+    for child in children:
+        yield from broadcast_sizes(child)
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark, small_dir, capsys):
     plan = plan_of(LAZY_QUERIES["top_brands_by_revenue"](spark, small_dir), capsys)
 
@@ -91,6 +122,12 @@ def test_named_views_let_spark_split_a_dominant_campaign(spark, skewed_warehouse
     assert re.search(r"skew=true\) \[campaign_id", plan_of(view, capsys))
 
 
+def test_named_views_store_no_hint(spark, skewed_warehouse):
+    register_catalog(spark, skewed_warehouse, "unhinted")
+    for view in views.VIEW_COLUMNS:
+        assert "/*+" not in spark.sql(f"SHOW CREATE TABLE unhinted.{view}").first()[0]
+
+
 def test_orphans_are_counted_before_they_are_joined(spark, skewed_warehouse, capsys):
     plan = plan_of(orphans(open_clean(spark, skewed_warehouse), MEASURED_CAMPAIGN), capsys)
     assert plan.index("Join") < plan.index("partial_count")
