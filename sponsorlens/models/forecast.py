@@ -38,8 +38,10 @@ def forecast_backtest(portfolio: Portfolio, weeks: int = 4) -> DataFrame:
     """Hold the latest weeks back, forecast them, and report each platform's mean daily error.
 
     ``naive_error`` is that of simply repeating the weeks before; a forecast should stay below it.
+    Days without measurements count as 0, so a platform that is new in those weeks is forecast as 0.
     """
-    history = materialize(platform_days(portfolio))
+    calendar = _on_calendar(materialize(platform_days(portfolio)))
+    history = materialize(calendar.selectExpr("platform", "date_from_unix_date(day) date", "revenue"))
     cutoff = history.agg(F.date_sub(F.max("date"), 7 * weeks)).scalar()
     figures = [
         project(history.where(F.col("date") <= cutoff), weeks).toDF("platform", "date", "forecast"),

@@ -4,26 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sponsorlens.models import forecast, recommendations, success, unit_values
+from sponsorlens.models import correlations, forecast, recommendations, success, unit_values
 from sponsorlens.models.recommendations import partnership_history
-from sponsorlens.plans.portfolio import open_raw
+from sponsorlens.plans.portfolio import open_trusted
 from sponsorlens.plans.rollups import open_rollups
 from sponsorlens.sources.scratch import materialize
 
 
 def revenue_driver_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that a conversion, a click and an interaction bring on each platform."""
-    return unit_values.fit_unit_values(open_raw(spark, data_dir))
+    return unit_values.fit_unit_values(open_trusted(spark, data_dir))
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each platform's expected daily revenue for the next four weeks."""
-    return forecast.daily_revenue_forecast(open_raw(spark, data_dir))
+    return forecast.daily_revenue_forecast(open_trusted(spark, data_dir))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast's error on the latest four weeks, against repeating the four before."""
-    return forecast.forecast_backtest(open_raw(spark, data_dir))
+    return forecast.forecast_backtest(open_trusted(spark, data_dir))
 
 
 def campaign_success_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +38,16 @@ def campaign_success_calibration(spark: SparkSession, data_dir: str) -> DataFram
 
 def influencer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten influencers for each brand to work with next, best first."""
-    portfolio = open_raw(spark, data_dir)
+    portfolio = open_trusted(spark, data_dir)
     history = partnership_history(portfolio.partnered_campaigns, portfolio.measurements)
     return recommendations.recommend_influencers(portfolio, materialize(history))
 
 
 def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later partnerships that the recommendations foresaw, against a popularity list."""
-    return recommendations.recommendation_backtest(open_raw(spark, data_dir))
+    return recommendations.recommendation_backtest(open_trusted(spark, data_dir))
+
+
+def campaign_metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear and rank correlations among budget, audience, funnel totals, revenue and ROI."""
+    return correlations.campaign_metric_correlations(open_rollups(spark, data_dir))

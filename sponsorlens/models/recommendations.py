@@ -34,6 +34,8 @@ PLATFORM_PRIOR_WEIGHT = 10
 # Cleaning leaves no empty text, so it is free to stand for "none" and for "all industries".
 _UNNAMED = "''"
 
+_PAIR = ["brand_id", "influencer_id"]
+
 
 def partnership_history(partnered_campaigns: DataFrame, measurements: DataFrame) -> DataFrame:
     """One row per brand and influencer that shared campaigns, with the returns those measured."""
@@ -66,15 +68,21 @@ def recommend_influencers(portfolio: Portfolio, history: DataFrame, top: int = 1
     candidates = _from_own_topics(history, brands, habits, by_topic, top).unionByName(
         _from_industry(brands, habits, by_topic, top)
     )
-    best_first = Window.partitionBy("brand_id").orderBy(F.desc("score"), "influencer_id")
-    return (
-        candidates.groupBy("brand_id", "influencer_id")
-        .agg(F.max("score").alias("score"), F.max("expected_return").alias("expected_return"))
-        .join(history, ["brand_id", "influencer_id"], "left_anti")
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= top)
-        .select("brand_id", "rank", "influencer_id", "score", "expected_return")
+    best = {"score": "max(score)", "expected_return": "max(expected_return)"}
+    return _best_new_partners(summarize(candidates, _PAIR, best), history, top).select(
+        "brand_id", "rank", "influencer_id", "score", "expected_return"
+    )
+
+
+def most_hired_influencers(portfolio: Portfolio, history: DataFrame, top: int = 10) -> DataFrame:
+    """For each brand, the ``top`` influencers with most partners that it has not worked with."""
+    hires = summarize(history, ["influencer_id"], {"score": "count(*)", "market": "0"})
+    by_hires = RankedLists(hires, "market", [F.desc("score"), "influencer_id"])
+    requests = materialize(_brand_profiles(portfolio, history)).selectExpr(
+        "brand_id", "0 AS market", f"partners + {top} AS depth"
     )
+    best = _best_new_partners(by_hires.heads(requests, reader="brand_id"), history, top)
+    return best.select("brand_id", "rank", "influencer_id")
 
 
 def recommendation_backtest(
@@ -82,7 +90,7 @@ def recommendation_backtest(
 ) -> DataFrame:
     """How many of the partnerships first formed from ``cutoff`` on were recommended before it.
 
-    One row is for the model, and one for offering every brand the most hired influencers.
+    One row is for the model, and one for ``most_hired_influencers``; both offer ``top`` new ones.
     ``typical_return`` is the revenue per unit of budget that the foreseen partnerships brought. The
     model gives up some likely pairings for more profitable ones, so read the two figures together.
     """
@@ -92,17 +100,13 @@ def recommendation_backtest(
     earlier = materialize(partnership_history(campaigns.where(has_started), known_then))
     later = partnership_history(campaigns.where(~has_started), measurements)
 
-    pair = ["brand_id", "influencer_id"]
     recommended = recommend_influencers(portfolio, earlier, top)
-    most_hired = earlier.groupBy("influencer_id").count().orderBy(F.desc("count"), "influencer_id")
+    most_hired = most_hired_influencers(portfolio, earlier, top)
     judged = (
-        later.join(earlier, pair, "left_anti")
-        .join(recommended, pair, "left")
-        .join(F.broadcast(most_hired.limit(top)), "influencer_id", "left")
-        .selectExpr(
-            "*",
-            "stack(2, 'model', rank IS NOT NULL, 'most_hired', count IS NOT NULL) AS (method, hit)",
-        )
+        later.join(earlier, _PAIR, "left_anti")
+        .join(recommended.selectExpr(*_PAIR, "true AS by_model"), _PAIR, "left")
+        .join(most_hired.selectExpr(*_PAIR, "true AS by_hires"), _PAIR, "left")
+        .selectExpr("*", "stack(2, 'model', by_model, 'most_hired', by_hires) AS (method, hit)")
     )
     outcomes = {
         "new_partnerships": "count(*)",
@@ -112,6 +116,12 @@ def recommendation_backtest(
     return summarize(judged, ["method"], outcomes)
 
 
+def _best_new_partners(candidates: DataFrame, history: DataFrame, top: int) -> DataFrame:
+    best_first = Window.partitionBy("brand_id").orderBy(F.desc("score"), "influencer_id")
+    new = candidates.join(history, _PAIR, "left_anti")
+    return new.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
+
+
 def _merits(portfolio: Portfolio, history: DataFrame) -> DataFrame:
     """Every influencer's ``expected_return``, and its product with their standing as ``merit``."""
     records = summarize(

@@ -92,11 +92,16 @@ def predict_success(rollups: Rollups, cutoff: date = DEFAULT_CUTOFF) -> SuccessP
 
     auc = None
     if tally.scored_outcomes == 2:
-        auc = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
+        auc = area_under_roc(scored)
     log.info("area under the ROC curve for campaigns starting from %s: %s", cutoff, auc)
     return SuccessPrediction(scored.select("campaign_id", "profitable", "probability"), model, auc)
 
 
+def area_under_roc(scored: DataFrame) -> float:
+    """The exact area for a ``probability`` and a 0/1 ``label``, at any number of distinct scores."""
+    return BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(scored)
+
+
 def _pipeline() -> Pipeline:
     """Hashing fixes the model's size, and copes with labels that are missing or were never seen."""
     return Pipeline(

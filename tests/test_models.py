@@ -11,7 +11,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sponsorlens.models import DEFAULT_CUTOFF, forecast, recommendations, success, unit_values
+from sponsorlens.finance.roi import campaign_roi_scorecard
+from sponsorlens.models import (
+    DEFAULT_CUTOFF,
+    correlations,
+    forecast,
+    recommendations,
+    success,
+    unit_values,
+)
 from sponsorlens.plans import views
 from sponsorlens.plans.portfolio import RawPortfolio, open_raw
 from sponsorlens.plans.rollups import Rollups, open_rollups
@@ -89,6 +97,46 @@ def test_backtest_finds_no_error_on_a_pure_trend_with_a_weekly_pattern(portfolio
     assert errors.forecast_error == pytest.approx(0, abs=1e-9)
 
 
+def test_backtest_scores_the_held_back_days_after_a_gap_and_new_platforms(portfolio_of):
+    earned = dict.fromkeys(range(60), 10) | dict.fromkeys(range(90, 118), 1000)
+    rows = [
+        {"date": date(2024, 1, 1) + timedelta(day), "revenue_generated": amount}
+        for day, amount in earned.items()
+    ]
+    portfolio = portfolio_of(
+        influencers=[{"platform": "old"}, {"platform": "new"}],
+        campaigns=[{}, {"influencer_id": "I2"}],
+        performance=[*rows, rows[-1] | {"campaign_id": "C2", "revenue_generated": 56}],
+    )
+
+    new, old = sorted(forecast.forecast_backtest(portfolio).collect())
+
+    assert (old.days, old.mean_revenue, old.naive_error) == (28, 1000, 1000)
+    assert tuple(new) == ("new", 28, 2, 2, 2)
+
+
+def test_area_under_the_curve_is_exact_for_many_distinct_scores(spark):
+    draw = np.random.default_rng(0)
+    scores = pd.Series(draw.random(20_000))
+    outcomes = scores > draw.random(20_000)
+    scored = spark.createDataFrame(pd.DataFrame({"probability": scores, "label": outcomes * 1.0}))
+
+    assert abs(success.area_under_roc(scored) - area_under_curve(scores, outcomes)) < 1e-9
+
+
+def test_the_most_hired_list_offers_only_new_partners(portfolio_of):
+    hired = {"B1": "123", "B2": "12", "B3": "14"}
+    campaigns = [{"brand_id": b, "influencer_id": f"I{n}"} for b, own in hired.items() for n in own]
+    portfolio = portfolio_of(brands=[{}] * 4, influencers=[{}] * 4, campaigns=campaigns)
+    history = recommendations.partnership_history(
+        portfolio.partnered_campaigns, portfolio.measurements
+    )
+
+    offers = recommendations.most_hired_influencers(portfolio, materialize(history), top=2)
+
+    assert column(offers, "influencer_id") == ["I4", "I3", "I4", "I2", "I3", "I1", "I2"]
+
+
 @pytest.fixture(scope="module")
 def prediction(spark, medium_dir) -> success.SuccessPrediction:
     return success.predict_success(open_rollups(spark, medium_dir))
@@ -102,7 +150,7 @@ def test_success_model_beats_followers_per_budget_on_later_campaigns(spark, medi
     assert (scored.campaign_start_date >= DEFAULT_CUTOFF).all()
     assert scored.probability.between(0, 1).all()
     assert prediction.auc == pytest.approx(
-        area_under_curve(scored.probability, scored.profitable), abs=1e-3
+        area_under_curve(scored.probability, scored.profitable), abs=1e-9
     )
     assert prediction.auc > area_under_curve(rule_of_thumb, scored.profitable) + 0.1
 
@@ -208,3 +256,20 @@ def test_recommendations_foresee_later_partnerships_far_better_than_chance(spark
 
     assert outcomes["model"].foreseen > 4 * chance * outcomes["model"].new_partnerships
     assert outcomes["model"].typical_return > outcomes["most_hired"].typical_return
+
+
+@pytest.mark.parametrize(("session", "folder"), [("spark", "small_dir"), ("spark_at_scale", "odd_dir")])
+def test_correlations_agree_with_pandas(request, session, folder):
+    rollups = open_rollups(*map(request.getfixturevalue, (session, folder)))
+    roi = campaign_roi_scorecard(rollups).select("campaign_id", "roi_pct")
+    measures = rollups.partnered_campaigns.join(roi, "campaign_id").select(correlations.MEASURES)
+    table = measures.toPandas().astype(float)
+
+    rows = correlations.campaign_metric_correlations(rollups).collect()
+
+    assert len(rows) == 45
+    for method in ("pearson", "spearman"):
+        expected = [table.corr(method).loc[row[0], row[1]] for row in rows]
+        found = [math.nan if row[method] is None else row[method] for row in rows]
+        assert found == pytest.approx(expected, abs=1e-9, nan_ok=True)
+    assert all(row.campaigns == len(table[[row[0], row[1]]].dropna()) for row in rows)
