@@ -4,29 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sponsorlens.plans.portfolio import open_raw
+from sponsorlens.plans.portfolio import open_trusted
 
 
 def clean_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per brand, with a parsed onboarding date and uniformly cased city and industry."""
-    return open_raw(spark, data_dir).brands
+    return open_trusted(spark, data_dir).brands
 
 
 def clean_influencers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per influencer, with a filled engagement rate and its high or low flag."""
-    return open_raw(spark, data_dir).influencers
+    return open_trusted(spark, data_dir).influencers
 
 
 def clean_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per campaign, with parsed dates, its duration and the repeat-brand flag."""
-    return open_raw(spark, data_dir).campaigns
+    return open_trusted(spark, data_dir).campaigns
 
 
 def clean_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per measurement, with parsed metrics and its ROI and anomaly flags."""
-    return open_raw(spark, data_dir).performance
+    return open_trusted(spark, data_dir).performance
 
 
 def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per payment, with a parsed date and amount and a uniform status."""
-    return open_raw(spark, data_dir).payments
+    return open_trusted(spark, data_dir).payments

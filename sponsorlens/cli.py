@@ -11,8 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sponsorlens import catalog
+from sponsorlens.jobs.conflicts import load_without_conflicts
 from sponsorlens.jobs.daily_summary import refresh_daily_summary
 from sponsorlens.jobs.dashboards import refresh_dashboards
+from sponsorlens.jobs.date_recovery import DEFAULT_FORMATS, load_with_date_formats
 from sponsorlens.jobs.export import clean_and_export
 from sponsorlens.jobs.ingest import ingest_lines
 from sponsorlens.jobs.key_enforcement import load_with_key_enforcement
@@ -21,7 +23,13 @@ from sponsorlens.jobs.restatements import upsert_performance
 from sponsorlens.jobs.segmentation import export_segments
 from sponsorlens.jobs.validation import report_data_quality
 from sponsorlens.jobs.warehouse import DEFAULT_NAMESPACE, load_warehouse
-from sponsorlens.plans.portfolio import Portfolio, open_clean, open_database, open_raw
+from sponsorlens.plans.portfolio import (
+    TRUST_IDS_SETTING,
+    Portfolio,
+    open_clean,
+    open_database,
+    open_raw,
+)
 from sponsorlens.plans.views import REVENUE_PER_CONVERSION
 from sponsorlens.rfm.metrics import ENTITIES
 from sponsorlens.session import build_session
@@ -59,6 +67,15 @@ _ARGUMENTS = {
     "--entity": {"default": ENTITIES[0], "choices": ENTITIES},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "--redelivery-window": {"help": "forget ids after this long, such as '14 days'"},
+    "--date-format": {
+        "action": "append",
+        "type": lambda rivals: tuple(rivals.split("|")),
+        "help": "a format to accept besides ISO, or rivals such as 'MM/dd/yyyy|dd/MM/yyyy'",
+    },
+    "--trust-ids": {
+        "action": "store_true",
+        "help": "take rows with one id to be copies, which is faster than comparing them",
+    },
     "--output-dir": {"help": "also write the result as Parquet, under its name"},
 }
 
@@ -107,7 +124,7 @@ def _source(spark: SparkSession, args: Namespace) -> Portfolio:
         }
         return open_database(spark, Database(args.source, login))
     if args.raw:
-        return open_raw(spark, args.source, trust_ids=False)
+        return open_raw(spark, args.source)
     return open_clean(spark, args.source)
 
 
@@ -163,6 +180,22 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest_lines(lines, args.output_dir).groupBy("status").count()
 
 
+@_command("recover-dates", "raw_dir", "output_dir", "--date-format")
+def _recover_dates(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the cleaned tables, reading dates in further formats."""
+    formats = args.date_format or DEFAULT_FORMATS
+    readings = load_with_date_formats(open_raw(spark, args.raw_dir), args.output_dir, formats)
+    return readings.groupBy("table_name", "column_name", "date_format").count()
+
+
+@_command("conflicts", "raw_dir", "output_dir")
+def _conflicts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load performance and performance_updates as equals, and quarantine ids that disagree."""
+    tables = ("performance", "performance_updates")
+    deliveries = [parquet.read_raw(spark, args.raw_dir, table) for table in tables]
+    return load_without_conflicts(deliveries, args.output_dir).groupBy("differing_columns").count()
+
+
 @_command("upsert", "source", "raw_dir", "output_dir", "--raw")
 def _upsert(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge performance_updates into a stored performance table."""
@@ -188,11 +221,13 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.result()
 
 
-@_command("report", "name", "raw_dir", "--output-dir")
+@_command("report", "name", "raw_dir", "--output-dir", "--trust-ids")
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute one report from the raw tables."""
     queries = catalog.all_queries()
     if args.name not in queries:
         raise SystemExit(f"no report named {args.name!r}; the list command shows them all")
-    result = queries[args.name](spark, args.raw_dir)
+    session = spark.newSession()
+    session.conf.set(TRUST_IDS_SETTING, args.trust_ids)
+    result = queries[args.name](session, args.raw_dir)
     return parquet.publish(result, args.output_dir, args.name) if args.output_dir else result

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sponsorlens.dashboards import audience, effectiveness, executive, growth, partnerships
+from sponsorlens.dashboards import (
+    audience,
+    comparisons,
+    effectiveness,
+    executive,
+    growth,
+    partnerships,
+)
 from sponsorlens.plans.rollups import open_rollups
 
 
@@ -206,3 +213,13 @@ def growth_readiness_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def executive_growth_risk_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on the growth outlook, with its figures."""
     return growth.executive_growth_risk_outlook(open_rollups(spark, data_dir))
+
+
+def case_blind_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures per status, platform and format, whatever their case and accents."""
+    return comparisons.case_blind_breakdowns(open_rollups(spark, data_dir))
+
+
+def efficiency_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influencers ranked by interactions per follower, and campaigns by cost-effectiveness."""
+    return comparisons.efficiency_rankings(open_rollups(spark, data_dir))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sponsorlens.finance import allocation, benchmarks, payments, roi, trends
-from sponsorlens.plans.portfolio import open_raw
+from sponsorlens.finance import allocation, benchmarks, payments, roi, statements, trends
+from sponsorlens.plans.portfolio import open_trusted
 from sponsorlens.plans.rollups import open_rollups
 
 
@@ -36,9 +36,14 @@ def calendar_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each onboarding cohort that books again, quarter by quarter."""
-    return trends.brand_retention_cohorts(open_raw(spark, data_dir))
+    return trends.brand_retention_cohorts(open_trusted(spark, data_dir))
 
 
 def approx_revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of revenue per measurement, by platform."""
-    return benchmarks.revenue_percentiles(open_raw(spark, data_dir))
+    return benchmarks.revenue_percentiles(open_trusted(spark, data_dir))
+
+
+def brand_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's accrued budget, payments, revenue and unpaid balance, month by month."""
+    return statements.brand_monthly_statement(open_trusted(spark, data_dir))

@@ -6,6 +6,8 @@ number) and too strict (``12.0`` is not an integer), so each cast stands behind
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, StringType
@@ -25,6 +27,16 @@ _PLAIN_INTEGER = r"r'\A\d{1,9}\z'"
 _PLAIN_DECIMAL = r"r'\A-?\d{1,18}+\.?\d{0,18}+\z'"
 _ANY_NUMBER = r"r'\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z'"
 
+# The letters of a date format, and the digits that they stand for.
+_FORMAT_PARTS = {
+    "yyyy": r"\d{4}",
+    "MM": r"\d\d",
+    "dd": r"\d\d",
+    "HH": r"([01]\d|2[0-3])",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
+}
+
 
 def is_missing(column: str) -> Column:
     """Whether the text is null, empty or exactly one of the markers. Spaces are not missing."""
@@ -49,6 +61,23 @@ def parse(column: str, data_type: DataType) -> Column:
     raise TypeError(f"cannot parse text as {data_type.simpleString()}")
 
 
+def parse_date(column: str, date_format: str) -> Column:
+    """The day that a text spells in exactly this format, such as ``dd.MM.yyyy HH:mm``, else null.
+
+    A time of day must be real and is dropped. Signs other than letters stand for themselves.
+    """
+    parts = re.findall("|".join([*_FORMAT_PARTS, "."]), date_format, re.DOTALL)
+    day_parts = ("yyyy", "MM", "dd")
+    has_stray_letter = any(part.isalpha() and part != "T" for part in set(parts) - set(_FORMAT_PARTS))
+    if has_stray_letter or any(parts.count(part) != 1 for part in day_parts):
+        raise ValueError(f"{date_format!r} needs yyyy, MM and dd once, and may have HH, mm and ss")
+
+    pattern = "".join(_FORMAT_PARTS.get(part) or re.escape(part) for part in parts)
+    pieces = (f"substr({column}, {date_format.index(part) + 1}, {len(part)})" for part in day_parts)
+    iso = f"concat_ws('-', {', '.join(pieces)})"
+    return F.when(F.col(column).rlike(rf"\A{pattern}\z"), F.expr(_date(iso)))
+
+
 def _is_missing(column: str) -> str:
     markers = ", ".join(f"'{marker}'" for marker in ("", *MISSING_MARKERS))
     return f"({column} IS NULL OR {column} IN ({markers}))"

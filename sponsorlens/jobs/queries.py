@@ -9,36 +9,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sponsorlens.jobs import key_enforcement
+from sponsorlens.jobs.conflicts import load_without_conflicts
 from sponsorlens.jobs.daily_summary import refresh_daily_summary
 from sponsorlens.jobs.dashboards import refresh_dashboards
+from sponsorlens.jobs.date_recovery import load_with_date_formats
 from sponsorlens.jobs.ingest import ingest_lines
 from sponsorlens.jobs.restatements import upsert_performance
 from sponsorlens.jobs.segmentation import export_segments
 from sponsorlens.jobs.validation import report_data_quality
-from sponsorlens.plans.portfolio import open_raw
+from sponsorlens.plans.portfolio import open_raw, open_trusted
 from sponsorlens.sources.parquet import read_raw
 from sponsorlens.sources.scratch import scratch_folder
 
 
 def load_with_key_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned tables under their foreign keys, and list the rows that were refused."""
-    portfolio = open_raw(spark, data_dir, trust_ids=False)
+    portfolio = open_raw(spark, data_dir)
     return key_enforcement.load_with_key_enforcement(portfolio, scratch_folder(spark))
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ten integrity checks and count the violations of each."""
-    return report_data_quality(open_raw(spark, data_dir, trust_ids=False), scratch_folder(spark))
+    return report_data_quality(open_raw(spark, data_dir), scratch_folder(spark))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the datasets of all five dashboard pages and count their rows."""
-    return refresh_dashboards(open_raw(spark, data_dir), scratch_folder(spark))
+    return refresh_dashboards(open_trusted(spark, data_dir), scratch_folder(spark))
 
 
 def rfm_campaign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, label and export the campaigns by recency, frequency and monetary value."""
-    return export_segments(open_raw(spark, data_dir), "campaign_id", scratch_folder(spark)).segments
+    return export_segments(open_trusted(spark, data_dir), "campaign_id", scratch_folder(spark)).segments
 
 
 def ingest_performance_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +51,21 @@ def ingest_performance_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def performance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the performance table, merge the update feed into it and read it back."""
     updates = read_raw(spark, data_dir, "performance_updates")
-    return upsert_performance(open_raw(spark, data_dir), updates, scratch_folder(spark))
+    return upsert_performance(open_trusted(spark, data_dir), updates, scratch_folder(spark))
 
 
 def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily totals, apply the update feed and show how each day's revenue moved."""
     updates = read_raw(spark, data_dir, "performance_updates")
-    return refresh_daily_summary(open_raw(spark, data_dir), updates, scratch_folder(spark))
+    return refresh_daily_summary(open_trusted(spark, data_dir), updates, scratch_folder(spark))
+
+
+def date_format_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the tables with further date formats, and list what each unread date became."""
+    return load_with_date_formats(open_raw(spark, data_dir), scratch_folder(spark))
+
+
+def measurement_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load measurements and updates as equals, and list the versions of ids that disagree."""
+    deliveries = [read_raw(spark, data_dir, name) for name in ("performance", "performance_updates")]
+    return load_without_conflicts(deliveries, scratch_folder(spark))

@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sponsorlens.network import graph, size
-from sponsorlens.plans.portfolio import open_raw
+from sponsorlens.plans.portfolio import open_trusted
 
 
 def partnership_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of brands and influencers that shared campaigns connect."""
-    return graph.partnership_components(open_raw(spark, data_dir))
+    return graph.partnership_components(open_trusted(spark, data_dir))
 
 
 def partnership_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each brand and influencer is among all partnerships."""
-    return graph.partnership_network_rank(open_raw(spark, data_dir))
+    return graph.partnership_network_rank(open_trusted(spark, data_dir))
 
 
 def approx_network_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated active campaigns, brands and influencers per month, per year and overall."""
-    return size.approx_network_size(open_raw(spark, data_dir))
+    return size.approx_network_size(open_trusted(spark, data_dir))

@@ -5,29 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sponsorlens.plans import views
-from sponsorlens.plans.portfolio import open_raw
+from sponsorlens.plans.portfolio import open_trusted
 
 
 def vw_executive_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measurement with its campaign, brand and influencer."""
-    return views.executive_analytics(open_raw(spark, data_dir))
+    return views.executive_analytics(open_trusted(spark, data_dir))
 
 
 def vw_campaign_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measurement with its click-through rate, conversion rate and return on budget."""
-    return views.campaign_effectiveness(open_raw(spark, data_dir))
+    return views.campaign_effectiveness(open_trusted(spark, data_dir))
 
 
 def vw_brand_influencer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements with the brand and influencer that produced them."""
-    return views.brand_influencer_value(open_raw(spark, data_dir))
+    return views.brand_influencer_value(open_trusted(spark, data_dir))
 
 
 def vw_audience_traffic_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated reach and interaction counters with their campaign and partners."""
-    return views.audience_traffic_quality(open_raw(spark, data_dir))
+    return views.audience_traffic_quality(open_trusted(spark, data_dir))
 
 
 def vw_growth_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements with their total engagement and proxy revenue."""
-    return views.growth_strategy(open_raw(spark, data_dir))
+    return views.growth_strategy(open_trusted(spark, data_dir))

@@ -4,66 +4,66 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sponsorlens.plans.portfolio import open_raw
+from sponsorlens.plans.portfolio import open_raw, open_trusted
 from sponsorlens.quality import checks, profiles, raw
 
 
 def raw_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, valid and invalid values of each raw date and number column."""
-    return raw.raw_value_report(open_raw(spark, data_dir))
+    return raw.raw_value_report(open_trusted(spark, data_dir))
 
 
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that were delivered more than once."""
-    return raw.duplicate_ids(open_raw(spark, data_dir))
+    return raw.duplicate_ids(open_trusted(spark, data_dir))
 
 
 def duplicate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw table, the exact copies and the ids whose rows disagree."""
-    return raw.duplicate_row_counts(open_raw(spark, data_dir))
+    return raw.duplicate_row_counts(open_trusted(spark, data_dir))
 
 
 def key_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows that break each primary and foreign key."""
-    return raw.key_constraint_audit(open_raw(spark, data_dir))
+    return raw.key_constraint_audit(open_trusted(spark, data_dir))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand, influencer and campaign ids that are used but do not exist."""
-    return checks.orphan_references(open_raw(spark, data_dir))
+    return checks.orphan_references(open_trusted(spark, data_dir))
 
 
 def invalid_campaign_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaigns whose end lies before their start."""
-    return checks.invalid_campaign_dates(open_raw(spark, data_dir))
+    return checks.invalid_campaign_dates(open_trusted(spark, data_dir))
 
 
 def null_budget_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaigns that have no budget."""
-    return checks.null_budget_campaigns(open_raw(spark, data_dir))
+    return checks.null_budget_campaigns(open_trusted(spark, data_dir))
 
 
 def suspect_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements with negative revenue, or with revenue but no impressions."""
     # Comparing whole rows lets Spark filter first, so that only the suspects are shuffled.
-    return checks.suspect_revenue_rows(open_raw(spark, data_dir, trust_ids=False))
+    return checks.suspect_revenue_rows(open_raw(spark, data_dir))
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, type and completeness of every cleaned column."""
-    return profiles.schema_profile(open_raw(spark, data_dir))
+    return profiles.schema_profile(open_trusted(spark, data_dir))
 
 
 def critical_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that lack a business-critical value, per table and main view."""
-    return profiles.critical_null_audit(open_raw(spark, data_dir))
+    return profiles.critical_null_audit(open_trusted(spark, data_dir))
 
 
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the cleaned tables beside those of the two main views."""
-    return profiles.row_count_reconciliation(open_raw(spark, data_dir))
+    return profiles.row_count_reconciliation(open_trusted(spark, data_dir))
 
 
 def measurement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each campaign's days that were measured, and its revenue outside them."""
-    return profiles.measurement_coverage(open_raw(spark, data_dir))
+    return profiles.measurement_coverage(open_trusted(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sponsorlens.plans.portfolio import open_raw
+from sponsorlens.plans.portfolio import open_trusted
 from sponsorlens.rfm import segments
 from sponsorlens.rfm.clusters import cluster_entities
 from sponsorlens.rfm.metrics import rfm_metrics
@@ -13,32 +13,32 @@ from sponsorlens.rfm.scoring import score_approximately
 
 def rfm_brand_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM scores and segments of the brands, who are the paying customers."""
-    return segments.rfm_segments(open_raw(spark, data_dir), "brand_id")
+    return segments.rfm_segments(open_trusted(spark, data_dir), "brand_id")
 
 
 def rfm_influencer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM scores and segments of the influencers, to show whom to keep and whom to win back."""
-    return segments.rfm_segments(open_raw(spark, data_dir), "influencer_id")
+    return segments.rfm_segments(open_trusted(spark, data_dir), "influencer_id")
 
 
 def rfm_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, revenue share and budget of each campaign segment."""
-    return segments.segment_profile(open_raw(spark, data_dir))
+    return segments.segment_profile(open_trusted(spark, data_dir))
 
 
 def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How campaigns moved between segments in the last 90 days."""
-    return segments.segment_migration(open_raw(spark, data_dir))
+    return segments.segment_migration(open_trusted(spark, data_dir))
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign segments from sketched quintiles, for when exact ranks cost too much."""
-    return score_approximately(rfm_metrics(open_raw(spark, data_dir)))
+    return score_approximately(rfm_metrics(open_trusted(spark, data_dir)))
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's learned cluster next to its rule-based segment."""
-    ruled = segments.rfm_segments(open_raw(spark, data_dir))
+    ruled = segments.rfm_segments(open_trusted(spark, data_dir))
     return cluster_entities(
         ruled.select("campaign_id", "recency", "frequency", "monetary", "segment")
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sponsorlens.plans.portfolio import open_raw
+from sponsorlens.plans.portfolio import open_trusted
 from sponsorlens.sources.parquet import stream_raw
 from sponsorlens.sources.scratch import scratch_folder
 from sponsorlens.streaming.base import StreamingJob
@@ -42,5 +42,5 @@ def stream_update_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_once(kind: type[StreamingJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    job = kind(open_raw(spark, data_dir), scratch_folder(spark))
+    job = kind(open_trusted(spark, data_dir), scratch_folder(spark))
     return job.drain(stream_raw(spark, data_dir, job.source_table))
