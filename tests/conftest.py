@@ -52,12 +52,20 @@ def spark_at_scale(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def irregular_dir() -> str:
+    """An optional sample with many nulls and repeated rows."""
+    if not Path(folder := _sample_folder("odd")).is_dir():
+        pytest.skip(f"there is no sample in {folder}")
+    return folder
 
 
 @pytest.fixture(scope="session")
@@ -86,3 +94,9 @@ def portfolio_of(spark: SparkSession, tmp_path_factory) -> Callable[..., RawPort
 @pytest.fixture
 def rollups_of(portfolio_of) -> Callable[..., Rollups]:
     return lambda **tables: Rollups(portfolio_of(**tables))
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
