@@ -24,7 +24,7 @@ _ROWS_PER_PRODUCT = 128
 
 
 class Level(NamedTuple):
-    """The nodes of one level. Node ``i`` has ``child_counts[i]`` children from ``first_child[i]``."""
+    """The nodes of one level. Each has ``child_counts`` children, starting at ``first_child``."""
 
     centres: np.ndarray
     radii: np.ndarray

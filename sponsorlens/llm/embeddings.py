@@ -113,7 +113,8 @@ def _with_cells(vectors: DataFrame, pivots: Directions) -> DataFrame:
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = Directions(_matrix(batch["embedding"]))
-            cells, distances = points.nearest(np.arange(len(points)), pivots, np.arange(len(pivots)))
+            rows, columns = np.arange(len(points)), np.arange(len(pivots))
+            cells, distances = points.nearest(rows, pivots, columns)
             with_cells = batch.append_column("cell", pa.array(cells))
             yield with_cells.append_column("distance", pa.array(distances))
 

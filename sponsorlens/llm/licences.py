@@ -21,7 +21,9 @@ MAX_TEMPLATE_CHARS = 5_000_000
 
 # A passage is a possible notice if it speaks of licensing at all.
 _SPEAKS_OF_LICENSING = "(?i)licen[cs]|copyright|rights reserved|permission|public domain|ed under"
-_LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
+_LICENCE_FILE = (
+    r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
+)
 
 
 def scan_licences(
@@ -111,7 +113,7 @@ def _own_licences(
 
 
 def _best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
-    """The ``licence``, ``cosine`` and matching weight (``evidence``) of each notice's best template.
+    """``licence``, ``cosine`` and matching weight (``evidence``) of each notice's best template.
 
     Inverse document frequencies count the licences whose templates use a term, and at least one.
     """

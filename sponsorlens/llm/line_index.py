@@ -34,7 +34,11 @@ class LineIndex:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, runs_per_level: int = 3, buckets: int | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        runs_per_level: int = 3,
+        buckets: int | None = None,
     ):
         if runs_per_level < 2:
             raise ValueError("a level must hold at least two runs")

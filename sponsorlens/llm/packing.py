@@ -40,7 +40,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     if capacity + 1 in counts:
         raise ValueError(f"{counts[capacity + 1]} pieces are longer than {capacity} tokens")
 
-    slots = summary_table(pieces.sparkSession, _slot_runs(plan_layouts(counts, capacity)), _SLOT_RUNS)
+    layouts = plan_layouts(counts, capacity)
+    slots = summary_table(pieces.sparkSession, _slot_runs(layouts), _SLOT_RUNS)
     placed = (
         _ranked_within_length(stored, counts)
         .join(F.broadcast(slots), "length")
@@ -91,7 +92,7 @@ def _ranked_within_length(stored: DataFrame, counts: Mapping[int, int]) -> DataF
     per_slice = max(1.0, sum(counts.values()) / (16 * shuffle_partitions(spark)))
     slices = [(length, math.ceil(count / per_slice)) for length, count in counts.items()]
     sliced = (
-        stored.join(F.broadcast(summary_table(spark, slices, "length bigint, slices int")), "length")
+        stored.join(F.broadcast(summary_table(spark, slices, "length long, slices int")), "length")
         .withColumn("position", F.xxhash64(F.col(ROW).cast("string")))
         .withColumn("slice", F.pmod("position", "slices"))
     )

@@ -89,11 +89,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     with temporary_folder(spark) as monolithic:
         written = warc.write_archives(read_table(spark, folder, "pages"), monolithic)
         archives = warc.normalise_archives(written, scratch_folder(spark))
-    holds_payload = F.col("record_type") == "response"
+    held = F.when(F.col("record_type") == "response", F.col("payload"))
     return warc.read_records(warc.read_index(archives)).select(
         warc.page_id_of(F.col("record_id")).alias("page_id"),
-        F.coalesce(F.when(holds_payload, F.length("payload")), "stated_bytes").alias("payload_bytes"),
-        F.coalesce(F.when(holds_payload, F.sha1("payload")), "stated_digest").alias("payload_digest"),
+        F.coalesce(F.length(held), "stated_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha1(held), "stated_digest").alias("payload_digest"),
         "record_type",
         warc.page_id_of(F.col("refers_to")).alias("refers_to"),
     )

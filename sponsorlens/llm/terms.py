@@ -67,7 +67,7 @@ def term_frequencies(
     cells.sort()
     bounds = run_bounds(cells)
     rows, found = np.divmod(cells[bounds[:-1]], width)
-    # Plain counts would let long texts gather stray hits, and shares let one word decide short ones.
+    # Plain counts let long texts gather stray hits, and shares let one word decide a short text.
     values = np.diff(bounds) / np.sqrt(word_counts[rows])
     return SparseRows(rows, found, values, (len(texts), len(vocabulary))), vocabulary
 

@@ -125,7 +125,7 @@ def _term_scores(examples: DataFrame, categories: int) -> DataFrame:
             }
             yield pa.record_batch({"term": terms, **sums})
 
-    names = [f"{side}_{number}" for number in range(categories) for side in ("positive", "negative")]
+    names = [f"{side}_{n}" for n in range(categories) for side in ("positive", "negative")]
     sums = (
         examples.mapInArrow(tally, ", ".join(["term string", *(f"{name} float" for name in names)]))
         .groupBy("term")
@@ -142,7 +142,7 @@ def _term_scores(examples: DataFrame, categories: int) -> DataFrame:
 
 
 def _feature_rows(examples: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """The examples with ``columns`` and ``values`` in place of the text, and a fixed ``position``."""
+    """The examples with ``columns`` and ``values`` for their text, and a fixed ``position``."""
 
     def featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = pa.array(terms, pa.string())

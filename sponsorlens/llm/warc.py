@@ -113,7 +113,7 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 4) -> Data
 
 
 def read_index(archives: DataFrame) -> DataFrame:
-    """``archive``, ``offset``, ``length``, ``record_type``, ``record_id`` and ``url`` per record."""
+    """Per record: ``archive``, ``offset``, ``length``, ``record_type``, ``record_id``, ``url``."""
 
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         for row in _rows(batches):

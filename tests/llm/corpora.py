@@ -12,7 +12,8 @@ from sponsorlens.operators.tables import summary_table
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING_NAMES = (
-    "row", "key", "digest", "count", "rank", "slice", "position", "dropped", "facts", "rate", "seed",
+    "row", "key", "digest", "count", "rank", "slice", "position", "dropped", "facts", "rate",
+    "seed", "layer", "block", "shard", "cell", "notice", "inherited", "original", "keeper",
     "copies", "size", "file", "directory", "own", "payload", "node", "_slice", "_slices", "a.b",
 )
 

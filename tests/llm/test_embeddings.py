@@ -90,5 +90,9 @@ def test_odd_vectors_and_ids(spark):
 
     assert found[:12] == [(at, 0, at, True) for at in range(12)]
     assert found[12:] == [
-        (20, 1, 20, True), (21, 1, 20, False), (22, 1, 22, True), (23, 1, 22, False), (24, 0, 24, True)
+        (20, 1, 20, True),
+        (21, 1, 20, False),
+        (22, 1, 22, True),
+        (23, 1, 22, False),
+        (24, 0, 24, True),
     ]

@@ -15,7 +15,7 @@ from tests.builders import tuples
 from tests.llm import corpora
 
 TITLE = "River levels fall"
-FIRST = "The river fell overnight, and by dawn, crews had reopened two roads. More will follow soon."
+FIRST = "The river fell overnight, and by dawn, crews had reopened two roads. More will follow."
 SECOND = "Engineers, who had feared for the bridge, found it sound. Still, the ferry stays in port."
 STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 BLOCKS = [TITLE, FIRST, "Yes.", SECOND]
@@ -25,14 +25,15 @@ LINKS = "<ul>" + '<li><a href="/s">A section of this site</a></li>' * 8 + "</ul>
 REMARKS = f"<div class=k7><p>{OTHER} {OTHER}</p></div>" * 6
 
 LAYOUTS = {
-    "semantic": f"""<header><h1>The Daily</h1>{LINKS}</header><nav>{LINKS}</nav><main><article>{STORY}
+    "semantic": f"""<header><h1>The Daily</h1>{LINKS}</header><nav>{LINKS}</nav>
+        <main><article>{STORY}
         </article><aside><p>{OTHER * 9}</p></aside></main><footer>{OTHER}</footer>""",
     "named": f"""<div id="cookie-bar"><p>{OTHER}</p></div><div class="page has-sidebar">
         <div class="text">{STORY}</div><div class="sideBar"><p>{OTHER * 9}</p></div></div>""",
     "meaningless classes": f"""<div class=a1>{LINKS}</div><div class=a2><p>{OTHER}</p></div>
         <div class=a3>{STORY}</div><div class=a4><h3>Readers say</h3>{REMARKS}</div>""",
     "no classes": f"<div>{LINKS}</div><div>{STORY}</div><div><p>{OTHER}</p></div>",
-    "table": f"""<table><tr><td colspan=2>{OTHER}<tr><td>{LINKS}<td>{STORY}<tr><td><p>{OTHER}</table>""",
+    "table": f"<table><tr><td colspan=2>{OTHER}<tr><td>{LINKS}<td>{STORY}<tr><td><p>{OTHER}",
     "flat": f"<body>{LINKS}{STORY}<div>{OTHER}</div><form><p>{OTHER}</p><button>Go</button></form>",
     "inserts": f"""<article><header><h1>{TITLE}</h1><p>By a reporter</p></header><p>{FIRST}</p>
         <div class="ad-slot"><p>{OTHER}</p></div><p>Yes.</p><div>{OTHER}</div><p>{SECOND}</p>{LINKS}
@@ -43,7 +44,8 @@ LAYOUTS = {
         <div class=y><p>Yes.</p></div><div class=y><p>{SECOND}</p></div></div><div>{OTHER}</div>""",
     "paragraphs as divs": f"""<div class=x><h1>{TITLE}</h1><div>{FIRST}</div><div>Yes.</div>
         <div>{SECOND}</div></div><div class=z>{OTHER}</div>""",
-    "line breaks": f"<div><h1>{TITLE}</h1>{FIRST}<br><br>Yes.<br/>\n<br/>{SECOND}</div><div>Bye.</div>",
+    "line breaks": f"""<div><h1>{TITLE}</h1>{FIRST}<br><br>Yes.<br/>
+        <br/>{SECOND}</div><div>Bye.</div>""",
     "sections": f"""<article><h1>{TITLE}</h1><section><p>{FIRST}</p></section><section><p>Yes.</p>
         </section><section><p>{SECOND}</p></section></article><section><p>{OTHER}</p></section>""",
     "comments beside it": f"""<main><div class=x>{STORY}</div><div class=y><h2>Six remarks</h2>
@@ -71,7 +73,7 @@ def test_lists_quotes_and_tables_of_the_article_stay():
         ("<P>a &amp;lt; &#233;&#xE9; &copy b\n\t c", "a &lt; éé © b c"),
         ("<p>un<b>bro</b>ken <a href='x>y'>link</a>, and<br>more", "unbroken link, and more"),
         ("<p>a<script>var t='</p><p>b';</script><style>p{}</style><!-- <p>c -->d", "ad"),
-        ("<p>1 < 2 > 0 <svg><text>icon</text></svg><span hidden>no</span>yes</i></div>", "1 < 2 > 0 yes"),
+        ("<p>1 < 2 > 0 <svg><g>icon</g></svg><span hidden>no</span>yes</i></div>", "1 < 2 > 0 yes"),
         ("<title>Tab</title><p><b>open<br><p>next<script>never closed", "open\n\nnext"),
         ("no markup at all", "no markup at all"),
         (f"<nav>{LINKS}</nav><article></article><footer>{OTHER}</footer>", ""),

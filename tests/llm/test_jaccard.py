@@ -57,7 +57,8 @@ def test_classes_agree_with_all_pairs(request, session, percent, block_size):
 
 
 def test_one_row_of_each_class_and_id_stays_with_its_columns(spark):
-    rows = [(None, "a"), (1, "same"), (1, "same"), (2, "SAME"), (3, "a"), (3, "b"), (4, None), (5, None)]
+    rows = [(None, "a"), (1, "same"), (1, "same"), (2, "SAME"), (3, "a"), (3, "b")]
+    rows += [(4, None), (5, None)]
 
     kept = drop_near_duplicates(corpora.with_clashing_columns(corpora.rows_of(spark, rows)))
 

@@ -80,7 +80,8 @@ def test_files_inherit_from_the_nearest_licence_file(request, session):
         ("application/c.c", "int c;"),
         (None, "int d;"),
     ]
-    files = summary_table(request.getfixturevalue(session), rows, FILES).selectExpr("*", "0 licence")
+    files = summary_table(request.getfixturevalue(session), rows, FILES)
+    files = files.selectExpr("*", "0 AS licence")
 
     found = scan_licences(corpora.with_clashing_columns(files))
 
@@ -101,7 +102,7 @@ def test_files_inherit_from_the_nearest_licence_file(request, session):
 
 
 def test_cosine_agrees_with_dense_vectors_and_the_root_passes_on(spark):
-    templates = {"A": "licence alpha alpha shared", "B": "licence beta shared", "C": "licence gamma"}
+    templates = {"A": "licence alpha alpha shared", "B": "licence beta shared", "C": "licence c"}
     notice = "licence alpha shared shared unknown"
 
     def vector(text: str) -> dict[str, float]:
@@ -116,6 +117,7 @@ def test_cosine_agrees_with_dense_vectors_and_the_root_passes_on(spark):
     cosine = product / math.hypot(*one.values()) / math.hypot(*other.values())
     files = summary_table(spark, [("LICENSE", notice), ("a/b", "")], FILES)
 
-    found = scan_licences(files, summary_table(spark, templates.items(), "licence string, text string"))
+    own_templates = summary_table(spark, templates.items(), "licence string, text string")
+    found = scan_licences(files, own_templates)
 
     assert tuples(found.select("licence", "cosine")) == [("A", pytest.approx(cosine, abs=1e-6))] * 2

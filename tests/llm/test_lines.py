@@ -33,7 +33,8 @@ def without_repeats(texts: list[str | None]) -> list[tuple[int, str, int, int]]:
 @pytest.mark.parametrize(("session", "batches"), [("spark", 1), ("spark_at_scale", 7)])
 def test_result_agrees_with_counting_lines(request, session, batches):
     draw = random.Random(2)
-    common = [corpora.prose(draw, 12) for _ in range(25)] + ["é" * 39, "🎉" * 40, "É" * 40, "é" * 40, ""]
+    common = [corpora.prose(draw, 12) for _ in range(25)]
+    common += ["é" * 39, "🎉" * 40, "É" * 40, "é" * 40, ""]
 
     def line() -> str:
         text = draw.choice(common) if draw.random() < 0.5 else corpora.prose(draw, 10)
@@ -101,5 +102,5 @@ def test_runs_are_merge_joined_without_being_shuffled(spark, tmp_path, capsys):
     index.unseen(lines).explain()
 
     plan = capsys.readouterr().out
-    assert (plan.count("SortMergeJoin"), plan.count("LeftAnti"), plan.count("Exchange")) == (2, 2, 1)
+    assert [plan.count(step) for step in ("SortMergeJoin", "LeftAnti", "Exchange")] == [2, 2, 1]
     assert index.unseen(lines).count() == 3

@@ -20,7 +20,7 @@ def targets_by_resharing(sizes: dict[str | None, int]) -> dict[str | None, float
     weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(order)}
     targets, left = {}, 1.5 * sum(sizes.values())
     while True:
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {source: left * weights[source] / sum(weights.values()) for source in weights}
         over = [source for source in shares if shares[source] > 2 * sizes[source]]
         if not over:
             return targets | shares
@@ -55,7 +55,7 @@ def test_mix_meets_the_targets_of_repeated_resharing(request, session):
 
 def test_given_weights_and_a_single_seed(spark):
     sizes = spark.range(30_000).selectExpr("id AS doc_id", "string(id % 3) AS source", "1L AS size")
-    weights = summary_table(spark, [("0", 3.0), ("1", 1.0), ("9", 5.0)], "source string, weight double")
+    weights = summary_table(spark, [("0", 3), ("1", 1), ("9", 5)], "source string, weight int")
 
     plan = plan_mix(sizes, weights, budget=1, max_rate=4, seeds=[7])
 

@@ -55,7 +55,8 @@ def test_sequences_hold_every_document_whole(spark):
     texts = [corpora.prose(draw, draw.randint(1, 40)) for _ in range(300)]
     texts += [*AWKWARD_TEXTS, corpora.prose(draw, 20_000), "a " * 63, "a " * 64]
 
-    packed = pack_pieces(tokens.token_pieces(corpora.documents(spark, texts), tokenizer_path(), 64), 64)
+    documents = corpora.documents(spark, texts)
+    packed = pack_pieces(tokens.token_pieces(documents, tokenizer_path(), 64), 64)
 
     pieces = sorted(packed.collect())
     assembled = assemble_sequences(packed).collect()
@@ -77,7 +78,8 @@ def test_repeated_rows_get_places_of_their_own_and_empty_ones_none(spark_at_scal
 
     packed = pack_pieces(corpora.with_clashing_columns(pieces.selectExpr("*", "'x' AS offset")), 10)
 
-    assert tuples(packed.select("sequence_id", "offset")) == [(0, 0), (1, 0), (1, 5), (2, 0), (2, 5)]
+    places = [(0, 0), (1, 0), (1, 5), (2, 0), (2, 5)]
+    assert tuples(packed.select("sequence_id", "offset")) == places
     corpora.assert_clashing_columns_survive(packed)
 
 
@@ -90,7 +92,9 @@ def test_an_overlong_piece_is_refused(spark):
 def test_layouts_use_exactly_the_available_pieces(seed):
     draw = random.Random(seed)
     capacity = draw.randint(1, 90)
-    counts = Counter({draw.randint(1, capacity): draw.choice([1, 2, 7, 10**9]) for _ in range(seed)})
+    counts = Counter(
+        {draw.randint(1, capacity): draw.choice([1, 2, 7, 10**9]) for _ in range(seed)}
+    )
 
     used = Counter()
     for layout in plan_layouts(counts, capacity):

@@ -86,4 +86,5 @@ def test_matches_agree_with_all_pairs(request, session, threshold, block_size):
 
 
 def test_no_documents_have_no_matches(spark):
-    assert [found.count() for found in spotsigs.match_documents(corpora.documents(spark, []))] == [0, 0]
+    matches = spotsigs.match_documents(corpora.documents(spark, []))
+    assert (matches.members.count(), matches.pairs.count()) == (0, 0)

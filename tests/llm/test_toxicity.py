@@ -56,7 +56,8 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, medium_dir):
 
     held_out = score_toxicity(documents.join(labels.where("doc_id % 4 = 0"), "doc_id"), trained)
 
-    shares = dict(held_out.selectExpr("toxic", "int(rejected) r").groupBy("toxic").avg("r").collect())
+    verdicts = held_out.selectExpr("toxic", "int(rejected) AS rejected")
+    shares = dict(verdicts.groupBy("toxic").avg("rejected").collect())
     assert shares[1] >= 0.7 and shares[0] <= 0.02
 
 
@@ -64,7 +65,8 @@ def test_odd_rows_are_each_scored_on_their_whole_text(spark, model):
     long = corpora.prose(random.Random(1), 20_000)
     rows = [(None, "GROBNIK, blorp!"), (1, None), (1, None), (2, " \n"), (3, long)]
     rows.append((4, long + " thwomp zapwick" * 200))
-    frame = corpora.with_clashing_columns(corpora.rows_of(spark, rows).selectExpr("*", "1 rejected"))
+    frame = corpora.rows_of(spark, rows).selectExpr("*", "1 AS rejected")
+    frame = corpora.with_clashing_columns(frame)
 
     scored = score_toxicity(frame, model)
 
@@ -76,7 +78,7 @@ def test_odd_rows_are_each_scored_on_their_whole_text(spark, model):
 
 def test_without_a_positive_label_nothing_is_rejected(spark):
     documents = corpora.documents(spark, corpora.ODD_TEXTS)
-    labels = summary_table(spark, [(0, 0), (3, None), (99, 1), (None, 1)], "doc_id bigint, toxic int")
+    labels = summary_table(spark, [(0, 0), (3, None), (99, 1), (None, 1)], "doc_id long, toxic int")
     scored = score_toxicity(documents, train_toxicity(documents, labels, ["toxic"]))
     assert {(row.toxic_probability, row.rejected) for row in scored.collect()} == {(0, False)}
 

@@ -13,7 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sponsorlens.llm import warc
-from sponsorlens.llm.warc_files import INDEX_SUFFIX, DamagedArchive, format_record, rewrite_in_members
+from sponsorlens.llm.warc_files import (
+    INDEX_SUFFIX,
+    DamagedArchive,
+    format_record,
+    rewrite_in_members,
+)
 from sponsorlens.operators.tables import summary_table
 from tests.builders import column, tuples
 from tests.llm import corpora
@@ -71,7 +76,8 @@ def test_foreign_archives_are_normalised_once_and_read_selectively(spark, tmp_pa
     for path, content in zip(paths, [FORMS["monolithic"](), b""]):
         path.parent.mkdir()
         path.write_bytes(content)
-    listing = summary_table(spark, [(str(path),) for path in paths * 2] + [(None,)], "archive string")
+    names = [(str(path),) for path in paths * 2]
+    listing = summary_table(spark, [*names, (None,)], "archive string")
 
     for _ in range(2):
         archives = warc.normalise_archives(listing, str(tmp_path / "out"))
@@ -88,7 +94,8 @@ def test_pages_round_trip_with_revisits(request, tmp_path, session):
     bodies = [None, "", below, below, long, *[at_limit] * 20]
     rows = [(page_id, "http://example.org/", body) for page_id, body in enumerate(bodies)]
     rows += [rows[-1], (None, "x", "x"), (-1, None, "a"), (-2, "http://é/\r\nWARC-Type: x", "b")]
-    pages = summary_table(request.getfixturevalue(session), rows, "page_id long, url string, html string")
+    schema = "page_id bigint, url string, html string"
+    pages = summary_table(request.getfixturevalue(session), rows, schema)
     captured = datetime(2024, 5, 6, tzinfo=timezone.utc)
 
     written = warc.write_archives(
@@ -106,6 +113,7 @@ def test_pages_round_trip_with_revisits(request, tmp_path, session):
         payload, is_revisit = (body or "").encode(), 5 <= row[0] < 24
         expected = ("revisit", 24, b"") if is_revisit else ("response", None, payload)
         assert (row.record_type, row[1], row.payload) == expected
-        assert (row.stated_bytes, row.stated_digest) == (len(payload), hashlib.sha1(payload).hexdigest())
+        assert row.stated_bytes == len(payload)
+        assert row.stated_digest == hashlib.sha1(payload).hexdigest()
         assert row.date == "2024-05-06T00:00:00Z"
     assert tuples(written.agg(F.sum("records").alias("n"))) == [(27,)]
