@@ -10,7 +10,7 @@ from sponsorlens.dashboards.partnerships import influencer_efficiency
 from sponsorlens.functions.arithmetic import money, ratio
 from sponsorlens.operators.joins import lookup_join
 from sponsorlens.operators.ordering import running_totals
-from sponsorlens.operators.tables import summarize, union_all
+from sponsorlens.operators.tables import labelled, summarize, union_all
 from sponsorlens.plans.rollups import Rollups
 from sponsorlens.sources.scratch import materialize
 
@@ -23,9 +23,10 @@ def case_blind_breakdowns(rollups: Rollups, collation: str = "UNICODE_CI_AI") ->
     A group is labelled with the spelling that most of its campaigns use. Campaigns without a format
     are left out of that dimension, and a blank format has no engagement per impression.
     """
+    campaigns = rollups.partnered_campaigns
     pairs = ", ".join(f"'{name}', {name}" for name in BREAKDOWN_DIMENSIONS)
     stacked = (
-        rollups.partnered_campaigns.selectExpr("*", f"explode(map({pairs})) AS (dimension, spelling)")
+        campaigns.selectExpr("*", f"explode(map({pairs})) AS (dimension, spelling)")
         .where("spelling IS NOT NULL OR dimension != 'campaign_type'")
         .withColumn("bar", F.collate("spelling", collation))
     )
@@ -36,15 +37,15 @@ def case_blind_breakdowns(rollups: Rollups, collation: str = "UNICODE_CI_AI") ->
         "rated_rows": "sum(measurements) FILTER (WHERE engagement_rate IS NOT NULL)",
     }
     # One pass yields a row per spelling and a row per influencer; only the former are added up.
-    bar = ["dimension", "bar"]
+    bar, is_spelling = ["dimension", "bar"], F.col("influencer_id").isNull()
     members = stacked.groupingSets(
         [[*bar, "spelling"], [*bar, "influencer_id"]], *bar, "spelling", "influencer_id"
-    ).agg(*(F.expr(f"IF(influencer_id IS NULL, {sql}, NULL) AS {name}") for name, sql in totals.items()))
+    ).agg(*(F.when(is_spelling, F.expr(sql)).alias(name) for name, sql in totals.items()))
     named = {
         "label": "min_by(spelling, struct(-campaigns, spelling)) FILTER (WHERE campaigns > 0)",
         "influencer_count": "count(influencer_id)",
     }
-    is_blank_type = "dimension = 'campaign_type' AND trim(label) = ''"
+    reach = "IF(dimension = 'campaign_type' AND trim(label) = '', NULL, impressions)"
     return summarize(members, bar, named | {name: f"sum({name})" for name in totals}).select(
         "dimension",
         "label",
@@ -52,7 +53,7 @@ def case_blind_breakdowns(rollups: Rollups, collation: str = "UNICODE_CI_AI") ->
         "influencer_count",
         money("revenue").alias("revenue"),
         ratio("rates", "rated_rows").alias("avg_engagement_rate"),
-        ratio("engagement", f"IF({is_blank_type}, 0, impressions)", 4).alias("engagement_per_impression"),
+        ratio("engagement", reach, 4).alias("engagement_per_impression"),
         ratio("proxy_revenue", "campaigns").alias("scalability_score"),
     )
 
@@ -68,7 +69,7 @@ def efficiency_rankings(rollups: Rollups) -> DataFrame:
         "cost_effectiveness_score": (campaign_engagement_scores(rollups), "campaign_id"),
     }
     return union_all(
-        _ranked(scores.selectExpr(f"'{name}' AS ranking", f"{entity} AS entity_id", f"{name} AS score"))
+        _ranked(labelled(scores.select(entity, name).toDF("entity_id", "score"), ranking=name))
         for name, (scores, entity) in rankings.items()
     ).orderBy("ranking", "rank", "entity_id")
 

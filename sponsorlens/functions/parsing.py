@@ -68,7 +68,7 @@ def parse_date(column: str, date_format: str) -> Column:
     """
     parts = re.findall("|".join([*_FORMAT_PARTS, "."]), date_format, re.DOTALL)
     day_parts = ("yyyy", "MM", "dd")
-    has_stray_letter = any(part.isalpha() and part != "T" for part in set(parts) - set(_FORMAT_PARTS))
+    has_stray_letter = any(part.isalpha() for part in set(parts) - {*_FORMAT_PARTS, "T"})
     if has_stray_letter or any(parts.count(part) != 1 for part in day_parts):
         raise ValueError(f"{date_format!r} needs yyyy, MM and dd once, and may have HH, mm and ss")
 

@@ -18,7 +18,7 @@ _ID, *_VALUES = MEASUREMENT_SCHEMA.names
 
 
 def load_without_conflicts(raw_deliveries: Iterable[DataFrame], output_dir: str) -> DataFrame:
-    """Write the ids whose cleaned rows all agree to ``measurements``, and return the ``quarantine``.
+    """Write the ids whose cleaned rows agree to ``measurements``, and return the ``quarantine``.
 
     The quarantine has every version of each other id, with the ``raw_rows`` that gave it, the id's
     number of ``versions`` and the ``differing_columns`` among them.

@@ -47,9 +47,13 @@ def load_with_date_formats(
             return portfolio.source(table).withColumns(iso)
 
         recovered = RawPortfolio(spark, respelled)
-        run_concurrently(spark, lambda name: publish(recovered.table(name), output_dir, name), TABLES)
+        run_concurrently(
+            spark, lambda table: publish(recovered.table(table), output_dir, table), TABLES
+        )
         readings = union_all(
-            unread.where(F.col("column_name") == name).withColumn("reading", _reading("raw_value", own))
+            unread.where(F.col("column_name") == name).withColumn(
+                "reading", _reading("raw_value", own)
+            )
             for name, own in chosen.items()
         )
         return publish(readings.select(*unread.columns, "reading.*"), output_dir, "recovered_dates")
@@ -76,5 +80,5 @@ def _formats_per_column(unread: DataFrame, formats: DateFormats) -> dict[str, li
 def _reading(column: str, patterns: Sequence[str]) -> Column:
     """The first pattern that reads a text, and the day."""
     days = {pattern: parse_date(column, pattern) for pattern in patterns}
-    found = [F.when(day.isNotNull(), F.struct(F.lit(name), day.alias("day"))) for name, day in days.items()]
+    found = [F.when(day.isNotNull(), F.struct(F.lit(name), day)) for name, day in days.items()]
     return F.coalesce(*found, F.lit(None)).cast("struct<date_format string, recovered_date date>")

@@ -40,7 +40,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_campaign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, label and export the campaigns by recency, frequency and monetary value."""
-    return export_segments(open_trusted(spark, data_dir), "campaign_id", scratch_folder(spark)).segments
+    portfolio = open_trusted(spark, data_dir)
+    return export_segments(portfolio, "campaign_id", scratch_folder(spark)).segments
 
 
 def ingest_performance_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,5 +68,6 @@ def date_format_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measurement_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load measurements and updates as equals, and list the versions of ids that disagree."""
-    deliveries = [read_raw(spark, data_dir, name) for name in ("performance", "performance_updates")]
+    tables = ("performance", "performance_updates")
+    deliveries = [read_raw(spark, data_dir, table) for table in tables]
     return load_without_conflicts(deliveries, scratch_folder(spark))

@@ -13,7 +13,8 @@ cleaned AS (
         coalesce(CASE WHEN COLUMNS('s$') ~ '^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *$'
                       THEN try_cast(try_cast(COLUMNS('s$') AS DECIMAL(18, 0)) AS INTEGER) END, 0),
         coalesce(CASE WHEN revenue_generated ~ '^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *$'
-                      THEN try_cast(revenue_generated AS DECIMAL(12, 2)) END, 0) AS revenue_generated
+                      THEN try_cast(revenue_generated AS DECIMAL(12, 2)) END, 0)
+            AS revenue_generated
     FROM delivered
 ),
 counted AS (

@@ -41,7 +41,8 @@ def forecast_backtest(portfolio: Portfolio, weeks: int = 4) -> DataFrame:
     Days without measurements count as 0, so a platform that is new in those weeks is forecast as 0.
     """
     calendar = _on_calendar(materialize(platform_days(portfolio)))
-    history = materialize(calendar.selectExpr("platform", "date_from_unix_date(day) date", "revenue"))
+    dated = calendar.selectExpr("platform", "date_from_unix_date(day) AS date", "revenue")
+    history = materialize(dated)
     cutoff = history.agg(F.date_sub(F.max("date"), 7 * weeks)).scalar()
     figures = [
         project(history.where(F.col("date") <= cutoff), weeks).toDF("platform", "date", "forecast"),

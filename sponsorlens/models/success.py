@@ -98,7 +98,7 @@ def predict_success(rollups: Rollups, cutoff: date = DEFAULT_CUTOFF) -> SuccessP
 
 
 def area_under_roc(scored: DataFrame) -> float:
-    """The exact area for a ``probability`` and a 0/1 ``label``, at any number of distinct scores."""
+    """The exact area for a ``probability`` and a 0/1 ``label``, however many scores there are."""
     return BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(scored)
 
 

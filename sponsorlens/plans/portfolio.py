@@ -67,15 +67,15 @@ class Portfolio:
     def partnered_measurements(self) -> DataFrame:
         """The measurements of ``partnered_campaigns``, with all their attributes.
 
-        Those campaigns repeat their partners' names, so no table tells their size and they are never
+        Those campaigns repeat their partners' names, so no table tells their size and they are not
         held in memory. Three small tables are broadcast one by one instead.
         """
         parents = ("campaigns", "brands", "influencers")
         strategies = run_concurrently(self.spark, join_strategy, map(self.source, parents))
         if set(strategies) == {"broadcast"}:
             return self._with_partners(self.measurements_of(self.campaigns))
-        campaigns = self.partnered_campaigns
-        return self.follow(schemas.MEASURED_CAMPAIGN, self.measurements, campaigns, strategy="merge")
+        key = schemas.MEASURED_CAMPAIGN
+        return self.follow(key, self.measurements, self.partnered_campaigns, strategy="merge")
 
     def table(self, name: str) -> DataFrame:
         """One of the five tables by name."""

@@ -140,7 +140,7 @@ class Rollups:
         return self._per_day(self._campaign_days(self.portfolio.partnered_campaigns))
 
     def with_stored_campaigns(self) -> Rollups:
-        """The same rollups with ``partnered_campaigns`` computed now, for several reports to share."""
+        """The same rollups with ``partnered_campaigns`` computed now, for reports to share."""
         stored = copy(self)
         stored.partnered_campaigns = materialize(self.partnered_campaigns)
         return stored

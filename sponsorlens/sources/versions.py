@@ -162,7 +162,7 @@ class KeyedTable(VersionedTable):
         self._record(version, layers)
 
     def add(self, version: int, amounts: DataFrame) -> None:
-        """Add signed amounts to the stored figures of their keys. Every other column is a figure."""
+        """Add signed amounts to the stored figures of their keys. All other columns are figures."""
         figures = [name for name in self._schema.names if name not in self._keys]
         both = union_all([self.rows_of(amounts), amounts.withColumn("is_new", F.lit(True))])
         sums = {name: f"sum({name})" for name in figures} | {"has_changed": "bool_or(is_new)"}

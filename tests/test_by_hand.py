@@ -36,7 +36,8 @@ TABLES = {
         "platform engagement_rate followers_count", ("Vidéo", "8", 100), ("video", "8.01", 0)
     ),
     "campaigns": rows(
-        "brand_id influencer_id campaign_budget campaign_start_date campaign_end_date campaign_type",
+        "brand_id influencer_id campaign_budget campaign_start_date campaign_end_date "
+        "campaign_type",
         ("B1", "I1", 100, "2024-01-01", "2024-01-04", "Reel"),
         ("B2", "I2", 200, "2024-01-03", "2024-01-02", " "),
         ("B1", "gone", None, "2024-01-31", "N/A", "reel"),
@@ -112,7 +113,8 @@ EXPECTED = {
         ("C3", "B1", "gone", "reel", january(31), date(2024, 2, 7), None, None, 7, "Yes")
     ],
     "suspect_revenue_rows": [
-        ("P4", "C3", january(3), 0, 0, 0, 0, 0, 5, 52, "Low", "No", "Yes", "revenue_without_impressions"),
+        ("P4", "C3", january(3), 0, 0, 0, 0, 0, 5, 52, "Low", "No", "Yes")
+        + ("revenue_without_impressions",),
         ("P5", "C9", None, 10, 1, 1, 0, 0, 1, -1, "Low", "Yes", "No", "negative_revenue"),
     ],
     "measurement_coverage": [
@@ -221,7 +223,8 @@ def test_each_column_reads_its_dates_in_its_own_order(spark, portfolio_of, tmp_p
     readings = load_with_date_formats(portfolio, str(tmp_path)).collect()
 
     start = {"05/04/2024": ("MM/dd/yyyy", date(2024, 5, 4))}
-    assert {row.raw_value: (row.date_format, row.recovered_date) for row in readings} == days | start
+    found = {row.raw_value: (row.date_format, row.recovered_date) for row in readings}
+    assert found == days | start
     loaded = open_clean(spark, str(tmp_path))
     assert loaded.campaigns.first().campaign_end_date == date(2024, 5, 11)
     assert loaded.performance.where("date IS NOT NULL").count() == 5

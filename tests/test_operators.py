@@ -63,7 +63,8 @@ def test_join_strategy_follows_the_size_of_the_lookup(spark):
 
 
 def test_a_small_file_of_much_repeated_text_is_not_held_in_memory(spark):
-    assert join_strategy(materialize(spark.range(20_000).selectExpr("space(5000) AS text"))) == "merge"
+    stored = materialize(spark.range(20_000).selectExpr("space(5000) AS text"))
+    assert join_strategy(stored) == "merge"
 
 
 def test_running_totals_carry_across_ranges(spark_at_scale):
