@@ -67,16 +67,25 @@ def plan_layouts(counts: Mapping[int, int], capacity: int) -> list[Layout]:
     """Layouts that hold exactly ``counts[length]`` pieces of each length from 1 to ``capacity``.
 
     From the longest down, each length takes the combinations that fill its gap exactly. The pieces
-    that find none are placed by best fit.
+    that find none are placed by best fit. Exact fills can use up the short pieces that those need,
+    so while the plan is above the lower bound, ever more of the last fills are tried undone.
     """
-    index, layouts, residuals = SumIndex(+Counter(counts), capacity), [], {}
+    index, exact, residuals = SumIndex(+Counter(counts), capacity), [], Counter()
     for length in sorted(counts, reverse=True):
         fillers = index.complements(capacity - length)
         while index.counts[length] and (filler := next(fillers, None)) is not None:
             if times := index.take((length, *filler)):
-                layouts.append(Layout(0, (length, *filler), times))
+                exact.append(Layout(0, (length, *filler), times))
         residuals[length] = index.take((length,))
-    return layouts + best_fit(residuals, capacity)
+
+    best, undone = exact + best_fit(residuals, capacity), 1
+    while exact and _waste(best) >= capacity:
+        for layout in exact[-undone:]:
+            for length in layout.lengths:
+                residuals[length] += layout.sequences
+        exact, undone = exact[:-undone], 2 * undone
+        best = min(best, exact + best_fit(residuals, capacity), key=_waste)
+    return best
 
 
 def best_fit(counts: Mapping[int, int], capacity: int) -> list[Layout]:
@@ -94,3 +103,7 @@ def best_fit(counts: Mapping[int, int], capacity: int) -> list[Layout]:
                 insort(layouts, tightest._replace(sequences=tightest.sequences - filled))
             left -= each * filled
     return layouts
+
+
+def _waste(layouts: list[Layout]) -> int:
+    return sum(layout.gap * layout.sequences for layout in layouts)
