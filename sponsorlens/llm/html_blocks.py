@@ -38,7 +38,8 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
         !--.*?(?:-->|\Z)
-        | (?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
+        | (?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>])
+            (?P<content>.*?)(?:</(?P=raw)\s*>|\Z)
         | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)
         | [!?][^>]*+(?:>|\Z)
     )""",
@@ -50,11 +51,12 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element. ``holds_title`` says that an ``h1`` or ``main`` lies within."""
+    """A block-level element. ``holds_title`` says that a headline or ``main`` lies within."""
 
     tag: str
     attributes: dict[str, str]
     parent: Element | None
+    is_headline: bool = False
     holds_title: bool = False
 
 
@@ -88,7 +90,7 @@ class Page:
         self._in_link = False
         self._silenced_by: list[str] = []
 
-        position = 0
+        position, title = 0, ""
         for markup in _MARKUP.finditer(html):
             if markup.start() > position:
                 self._add_text(html[position : markup.start()])
@@ -97,8 +99,22 @@ class Page:
                 self._end(markup["tag"].lower())
             elif markup["tag"]:
                 self._start(markup["tag"].lower(), markup["attributes"])
+            elif not title and (markup["raw"] or "").lower() == "title":
+                title = " ".join(unescape(markup["content"].partition(">")[2]).split())
         self._add_text(html[position:])
         self._finish_block()
+        self._mark_headlines(title)
+
+    def _mark_headlines(self, title: str) -> None:
+        """Any ``h1`` is a headline, unless only a lesser heading makes up most of the title."""
+        headings = [block for block in self.blocks if block.element.tag in HEADINGS]
+        named = [one for one in headings if 2 * len(one.text) >= len(title) and one.text in title]
+        rank = min((block.element.tag for block in named), default="h1")
+        for block in headings if rank == "h1" else named:
+            block.element.is_headline = block.element.tag == rank
+        for element in reversed(self.elements[1:]):
+            element.holds_title |= element.is_headline or element.tag == "main"
+            element.parent.holds_title |= element.holds_title
 
     def _add_text(self, raw: str) -> None:
         if not self._silenced_by:
@@ -157,12 +173,9 @@ class Page:
                 self._end(element.tag)
 
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
-        self._current = element = Element(tag, attributes, self._current)
-        self.elements.append(element)
+        self._current = Element(tag, attributes, self._current)
+        self.elements.append(self._current)
         self._open_tags[tag] += 1
-        if tag in ("h1", "main"):
-            while element and not element.holds_title:
-                element.holds_title, element = True, element.parent
 
     def _close(self) -> str:
         closed, self._current = self._current, self._current.parent

@@ -100,7 +100,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
 
 
 def _tag_paths(elements: Sequence[Element]) -> dict[Element, TagPath]:
-    """Elements share a path if their parents do and their tags and classes agree.
+    """Elements share a path if their parents do, and their tags and (but for ``p``) classes agree.
 
     Containers without a class could be anything, so each of those begins a path of its own.
     """
@@ -108,7 +108,7 @@ def _tag_paths(elements: Sequence[Element]) -> dict[Element, TagPath]:
     path_of, known = {root: TagPath(root.tag, None, elements=1)}, {}
     for element in elements[1:]:
         parent, classes = path_of[element.parent], element.attributes.get("class", "")
-        step = _SERIAL_NUMBER.sub("", classes)
+        step = "" if element.tag == "p" else _SERIAL_NUMBER.sub("", classes)
         is_page_section = element.tag == "section" and parent.tag in _WHOLE_PAGE
         is_container = element.tag in ("article", "div", "td") or is_page_section
         if not step and is_container and element in parents:
@@ -120,7 +120,7 @@ def _tag_paths(elements: Sequence[Element]) -> dict[Element, TagPath]:
         path_of[element] = path = known[key]
         path.elements += 1
         path.holds_title |= element.holds_title
-        if element.tag == "h1" and not path.is_furniture:
+        if element.is_headline and not path.is_furniture:
             owner = parent.parent if parent.in_header and parent.in_article else parent
             owner.is_titled = owner.tag not in _WHOLE_PAGE
     return path_of
@@ -187,7 +187,7 @@ def _share_going_down(path: TagPath) -> float:
 def _ratio(path: TagPath, amount: int) -> float:
     """The amount per container. Comments and teasers spread theirs over one container each."""
     container = path.parent or path
-    is_beside_title = path.is_titled or (container.is_titled and path.tag != "h1")
+    is_beside_title = path.is_titled or (container.is_titled and path.tag not in HEADINGS)
     is_near_title = is_beside_title or (container.parent or container).is_titled
     landmarks = path.in_article + is_near_title + is_beside_title
     return amount * _LANDMARK_WEIGHT**landmarks / container.elements

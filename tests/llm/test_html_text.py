@@ -50,6 +50,8 @@ LAYOUTS = {
         </section><section><p>{SECOND}</p></section></article><section><p>{OTHER}</p></section>""",
     "comments beside it": f"""<main><div class=x>{STORY}</div><div class=y><h2>Six remarks</h2>
         {REMARKS}</div></main>""",
+    "lesser headline": f"""<title>{TITLE} | Daily</title><div><h1>Daily</h1><p>{OTHER}</div>
+        <div class=content-sidebar><div>{STORY.replace("h1", "h2")}</div><div><p>{OTHER * 3}""",
     "one form around all": f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
     "hidden": f"""<div>{STORY}<p hidden>{OTHER}</p><p style="display: none">{OTHER}</p></div>""",
 }
