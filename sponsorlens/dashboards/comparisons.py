@@ -77,6 +77,6 @@ def efficiency_rankings(rollups: Rollups) -> DataFrame:
 def _ranked(scores: DataFrame) -> DataFrame:
     stored = materialize(scores.selectExpr("*", "coalesce(score, double('-inf')) AS level"))
     levels = summarize(stored, ["level"], {"tied": "count(*)"})
-    standings = running_totals(levels, [F.desc("level")], {"so_far": "tied"})
-    placed = lookup_join(stored, standings, "level", row_id="entity_id", size_like=stored)
+    standings = materialize(running_totals(levels, [F.desc("level")], {"so_far": "tied"}))
+    placed = lookup_join(stored, standings, "level", row_id="entity_id")
     return placed.selectExpr(*scores.columns, "so_far - tied + 1 AS rank")
