@@ -51,11 +51,16 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element. ``holds_title`` says that a headline or ``main`` lies within."""
+    """A block-level element with the ``chars`` outside links that lie anywhere within it.
+
+    ``holds_title`` says that a headline or ``main`` lies within it.
+    """
 
     tag: str
     attributes: dict[str, str]
     parent: Element | None
+    children: int = 0
+    chars: int = 0
     is_headline: bool = False
     holds_title: bool = False
 
@@ -104,6 +109,11 @@ class Page:
         self._add_text(html[position:])
         self._finish_block()
         self._mark_headlines(title)
+        for element in reversed(self.elements[1:]):
+            element.holds_title |= element.is_headline or element.tag == "main"
+            element.parent.holds_title |= element.holds_title
+            element.parent.chars += element.chars
+            element.parent.children += 1
 
     def _mark_headlines(self, title: str) -> None:
         """Any ``h1`` is a headline, unless only a lesser heading makes up most of the title."""
@@ -112,9 +122,6 @@ class Page:
         rank = min((block.element.tag for block in named), default="h1")
         for block in headings if rank == "h1" else named:
             block.element.is_headline = block.element.tag == rank
-        for element in reversed(self.elements[1:]):
-            element.holds_title |= element.is_headline or element.tag == "main"
-            element.parent.holds_title |= element.holds_title
 
     def _add_text(self, raw: str) -> None:
         if not self._silenced_by:
@@ -187,7 +194,9 @@ class Page:
     def _finish_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, self._current, min(self._link_chars, len(text))))
+                link_chars = min(self._link_chars, len(text))
+                self.blocks.append(Block(text, self._current, link_chars))
+                self._current.chars += len(text) - link_chars
             self._pieces, self._link_chars = [], 0
 
 

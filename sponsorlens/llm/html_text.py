@@ -58,6 +58,8 @@ class TagPath:
     in_header: bool = False
     holds_title: bool = False
     is_titled: bool = False
+    has_subheading: bool = False
+    branches: int = 0
     elements: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -100,46 +102,50 @@ def main_text(html: str, threshold: float = 0.5) -> str:
 
 
 def _tag_paths(elements: Sequence[Element]) -> dict[Element, TagPath]:
-    """Elements share a path if their parents do, and their tags and (but for ``p``) classes agree.
-
-    Containers without a class could be anything, so each of those begins a path of its own.
-    """
-    root, parents = elements[0], {element.parent for element in elements}
+    """Elements share a path if their parents do and they are alike."""
+    root = elements[0]
     path_of, known = {root: TagPath(root.tag, None, elements=1)}, {}
     for element in elements[1:]:
-        parent, classes = path_of[element.parent], element.attributes.get("class", "")
-        step = "" if element.tag == "p" else _SERIAL_NUMBER.sub("", classes)
-        is_page_section = element.tag == "section" and parent.tag in _WHOLE_PAGE
-        is_container = element.tag in ("article", "div", "td") or is_page_section
-        if not step and is_container and element in parents:
-            step = element
-        roles = _roles(element, parent)
-        key = parent, element.tag, step, roles
+        parent = path_of[element.parent]
+        roles = *_roles(element, parent, root.chars), element.holds_title
+        key = parent, element.tag, _kind(element, parent), roles
         if key not in known:
             known[key] = TagPath(element.tag, parent, *roles)
+            parent.branches += 1
+            parent.has_subheading |= element.tag in ("h2", "h3")
         path_of[element] = path = known[key]
         path.elements += 1
-        path.holds_title |= element.holds_title
         if element.is_headline and not path.is_furniture:
             owner = parent.parent if parent.in_header and parent.in_article else parent
             owner.is_titled = owner.tag not in _WHOLE_PAGE
     return path_of
 
 
-def _roles(element: Element, parent: TagPath) -> tuple[bool, bool, bool]:
+def _kind(element: Element, parent: TagPath) -> str | Element:
+    """Its classes. A container without any could be anything, so it is a kind of its own."""
+    if element.tag == "p":
+        return ""
+    classes = _SERIAL_NUMBER.sub("", element.attributes.get("class", ""))
+    is_page_section = element.tag == "section" and parent.tag in _WHOLE_PAGE
+    is_container = element.children and (element.tag in ("article", "div", "td") or is_page_section)
+    wraps_one_block = element.children == 1 and parent.is_titled
+    return element if is_container and not classes and not wraps_one_block else classes
+
+
+def _roles(element: Element, parent: TagPath, page_chars: int) -> tuple[bool, bool, bool]:
     """Whether an element is furniture, lies in the article, and lies in a header."""
-    tag, attributes, words = element.tag, element.attributes, set()
-    if attributes:
+    tag, words = element.tag, set()
+    attributes = {} if tag == "body" else element.attributes
+    if attributes and tag not in HEADINGS:
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
         words = set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))))
-    if tag in HEADINGS or tag == "body":
-        words = set()
 
-    # Some sites wrap the whole page in a form, or in an element named after its sidebar.
+    # Some sites wrap the whole page in a form, or in an element named after its sidebar or header.
+    wraps_page = element.holds_title and 2 * element.chars > page_chars
     is_suspect = (tag == "form" or bool(words & _FURNITURE_WORDS)) and not element.holds_title
     is_furniture = tag in _FURNITURE_TAGS or is_suspect or is_hidden(attributes)
     is_article = tag in ("article", "main") or bool(words & {"article", "entry", "post", "story"})
-    is_header = tag == "header" or bool(words & _HEADER_WORDS)
+    is_header = tag == "header" or (bool(words & _HEADER_WORDS) and not wraps_page)
     in_article = parent.in_article or is_article or attributes.get("role") == "main"
     return (
         parent.is_furniture or is_furniture or (is_header and parent.tag in _WHOLE_PAGE),
@@ -172,15 +178,21 @@ def _share_going_up(path: TagPath) -> float:
     """A container keeps its score to itself, unless it is just one part of a larger article."""
     if path.tag not in _LAYOUT_TAGS and path.tag != "td":
         return 1.0
-    is_part = path.parent.is_titled or path.parent.tag == "article" or path.elements > 2
-    return 1.0 if is_part and not path.holds_title else _LEAVING
+    if path.parent.tag == "article" or (path.elements > 2 and not path.holds_title):
+        return 1.0
+    return _ENTERING if path.parent.is_titled else _LEAVING
 
 
 def _share_going_down(path: TagPath) -> float:
-    """A container with prose elements probably belongs to the article; one with bare text not."""
-    if path.tag not in _LAYOUT_TAGS or path.tag == "section":
+    """A container of prose elements probably belongs to the article around it.
+
+    Bare text in a box does not, nor do repeated records of several fields, such as comments.
+    """
+    if path.tag not in _LAYOUT_TAGS or path.tag == "section" or path.holds_title:
         return 1.0
-    is_record = path.elements > 1 and not (path.parent.is_titled or path.parent.tag == "article")
+    is_framed = path.parent.is_titled or path.parent.tag == "article"
+    has_fields = path.branches > 1 and not path.has_subheading
+    is_record = path.elements > 1 and (has_fields or not is_framed)
     return _LEAVING if path.chars or is_record else _ENTERING
 
 

@@ -52,6 +52,12 @@ LAYOUTS = {
         {REMARKS}</div></main>""",
     "lesser headline": f"""<title>{TITLE} | Daily</title><div><h1>Daily</h1><p>{OTHER}</div>
         <div class=content-sidebar><div>{STORY.replace("h1", "h2")}</div><div><p>{OTHER * 3}""",
+    "grid": f"""<div class=fixed-header><div class=row><p>{OTHER}</div><div class=row>{STORY}</div>
+        <div class=row><p>{OTHER}</div></div>""",
+    "comments right below": f"<div>{STORY}" + f"<div class=c><h5>Kim</h5><p>{OTHER}</div>" * 3,
+    "box beside the body": f"""<div><h1>{TITLE}</h1><div class=y><p>{FIRST}<p>Yes.<p>{SECOND}</div>
+        <div class=z><h4>See also</h4><p>Another story.</div></div>""",
+    "bare wrappers": f"<div><h1>{TITLE}</h1>" + "".join(f"<div><p>{p}</div>" for p in BLOCKS[1:]),
     "one form around all": f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
     "hidden": f"""<div>{STORY}<p hidden>{OTHER}</p><p style="display: none">{OTHER}</p></div>""",
 }
