@@ -33,32 +33,34 @@ def running_totals(
     return ranged.join(F.broadcast(carried), "_range").withColumns(running).drop("_range")
 
 
-def rows_at_ranks(
-    rows: DataFrame, order: Sequence[Column | str], ranks: Iterable[int]
-) -> dict[int, Row]:
-    """Fetch the rows at a few positions of the sort order, counted from 1.
-
-    Only the ranges that contain one of the positions are sorted.
-    """
-    wanted = sorted(set(ranks))
-    ranged = _into_ranges(rows, order)
-
-    rows_before, passed = {}, 0
-    for range_id, size in sorted(ranged.groupBy("_range").count().collect()):
-        if any(passed < rank <= passed + size for rank in wanted):
-            rows_before[range_id] = passed
-        passed += size
-    if not rows_before:
-        return {}
-
-    offsets = F.create_map(*(F.lit(number) for pair in rows_before.items() for number in pair))
-    position = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    found = (
-        ranged.where(F.col("_range").isin(*rows_before))
-        .withColumn("_rank", offsets[F.col("_range")] + position.cast("bigint"))
-        .where(F.col("_rank").isin(wanted))
-    )
-    return dict(found.select("_rank", F.struct(*rows.columns)).collect())
+class OrderedRows:
+    """Rows cut into ranges of a sort order, and their ``count``."""
+
+    def __init__(self, rows: DataFrame, order: Sequence[Column | str]):
+        self._columns, self._order = rows.columns, order
+        self._ranged = _into_ranges(rows, order)
+        self._sizes = sorted(self._ranged.groupBy("_range").count().collect())
+        self.count = sum(size for _, size in self._sizes)
+
+    def at(self, ranks: Iterable[int]) -> dict[int, Row]:
+        """Fetch the rows at a few positions, counted from 1. Only their ranges are sorted."""
+        wanted = sorted(set(ranks))
+        rows_before, passed = {}, 0
+        for range_id, size in self._sizes:
+            if any(passed < rank <= passed + size for rank in wanted):
+                rows_before[range_id] = passed
+            passed += size
+        if not rows_before:
+            return {}
+
+        offsets = F.create_map(*(F.lit(number) for pair in rows_before.items() for number in pair))
+        position = F.row_number().over(Window.partitionBy("_range").orderBy(*self._order))
+        found = (
+            self._ranged.where(F.col("_range").isin(*rows_before))
+            .withColumn("_rank", offsets[F.col("_range")] + position.cast("bigint"))
+            .where(F.col("_rank").isin(wanted))
+        )
+        return dict(found.select("_rank", F.struct(*self._columns)).collect())
 
 
 def repeat_in_order(rows: DataFrame, times: str, order: str) -> DataFrame:

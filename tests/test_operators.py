@@ -16,9 +16,9 @@ from sponsorlens.operators.concurrency import run_concurrently
 from sponsorlens.operators.curves import cumulative_first_to_last, cumulative_over_spans
 from sponsorlens.operators.joins import join_strategy, lookup_join
 from sponsorlens.operators.ordering import (
+    OrderedRows,
     RankedLists,
     repeat_in_order,
-    rows_at_ranks,
     running_totals,
 )
 from sponsorlens.operators.pagerank import bipartite_pagerank, series_coefficients
@@ -80,7 +80,7 @@ def test_rows_at_ranks(spark_at_scale):
     rows = spark_at_scale.range(300).selectExpr("id % 3 AS value", "id")
     ordered = sorted((number % 3, number) for number in range(300))
 
-    found = rows_at_ranks(rows, ["value", "id"], [1, 100, 101, 101, 250, 300, 301])
+    found = OrderedRows(rows, ["value", "id"]).at([1, 100, 101, 101, 250, 300, 301])
 
     assert found == {rank: ordered[rank - 1] for rank in (1, 100, 101, 250, 300)}
 
