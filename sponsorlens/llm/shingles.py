@@ -71,17 +71,19 @@ def shared_shingles(documents: DataFrame, width: int, buckets: int) -> DataFrame
     """``doc_id`` and those ``shingles`` of it that another document has too, if there are any.
 
     Most shingles occur once and can add to no overlap. To find them, all postings meet by shingle
-    in ``buckets`` groups, packed into arrays so that the shuffle moves few rows.
+    in ``buckets`` groups, and the others then by document. They travel packed into arrays, so that
+    both shuffles move few rows.
     """
-    packed = "bucket bigint, shingles array<bigint>, owners array<bigint>, repeated array<bigint>"
+    packed = "bucket bigint, shingles array<bigint>, owners array<bigint>"
+    deal = partial(_deal_postings, width=width, buckets=buckets)
     # Where a posting goes depends on its chunk, so a task that is run again must cut the same ones.
     return (
         documents.sortWithinPartitions("doc_id")
-        .mapInArrow(partial(_deal_postings, width=width, buckets=buckets), packed)
+        .mapInArrow(deal, f"{packed}, repeated array<bigint>")
         .groupBy("bucket")
-        .applyInArrow(_keep_shared, "doc_id bigint, shingles array<bigint>")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("shingles")).alias("shingles"))
+        .applyInArrow(lambda bucket: _keep_shared(bucket, buckets), packed)
+        .groupBy("bucket")
+        .applyInArrow(_by_document, "doc_id bigint, shingles array<bigint>")
     )
 
 
@@ -115,18 +117,34 @@ def _deal_postings(
         )
 
 
-def _keep_shared(bucket: pa.Table) -> pa.Table:
-    shingles, owners, named = (
-        pc.list_flatten(bucket[name]).to_numpy() for name in ("shingles", "owners", "repeated")
-    )
+def _keep_shared(bucket: pa.Table, buckets: int) -> pa.Table:
+    """Deal the postings of the shingles that occur more than once into buckets of documents."""
+    shingles, owners, named = _flat(bucket, "shingles", "owners", "repeated")
     shared = np.flatnonzero(_is_in(shingles, _repeated(np.concatenate([shingles, named]))))
-    shared = shared[np.argsort(owners[shared])]
-    bounds = run_bounds(owners[shared])
+    targets = (owners[shared].view(np.uint64) * _ODD_MULTIPLIER >> np.uint64(32)) % buckets
+    order = np.argsort(targets, kind="stable")
+    bounds = run_bounds(targets[order])
     return pa.table(
-        {"doc_id": owners[shared[bounds[:-1]]], "shingles": _lists(bounds, shingles[shared])}
+        {
+            "bucket": targets[order[bounds[:-1]]].astype(np.int64),
+            "shingles": _lists(bounds, shingles[shared[order]]),
+            "owners": _lists(bounds, owners[shared[order]]),
+        }
     )
 
 
+def _by_document(bucket: pa.Table) -> pa.Table:
+    shingles, owners = _flat(bucket, "shingles", "owners")
+    order = np.argsort(owners)
+    bounds = run_bounds(owners[order])
+    doc_ids = owners[order[bounds[:-1]]]
+    return pa.table({"doc_id": doc_ids, "shingles": _lists(bounds, shingles[order])})
+
+
+def _flat(bucket: pa.Table, *columns: str) -> list[np.ndarray]:
+    return [pc.list_flatten(bucket[name]).to_numpy() for name in columns]
+
+
 def _repeated(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return sorted_distinct(ordered[1:][ordered[1:] == ordered[:-1]])
