@@ -6,6 +6,9 @@
    smallest document that holds it, so that near copies meet in a few shards and not in hundreds.
 3. A large shard is cut into blocks. One task takes two blocks, indexes one and searches it for
    every set of the other with DivideSkip. A pair counts only in the first shard that has both.
+4. Unless links are to be counted, each block of a large shard is first searched outwards from one
+   pivot. What that reaches is one class and is not compared with itself again, so a huge group of
+   near copies costs in proportion to its size.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sponsorlens.llm.divide_skip import InvertedLists
@@ -24,20 +27,28 @@ from sponsorlens.llm.frames import one_row_per_id, unwrap, workspace, wrap
 from sponsorlens.llm.links import TALLY_SCHEMA, LinkTally, representatives, with_classes
 from sponsorlens.llm.shingles import set_summaries, shared_shingles
 from sponsorlens.operators.joins import lookup_join, shuffle_partitions
+from sponsorlens.operators.tables import union_all
 from sponsorlens.sources.scratch import Store, materialize
 
 # How many postings one call of a Python function gets, on average. It changes no result.
 POSTINGS_PER_GROUP = 2_000_000
 
+_BLOCK_PAIR = ("shard", "first_block", "last_block")
+
 
 def jaccard_classes(
-    documents: DataFrame, threshold: float = 0.75, width: int = 5, block_size: int = 256
+    documents: DataFrame,
+    threshold: float = 0.75,
+    width: int = 5,
+    count_links: bool = False,
+    block_size: int = 256,
 ) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``n_links`` and ``component_id`` for every document.
+    """``doc_id``, ``n_shingles`` and ``component_id`` for every document.
 
     Words are split at ASCII white space, with A-Z lower-cased. Two documents link if their sets of
     ``width``-word shingles have a Jaccard similarity of ``threshold`` or more, and the component is
-    the smallest id that links lead to. ``block_size`` only sets the work per task.
+    the smallest id that links lead to. ``count_links`` adds ``n_links``, at a cost that grows with
+    the square of a group of near copies. ``block_size`` only sets the work per task.
 
     A text with fewer words has one shingle. A null or blank text has none and links with nothing.
     Rows without an id are left out; of rows with one id, that with the greatest text counts.
@@ -60,13 +71,9 @@ def jaccard_classes(
             .where(F.size("shingles") >= _least_overlap(ratio))
             .join(groups.selectExpr("node AS doc_id", "copies").hint("merge"), "doc_id")
         )
-        routes = store(_routes(suspects, ratio, store))
-        tallies = store(
-            _block_pairs(suspects, routes, block_size, store)
-            .groupBy("shard", "first_block", "last_block")
-            .applyInArrow(lambda members: _search(members, ratio), TALLY_SCHEMA)
-        )
-        return materialize(with_classes(summaries, "doc_id", groups, tallies, store))
+        tallies = store(_find_links(suspects, ratio, count_links, block_size, store))
+        classes = with_classes(summaries, "doc_id", groups, tallies, store)
+        return materialize(classes if count_links else classes.drop("n_links"))
 
 
 def drop_near_duplicates(
@@ -79,14 +86,31 @@ def drop_near_duplicates(
     return unwrap(wrap(unique, "doc_id").join(surplus.hint("merge"), "doc_id", "anti"))
 
 
+def _find_links(
+    suspects: DataFrame, ratio: Fraction, count_links: bool, block_size: int, store: Store
+) -> DataFrame:
+    """Rows of ``TALLY_SCHEMA``. Without ``count_links``, they only connect what is linked."""
+    members = store(_memberships(suspects, ratio, store).withColumn("is_settled", F.lit(False)))
+    blocked = store(_in_blocks(members, block_size, store))
+    crowded = blocked.where("blocks > 1")
+    if count_links or crowded.isEmpty():
+        return _search_block_pairs(blocked, suspects, ratio)
+
+    settled = store(_reached_from_pivots(crowded, suspects, ratio))
+    marked = members.join(settled.hint("merge"), ["shard", "doc_id"], "left")
+    marked = store(marked.withColumn("is_settled", F.col("pivot").isNotNull()))
+    rest = _search_block_pairs(_in_blocks(marked, block_size, store), suspects, ratio)
+    return rest.union(settled.select("doc_id", "pivot", F.lit(1)))
+
+
 def _least_overlap(ratio: Fraction) -> Column:
     """The overlap that a set needs even with the smallest possible partner."""
     above, below = ratio.as_integer_ratio()
     return F.expr(f"(n_shingles * {above} + {below - 1}) div {below}")
 
 
-def _routes(suspects: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
-    """The ``shards`` of each document: those of the rarest shingles, of which a partner has one."""
+def _memberships(suspects: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
+    """Each ``shard`` of a document: those of its rarest shingles, of which a partner has one."""
     postings = suspects.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
     lists = postings.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min("doc_id").alias("shard")
@@ -99,41 +123,82 @@ def _routes(suspects: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
     )
     prefix_length = F.greatest(F.size("rarest_first") - _least_overlap(ratio) + 1, F.lit(0))
     shards = F.array_distinct(F.slice("rarest_first", 1, prefix_length.cast("int")))
-    return ranked.select("doc_id", "n_shingles", shards.alias("shards"))
+    shared_share = (F.size("rarest_first") / F.col("n_shingles")).alias("shared_share")
+    routes = ranked.select("doc_id", "n_shingles", shared_share, shards.alias("shards"))
+    return routes.withColumn("shard", F.explode("shards"))
 
 
-def _block_pairs(
-    suspects: DataFrame, routes: DataFrame, block_size: int, store: Store
-) -> DataFrame:
-    """Each document once for every shard that it is in and every block of that shard."""
-    share_of_block = F.greatest(F.lit(1 / block_size), F.col("n_shingles") * 2 / POSTINGS_PER_GROUP)
-    memberships = routes.withColumn("shard", F.explode("shards"))
-    sized = memberships.groupBy("shard").agg(F.ceil(F.sum(share_of_block)).alias("blocks"))
-    members = suspects.join(routes.drop("n_shingles").hint("merge"), "doc_id")
+def _in_blocks(members: DataFrame, block_size: int, store: Store) -> DataFrame:
+    """Deal each shard's members into ``blocks``. The first ``open_blocks`` hold the unsettled."""
+    share = F.greatest(F.lit(1 / block_size), F.col("n_shingles") * 2 / POSTINGS_PER_GROUP)
+    unsettled, settled = (
+        F.ceil(F.sum(F.when(F.col("is_settled") == state, share).otherwise(0)))
+        for state in (False, True)
+    )
+    sizes = members.groupBy("shard").agg(
+        unsettled.alias("open_blocks"), (unsettled + settled).alias("blocks")
+    )
+    block = """IF(is_settled, open_blocks + pmod(xxhash64(doc_id), blocks - open_blocks),
+                  pmod(xxhash64(doc_id), open_blocks))"""
     return (
-        lookup_join(
-            members.withColumn("shard", F.explode("shards")),
-            store(sized.where("blocks > 1")),
-            "shard",
-            "left",
-            row_id="doc_id",
-            keys_like=memberships,
-        )
-        .fillna({"blocks": 1})
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("partner", F.explode(F.expr("sequence(0L, blocks - 1)")))
-        .withColumn("first_block", F.least("block", "partner"))
-        .withColumn("last_block", F.greatest("block", "partner"))
-        .drop("blocks", "partner")
-        # Searching is dear for its bytes, so Spark must not merge these partitions by their size.
-        .repartition(shuffle_partitions(routes.sparkSession), "shard", "first_block", "last_block")
+        lookup_join(members, store(sizes.where("blocks > 1")), "shard", "left", row_id="doc_id")
+        .fillna(1, ["open_blocks", "blocks"])
+        .withColumn("block", F.expr(block))
+    )
+
+
+def _reached_from_pivots(members: DataFrame, suspects: DataFrame, ratio: Fraction) -> DataFrame:
+    """The members that links within their block tie to the shard's most typical one."""
+    typical = F.max_by("doc_id", F.struct("shared_share", F.xxhash64("doc_id")))
+    pivots = (
+        members.groupBy("shard", "blocks")
+        .agg(typical.alias("doc_id"))
+        .selectExpr("shard", "explode(sequence(0L, blocks - 1)) block", "doc_id", "true is_pivot")
     )
+    both = pivots.union(members.selectExpr("shard", "block", "doc_id", "false"))
+    return _grouped_with_sets(both, suspects, "shard", "block").applyInArrow(
+        lambda block: _flood(block, ratio), "shard bigint, doc_id bigint, pivot bigint"
+    )
+
+
+def _search_block_pairs(members: DataFrame, suspects: DataFrame, ratio: Fraction) -> DataFrame:
+    """Search all pairs of a shard's blocks, except those of two settled blocks."""
+    paired = (
+        members.where("open_blocks > 0")
+        .selectExpr("*", "explode(sequence(0L, IF(is_settled, open_blocks, blocks) - 1)) AS other")
+        .withColumn("first_block", F.least("block", "other"))
+        .withColumn("last_block", F.greatest("block", "other"))
+        .select("doc_id", "shards", "block", *_BLOCK_PAIR)
+    )
+    grouped = _grouped_with_sets(paired, suspects, *_BLOCK_PAIR)
+    return grouped.applyInArrow(lambda pair: _search(pair, ratio), TALLY_SCHEMA)
+
+
+def _grouped_with_sets(rows: DataFrame, suspects: DataFrame, *keys: str) -> GroupedData:
+    """Searching is dear for its bytes, so Spark must not merge these partitions by their size."""
+    with_sets = rows.join(suspects.hint("merge"), "doc_id")
+    return with_sets.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
+
+
+def _flood(block: pa.Table, ratio: Fraction) -> pa.Table:
+    """Search a block for the pivot's partners, then for theirs, until no more are found."""
+    ids, sizes, sets, is_pivot = (
+        block[name].to_numpy() for name in ("doc_id", "n_shingles", "shingles", "is_pivot")
+    )
+    lists, unreached, pending = InvertedLists(sets), ~is_pivot, [is_pivot.argmax()]
+    while pending:
+        query = pending.pop()
+        found = lists.search(sets[query], _required_overlaps(sizes, query, ratio), unreached)
+        unreached[found] = False
+        pending.extend(found)
+    pivots = np.repeat(ids[is_pivot], len(ids))
+    return pa.table({"shard": block["shard"], "doc_id": ids, "pivot": pivots}).filter(~unreached)
 
 
 def _search(members: pa.Table, ratio: Fraction) -> pa.Table:
     """Index the first block's sets and search them for each set of the last block."""
     members = members.sort_by("block").combine_chunks()
-    shard, first, last = (members[key][0].as_py() for key in ("shard", "first_block", "last_block"))
+    shard, first, last = (members[key][0].as_py() for key in _BLOCK_PAIR)
     blocks, sizes = members["block"].to_numpy(), members["n_shingles"].to_numpy()
     tally = LinkTally(members["doc_id"].to_numpy(), members["copies"].to_numpy())
     indexed = int((blocks == first).sum())
@@ -146,11 +211,16 @@ def _search(members: pa.Table, ratio: Fraction) -> pa.Table:
     visitors = pc.list_parent_indices(members["shards"]).to_numpy()[visited < shard]
     visited = visited[visited < shard]
 
-    above, below = ratio.as_integer_ratio()
     for query in np.flatnonzero(blocks == last):
-        required = -(-(sizes[query] + sizes) * above // (above + below))
+        required = _required_overlaps(sizes, query, ratio)
         wanted = required <= np.minimum(sizes, sizes[query])
         wanted[query:] = False
         wanted[visitors[np.isin(visited, visited[visitors == query])]] = False
         tally.add(query, lists.search(sets[query], required[:indexed], wanted[:indexed]))
     return tally.table()
+
+
+def _required_overlaps(sizes: np.ndarray, query: int, ratio: Fraction) -> np.ndarray:
+    """The overlap at which the query reaches the threshold with a set of each size."""
+    above, below = ratio.as_integer_ratio()
+    return -(-(sizes[query] + sizes) * above // (above + below))

@@ -44,8 +44,7 @@ def piece_placements(documents: DataFrame, tokenizer_dir: str | None = None) ->
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of every document, by five-word shingles with a similarity of 0.75 or more."""
-    classes = jaccard_classes(read_table(spark, folder, "documents"))
-    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+    return jaccard_classes(read_table(spark, folder, "documents"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,6 +42,5 @@ reachable AS (
 SELECT
     doc_id,
     n_shingles,
-    (SELECT min(reached) FROM reachable WHERE reachable.doc_id = sized.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sized.doc_id) AS n_links
+    (SELECT min(reached) FROM reachable WHERE reachable.doc_id = sized.doc_id) AS component_id
 FROM sized

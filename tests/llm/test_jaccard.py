@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from sponsorlens.llm import jaccard
 from sponsorlens.llm.divide_skip import InvertedLists, merge_skip
 from sponsorlens.llm.jaccard import drop_near_duplicates, jaccard_classes
 from sponsorlens.llm.shingles import _deal_postings, shingle_sets
@@ -37,10 +38,11 @@ def mixed_texts() -> list[str | None]:
     return texts
 
 
+@pytest.mark.parametrize("count_links", [False, True])
 @pytest.mark.parametrize(
-    ("session", "percent", "block_size"), [("spark", 75, 256), ("spark_at_scale", 50, 7)]
+    ("session", "percent", "block_size"), [("spark", 50, 256), ("spark_at_scale", 75, 7)]
 )
-def test_classes_agree_with_all_pairs(request, session, percent, block_size):
+def test_classes_agree_with_all_pairs(request, session, percent, block_size, count_links):
     texts = mixed_texts()
     sets = [shingles(text) for text in texts]
     links = [
@@ -51,9 +53,21 @@ def test_classes_agree_with_all_pairs(request, session, percent, block_size):
     expected = corpora.classes_of(range(len(texts)), links)
     frame = corpora.documents(request.getfixturevalue(session), texts)
 
-    found = jaccard_classes(frame, percent / 100, block_size=block_size)
+    found = jaccard_classes(frame, percent / 100, count_links=count_links, block_size=block_size)
 
-    assert tuples(found) == [(at, len(sets[at]), *expected[at]) for at in range(len(texts))]
+    figures = slice(0 if count_links else 1, None)
+    assert tuples(found) == [(at, len(sets[at]), *expected[at][figures]) for at in expected]
+
+
+def test_a_large_group_of_near_copies_is_settled_without_pairing_its_blocks(spark, monkeypatch):
+    def refuse(members, ratio):
+        raise AssertionError("two blocks were paired")
+
+    base = corpora.prose(random.Random(5), 200)
+    monkeypatch.setattr(jaccard, "_search", refuse)
+    frame = corpora.documents(spark, [f"{base} copy{number}" for number in range(1500)])
+
+    assert tuples(jaccard_classes(frame).groupBy("component_id").count()) == [(0, 1500)]
 
 
 def test_one_row_of_each_class_and_id_stays_with_its_columns(spark):
