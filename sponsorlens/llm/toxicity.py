@@ -51,22 +51,25 @@ def train_toxicity(
     finds the most telling terms in their whole texts. Only the frequencies of those terms are
     collected for the fit, so its memory is bounded by the two parameters.
 
-    A null label is unknown, and a label without a document is ignored. If rows with one id or one
-    text disagree, a positive label wins. A category without a positive example always scores 0.
+    A null label is unknown, and a label without a document is ignored. Of documents with one id,
+    that with the greatest text counts. If the labels of one id or one text disagree, a positive one
+    wins. A category without a positive example always scores 0.
     """
     spark = documents.sparkSession
     marks = [(F.col(name).cast("int") != 0).cast("double") for name in categories]
     numbered = labels.select("doc_id", *(mark.alias(f"label_{i}") for i, mark in enumerate(marks)))
-    verdicts = [F.max(name).alias(name) for name in numbered.columns[1:]]
+    worst_labels = [F.max(name).alias(name) for name in numbered.columns[1:]]
 
     with workspace(spark) as store:
-        per_id = numbered.groupBy("doc_id").agg(*verdicts)
+        per_id = numbered.groupBy("doc_id").agg(*worst_labels)
         chosen = per_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
         examples = store(
             documents.select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id")
+            .agg(F.max("text").alias("text"), *worst_labels)
             .groupBy("text")
-            .agg(*verdicts)
+            .agg(*worst_labels)
             .repartition(shuffle_partitions(spark), F.xxhash64("text"))
         )
         scores = store(_term_scores(examples, len(categories)))
