@@ -71,4 +71,8 @@ def _with_ranks(campaigns: DataFrame) -> DataFrame:
 
 
 def _correlation(x: str, y: str) -> str:
-    return f"try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))"
+    """Rounding can leave a constant with a tiny spread, so that is told by its extremes."""
+    both = f"FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL)"
+    varies = " AND ".join(f"min({name}) {both} < max({name}) {both}" for name in (x, y))
+    spreads = f"sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x}))"
+    return f"IF({varies}, try_divide(regr_sxy({y}, {x}), {spreads}), NULL)"
