@@ -20,6 +20,8 @@ SLACK = 1e-6
 
 # Below this radius the points of a ball become leaves at once, however close they are.
 _SMALLEST_RADIUS = 1 / 64
+# Testing a ball with fewer points costs more than testing the points, so it is traversed as leaves.
+_SMALLEST_BALL = 8
 _ROWS_PER_PRODUCT = 128
 
 
@@ -89,10 +91,11 @@ class CoverTree:
 
     def __init__(self, points: Directions, ancestors: np.ndarray | None = None):
         self.points = points
-        ancestors = ancestry(points) if ancestors is None else ancestors
+        built = ancestry(points) if ancestors is None else ancestors
+        ancestors = np.column_stack([built[:, 0], *map(_small_balls_opened, built.T[1:])])
         order = np.lexsort(ancestors.T[::-1])
         bounds = [run_bounds(owners) for owners in ancestors[order].T]
-        units = points.vectors / points.norms[:, None]
+        self.units = units = points.vectors / points.norms[:, None]
 
         self.levels = []
         for owners, own, below in zip(ancestors[order].T, bounds, [*bounds[1:], bounds[-1]]):
@@ -127,18 +130,40 @@ def close_pairs(
         depth, node, partners = pending.pop()
         mine, theirs = left.level(depth + 1), right.level(depth + 1)
         columns = right.children(depth, partners)
-        for rows in _in_steps(left.children(depth, np.array([node]))):
-            cosines = left.points.cosines(mine.centres[rows], right.points, theirs.centres[columns])
-            limits = np.add.outer(mine.radii[rows] + reach, theirs.radii[columns])
-            is_near = cosines >= 1 - limits * limits / 2
-            for place in np.flatnonzero(is_near.any(axis=1)):
-                row, near = rows[place], np.flatnonzero(is_near[place])
-                is_settled = theirs.is_leaf[columns[near]] & mine.is_leaf[row]
-                linked = near[is_settled & (cosines[place, near] >= min_cosine)]
-                if len(linked):
-                    yield mine.centres[row], theirs.centres[columns[linked]]
-                if not is_settled.all():
-                    pending.append((depth + 1, row, columns[near[~is_settled]]))
+        rows = left.children(depth, np.array([node]))
+        own_balls = left.units[mine.centres[rows]], mine.radii[rows] + reach
+        other_balls = right.units[theirs.centres[columns]], theirs.radii[columns]
+        for place, is_near in _touching(*own_balls, *other_balls):
+            row, near = rows[place], columns[is_near]
+            is_settled = theirs.is_leaf[near] & mine.is_leaf[row]
+            points = theirs.centres[near[is_settled]]
+            [cosines] = left.points.cosines(mine.centres[[row]], right.points, points)
+            if len(linked := points[cosines >= min_cosine]):
+                yield mine.centres[row], linked
+            if not is_settled.all():
+                pending.append((depth + 1, row, near[~is_settled]))
+
+
+def _touching(
+    centres: np.ndarray, radii: np.ndarray, other_centres: np.ndarray, other_radii: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each ball that may touch some of the others, with a mask of those.
+
+    For unit centres, ``|u - v| <= a + b`` is ``u.v + ab + b²/2 + (a²/2 - 1) >= 0``: one product of
+    vectors with three more components. It is taken in single precision, with a margin for that.
+    """
+    a, b = radii, other_radii
+    own = np.column_stack([centres, a, np.ones_like(a), a * a / 2 - 1]).astype(np.float32)
+    others = np.column_stack([other_centres, b, b * b / 2, np.ones_like(b)]).astype(np.float32).T
+    margin = 20 * len(others) * np.finfo(np.float32).eps
+    for some in _in_steps(np.arange(len(own))):
+        overlaps = own[some] @ others
+        for place in np.flatnonzero(overlaps.max(axis=1) >= -margin):
+            yield some[place], overlaps[place] >= -margin
+
+
+def _small_balls_opened(owners: np.ndarray) -> np.ndarray:
+    return np.where(np.bincount(owners)[owners] < _SMALLEST_BALL, np.arange(len(owners)), owners)
 
 
 def _net(points: Directions, ball: np.ndarray, centre: int, radius: float) -> np.ndarray:
