@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import string
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 from types import SimpleNamespace
@@ -20,7 +21,15 @@ from sponsorlens.llm.arrays import offsets_of, spans, split_words, strings, text
 MEMO_BYTES = 64 * 2**20
 
 _WORDS_PER_CALL = 256
-_PROBE = " Two\twords, 12 'more'\r\n  don't (end). ́Σ "
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_SIGN = np.isin(np.arange(256), list(b'!"#$%&()*,-./:;?'))
+_PROBE = " ".join(
+    [
+        " Two\twords, 12 'MORE'\r\n  don't \N{COMBINING ACUTE ACCENT}ΟΣ",
+        *(f"{letter}{sign}{letter}" for letter in string.ascii_letters for sign in ".'"),
+        *(f"word{sign}{sign}s" for sign in string.punctuation),
+    ]
+)
 
 
 def token_pieces(
@@ -54,29 +63,42 @@ def token_pieces(
 
 
 class Encoder:
-    """Encodes texts. If the tokenizer drops white space, each distinct word is encoded once."""
+    """Encodes texts, and if it can, each distinct word only once.
+
+    That suits tokenizers that drop case and white space, and part letters from signs. The shortcut
+    is taken only if it gives the tokenizer's own ids for a probe of those properties.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_word = chain.from_iterable(map(self._ids_of, _PROBE.split()))
-        self._words_stand_alone = self._ids_of(_PROBE) == list(by_word)
         self._forget()
+        added = " ".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        probe = f"{_PROBE} {added} {added.upper()}"
+        by_word, _ = self._by_word(pa.array([probe]))
+        self.encodes_by_word = by_word.tolist() == self._ids_of(probe)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the number of ids of each."""
-        if not self._words_stand_alone:
-            encoded = [np.array(self._ids_of(text), "<u4") for text in strings(texts.fill_null(""))]
-            return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
-
-        words, words_per_text = split_words(texts.cast(pa.string()))
-        distinct = words.dictionary_encode()
+        whole = texts.cast(pa.string()).fill_null("")
+        if self.encodes_by_word:
+            return self._by_word(whole)
+        return _flattened([self._ids_of(text) for text in strings(whole)])
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, words_per_text = split_words(_with_signs_detached(texts))
+        spellings = words.dictionary_encode()
+        written = spellings.dictionary
+        distinct = pc.if_else(pc.ascii_is_alpha(written), pc.ascii_lower(written), written)
+        distinct = distinct.dictionary_encode()
         entries = self._entries(distinct.dictionary)[distinct.indices.to_numpy()]
+
+        occurrences = spellings.indices.to_numpy()
         starts = self._offsets[entries]
-        lengths = self._offsets[entries + 1] - starts
+        lengths = (self._offsets[entries + 1] - starts)[occurrences]
         ids_per_text = np.diff(offsets_of(lengths)[offsets_of(words_per_text)])
-        return self._ids[spans(starts, lengths)], ids_per_text
+        return self._ids[spans(starts[occurrences], lengths)], ids_per_text
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """The place in the memo of each of some distinct words. New words are added to it."""
@@ -86,22 +108,32 @@ class Encoder:
         matches = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-        self._remember(words.take(new))
+        is_plain = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+        for kind, encode in ((is_plain, self._plain_words), (~is_plain, self._other_words)):
+            new = np.flatnonzero(kind & (entries < 0))
+            entries[new] = len(self._words) + np.arange(len(new))
+            self._remember(words.take(new), encode)
         return entries
 
-    def _remember(self, words: pa.Array) -> None:
-        ids, offsets = [self._ids], [self._offsets]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = strings(words[start : start + _WORDS_PER_CALL])
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-            lengths = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
+    def _remember(self, words: pa.Array, encode: Callable[[list[str]], tuple]) -> None:
+        ids, offsets, listed = [self._ids], [self._offsets], strings(words)
+        for start in range(0, len(listed), _WORDS_PER_CALL):
+            some_ids, lengths = encode(listed[start : start + _WORDS_PER_CALL])
+            ids.append(some_ids)
             offsets.append(offsets[-1][-1] + np.cumsum(lengths))
         self._words = pa.concat_arrays([self._words, words])
         self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets)
 
+    def _plain_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words of a-z need neither normalising nor splitting, which cost more than the model."""
+        tokenize = self._tokenizer.model.tokenize
+        return _flattened([[token.id for token in tokenize(word)] for word in words])
+
+    def _other_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+        return np.array(encoding.ids, "<u4"), lengths
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
         self._ids, self._offsets = np.empty(0, "<u4"), np.zeros(1, np.int64)
@@ -110,6 +142,22 @@ class Encoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def _flattened(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(encoded), "<u4"), np.fromiter(map(len, encoded), int)
+
+
+def _with_signs_detached(texts: pa.StringArray) -> pa.StringArray:
+    """Put a space between an ASCII letter and a sign after it, so that fewer words are distinct."""
+    _, offsets, data = pa.concat_arrays([texts]).buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    content = np.frombuffer(data, np.uint8, bounds[-1])
+    signs = np.flatnonzero(_IS_SIGN[content[1:]])
+    cuts = signs[_IS_LETTER[content[signs]]] + 1
+    moved = (bounds + np.searchsorted(cuts, bounds)).astype(np.int32)
+    spaced = np.insert(content, cuts, ord(" "))
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(moved), pa.py_buffer(spaced))
+
+
 def _pieces(
     doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_length: int
 ) -> pa.RecordBatch:

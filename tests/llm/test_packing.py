@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import string
 from collections import Counter
 from itertools import groupby
 from pathlib import Path
@@ -43,8 +44,11 @@ def test_encoder_agrees_with_the_tokenizer(monkeypatch, name, memo_bytes):
     monkeypatch.setattr(tokens, "MEMO_BYTES", memo_bytes)
     tokenizer, draw = Tokenizer.from_file(tokenizer_path(name)), random.Random(3)
     encoder = tokens.Encoder(tokenizer.to_str())
+    signs = [*string.printable, *"éßİΣ星🎉\N{COMBINING ACUTE ACCENT}", "'s", "'LL", "<|endoftext|>"]
+    noise = ["".join(draw.choices(signs, k=draw.randint(0, 30))) for _ in range(3000)]
 
-    for texts in ([None], AWKWARD_TEXTS, [corpora.prose(draw, 700), *AWKWARD_TEXTS]):
+    assert encoder.encodes_by_word == name.startswith("word")
+    for texts in ([None], AWKWARD_TEXTS, noise, [corpora.prose(draw, 700), *AWKWARD_TEXTS]):
         ids, counts = encoder.encode(pa.array(texts, pa.string()))
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
@@ -103,6 +107,7 @@ def test_layouts_use_exactly_the_available_pieces(seed):
             used[length] += layout.sequences
 
     assert used == counts
+    assert sequences_of(plan_layouts(counts, capacity)) <= sequences_of(best_fit(counts, capacity))
 
 
 @pytest.mark.parametrize("seed", range(10))
