@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from weakref import WeakKeyDictionary
+from collections.abc import Hashable
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,6 @@ MAX_HOT_KEYS = 10_000
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
-# A frame is measured once, however many joins it sizes.
-_MEASURED_BYTES: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
-
 
 def lookup_join(
     rows: DataFrame,
@@ -93,14 +91,24 @@ def join_strategy(stored_lookup: DataFrame) -> str:
     limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     hashed_limit = limit * shuffle_partitions(spark)
     statistics = stored_lookup._jdf.queryExecution().optimizedPlan().stats()
-    if int(str(statistics.sizeInBytes())) > hashed_limit:
-        return "merge"
-    if stored_lookup not in _MEASURED_BYTES:
-        total = F.zeroifnull(F.sum(_bytes_per_row(stored_lookup)))
-        _MEASURED_BYTES[stored_lookup] = stored_lookup.agg(total).collect()[0][0]
-    if _MEASURED_BYTES[stored_lookup] <= limit:
+    estimate = int(str(statistics.sizeInBytes()))
+    size = estimate if estimate > hashed_limit else _measured_bytes(stored_lookup, estimate)
+    if size <= limit:
         return "broadcast"
-    return "shuffle_hash" if _MEASURED_BYTES[stored_lookup] <= hashed_limit else "merge"
+    return "shuffle_hash" if size <= hashed_limit else "merge"
+
+
+def _measured_bytes(frame: DataFrame, estimate: int) -> int:
+    """Like table statistics, a measure is kept for as long as plan, files and file size stay."""
+    kept = _statistics_of(frame.semanticHash(), estimate, frozenset(frame.inputFiles()))
+    if not kept:
+        kept["bytes"] = frame.agg(F.zeroifnull(F.sum(_bytes_per_row(frame)))).collect()[0][0]
+    return kept["bytes"]
+
+
+@lru_cache(maxsize=256)
+def _statistics_of(*identity: Hashable) -> dict[str, int]:
+    return {}
 
 
 def _bytes_per_row(frame: DataFrame) -> Column:

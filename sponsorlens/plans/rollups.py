@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sponsorlens.functions.arithmetic import MONEY_TOTAL
 from sponsorlens.operators.concurrency import run_concurrently
+from sponsorlens.operators.joins import join_strategy
 from sponsorlens.operators.tables import summarize
 from sponsorlens.plans.portfolio import Portfolio, open_trusted
 from sponsorlens.plans.views import ENGAGEMENT, REVENUE_PER_CONVERSION, with_rates
@@ -58,11 +59,13 @@ _CAMPAIGN_DETAILS = {
     "converting_engagement": f"sum({ENGAGEMENT}) {_CONVERTING}",
 }
 
+_SPEND = {"spend": "sum(campaign_budget)"}
+
 _RATE_TOTALS = {
     "revenue": TOTALS["revenue"],
     "conversions": TOTALS["conversions"],
     "measurements": TOTALS["measurements"],
-    "spend": "sum(campaign_budget)",
+    **_SPEND,
     "budgeted_rows": "count(campaign_budget)",
     "revenue_stddev": "stddev_pop(revenue_generated)",
     "roi_total": "sum(roi_ratio)",
@@ -132,12 +135,12 @@ class Rollups:
     @cached_property
     def days(self) -> DataFrame:
         """One row per date of the effectiveness view. Undated rows form a null date."""
-        return self._per_day(self._campaign_days(self.portfolio.campaigns))
+        return self._days_of(self.portfolio.campaigns)
 
     @cached_property
     def partnered_days(self) -> DataFrame:
         """One row per date of the other four views. Undated rows form a null date."""
-        return self._per_day(self._campaign_days(self.portfolio.partnered_campaigns))
+        return self._days_of(self.portfolio.partnered_campaigns)
 
     def with_stored_campaigns(self) -> Rollups:
         """The same rollups with ``partnered_campaigns`` computed now, for reports to share."""
@@ -152,11 +155,15 @@ class Rollups:
         joined = campaigns.join(self.campaign_totals, "campaign_id")
         return joined.selectExpr("*", "campaign_budget * measurements AS spend")
 
-    def _campaign_days(self, campaigns: DataFrame) -> DataFrame:
-        """Summing before the join leaves even a dominant campaign only one row per day."""
+    def _days_of(self, campaigns: DataFrame) -> DataFrame:
+        """A join that shuffles comes after summing, which leaves any campaign one row per day."""
+        budgets = campaigns.select("campaign_id", "campaign_budget")
+        if join_strategy(self.portfolio.source("campaigns")) == "broadcast":
+            rows = self.portfolio.measurements_of(budgets)
+            return summarize(rows, ["date"], self._totals() | _SPEND)
         days = summarize(self.rows, ["campaign_id", "date"], self._totals())
-        joined = days.join(campaigns.select("campaign_id", "campaign_budget"), "campaign_id")
-        return joined.selectExpr("*", "campaign_budget * measurements AS spend")
+        joined = days.join(budgets, "campaign_id")
+        return self._per_day(joined.selectExpr("*", "campaign_budget * measurements AS spend"))
 
     def _per_day(self, parts: DataFrame) -> DataFrame:
         sums = {name: f"sum({name})" for name in self._totals()}
@@ -186,10 +193,9 @@ class StoredRollups(Rollups):
         self.partnered_rows = self.rows.where("is_partnered")
 
         campaign_measures = self._totals() | _CAMPAIGN_DETAILS
-        day_measures = self._totals() | {"spend": _RATE_TOTALS["spend"]}
         summaries = [
             summarize(with_rates(self.rows), ["campaign_id"], campaign_measures | _RATE_TOTALS),
-            summarize(self.rows, ["date", "is_partnered"], day_measures),
+            summarize(self.rows, ["date", "is_partnered"], self._totals() | _SPEND),
         ]
         per_campaign, per_day = run_concurrently(portfolio.spark, store, summaries)
         self.campaign_totals = per_campaign.select("campaign_id", *campaign_measures)

@@ -88,6 +88,13 @@ def test_validation_keeps_its_evidence(spark, output_dir, odd_dir):
         assert violations > 0 or name == "duplicate_campaign_ids"
 
 
+@pytest.mark.parametrize("name", checks.MEASUREMENT_CHECKS)
+def test_findings_from_one_pass_equal_those_of_the_single_checks(spark, output_dir, name):
+    published = spark.read.parquet(str(output_dir / "quality" / "findings" / name))
+    expected = checks.CHECKS[name](open_clean(spark, str(output_dir / "warehouse")))
+    assert_same_rows(published.select(expected.columns), expected)
+
+
 def test_segment_export_has_the_spreadsheet_header(output_dir):
     headers = {
         file.read_text().splitlines()[0] for file in output_dir.glob("rfm/rfm_campaigns/*.csv")
