@@ -102,7 +102,8 @@ def _own_licences(
     mentions = listed.select(
         "file", "path", "directory", "is_licence_file", F.explode("notices").alias("text")
     ).withColumn("notice", F.unhex(F.md5("text")))
-    distinct = mentions.select("notice", "text").distinct()
+    # Partitioned by notice alone, their terms are counted and scored without another shuffle.
+    distinct = mentions.groupBy("notice").agg(F.max("text").alias("text"))
     matches = store(_best_templates(distinct, templates).where(F.col("cosine") >= min_cosine))
     is_grant = (F.col("licence") != RIGHTS_RESERVED).alias("is_grant")
     return (
