@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sponsorlens.llm.frames import let, one_row_per_id, workspace
-from sponsorlens.llm.links import representatives
+from sponsorlens.llm.links import representatives, with_classes
+from sponsorlens.operators.components import connected_components
 from sponsorlens.operators.joins import lookup_join
 from sponsorlens.sources.scratch import Store, materialize
 
@@ -106,6 +107,38 @@ def likeness(left: Column, right: Column, threshold: float) -> Column:
     return F.when(F.greatest(*sizes) == 0, 1.0).when(is_pruned, 0.0).otherwise(jaccard)
 
 
+def fingerprint_classes(
+    documents: DataFrame, threshold: float = 0.75, block_size: int = 256
+) -> DataFrame:
+    """``doc_id`` and ``component_id``: the smallest id that matches lead to, for every document.
+
+    The classes are exactly those of ``match_documents``, with its treatment of odd rows, but its
+    pairs are not listed. The holders of a signature are first compared with the most typical one.
+    Those that end up in its class are not compared with each other, so a huge group of near copies
+    costs in proportion to its size.
+    """
+    with workspace(documents.sparkSession) as store:
+        digests, groups, sets = _distinct_sets(documents, store)
+        prefixes = store(_prefixes(sets, threshold, store))
+        typical = F.max_by("doc_id", F.struct("typicality", "doc_id")).alias("pivot")
+        pivots = store(prefixes.groupBy("signature").agg(typical))
+        spokes = lookup_join(prefixes, pivots, "signature", row_id="doc_id")
+        first = store(_verified(_ordered_pairs(spokes, "pivot"), sets, threshold, store))
+
+        labels = store(connected_components(_both_ways(first))).toDF("doc_id", "label")
+        labelled = prefixes.join(labels.hint("merge"), "doc_id", "left")
+        labelled = store(labelled.withColumn("label", F.coalesce("label", "doc_id")))
+        shares = labelled.groupBy("signature", "label").count()
+        largest = F.max_by("label", F.struct("count", "label")).alias("largest")
+        marked = lookup_join(
+            labelled, store(shares.groupBy("signature").agg(largest)), "signature", row_id="doc_id"
+        ).withColumn("is_settled", F.col("label") == F.col("largest"))
+        rest = _verified(_candidates(marked, block_size), sets, threshold, store)
+
+        links = store(_both_ways(first.union(rest)).withColumn("n_links", F.lit(1)))
+        return materialize(with_classes(digests, "doc_id", groups, links, store).drop("n_links"))
+
+
 def match_documents(
     documents: DataFrame, threshold: float = 0.75, block_size: int = 256
 ) -> Matches:
@@ -116,58 +149,84 @@ def match_documents(
     task. A document without words represents itself and matches nothing. Rows without an id are
     left out; of rows with one id, that with the greatest text counts.
     """
-    texts = one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text")
-    digest = F.when(F.size("signatures") > 0, F.md5(fingerprint_text(F.col("signatures"))))
     with workspace(documents.sparkSession) as store:
-        fingerprints = texts.select("doc_id", spot_signatures(F.col("text")).alias("signatures"))
-        signed = store(fingerprints.withColumn("digest", digest))
-        groups = store(representatives(signed, "doc_id"))
-        members = lookup_join(signed.drop("signatures"), groups, "digest", "left", row_id="doc_id")
-        chosen = groups.selectExpr("node AS doc_id").hint("merge")
-        sets = store(signed.drop("digest").join(chosen, "doc_id", "semi"))
-
-        pairs = candidates = store(_candidates(sets, threshold, block_size, store))
-        for side, other in (("left", "right"), ("right", "left")):
-            lookup = sets.toDF(f"{side}_id", f"{side}_set")
-            pairs = lookup_join(
-                pairs, lookup, f"{side}_id", row_id=f"{other}_id", keys_like=candidates
-            )
-        score = likeness(F.col("left_set"), F.col("right_set"), threshold).alias("likeness")
-        scored = pairs.select("left_id", "right_id", score)
+        digests, groups, sets = _distinct_sets(documents, store)
+        members = lookup_join(digests, groups, "digest", "left", row_id="doc_id")
+        prefixes = store(_prefixes(sets, threshold, store))
+        unsettled = prefixes.selectExpr("*", "doc_id AS label", "false AS is_settled")
         return Matches(
             materialize(members.selectExpr("doc_id", "coalesce(node, doc_id) AS representative")),
-            materialize(scored.where(F.col("likeness") >= threshold)),
+            materialize(_verified(_candidates(unsettled, block_size), sets, threshold, store)),
         )
 
 
-def _candidates(sets: DataFrame, threshold: float, block_size: int, store: Store) -> DataFrame:
-    """Pairs in the same or neighbouring partitions that share one of their rarest signatures."""
+def _distinct_sets(documents: DataFrame, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's ``digest``, the ``representatives`` of those, and their ``signatures``."""
+    texts = one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text")
+    digest = F.when(F.size("signatures") > 0, F.md5(fingerprint_text(F.col("signatures"))))
+    fingerprints = texts.select("doc_id", spot_signatures(F.col("text")).alias("signatures"))
+    signed = store(fingerprints.withColumn("digest", digest))
+    groups = store(representatives(signed, "doc_id"))
+    chosen = groups.selectExpr("node AS doc_id").hint("merge")
+    sets = store(signed.drop("digest").join(chosen, "doc_id", "semi"))
+    return signed.drop("signatures"), groups, sets
+
+
+def _prefixes(sets: DataFrame, threshold: float, store: Store) -> DataFrame:
+    """A row for each of a set's rarest signatures, of which any match has one, if it is shared."""
     partition = length_partition(F.col("signatures"), threshold).alias("partition")
     postings = sets.select("doc_id", partition, F.explode("signatures").alias("signature"))
     frequencies = store(postings.groupBy("signature").count().where("count > 1"))
-    entry = F.struct(F.coalesce("count", F.lit(1)).alias("holders"), "signature")
+    holders = F.coalesce("count", F.lit(1))
+    rarest_first = F.sort_array(F.collect_list(F.struct(holders.alias("holders"), "signature")))
     size = F.size("rarest_first")
     prefix_length = (size - F.ceil(size * (threshold - _SLACK)) + 1).cast("int")
-    prefixes = store(
+    prefix = F.slice("rarest_first", 1, prefix_length)
+    return (
         lookup_join(postings, frequencies, "signature", "left", row_id="doc_id")
         .groupBy("doc_id", "partition")
-        .agg(F.sort_array(F.collect_list(entry)).alias("rarest_first"))
-        .select("doc_id", "partition", F.inline(F.slice("rarest_first", 1, prefix_length)))
+        .agg(rarest_first.alias("rarest_first"), F.avg(holders).alias("typicality"))
+        .select("doc_id", "partition", "typicality", F.inline(prefix))
         .where("holders > 1")
-        .withColumn("blocks", F.ceil(F.col("holders") / block_size))
     )
 
-    indexed = prefixes.selectExpr(
-        "signature", "partition", "pmod(xxhash64(doc_id), blocks) AS block", "doc_id AS found"
+
+def _candidates(prefixes: DataFrame, block_size: int) -> DataFrame:
+    """Pairs in the same or neighbouring partitions that share a signature but not their ``label``.
+
+    The ``is_settled`` holders of a signature have one label, so they are sought but do not seek.
+    """
+    blocked = prefixes.withColumn("blocks", F.ceil(F.col("holders") / block_size))
+    indexed = blocked.selectExpr(
+        "signature",
+        "partition",
+        "pmod(xxhash64(doc_id), blocks) AS block",
+        "struct(doc_id, label, is_settled) AS found",
     )
     probes = (
-        prefixes.withColumnRenamed("partition", "own_partition")
-        .withColumn("partition", F.explode(F.expr("array(own_partition, own_partition + 1)")))
+        blocked.where("NOT is_settled")
+        .withColumn("partition", F.explode(F.expr("sequence(partition - 1, partition + 1)")))
         .withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
     )
-    return (
-        probes.join(indexed.hint("merge"), ["signature", "partition", "block"])
-        .where("own_partition < partition OR doc_id < found")
-        .selectExpr("least(doc_id, found) AS left_id", "greatest(doc_id, found) AS right_id")
-        .distinct()
-    )
+    met = probes.join(indexed.hint("merge"), ["signature", "partition", "block"])
+    open_pairs = met.where("label != found.label AND (found.is_settled OR doc_id < found.doc_id)")
+    return _ordered_pairs(open_pairs, "found.doc_id")
+
+
+def _ordered_pairs(rows: DataFrame, other: str) -> DataFrame:
+    ends = f"least(doc_id, {other}) AS left_id", f"greatest(doc_id, {other}) AS right_id"
+    return rows.selectExpr(*ends).where("left_id != right_id").distinct()
+
+
+def _verified(candidates: DataFrame, sets: DataFrame, threshold: float, store: Store) -> DataFrame:
+    """The candidate pairs that reach the threshold, with their ``likeness``."""
+    pairs = stored = store(candidates)
+    for side, other in (("left", "right"), ("right", "left")):
+        lookup = sets.toDF(f"{side}_id", f"{side}_set")
+        pairs = lookup_join(pairs, lookup, f"{side}_id", row_id=f"{other}_id", keys_like=stored)
+    score = likeness(F.col("left_set"), F.col("right_set"), threshold).alias("likeness")
+    return pairs.select("left_id", "right_id", score).where(F.col("likeness") >= threshold)
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, left_id, right_id, right_id, left_id) AS (node, neighbour)")

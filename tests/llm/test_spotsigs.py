@@ -84,7 +84,30 @@ def test_matches_agree_with_all_pairs(request, session, threshold, block_size):
     assert tuples(matches.members) == members
     assert tuples(matches.pairs) == [pair for pair in scored if pair[2] >= threshold]
 
+    links = [(one, other) for one, other, score in scored if score >= threshold]
+    links += [(first, at) for at, first in members if first != at]
+    expected = corpora.classes_of(range(len(texts)), links)
+    classes = spotsigs.fingerprint_classes(frame, threshold, block_size)
+    assert tuples(classes) == [(at, component) for at, (_, component) in expected.items()]
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    base, compared = corpora.prose(random.Random(3), 300), []
+    texts = [f"{base} the ending {number}" for number in range(400)]
+    verify = spotsigs._verified
+
+    def counted(candidates, *rest):
+        compared.append(candidates.count())
+        return verify(candidates, *rest)
+
+    monkeypatch.setattr(spotsigs, "_verified", counted)
+    classes = spotsigs.fingerprint_classes(corpora.documents(spark, texts))
+
+    assert [row["count"] for row in classes.groupBy("component_id").count().collect()] == [400]
+    assert sum(compared) < 400
+
 
 def test_no_documents_have_no_matches(spark):
     matches = spotsigs.match_documents(corpora.documents(spark, []))
     assert (matches.members.count(), matches.pairs.count()) == (0, 0)
+    assert spotsigs.fingerprint_classes(corpora.documents(spark, [])).isEmpty()
