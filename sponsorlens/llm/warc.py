@@ -15,7 +15,8 @@ import json
 import posixpath
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
-from itertools import chain, groupby, islice
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -28,13 +29,15 @@ from sponsorlens.llm.frames import one_row_per_id, workspace
 from sponsorlens.llm.warc_files import (
     END_OF_HEADERS,
     INDEX_SUFFIX,
+    RANGE_BYTES,
     format_record,
     open_input,
     parse_headers,
     published,
+    read_members,
     rewrite_in_members,
 )
-from sponsorlens.operators.joins import lookup_join
+from sponsorlens.operators.joins import lookup_join, shuffle_partitions
 from sponsorlens.sources.scratch import Store, materialize
 from sponsorlens.sources.storage import Folder
 
@@ -52,6 +55,7 @@ _RECORDS = pa.schema(
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_SIGNS = "%/:=&?~#+!$,;'@()*[]"
 _ROWS_PER_BATCH = 256
+_PAYLOAD_BYTES_PER_BATCH = 16 * 2**20
 
 
 def write_archives(
@@ -131,16 +135,19 @@ def read_records(index: DataFrame) -> DataFrame:
     Each has ``record_type``, ``record_id``, ``url``, ``date``, ``refers_to`` and its ``payload``:
     the body of an HTTP message, or else the whole block. ``stated_digest`` (SHA-1 in hexadecimal)
     and ``stated_bytes`` are what the headers say of the payload. Missing headers give null.
+
+    Only the index is shuffled, by ranges of offsets, so that many tasks share a large archive.
     """
 
     def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        for archive, entries in groupby(_rows(batches), key=lambda entry: entry["archive"]):
-            with open_input(archive) as file:
-                for entry in entries:
-                    member = file.read_at(entry["length"], entry["offset"])
-                    yield _parse_record(gzip.decompress(member))
+        for archive, entries in groupby(_rows(batches), key=itemgetter("archive")):
+            extents = map(itemgetter("offset", "length"), entries)
+            yield from map(_parse_record, read_members(archive, extents))
 
-    return index.select("archive", "offset", "length").mapInArrow(
+    in_ranges = index.select("archive", "offset", "length").repartition(
+        shuffle_partitions(index.sparkSession), "archive", F.expr(f"offset div {RANGE_BYTES}")
+    )
+    return in_ranges.sortWithinPartitions("archive", "offset").mapInArrow(
         lambda batches: _batches(records(batches), _RECORDS), from_arrow_schema(_RECORDS)
     )
 
@@ -225,6 +232,12 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    remaining = iter(rows)
-    while some := list(islice(remaining, _ROWS_PER_BATCH)):
+    some, payload_bytes = [], 0
+    for row in rows:
+        some.append(row)
+        payload_bytes += len(row.get("payload", b""))
+        if len(some) == _ROWS_PER_BATCH or payload_bytes >= _PAYLOAD_BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(some, schema)
+            some, payload_bytes = [], 0
+    if some:
         yield pa.RecordBatch.from_pylist(some, schema)

@@ -8,8 +8,9 @@ import json
 import posixpath
 import uuid
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import pairwise
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -18,6 +19,9 @@ from pyarrow import fs
 INDEX_SUFFIX = ".index.jsonl"
 END_OF_HEADERS = b"\r\n\r\n"
 
+# An indexed archive is dealt to tasks, and requested from storage, in ranges of this size.
+RANGE_BYTES = 2 * 2**20
+
 _COPY_BYTES = 2**20
 _MAX_HEADER_BYTES = 16 * 2**20
 _GZIP_FORMAT = 31
@@ -73,6 +77,15 @@ def rewrite_in_members(source: str, target: str, level: int) -> int:
     return count
 
 
+def read_members(location: str, extents: Iterable[tuple[int, int]]) -> Iterator[bytes]:
+    """Inflate the members at these offsets and lengths. Adjoining ones cost a single request."""
+    with open_input(location) as file:
+        for bounds in _adjoining(extents):
+            stretch = file.read_at(bounds[-1] - bounds[0], bounds[0])
+            for start, end in pairwise(bounds):
+                yield gzip.decompress(stretch[start - bounds[0] : end - bounds[0]])
+
+
 def open_input(location: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
     file_system, path = _resolve(location)
@@ -102,6 +115,18 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
 
 
+def _adjoining(extents: Iterable[tuple[int, int]]) -> Iterator[list[int]]:
+    """The bounds of each series of members without gaps, cut once it fills a range."""
+    bounds: list[int] = []
+    for offset, length in extents:
+        if bounds and (offset != bounds[-1] or offset - bounds[0] >= RANGE_BYTES):
+            yield bounds
+            bounds = []
+        bounds += [offset + length] if bounds else [offset, offset + length]
+    if bounds:
+        yield bounds
+
+
 def _read_head(stream: BinaryIO) -> bytes:
     """The next record's header with the empty line that ends it, or nothing at the end."""
     while (line := stream.readline(_MAX_HEADER_BYTES)) in (b"\r\n", b"\n"):

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import json
 import random
 from datetime import datetime, timezone
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from sponsorlens.llm import warc
+from sponsorlens.llm import warc, warc_files
 from sponsorlens.llm.warc_files import (
     INDEX_SUFFIX,
     DamagedArchive,
@@ -88,6 +90,39 @@ def test_foreign_archives_are_normalised_once_and_read_selectively(spark, tmp_pa
     assert column(warc.read_records(wanted), "payload") == [BLOCKS[1]]
 
 
+def test_adjoining_members_are_fetched_in_one_request(monkeypatch):
+    members, requests = [gzip.compress(record, 1) for record in RECORDS], []
+    lengths = list(map(len, members))
+    extents = list(zip(accumulate(lengths, initial=0), lengths))
+
+    class Recording(io.BytesIO):
+        def read_at(self, length, offset):
+            requests.append(length)
+            return self.getvalue()[offset : offset + length]
+
+    monkeypatch.setattr(warc_files, "open_input", lambda _: Recording(b"".join(members)))
+    order = [0, 1, 2, 3, 1, 1, 3]
+
+    found = list(warc_files.read_members("archive", (extents[at] for at in order)))
+
+    assert found == [RECORDS[at] for at in order]
+    assert requests == [sum(lengths[:3]), lengths[3], lengths[1], lengths[1], lengths[3]]
+
+
+def test_one_large_archive_is_read_by_many_tasks(spark, tmp_path):
+    blocks = [random.Random(seed).randbytes(2**20) for seed in range(24)]
+    source = tmp_path / "large.warc"
+    source.write_bytes(b"".join(format_record({}, block) for block in blocks))
+    listing = summary_table(spark, [(str(source),)], "archive string")
+    archives = warc.normalise_archives(listing, str(tmp_path / "out"), level=0)
+
+    records = warc.read_records(warc.read_index(archives))
+    digests, tasks = zip(*records.select(F.sha1("payload"), F.spark_partition_id()).collect())
+
+    assert sorted(digests) == sorted(hashlib.sha1(block).hexdigest() for block in blocks)
+    assert len(set(tasks)) > 1
+
+
 @pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
 def test_pages_round_trip_with_revisits(request, tmp_path, session):
     at_limit, below, long = "é" * 500, "x" * 999, "<p>\r\n\r\n" * 400_000
