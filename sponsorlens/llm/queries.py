@@ -14,7 +14,7 @@ from sponsorlens.llm.frames import read_table
 from sponsorlens.llm.html_text import extract_main_text
 from sponsorlens.llm.jaccard import jaccard_classes
 from sponsorlens.llm.lines import drop_repeated_lines
-from sponsorlens.llm.packing import pack_pieces
+from sponsorlens.llm.packing import assemble_sequences, pack_pieces
 from sponsorlens.llm.tokens import token_pieces
 from sponsorlens.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from sponsorlens.sources.scratch import materialize, scratch_folder, temporary_folder
@@ -37,11 +37,15 @@ def piece_placements(documents: DataFrame, tokenizer_dir: str | None = None) ->
 
     The tokenizer is looked for in ``tokenizer_dir``, by default in ``$TOKENIZER_DIR``.
     """
-    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(documents, str(tokenizer))
+    pieces = token_pieces(documents, _tokenizer_path(tokenizer_dir))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def token_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents as ``piece_placements`` does, and return each sequence with its ids."""
+    return assemble_sequences(pack_pieces(token_pieces(documents, _tokenizer_path(tokenizer_dir))))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of every document, by five-word shingles with a similarity of 0.75 or more."""
     return jaccard_classes(read_table(spark, folder, "documents"))
@@ -96,3 +100,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         warc.page_id_of(F.col("refers_to")).alias("refers_to"),
     )
+
+
+def _tokenizer_path(folder: str | None) -> str:
+    return str(Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
