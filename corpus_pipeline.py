@@ -15,9 +15,9 @@ from sponsorlens.llm.frames import ROW, read_table, unwrap, workspace, wrap
 from sponsorlens.llm.jaccard import drop_near_duplicates
 from sponsorlens.llm.lines import drop_repeated_lines
 from sponsorlens.llm.mixing import apply_mix, document_sizes, plan_mix
-from sponsorlens.llm.queries import piece_placements, toxicity_model
+from sponsorlens.llm.queries import piece_placements, token_sequences, toxicity_model
 from sponsorlens.llm.toxicity import score_toxicity
-from sponsorlens.sources.scratch import materialize
+from sponsorlens.sources.scratch import Store, materialize
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -65,9 +65,19 @@ STAGES: list[tuple[str, Stage]] = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    *earlier, (_, last) = STAGES
+    _, last = STAGES[-1]
     with workspace(spark) as store:
-        docs = read_table(spark, sf_dir, "documents")
-        for _, stage in earlier:
-            docs = store(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        return materialize(last(spark, _ready_to_pack(spark, sf_dir, store), sf_dir))
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like ``run``, but the result holds the tokens themselves, in one row per sequence."""
+    with workspace(spark) as store:
+        return materialize(token_sequences(_ready_to_pack(spark, sf_dir, store)))
+
+
+def _ready_to_pack(spark: SparkSession, sf_dir: str, store: Store) -> DataFrame:
+    docs = read_table(spark, sf_dir, "documents")
+    for _, stage in STAGES[:-1]:
+        docs = store(stage(spark, docs, sf_dir))
+    return docs
