@@ -27,7 +27,6 @@ from sponsorlens.llm.frames import one_row_per_id, unwrap, workspace, wrap
 from sponsorlens.llm.links import TALLY_SCHEMA, LinkTally, representatives, with_classes
 from sponsorlens.llm.shingles import set_summaries, shared_shingles
 from sponsorlens.operators.joins import lookup_join, shuffle_partitions
-from sponsorlens.operators.tables import union_all
 from sponsorlens.sources.scratch import Store, materialize
 
 # How many postings one call of a Python function gets, on average. It changes no result.

@@ -5,6 +5,7 @@ A shingle stands for its words by a 64-bit hash.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -12,8 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
 from sponsorlens.llm.arrays import (
     offsets_of,
@@ -24,6 +24,7 @@ from sponsorlens.llm.arrays import (
     strings,
     text_chunks,
 )
+from sponsorlens.operators.joins import shuffle_partitions
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -74,17 +75,20 @@ def shared_shingles(documents: DataFrame, width: int, buckets: int) -> DataFrame
     in ``buckets`` groups, and the others then by document. They travel packed into arrays, so that
     both shuffles move few rows.
     """
-    packed = "bucket bigint, shingles array<bigint>, owners array<bigint>"
+    packed = "bucket int, shingles array<bigint>, owners array<bigint>"
     deal = partial(_deal_postings, width=width, buckets=buckets)
     # Where a posting goes depends on its chunk, so a task that is run again must cut the same ones.
-    return (
-        documents.sortWithinPartitions("doc_id")
-        .mapInArrow(deal, f"{packed}, repeated array<bigint>")
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _keep_shared(bucket, buckets), packed)
-        .groupBy("bucket")
-        .applyInArrow(_by_document, "doc_id bigint, shingles array<bigint>")
-    )
+    ordered = documents.sortWithinPartitions("doc_id")
+    dealt = _evenly(ordered.mapInArrow(deal, f"{packed}, repeated array<bigint>"), buckets)
+    shared = dealt.applyInArrow(lambda bucket: _keep_shared(bucket, buckets), packed)
+    by_owner = _evenly(shared, buckets)
+    return by_owner.applyInArrow(_by_document, "doc_id bigint, shingles array<bigint>")
+
+
+def _evenly(rows: DataFrame, buckets: int) -> GroupedData:
+    """Deal the buckets to tasks in turn. Hashing would give some tasks several, others none."""
+    per_task = max(buckets // shuffle_partitions(rows.sparkSession), 1)
+    return rows.repartitionById(math.ceil(buckets / per_task), "bucket").groupBy("bucket")
 
 
 def _deal_postings(
@@ -109,7 +113,7 @@ def _deal_postings(
         offsets = np.searchsorted(targets[order], bounds)
         yield pa.record_batch(
             {
-                "bucket": used,
+                "bucket": used.astype(np.int32),
                 "shingles": _lists(offsets, shingles[order]),
                 "owners": _lists(offsets, owners[order]),
                 "repeated": _lists(np.searchsorted(repeated % buckets, bounds), repeated),
@@ -126,7 +130,7 @@ def _keep_shared(bucket: pa.Table, buckets: int) -> pa.Table:
     bounds = run_bounds(targets[order])
     return pa.table(
         {
-            "bucket": targets[order[bounds[:-1]]].astype(np.int64),
+            "bucket": targets[order[bounds[:-1]]].astype(np.int32),
             "shingles": _lists(bounds, shingles[shared[order]]),
             "owners": _lists(bounds, owners[shared[order]]),
         }

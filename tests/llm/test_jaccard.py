@@ -13,7 +13,7 @@ import pytest
 from sponsorlens.llm import jaccard
 from sponsorlens.llm.divide_skip import InvertedLists, merge_skip
 from sponsorlens.llm.jaccard import drop_near_duplicates, jaccard_classes
-from sponsorlens.llm.shingles import _deal_postings, shingle_sets
+from sponsorlens.llm.shingles import _deal_postings, shared_shingles, shingle_sets
 from tests.builders import tuples
 from tests.llm import corpora
 
@@ -124,3 +124,14 @@ def test_search_agrees_with_intersecting(seed):
     found = InvertedLists(sets).search(query, required, wanted)
 
     assert found.tolist() == np.flatnonzero(wanted & (overlaps >= required)).tolist()
+
+
+@pytest.mark.parametrize(("buckets", "tasks"), [(8, 8), (11, 11), (24, 8)])
+def test_postings_are_spread_evenly_over_tasks(spark, buckets, tasks):
+    twins = spark.range(4000).selectExpr("id AS doc_id", "concat('word', id div 2) AS text")
+
+    shared = shared_shingles(twins, 5, buckets).selectExpr("spark_partition_id() AS task")
+
+    loads = [load for _, load in shared.groupBy("task").count().collect()]
+    assert (len(loads), sum(loads)) == (tasks, 4000)
+    assert max(loads) < 1.1 * min(loads)
