@@ -11,7 +11,7 @@ from sponsorlens.crosscheck import duckdb_sql
 from sponsorlens.operators.joins import ROWS_PER_SLICE_SETTING
 from tests import builders
 from tests.comparison import assert_matches_sql
-from tests.stages import Stage, recorded_stages, rows_shuffled
+from tests.stages import Stage, most_rows_per_task, recorded_stages, rows_shuffled
 
 ROWS = 12_000
 
@@ -72,3 +72,8 @@ def test_mass_copies_collapse_before_they_are_shuffled(session, tmp_path):
 
 def test_validation_joins_only_rows_that_may_be_findings(session, data_dir):
     assert rows_shuffled(checked_stages(session, data_dir, "data_quality_report")) < 2 * ROWS
+
+
+def test_influencer_curves_are_spread_by_table_size(session, data_dir):
+    stages = checked_stages(session, data_dir, "influencer_cumulative_revenue")
+    assert most_rows_per_task(stages) < ROWS / 5
