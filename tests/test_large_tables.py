@@ -77,3 +77,8 @@ def test_validation_joins_only_rows_that_may_be_findings(session, data_dir):
 def test_influencer_curves_are_spread_by_table_size(session, data_dir):
     stages = checked_stages(session, data_dir, "influencer_cumulative_revenue")
     assert most_rows_per_task(stages) < ROWS / 5
+
+
+@pytest.mark.parametrize("name", ["campaign_cumulative_revenue", "campaign_cumulative_engagement"])
+def test_campaign_curves_are_spread_by_table_size(session, data_dir, name):
+    assert most_rows_per_task(checked_stages(session, data_dir, name)) < ROWS / 5
