@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sponsorlens.operators.candidates import IS_CANDIDATE, mark_candidates
+from sponsorlens.operators.slices import sized_partitions
 from sponsorlens.operators.tables import summarize, union_all
 from sponsorlens.sources.storage import Folder, OwnFolder
 
@@ -146,7 +148,7 @@ class KeyedTable(VersionedTable):
         rows, values = self._stacked(self._layers()), wanted.select(key).distinct()
         listed = [row[key] for row in values.take(MAX_LISTED_KEYS + 1)]
         if len(listed) > MAX_LISTED_KEYS:
-            return self._newest(_matching(rows, values, [key], "semi"))
+            return self._having(self.read(), values, [key])
         is_listed = F.col(key).isin([value for value in listed if value is not None])
         return self._newest(rows.where(is_listed | (F.col(key).isNull() & F.lit(None in listed))))
 
@@ -177,7 +179,27 @@ class KeyedTable(VersionedTable):
             return self._read(*layers)
         newer = self._newest(self._stacked(layers[1:])) if layers[2:] else self._read(layers[1])
         hidden = self._read(*layers[1:])
-        return _matching(self._read(layers[0]), hidden, self._keys, "anti").unionByName(newer)
+        return self._lacking(self._read(layers[0]), hidden, self._keys).unionByName(newer)
+
+    def _having(self, rows: DataFrame, distinct: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """A semi join. The rows of a large table that cannot match are not shuffled for it."""
+        if not self._is_large():
+            return _matching(rows, distinct, keys, "semi")
+        candidates = mark_candidates(rows, distinct, keys).where(IS_CANDIDATE)
+        # Spark would move a semi or anti join ahead of the candidate test.
+        return _matching(candidates, distinct, keys, "inner").select(self._schema.names)
+
+    def _lacking(self, rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """An anti join. The rows of a large table that cannot match pass by without a shuffle."""
+        if not self._is_large():
+            return _matching(rows, others, keys, "anti")
+        marked = mark_candidates(rows, others, keys)
+        unmatched = _matching(marked.where(IS_CANDIDATE), others, keys, "left")
+        parts = [marked.where(f"NOT {IS_CANDIDATE}"), unmatched.where("_matched IS NULL")]
+        return union_all(part.select(self._schema.names) for part in parts)
+
+    def _is_large(self) -> bool:
+        return sized_partitions(self._read(*self._layers()[:1])) is not None
 
     def _stacked(self, layers: list[str]) -> DataFrame:
         frames = [self._read(layer) for layer in layers] or [self._read()]
@@ -189,5 +211,6 @@ class KeyedTable(VersionedTable):
 
 
 def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = others.select(*(F.col(key).alias(f"other_{key}") for key in keys))
+    other_keys = (F.col(key).alias(f"other_{key}") for key in keys)
+    renamed = others.select(*other_keys, F.lit(True).alias("_matched"))
     return rows.join(renamed, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys], how)

@@ -82,3 +82,12 @@ def test_influencer_curves_are_spread_by_table_size(session, data_dir):
 @pytest.mark.parametrize("name", ["campaign_cumulative_revenue", "campaign_cumulative_engagement"])
 def test_campaign_curves_are_spread_by_table_size(session, data_dir, name):
     assert most_rows_per_task(checked_stages(session, data_dir, name)) < ROWS / 5
+
+
+def test_a_merge_does_not_shuffle_the_untouched_rows(session, data_dir):
+    assert rows_shuffled(checked_stages(session, data_dir, "performance_upsert")) < 1.5 * ROWS
+
+
+def test_a_merge_is_exact_when_every_row_is_a_candidate(session, data_dir, monkeypatch):
+    monkeypatch.setattr("sponsorlens.operators.candidates.BITMAP_WORDS", 1)
+    checked_stages(session, data_dir, "performance_upsert")
