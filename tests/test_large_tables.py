@@ -91,3 +91,14 @@ def test_a_merge_does_not_shuffle_the_untouched_rows(session, data_dir):
 def test_a_merge_is_exact_when_every_row_is_a_candidate(session, data_dir, monkeypatch):
     monkeypatch.setattr("sponsorlens.operators.candidates.BITMAP_WORDS", 1)
     checked_stages(session, data_dir, "performance_upsert")
+
+
+def test_scores_are_sorted_in_ranges_that_follow_table_size(session, data_dir):
+    assert most_rows_per_task(checked_stages(session, data_dir, "optimization_score")) < ROWS / 5
+
+    rows = all_queries()["optimization_score"](session, data_dir).collect()
+    assert rows == sorted(rows, key=lambda row: (-row.optimization_score, row.performance_id))
+
+
+def test_a_refresh_shuffles_once_to_join_and_once_per_long_dataset(session, data_dir):
+    assert rows_shuffled(checked_stages(session, data_dir, "dashboard_refresh")) < 6 * ROWS
