@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from sponsorlens.cleaning.tables import parse_measurements
 from sponsorlens.operators.joins import lookup_join
+from sponsorlens.operators.slices import has_dominant_id, sized_partitions
 from sponsorlens.operators.tables import summarize, union_all
 from sponsorlens.quality.checks import IntegrityError
-from sponsorlens.sources.parquet import publish
+from sponsorlens.sources.parquet import COMPRESSION, publish
 from sponsorlens.sources.schemas import MEASUREMENT_SCHEMA
 from sponsorlens.sources.scratch import temporary_tables
 
@@ -30,24 +31,46 @@ def load_without_conflicts(raw_deliveries: Iterable[DataFrame], output_dir: str)
     )
     comparison = {"versions": "count(*)", "differing_columns": f"concat_ws(',', {differing})"}
 
-    with temporary_tables(delivered.sparkSession) as store:
-        cleaned = parse_measurements(delivered)
-        versions = store(summarize(cleaned, cleaned.columns, {"raw_rows": "count(*)"}))
+    partitions = sized_partitions(delivered)
+    if partitions and has_dominant_id(delivered, _ID):
+        partitions = None
+
+    with temporary_tables(delivered.sparkSession, COMPRESSION) as store:
+        every = store(_versions(parse_measurements(delivered), partitions))
+        sole, versions = (every.where(rule).drop("is_sole") for rule in ("is_sole", "NOT is_sole"))
         conflicts = store(summarize(versions, [_ID], comparison).where("versions > 1"))
         spread = versions.selectExpr("*", f"xxhash64({', '.join(_VALUES)}) AS version")
         agreed, disputed = (
             lookup_join(spread, conflicts, _ID, how, row_id="version").drop("version")
             for how in ("left_anti", "inner")
         )
-        loaded = publish(agreed.drop("raw_rows"), output_dir, "measurements")
+        loaded = publish(sole.unionByName(agreed).drop("raw_rows"), output_dir, "measurements")
         quarantine = publish(disputed, output_dir, "quarantine")
-    _verify(delivered, loaded, quarantine)
+    _verify(delivered, loaded, quarantine, partitions)
     return quarantine
 
 
-def _verify(delivered: DataFrame, loaded: DataFrame, quarantine: DataFrame) -> None:
+def _versions(cleaned: DataFrame, partitions: int | None) -> DataFrame:
+    """The distinct rows. ``is_sole`` marks those already known to be their id's only version.
+
+    Rows that are dealt by id show that in the same task, and need not be compared or joined.
+    """
+    versions = summarize(_by_id(cleaned, partitions), cleaned.columns, {"raw_rows": "count(*)"})
+    is_sole = f"count(*) OVER (PARTITION BY {_ID}) = 1" if partitions else "false"
+    return versions.selectExpr("*", f"{is_sole} AS is_sole")
+
+
+def _by_id(rows: DataFrame, partitions: int | None) -> DataFrame:
+    return rows.repartition(partitions, _ID) if partitions else rows
+
+
+def _verify(
+    delivered: DataFrame, loaded: DataFrame, quarantine: DataFrame, partitions: int | None
+) -> None:
     places = {"delivered": delivered, "loaded": loaded, "held": quarantine}
     ids = union_all(rows.selectExpr(_ID, f"true AS {place}") for place, rows in places.items())
-    counts = summarize(ids, [_ID], {place: f"count({place})" for place in places})
+    counts = summarize(
+        _by_id(ids, partitions), [_ID], {place: f"count({place})" for place in places}
+    )
     if misplaced := counts.where("delivered = 0 OR loaded + least(held, 1) != 1").first():
         raise IntegrityError(f"measurement {misplaced[_ID]} is not in exactly one of the outputs")

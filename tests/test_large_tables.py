@@ -102,3 +102,13 @@ def test_scores_are_sorted_in_ranges_that_follow_table_size(session, data_dir):
 
 def test_a_refresh_shuffles_once_to_join_and_once_per_long_dataset(session, data_dir):
     assert rows_shuffled(checked_stages(session, data_dir, "dashboard_refresh")) < 6 * ROWS
+
+
+def test_ids_with_one_version_are_not_compared_or_joined(session, data_dir):
+    assert rows_shuffled(checked_stages(session, data_dir, "measurement_conflicts")) < 4 * ROWS
+
+
+def test_every_version_of_a_dominant_id_is_quarantined(session, tmp_path):
+    rows = [{"performance_id": "P1", "clicks": number} for number in range(ROWS)]
+    folder = builders.write_raw(tmp_path, performance=[*rows, {}])
+    checked_stages(session, folder, "measurement_conflicts")
