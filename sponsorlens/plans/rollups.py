@@ -160,9 +160,13 @@ class Rollups:
         return joined.selectExpr("*", "campaign_budget * measurements AS spend")
 
     def _days_of(self, campaigns: DataFrame) -> DataFrame:
-        """A join that shuffles comes after summing, which leaves any campaign one row per day."""
+        """Large tables are joined in their slices, and each task hands on one row per date.
+
+        Any other join that shuffles comes after summing, which leaves a campaign one row per day.
+        """
         budgets = campaigns.select("campaign_id", "campaign_budget")
-        if join_strategy(self.portfolio.source("campaigns")) == "broadcast":
+        is_sliced = self.portfolio.measurement_partitions is not None
+        if is_sliced or join_strategy(self.portfolio.source("campaigns")) == "broadcast":
             rows = self.portfolio.measurements_of(budgets)
             return summarize(rows, ["date"], self._totals() | _SPEND)
         days = summarize(self.rows, ["campaign_id", "date"], self._totals())

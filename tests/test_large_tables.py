@@ -112,3 +112,8 @@ def test_every_version_of_a_dominant_id_is_quarantined(session, tmp_path):
     rows = [{"performance_id": "P1", "clicks": number} for number in range(ROWS)]
     folder = builders.write_raw(tmp_path, performance=[*rows, {}])
     checked_stages(session, folder, "measurement_conflicts")
+
+
+def test_year_to_date_revenue_is_spread_by_table_size(session, data_dir):
+    stages = checked_stages(session, data_dir, "cumulative_ytd_revenue")
+    assert most_rows_per_task(stages) < ROWS / 5
