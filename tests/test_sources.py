@@ -42,6 +42,16 @@ def test_csv_round_trip_keeps_every_character(spark, tmp_path, line_breaks):
     assert_same_rows(csv.read_csv(spark, path, frame.schema), frame)
 
 
+@pytest.mark.parametrize("text", ['a,"b"', "two\nlines"])
+def test_gzipped_csv_keeps_its_values(spark, tmp_path, text):
+    frame = summary_table(spark, [(f"B{n}", text) for n in range(50)], "id string, name string")
+
+    path = csv.write_csv(frame, str(tmp_path), "out", gzip=True)
+
+    assert {file.suffix for file in Path(path).glob("part-*")} == {".gz"}
+    assert_same_rows(csv.read_csv(spark, path, frame.schema), frame)
+
+
 @pytest.fixture(scope="module")
 def splitting(spark):
     """A session that cuts even small files into many splits."""
