@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sponsorlens.cleaning.tables import parse_measurements
 from sponsorlens.functions.dates import utc_date
 from sponsorlens.jobs.restatements import PerformanceTable
+from sponsorlens.operators.slices import ranged_sums
 from sponsorlens.operators.tables import summarize
 from sponsorlens.quality.checks import NEGATIVE_REVENUE, REVENUE_WITHOUT_IMPRESSIONS
 from sponsorlens.rfm.metrics import with_recency
@@ -69,7 +70,8 @@ class RestatedRfmMetrics(StreamingJob):
         current, movements_after = self._performance.version, self._performance.movements_after
         if self._days.version is None:
             amounts = self._amounts(self._performance.read().selectExpr("*", "1 AS sign"))
-            self._days.commit(current, summarize(amounts, ["campaign_id", "date"], self._SUMS))
+            partitions = self.portfolio.measurement_partitions
+            self._days.commit(current, ranged_sums(amounts, ["campaign_id", "date"], partitions))
         elif self._days.version < current:
             self._days.add(current, self._amounts(movements_after(self._days.version)))
 

@@ -9,6 +9,7 @@ import pytest
 from sponsorlens.catalog import all_queries
 from sponsorlens.crosscheck import duckdb_sql
 from sponsorlens.operators.joins import ROWS_PER_SLICE_SETTING
+from sponsorlens.sources.versions import KeyedTable
 from tests import builders
 from tests.comparison import assert_matches_sql
 from tests.stages import Stage, most_rows_per_task, recorded_stages, rows_shuffled
@@ -117,3 +118,20 @@ def test_every_version_of_a_dominant_id_is_quarantined(session, tmp_path):
 def test_year_to_date_revenue_is_spread_by_table_size(session, data_dir):
     stages = checked_stages(session, data_dir, "cumulative_ytd_revenue")
     assert most_rows_per_task(stages) < ROWS / 5
+
+
+def test_a_lookup_of_many_keys_shuffles_only_their_rows(session, tmp_path):
+    table = KeyedTable(session, str(tmp_path), "id bigint, amount bigint", ["id"])
+    table.commit(0, session.range(ROWS).selectExpr("nullif(id, 0) AS id", "0 AS amount"))
+    table.upsert(1, session.range(100).selectExpr("nullif(id, 0) AS id", "1 AS amount"))
+    wanted = session.range(300).selectExpr("int(nullif(id, 0)) AS id")
+
+    with recorded_stages(session) as stages:
+        found = builders.tuples(table.rows_of(wanted))
+
+    assert found == [(number or None, int(number < 100)) for number in range(300)]
+    assert rows_shuffled(stages) < ROWS / 2
+
+
+def test_restated_metrics_of_a_large_table_agree_with_their_statement(session, data_dir):
+    checked_stages(session, data_dir, "stream_restated_rfm_metrics")
