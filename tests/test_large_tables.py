@@ -135,3 +135,7 @@ def test_a_lookup_of_many_keys_shuffles_only_their_rows(session, tmp_path):
 
 def test_restated_metrics_of_a_large_table_agree_with_their_statement(session, data_dir):
     checked_stages(session, data_dir, "stream_restated_rfm_metrics")
+
+
+def test_growth_figures_are_spread_by_table_size(session, data_dir):
+    assert most_rows_per_task(checked_stages(session, data_dir, "growth_core_kpis")) < ROWS / 5
