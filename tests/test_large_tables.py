@@ -139,3 +139,8 @@ def test_restated_metrics_of_a_large_table_agree_with_their_statement(session, d
 
 def test_growth_figures_are_spread_by_table_size(session, data_dir):
     assert most_rows_per_task(checked_stages(session, data_dir, "growth_core_kpis")) < ROWS / 5
+
+
+def test_monthly_figures_are_spread_by_table_size(session, data_dir):
+    stages = checked_stages(session, data_dir, "monthly_revenue_vs_spend")
+    assert most_rows_per_task(stages) < ROWS / 5
