@@ -158,6 +158,17 @@ def test_a_damaged_delivery_stops_the_job_before_it_exports(spark, tmp_path, dam
     assert not (tmp_path / "out").exists()
 
 
+def test_gzipped_exports_load_like_plain_ones(spark, odd_dir, tmp_path):
+    cleaned, exports = open_raw(spark, odd_dir), str(tmp_path / "exports")
+    for table in TABLES:
+        csv.write_export(cleaned.table(table), exports, table, gzip=True)
+
+    load_warehouse(spark, exports, str(tmp_path / "tables"), "gzipped")
+
+    for table in TABLES:
+        assert_matches_sql(spark.table(f"gzipped.{table}"), duckdb_sql(f"clean_{table}"), odd_dir)
+
+
 def test_namespace_must_be_a_plain_name(spark, tmp_path):
     with pytest.raises(ValueError, match="plain SQL name"):
         load_warehouse(spark, str(tmp_path), str(tmp_path), "two words")
