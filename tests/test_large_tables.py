@@ -144,3 +144,7 @@ def test_growth_figures_are_spread_by_table_size(session, data_dir):
 def test_monthly_figures_are_spread_by_table_size(session, data_dir):
     stages = checked_stages(session, data_dir, "monthly_revenue_vs_spend")
     assert most_rows_per_task(stages) < ROWS / 5
+
+
+def test_segment_migration_is_spread_by_table_size(session, data_dir):
+    assert most_rows_per_task(checked_stages(session, data_dir, "rfm_segment_migration")) < ROWS / 5
