@@ -148,3 +148,7 @@ def test_monthly_figures_are_spread_by_table_size(session, data_dir):
 
 def test_segment_migration_is_spread_by_table_size(session, data_dir):
     assert most_rows_per_task(checked_stages(session, data_dir, "rfm_segment_migration")) < ROWS / 5
+
+
+def test_daily_revenue_is_spread_by_table_size(session, data_dir):
+    assert most_rows_per_task(checked_stages(session, data_dir, "daily_revenue_trend")) < ROWS / 5
