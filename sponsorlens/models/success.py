@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import posixpath
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sponsorlens.models import DEFAULT_CUTOFF
 from sponsorlens.plans.rollups import Rollups
-from sponsorlens.sources.scratch import materialize
+from sponsorlens.sources.scratch import materialize, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +82,7 @@ def predict_success(rollups: Rollups, cutoff: date = DEFAULT_CUTOFF) -> SuccessP
 
     upcoming = examples.where("NOT for_training")
     if tally.wins and tally.losses:
-        model = _pipeline().fit(examples.where("for_training"))
+        model = _fit(examples.where("for_training"))
         scored = model.transform(upcoming).withColumn(
             "probability", vector_to_array("probability")[1]
         )
@@ -102,6 +103,17 @@ def area_under_roc(scored: DataFrame) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(scored)
 
 
+def _fit(examples: DataFrame) -> PipelineModel:
+    """The model is saved and loaded, which leaves its training summary behind.
+
+    That summary holds the session, which cannot be sent to tasks once it has observed any job.
+    """
+    with temporary_folder(examples.sparkSession) as folder:
+        path = posixpath.join(folder, "model")
+        _pipeline().fit(examples).save(path)
+        return PipelineModel.load(path)
+
+
 def _pipeline() -> Pipeline:
     """Hashing fixes the model's size, and copes with labels that are missing or were never seen."""
     return Pipeline(

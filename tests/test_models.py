@@ -9,6 +9,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from sponsorlens.finance.roi import campaign_roi_scorecard
@@ -188,6 +189,12 @@ def test_success_model_scores_campaigns_with_missing_attributes(spark, odd_dir):
     assert all(0 <= chance <= 1 for chance in column(scores, "probability"))
 
 
+def test_success_model_scores_in_a_session_that_has_observed_a_job(spark, odd_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    scores = success.predict_success(open_rollups(spark, odd_dir), date(2024, 2, 1)).scores
+    assert len(set(column(scores, "probability"))) > 1
+
+
 def test_success_model_without_training_campaigns_is_undecided(rollups_of):
     rollups = rollups_of(campaigns=[{"campaign_start_date": "2025-01-01"}], performance=[{}])
     assert success.predict_success(rollups).scores.collect() == [("C1", False, 0.5)]
