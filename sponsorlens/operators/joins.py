@@ -93,8 +93,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def join_strategy(stored_lookup: DataFrame) -> str:
-    """The join hint for a lookup of this table's size.
+def join_strategy(stored_lookup: DataFrame, partitions: int | None = None) -> str:
+    """The join hint for a lookup of this table's size, in a join of that many ``partitions``.
 
     It is held in memory whole, or else per shuffle partition, only if its rows are measured to stay
     within ``spark.sql.autoBroadcastJoinThreshold``. Beyond that both sides are sorted, which can
@@ -102,7 +102,7 @@ def join_strategy(stored_lookup: DataFrame) -> str:
     """
     spark = stored_lookup.sparkSession
     limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    hashed_limit = limit * shuffle_partitions(spark)
+    hashed_limit = limit * (partitions or shuffle_partitions(spark))
     estimate = _estimated_bytes(stored_lookup)
     size = estimate if estimate > hashed_limit else _measured_bytes(stored_lookup)
     if size <= limit:

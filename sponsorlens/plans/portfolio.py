@@ -95,9 +95,14 @@ class Portfolio:
     def measurements_of(
         self, campaigns: DataFrame, how: str = "inner", strategy: str | None = None
     ) -> DataFrame:
-        """The measurements joined to some rows and columns of ``campaigns``."""
-        strategy = strategy or join_strategy(self.source("campaigns"))
-        if strategy != "broadcast" and self.measurement_partitions:
+        """The measurements joined to some rows and columns of ``campaigns``.
+
+        The more tasks the measurements fill, the smaller is each one's share of the campaigns.
+        While that share can be hashed, the measurements stream past it without being sorted.
+        """
+        stored = self.source("campaigns")
+        if (strategy or join_strategy(stored)) != "broadcast" and self.measurement_partitions:
+            strategy = strategy or join_strategy(stored, self.measurement_partitions)
             return self._slices.join(self._dealt_measurements, campaigns, how, strategy)
         return self.follow(schemas.MEASURED_CAMPAIGN, self.measurements, campaigns, how, strategy)
 

@@ -152,3 +152,21 @@ def test_segment_migration_is_spread_by_table_size(session, data_dir):
 
 def test_daily_revenue_is_spread_by_table_size(session, data_dir):
     assert most_rows_per_task(checked_stages(session, data_dir, "daily_revenue_trend")) < ROWS / 5
+
+
+def assert_measurements_are_not_sorted(spark, data_dir: str, name: str) -> None:
+    """The campaigns are too large to hash in two partitions, but not in the measurements' eight."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set(ROWS_PER_SLICE_SETTING, "100")
+    report = all_queries()[name](session, data_dir)
+
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [campaign_id" in plan
+    assert "SortMergeJoin [campaign_id" not in plan
+    assert_matches_sql(report, duckdb_sql(name), data_dir)
+
+
+def test_year_to_date_revenue_does_not_sort_the_measurements(spark, data_dir):
+    assert_measurements_are_not_sorted(spark, data_dir, "cumulative_ytd_revenue")
