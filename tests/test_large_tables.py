@@ -170,3 +170,7 @@ def assert_measurements_are_not_sorted(spark, data_dir: str, name: str) -> None:
 
 def test_year_to_date_revenue_does_not_sort_the_measurements(spark, data_dir):
     assert_measurements_are_not_sorted(spark, data_dir, "cumulative_ytd_revenue")
+
+
+def test_growth_figures_do_not_sort_the_measurements(spark, data_dir):
+    assert_measurements_are_not_sorted(spark, data_dir, "growth_core_kpis")
