@@ -174,3 +174,7 @@ def test_year_to_date_revenue_does_not_sort_the_measurements(spark, data_dir):
 
 def test_growth_figures_do_not_sort_the_measurements(spark, data_dir):
     assert_measurements_are_not_sorted(spark, data_dir, "growth_core_kpis")
+
+
+def test_monthly_figures_do_not_sort_the_measurements(spark, data_dir):
+    assert_measurements_are_not_sorted(spark, data_dir, "monthly_revenue_vs_spend")
