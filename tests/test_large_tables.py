@@ -8,7 +8,11 @@ import pytest
 
 from sponsorlens.catalog import all_queries
 from sponsorlens.crosscheck import duckdb_sql
+from sponsorlens.jobs.warehouse import load_warehouse
 from sponsorlens.operators.joins import ROWS_PER_SLICE_SETTING
+from sponsorlens.plans.portfolio import open_raw
+from sponsorlens.sources.csv import write_export
+from sponsorlens.sources.schemas import TABLES
 from sponsorlens.sources.versions import KeyedTable
 from tests import builders
 from tests.comparison import assert_matches_sql
@@ -178,3 +182,15 @@ def test_growth_figures_do_not_sort_the_measurements(spark, data_dir):
 
 def test_monthly_figures_do_not_sort_the_measurements(spark, data_dir):
     assert_measurements_are_not_sorted(spark, data_dir, "monthly_revenue_vs_spend")
+
+
+def test_a_load_shuffles_the_measurements_once_for_all_views(session, data_dir, tmp_path):
+    portfolio, exports = open_raw(session, data_dir), str(tmp_path / "exports")
+    for table in TABLES:
+        write_export(portfolio.table(table), exports, table)
+
+    with recorded_stages(session) as stages:
+        counts = load_warehouse(session, exports, str(tmp_path / "tables"), "large_load")
+
+    assert builders.column(counts.where("kind = 'view'"), "total_rows") == [ROWS] * 5
+    assert rows_shuffled(stages) < 1.5 * ROWS
