@@ -10,6 +10,7 @@ from sponsorlens.catalog import all_queries
 from sponsorlens.crosscheck import duckdb_sql
 from sponsorlens.jobs.warehouse import load_warehouse
 from sponsorlens.operators.joins import ROWS_PER_SLICE_SETTING
+from sponsorlens.operators.ordering import OrderedRows
 from sponsorlens.plans.portfolio import open_raw
 from sponsorlens.sources.csv import write_export
 from sponsorlens.sources.schemas import TABLES
@@ -194,3 +195,28 @@ def test_a_load_shuffles_the_measurements_once_for_all_views(session, data_dir,
 
     assert builders.column(counts.where("kind = 'view'"), "total_rows") == [ROWS] * 5
     assert rows_shuffled(stages) < 1.5 * ROWS
+
+
+def test_ranks_are_found_in_ranges_that_follow_table_size(session):
+    rows = session.range(ROWS).selectExpr("id div 5000 AS value", "id")
+    ranks = [1, 2, ROWS // 3, ROWS // 2, ROWS]
+
+    with recorded_stages(session) as stages:
+        found = OrderedRows(rows, ["value", "id"]).at(ranks)
+
+    assert {rank: row.id for rank, row in found.items()} == {rank: rank - 1 for rank in ranks}
+    assert most_rows_per_task(stages) < ROWS / 5
+
+
+def test_no_task_ranks_or_compares_the_segments_of_all_campaigns(session, tmp_path):
+    campaigns = ROWS // 2
+    measurements = [
+        {
+            "campaign_id": f"C{number % campaigns}",
+            "date": date(2024, 1, 1) + timedelta(number % 199),
+            "revenue_generated": number % 90,
+        }
+        for number in range(ROWS)
+    ]
+    folder = builders.write_raw(tmp_path, performance=measurements)
+    assert most_rows_per_task(checked_stages(session, folder, "rfm_segment_migration")) <= campaigns
