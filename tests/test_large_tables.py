@@ -220,3 +220,7 @@ def test_no_task_ranks_or_compares_the_segments_of_all_campaigns(session, tmp_pa
     ]
     folder = builders.write_raw(tmp_path, performance=measurements)
     assert most_rows_per_task(checked_stages(session, folder, "rfm_segment_migration")) <= campaigns
+
+
+def test_daily_revenue_does_not_sort_the_measurements(spark, data_dir):
+    assert_measurements_are_not_sorted(spark, data_dir, "daily_revenue_trend")
