@@ -100,14 +100,21 @@ def flag_measurements(with_budget: DataFrame) -> DataFrame:
 
 
 def drop_copies(
-    frame: DataFrame, table: str, trust_ids: bool, dealt_by: Sequence[str] = ()
+    frame: DataFrame,
+    table: str,
+    trust_ids: bool,
+    dealt_by: Sequence[str] = (),
+    partitions: int | None = None,
 ) -> DataFrame:
     """Keep one of each group of equal rows. Copies collapse in each task before the shuffle.
 
     With ``trust_ids``, rows that share an id are taken to be equal. The other columns then need
     no comparing, so Spark reads, parses and shuffles only those that a query goes on to use.
     Rows that are already partitioned by the columns ``dealt_by``, in which copies agree, stay put.
+    With ``partitions``, rows are first dealt by id to that many tasks, and copies collapse there.
     """
+    if partitions:
+        frame = frame.repartition(partitions, id_column(table))
     if not trust_ids:
         return frame.dropDuplicates()
     # Text carried beside the key would force a sort; as part of the key it is merely hashed.

@@ -2,7 +2,7 @@
 
 The median engagement rate and the bookings per brand are counted over the rows as delivered,
 copies included. Implausible rows are kept; ``sponsorlens.quality`` reports them. For the meaning
-of ``trust_ids`` see ``steps.drop_copies``.
+of ``trust_ids`` and ``partitions`` see ``steps.drop_copies``.
 """
 
 from __future__ import annotations
@@ -19,33 +19,39 @@ MISSING_INFLUENCER_CITY = "Unknown"
 MISSING_PAYMENT_STATUS = "Pending"
 
 
-def clean_brands(raw: DataFrame, trust_ids: bool = False) -> DataFrame:
+def clean_brands(
+    raw: DataFrame, trust_ids: bool = False, partitions: int | None = None
+) -> DataFrame:
     """Parse onboarding dates and unify the casing of cities and industries."""
     return (
         steps.coerce_columns(raw, "brands")
         .transform(
             steps.normalize_labels, MISSING_BRAND_DETAIL, city=title_case, industry=capitalize
         )
-        .transform(steps.drop_copies, "brands", trust_ids)
+        .transform(steps.drop_copies, "brands", trust_ids, partitions=partitions)
     )
 
 
-def clean_influencers(raw: DataFrame, trust_ids: bool = False) -> DataFrame:
+def clean_influencers(
+    raw: DataFrame, trust_ids: bool = False, partitions: int | None = None
+) -> DataFrame:
     """Fill engagement rates with the median, flag the upper half and unify cities."""
     return (
         steps.coerce_columns(raw, "influencers")
         .transform(steps.impute_engagement_rate)
         .transform(steps.normalize_labels, MISSING_INFLUENCER_CITY, city=title_case)
-        .transform(steps.drop_copies, "influencers", trust_ids)
+        .transform(steps.drop_copies, "influencers", trust_ids, partitions=partitions)
     )
 
 
-def clean_campaigns(raw: DataFrame, trust_ids: bool = False) -> DataFrame:
+def clean_campaigns(
+    raw: DataFrame, trust_ids: bool = False, partitions: int | None = None
+) -> DataFrame:
     """Parse dates, default missing ends, and add the duration and the repeat-brand flag."""
     bookings = steps.coerce_columns(raw, "campaigns")
     return (
         steps.complete_schedule(bookings)
-        .transform(steps.drop_copies, "campaigns", trust_ids)
+        .transform(steps.drop_copies, "campaigns", trust_ids, partitions=partitions)
         .transform(steps.flag_repeat_brands, bookings)
     )
 
@@ -55,16 +61,21 @@ def parse_measurements(raw: DataFrame) -> DataFrame:
     return steps.zero_fill(steps.coerce_columns(raw, "performance"), METRICS)
 
 
-def clean_measurements(raw: DataFrame, trust_ids: bool = False) -> DataFrame:
+def clean_measurements(
+    raw: DataFrame, trust_ids: bool = False, partitions: int | None = None
+) -> DataFrame:
     """The performance table up to its flags, which need each campaign's budget."""
-    return steps.drop_copies(parse_measurements(raw), "performance", trust_ids)
+    parsed = parse_measurements(raw)
+    return steps.drop_copies(parsed, "performance", trust_ids, partitions=partitions)
 
 
-def clean_payments(raw: DataFrame, trust_ids: bool = False) -> DataFrame:
+def clean_payments(
+    raw: DataFrame, trust_ids: bool = False, partitions: int | None = None
+) -> DataFrame:
     """Parse dates and amounts, unify the status and treat a missing one as pending."""
     return (
         steps.coerce_columns(raw, "payments")
         .transform(steps.normalize_labels, MISSING_PAYMENT_STATUS, payment_status=capitalize)
         .transform(steps.zero_fill, ["amount_paid"])
-        .transform(steps.drop_copies, "payments", trust_ids)
+        .transform(steps.drop_copies, "payments", trust_ids, partitions=partitions)
     )

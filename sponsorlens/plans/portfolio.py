@@ -210,7 +210,11 @@ class RawPortfolio(Portfolio):
             return self._stored[table]
         if table == "performance" and self.measurement_partitions:
             return self._dealt_measurements.drop(SLICE)
-        return self._CLEANERS[table](self.source(table), self._trust_ids)
+        raw = self.source(table)
+        partitions = sized_partitions(raw)
+        if partitions and has_dominant_id(raw, schemas.id_column(table)):
+            partitions = None
+        return self._CLEANERS[table](raw, self._trust_ids, partitions)
 
 
 def open_raw(spark: SparkSession, data_dir: str, trust_ids: bool = False) -> RawPortfolio:

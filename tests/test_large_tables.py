@@ -224,3 +224,21 @@ def test_no_task_ranks_or_compares_the_segments_of_all_campaigns(session, tmp_pa
 
 def test_daily_revenue_does_not_sort_the_measurements(spark, data_dir):
     assert_measurements_are_not_sorted(spark, data_dir, "daily_revenue_trend")
+
+
+def test_copies_of_many_campaigns_are_dropped_in_tasks_that_follow_table_size(session, tmp_path):
+    campaigns = [{"campaign_id": f"C{number % (ROWS - 100)}"} for number in range(ROWS)]
+    folder = builders.write_raw(tmp_path, campaigns=campaigns)
+
+    with recorded_stages(session) as stages:
+        cleaned = open_raw(session, folder, trust_ids=True).campaigns
+        totals = cleaned.selectExpr("count(*)", "sum(campaign_budget)").collect()
+
+    assert totals == [(ROWS - 100, 100 * (ROWS - 100))]
+    assert most_rows_per_task(stages) < ROWS / 5
+
+
+def test_mass_copies_of_a_campaign_collapse_before_they_are_shuffled(session, tmp_path):
+    campaigns = [{"campaign_id": "C1"}] * ROWS
+    folder = builders.write_raw(tmp_path, campaigns=campaigns, performance=[{"conversions": 2}])
+    assert rows_shuffled(checked_stages(session, folder, "growth_core_kpis")) < ROWS / 10
