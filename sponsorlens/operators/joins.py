@@ -31,6 +31,7 @@ def lookup_join(
     keys_like: DataFrame | None = None,
     size_like: DataFrame | None = None,
     strategy: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, key, how)``, for inner, left, semi and anti joins.
 
@@ -41,14 +42,18 @@ def lookup_join(
     Key frequencies are counted in ``keys_like`` and the lookup's size is taken from ``size_like``.
     Pass the stored tables that the two sides derive from, so that measuring is cheap; the lookup
     must be no larger than ``size_like``. If no such table exists, pass the ``strategy`` "merge".
-    None of the three can change the result.
+    A join that shuffles runs in ``partitions`` tasks, by default the session's. None of the four
+    can change the result.
     """
-    strategy = strategy or join_strategy(lookup if size_like is None else size_like)
+    strategy = strategy or join_strategy(lookup if size_like is None else size_like, partitions)
     if strategy == "broadcast":
         return rows.join(lookup.hint(strategy), key, how)
 
-    hot = F.broadcast(hot_keys(rows if keys_like is None else keys_like, key))
-    return join_slices(with_slice(rows, hot, key, row_id), lookup, hot, key, how, strategy)
+    hot = F.broadcast(hot_keys(rows if keys_like is None else keys_like, key, partitions))
+    sliced = with_slice(rows, hot, key, row_id)
+    if partitions:
+        sliced = sliced.repartition(partitions, key, SLICE)
+    return join_slices(sliced, lookup, hot, key, how, strategy)
 
 
 def with_slice(rows: DataFrame, hot: DataFrame, key: str, row_id: str) -> DataFrame:

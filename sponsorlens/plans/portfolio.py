@@ -114,16 +114,25 @@ class Portfolio:
         how: str = "inner",
         strategy: str | None = None,
     ) -> DataFrame:
-        """Join rows of ``key.table`` to rows of ``key.parent``, however many one parent has."""
+        """Join rows of ``key.table`` to rows of ``key.parent``, however many one parent has.
+
+        Unless the parents are broadcast, the longer of the two tables sets the number of tasks.
+        """
+        keys_like, size_like = self.source(key.table), self.source(key.parent)
+        partitions = None
+        if (strategy or join_strategy(size_like)) != "broadcast":
+            sizes = filter(None, map(sized_partitions, (keys_like, size_like)))
+            partitions = max(sizes, default=None)
         return lookup_join(
             children,
             parents,
             key.column,
             how,
             row_id=schemas.id_column(key.table),
-            keys_like=self.source(key.table),
-            size_like=self.source(key.parent),
+            keys_like=keys_like,
+            size_like=size_like,
             strategy=strategy,
+            partitions=partitions,
         )
 
     def stored(self, store: Store, names: Sequence[str] = schemas.TABLES) -> Portfolio:

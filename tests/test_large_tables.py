@@ -242,3 +242,40 @@ def test_mass_copies_of_a_campaign_collapse_before_they_are_shuffled(session, tm
     campaigns = [{"campaign_id": "C1"}] * ROWS
     folder = builders.write_raw(tmp_path, campaigns=campaigns, performance=[{"conversions": 2}])
     assert rows_shuffled(checked_stages(session, folder, "growth_core_kpis")) < ROWS / 10
+
+
+@pytest.fixture(scope="module")
+def many_partners_dir(tmp_path_factory) -> str:
+    """A campaign per measurement and a partner per two. The first of each has an eleventh."""
+
+    def parent(number: int, parents: int) -> int:
+        return number % parents + 1 if number % 11 else 1
+
+    partners = ROWS // 2
+    return builders.write_raw(
+        tmp_path_factory.mktemp("partners"),
+        brands=[{}] * (partners - 10),
+        influencers=[{}] * (partners - 20),
+        campaigns=[
+            {
+                "brand_id": f"B{parent(number, partners)}" if number % 97 else None,
+                "influencer_id": f"I{parent(7 * number, partners)}",
+            }
+            for number in range(ROWS)
+        ],
+        performance=[
+            {
+                "campaign_id": f"C{parent(number, ROWS)}",
+                "date": date(2023, 11, 1) + timedelta(number % 120),
+                "conversions": number % 7,
+                "revenue_generated": number % 90,
+            }
+            for number in range(ROWS)
+        ],
+    )
+
+
+def test_partners_are_joined_in_tasks_that_follow_table_size(session, many_partners_dir):
+    stages = checked_stages(session, many_partners_dir, "monthly_revenue_vs_spend")
+    passing_rows_on = [stage for stage in stages if stage.rows_shuffled > ROWS / 5]
+    assert most_rows_per_task(passing_rows_on) < ROWS / 5
