@@ -18,6 +18,9 @@ MAX_HOT_KEYS = 10_000
 
 SLICE = "_slice"
 
+# Enough that a bucket of ordinary keys holds far fewer rows than a slice.
+_BUCKETS_PER_PARTITION = 64
+
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 
@@ -74,17 +77,20 @@ def join_slices(
 
 
 def hot_keys(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """The keys with more rows than one slice should hold, and their number of ``_slices``."""
+    """The keys with more rows than one slice should hold, and their number of ``_slices``.
+
+    A table that fills ``partitions`` tasks is first counted by hash bucket. A hot key overfills its
+    bucket, so only the keys in such buckets need a counter of their own.
+    """
     slice_rows = rows_per_slice(rows.sparkSession)
     # Several slices per shuffle partition even out hash collisions; more would gain nothing.
     most_slices = 16 * (partitions or shuffle_partitions(rows.sparkSession))
-    return (
-        rows.groupBy(key)
-        .count()
-        .where(f"count > {slice_rows}")
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(key, f"least(ceil(count / {slice_rows}), {most_slices}) AS _slices")
+    if partitions:
+        bucket = f"pmod(xxhash64({key}), {_BUCKETS_PER_PARTITION * partitions}) AS _bucket"
+        keys = rows.selectExpr(key, bucket)
+        rows = keys.join(F.broadcast(_crowded(keys, "_bucket", slice_rows)), "_bucket", "semi")
+    return _crowded(rows, key, slice_rows).selectExpr(
+        key, f"least(ceil(count / {slice_rows}), {most_slices}) AS _slices"
     )
 
 
@@ -124,6 +130,16 @@ def table_statistic(frame: DataFrame, name: str, measure: Callable[[], int]) ->
     return kept[name]
 
 
+def _crowded(rows: DataFrame, column: str, most_rows: int) -> DataFrame:
+    return (
+        rows.groupBy(column)
+        .count()
+        .where(f"count > {most_rows}")
+        .orderBy(F.desc("count"), column)
+        .limit(MAX_HOT_KEYS)
+    )
+
+
 def _estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

@@ -9,7 +9,7 @@ import pytest
 from sponsorlens.catalog import all_queries
 from sponsorlens.crosscheck import duckdb_sql
 from sponsorlens.jobs.warehouse import load_warehouse
-from sponsorlens.operators.joins import ROWS_PER_SLICE_SETTING
+from sponsorlens.operators.joins import ROWS_PER_SLICE_SETTING, hot_keys
 from sponsorlens.operators.ordering import OrderedRows
 from sponsorlens.plans.portfolio import open_raw
 from sponsorlens.sources.csv import write_export
@@ -279,3 +279,21 @@ def test_partners_are_joined_in_tasks_that_follow_table_size(session, many_partn
     stages = checked_stages(session, many_partners_dir, "monthly_revenue_vs_spend")
     passing_rows_on = [stage for stage in stages if stage.rows_shuffled > ROWS / 5]
     assert most_rows_per_task(passing_rows_on) < ROWS / 5
+
+
+def test_hot_keys_are_found_without_a_counter_for_every_key(session):
+    key = "CASE WHEN id < 1000 THEN NULL WHEN id < 1101 THEN 1 WHEN id < 1201 THEN 2 ELSE id END"
+    rows = session.range(0, ROWS, numPartitions=2).selectExpr(f"{key} AS key")
+
+    with recorded_stages(session) as stages:
+        found = dict(hot_keys(rows, "key", partitions=8).collect())
+
+    assert found == {None: 10, 1: 2}
+    assert rows_shuffled(stages) < ROWS / 10
+
+
+@pytest.mark.parametrize(
+    "name", ["daily_revenue_trend", "growth_core_kpis", "monthly_revenue_vs_spend"]
+)
+def test_no_task_of_a_daily_report_holds_a_third_of_the_rows(session, many_partners_dir, name):
+    assert most_rows_per_task(checked_stages(session, many_partners_dir, name)) < ROWS / 3
